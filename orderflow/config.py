@@ -41,6 +41,8 @@ class Settings:
     def load(cls, path: PathLike) -> Settings:
         """Read a JSON file, or a YAML file if PyYAML is installed."""
         file = Path(path)
+        if not file.is_file():
+            raise SettingsError(f"there is no settings file at {file}")
         text = file.read_text(encoding="utf-8")
         sections = json.loads(text) if file.suffix == ".json" else _parse_yaml(text)
         if not isinstance(sections, dict):

@@ -11,7 +11,7 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from orderflow.functions.columns import ColumnOrName
+from orderflow.functions.columns import ColumnOrName, as_column
 
 EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 MINUTE = timedelta(minutes=1)
@@ -89,7 +89,7 @@ def _clock_epoch() -> Column:
 
 def from_utc_clock(clock_time: ColumnOrName) -> Column:
     """The instant meant by a time without zone that was read off a UTC clock."""
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _clock_epoch(), clock_time))
+    return F.timestamp_seconds((as_column(clock_time) - _clock_epoch()).cast("decimal(18,6)"))
 
 
 def to_utc_clock(time: ColumnOrName) -> Column:

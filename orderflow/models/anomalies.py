@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from orderflow.functions.times import utc_date, utc_hour
 from orderflow.operators.joins import join_lookup
+from orderflow.operators.ranking import exact_percentiles
 from orderflow.operators.suspects import DISH, usual_prices
 from orderflow.sources.scratch import materialize
 
@@ -34,10 +35,10 @@ def _traits() -> dict[str, Column]:
     }
 
 
-def anomaly_scores(orders: DataFrame, review_share: float = 0.01) -> DataFrame:
+def anomaly_scores(orders: DataFrame, review_percent: int = 1) -> DataFrame:
     """Add each order's ``anomaly_score``, its ``odd_trait``, and whether it is ``for_review``.
 
-    About ``review_share`` of the orders are for review: those with the highest scores.
+    At most ``review_percent`` of the orders are for review: those with the highest scores.
     """
     traits = _traits()
     priced = join_lookup(orders, materialize(usual_prices(orders)), DISH, "left")
@@ -63,5 +64,8 @@ def anomaly_scores(orders: DataFrame, review_share: float = 0.01) -> DataFrame:
             F.element_at(F.lit(list(traits)), greatest).alias("odd_trait"),
         )
     )
-    threshold = scored.agg(F.percentile_approx("anomaly_score", 1 - review_share)).first()[0]
-    return scored.withColumn("for_review", F.col("anomaly_score") > F.lit(threshold))
+    points = (F.col("anomaly_score") * 1000).cast("bigint")
+    cut = {"points": 100 - review_percent}
+    highest_ordinary = exact_percentiles(scored.select(points.alias("score")), [], "score", cut)
+    threshold = highest_ordinary.agg(F.max("points")).first()[0]
+    return scored.withColumn("for_review", points > F.lit(threshold))

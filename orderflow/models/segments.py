@@ -62,6 +62,8 @@ def _fit(points: DataFrame, segments: int) -> KMeansModel:
         initSteps=segments,
         maxIter=300,
         tol=0.005,
+        # The default solver fails where there are fewer points than segments.
+        solver="row",
     )
     for seed in _SEEDS:
         model = kmeans.setSeed(seed).fit(points)

@@ -36,7 +36,7 @@ def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
     return heavy_hitters(lake_orders(spark, data_dir), ["customer_name", "restaurant_name", "item"])
 
 
-HEAVY_HITTERS_SQL = """
+APPROX_HEAVY_HITTERS_SQL = """
 SELECT column_name, value, count(*) AS approx_rows,
     CAST(sum(count(*)) OVER (PARTITION BY column_name) AS BIGINT) AS column_rows
 FROM (UNPIVOT lake_orders ON customer_name, restaurant_name, item INTO NAME column_name VALUE value)

@@ -21,6 +21,7 @@ from orderflow.plans.common import (
     exported_topic,
     total_sql,
 )
+from orderflow.plans.messages import TOPIC_REPLAY_SQL
 from orderflow.schema import MESSAGE_SCHEMA, TEXT_COLUMNS, order_fields
 from orderflow.sources.lake import FORMAT_OPTIONS, Lake
 from orderflow.sources.scratch import scratch_folder
@@ -62,6 +63,9 @@ def topic_subscribe(spark: SparkSession, data_dir: str) -> DataFrame:
     return message_texts(spark.read.schema(MESSAGE_SCHEMA).parquet(archive))
 
 
+TOPIC_SUBSCRIBE_SQL = TOPIC_REPLAY_SQL
+
+
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lake after the consumer has drained the topic. Repeated messages land each time."""
     consumer = _consumer(spark, data_dir)

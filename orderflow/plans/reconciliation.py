@@ -173,7 +173,7 @@ def approx_missing_orders(
     return absent_from(due.select("order_id", "amount", "created_at"), landed)
 
 
-MISSING_ORDERS_SQL = """
+APPROX_MISSING_ORDERS_SQL = """
 SELECT order_id, amount, created_at FROM food_orders ANTI JOIN lake_orders USING (order_id)
 WHERE amount > 0 AND created_at < TIMESTAMPTZ '2025-03-31 00:00:00+00'"""
 

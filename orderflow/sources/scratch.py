@@ -12,6 +12,9 @@ from orderflow.sources.files import Draft, Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# For each shared folder, the subfolder that this process has made in it.
+_own_folders: dict[str, Draft] = {}
+
 
 def shared_folder(spark: SparkSession) -> Location:
     """The folder that the cluster names for checkpoints.
@@ -33,7 +36,9 @@ def shared_folder(spark: SparkSession) -> Location:
 
 def scratch_draft(spark: SparkSession, label: str) -> Draft:
     """A new path in the shared folder, for a caller that will discard it."""
-    return Draft(shared_folder(spark), label)
+    shared = shared_folder(spark)
+    own = _own_folders.setdefault(shared.uri, Draft(shared, "orderflow"))
+    return Draft(Location(spark, own.location), label)
 
 
 def scratch_folder(spark: SparkSession, label: str) -> Location:
@@ -50,3 +55,9 @@ def materialize(rows: DataFrame, into: Draft | None = None) -> DataFrame:
     path = (into or scratch_draft(spark, "table")).location.uri
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def discard_scratch() -> None:
+    """Delete all that this process wrote to scratch. Results that read from there become void."""
+    while _own_folders:
+        _own_folders.popitem()[1].discard()

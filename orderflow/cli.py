@@ -18,11 +18,12 @@ from orderflow.jobs.lake_reader import report_lake, take_inventory
 from orderflow.operators.messages import message_texts
 from orderflow.operators.quality import quality_report
 from orderflow.operators.reconciliation import stage_summary
-from orderflow.plans.catalog import all_queries
+from orderflow.plans.catalog import all_queries, read_parameters
 from orderflow.session import open_session
 from orderflow.sources.cursor import CursorStore
-from orderflow.sources.lake import FORMAT_OPTIONS, Lake, LakeError
+from orderflow.sources.lake import FORMAT_OPTIONS, Lake, LakeError, folder_name
 from orderflow.sources.scratch import discard_scratch, materialize
+from orderflow.sources.tables import write_table
 from orderflow.streaming.deduplication import DeduplicatingConsumer
 from orderflow.streaming.ingest import Consumer
 from orderflow.streaming.latest import LatestOrders
@@ -123,7 +124,8 @@ def release(spark: SparkSession, args: Namespace) -> None:
 
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite the lake's small files into few large ones."""
-    compaction.compact(args.settings.lake(spark), args.date, args.rows_per_file)
+    folders = args.date and [folder_name(day) for day in args.date]
+    compaction.compact(args.settings.lake(spark), folders, args.rows_per_file)
 
 
 def deduplicate(spark: SparkSession, args: Namespace) -> None:
@@ -159,9 +161,19 @@ def erase(spark: SparkSession, args: Namespace) -> None:
     print(f"rewrote {len(folders)} folders; to complete the erasure, delete {lake.retired}")
 
 
+def export(spark: SparkSession, args: Namespace) -> None:
+    """Copy source, topic and lake into a folder that the ready-made queries can read."""
+    settings = args.settings
+    lake = settings.lake(spark).read_with_landing_time()
+    write_table(settings.source(spark).read(), args.data_dir, "food_orders")
+    write_table(settings.topic(spark).replay(), args.data_dir, "order_messages")
+    write_table(lake.withColumnRenamed("date", "folder_date"), args.data_dir, "lake_orders")
+
+
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query over a folder of exported tables."""
-    result = all_queries()[args.name](spark, args.data_dir)
+    chosen = all_queries()[args.name]
+    result = chosen(spark, args.data_dir, **read_parameters(chosen, args.set))
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -213,9 +225,11 @@ def build_parser() -> ArgumentParser:
     add(backfill).add_argument("--before", type=utc, required=True, help="only orders before this")
     add(erase).add_argument("name", nargs="+")
 
+    add(export).add_argument("data_dir", help="a new folder")
     options = add(query, configured=False)
     options.add_argument("name", choices=all_queries(), metavar="name", help="one of %(choices)s")
     options.add_argument("data_dir", help="the folder that holds the exported tables")
+    options.add_argument("--set", action="append", default=[], metavar="PARAMETER=VALUE")
     options.add_argument("--output", help="write the result to this new folder as Parquet")
     return parser
 

@@ -15,7 +15,7 @@ from pathlib import Path
 from typing import Any
 
 from pyspark.sql import SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructType, TimestampType
 
 from orderflow.schema import ORDER_SCHEMA, schema_of
 from orderflow.sources.files import PathLike
@@ -107,12 +107,16 @@ class Settings:
         )
 
     def lake(self, spark: SparkSession) -> Lake:
-        extra = self.get("datalake", "extra_fields", None)
+        schema = ORDER_SCHEMA
+        if extra := self.get("datalake", "extra_fields", None):
+            schema = schema_of(schema, StructType.fromDDL(extra))
+        if self.get("datalake", "record_landing_time", False):
+            schema = schema_of(schema, landed_at=TimestampType())
         return Lake(
             spark,
             self.get("datalake", "path"),
             self.get("datalake", "format", "parquet"),
-            schema_of(ORDER_SCHEMA, StructType.fromDDL(extra)) if extra else ORDER_SCHEMA,
+            schema,
             self.get("datalake", "retired_path", None),
         )
 

@@ -30,9 +30,9 @@ from orderflow.schema import schema_of
 MILLISECOND_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"
 MICROSECOND_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
-_CLOCK_TIME = r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?"
-_TIME_WITH_OFFSET = _CLOCK_TIME + r"(?:Z|[+-]\d\d(?::?\d\d)?)\z"
-_TIME_WITHOUT_OFFSET = _CLOCK_TIME + r"\z"
+_TO_THE_MINUTE = r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d"
+_SECONDS = r":\d\d(?:\.\d+)?"
+_OFFSET = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 
 # The exponent is kept short because scaling by 1e-999999999 would stall a task.
 _DECIMAL_NUMBER = r"^[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d{1,3})?\z"
@@ -79,7 +79,7 @@ def json_type(value: ColumnOrName) -> Column:
 
 
 def raw_record(text: ColumnOrName, schema: StructType) -> Column:
-    """The fields of ``schema`` as the message spells them, for ``typed_record`` to judge.
+    """The fields of ``schema`` as the message spells them, for ``typed_record`` to convert.
 
     Decimals are read as variants, which keep every digit, and times as text.
     """
@@ -109,10 +109,9 @@ def _typed_field(raw: Column, kind: DataType) -> Column:
 
 
 def _instant(text: Column) -> Column:
-    with_offset = F.when(text.rlike(_TIME_WITH_OFFSET), text).when(
-        text.rlike(_TIME_WITHOUT_OFFSET), F.concat(text, F.lit("Z"))
-    )
-    # Spark reads an offset only after seconds, which ISO-8601 allows a time to omit.
-    with_seconds = F.overlay(with_offset, F.lit(":00"), len("YYYY-MM-DDThh:mm") + 1, 0)
-    has_seconds = F.substring(text, len("YYYY-MM-DDThh:mm:"), 1) == ":"
-    return F.when(has_seconds, with_offset).otherwise(with_seconds).try_cast("timestamp")
+    """Spark's cast would accept far more than times, and read a missing offset as local time."""
+    with_seconds = F.regexp_replace(text, f"({_TO_THE_MINUTE})(?!:)", "$1:00")
+    with_offset = F.regexp_replace(with_seconds, rf"({_TO_THE_MINUTE}{_SECONDS})\z", "$1Z")
+    is_complete = text.rlike(rf"{_TO_THE_MINUTE}{_SECONDS}{_OFFSET}\z")
+    is_shortened = text.rlike(rf"{_TO_THE_MINUTE}(?:{_SECONDS})?{_OFFSET}?\z")
+    return F.when(is_complete, text).when(is_shortened, with_offset).try_cast("timestamp")

@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 from orderflow.jobs.lake_reader import folder_sizes
 from orderflow.operators.inspection import rows_per_date
 from orderflow.operators.joins import join_lookup
-from orderflow.sources.lake import FolderDate, Lake, LakeError, in_folders
+from orderflow.sources.lake import Lake, LakeError, folder_of
 from orderflow.sources.scratch import materialize
 
 ROWS_PER_FILE = 1_000_000
 
 
 def compact(
-    lake: Lake, dates: Collection[FolderDate] | None = None, rows_per_file: int = ROWS_PER_FILE
+    lake: Lake, folders: Collection[str] | None = None, rows_per_file: int = ROWS_PER_FILE
 ) -> DataFrame:
     """Leave each folder, or each given one, in the fewest files of at most ``rows_per_file``.
 
@@ -27,40 +27,40 @@ def compact(
     by many tasks. Returns the folders' sizes as they were before.
     """
     lake.finish_pending()
-    sizes = folder_sizes(lake)
-    sizes = materialize(sizes if dates is None else sizes.where(in_folders(dates)))
-    expected = {
-        folder.date: folder.row_count
-        for folder in sizes.collect()
-        if folder.files != math.ceil(folder.row_count / rows_per_file)
-        or folder.fullest_file_rows > rows_per_file
-    }
+    sizes = materialize(folder_sizes(lake, folders))
+    fewest_files = F.ceil(F.col("row_count") / rows_per_file)
+    is_compact = (F.col("files") == fewest_files) & (F.col("fullest_file_rows") <= rows_per_file)
+    expected = _rows_by_folder(sizes.where(~is_compact))
     new_files = sum(math.ceil(rows / rows_per_file) for rows in expected.values())
 
-    def regroup(rows: DataFrame) -> DataFrame:
+    def regrouped() -> DataFrame:
         if new_files == len(expected):
-            return rows.repartition(new_files, "date")
+            return lake.read(expected).repartition(new_files, "date")
         file_number = F.call_function("div", F.col("place"), F.lit(rows_per_file))
-        return _with_place_in_folder(rows).repartition(new_files, "date", file_number)
+        return _numbered_rows(lake, expected).repartition(new_files, "date", file_number)
 
     def check_counts(written: DataFrame) -> None:
-        if dict(map(tuple, rows_per_date(written).collect())) != expected:
+        if _rows_by_folder(rows_per_date(written)) != expected:
             raise LakeError("the compacted files do not hold as many rows as the folders did")
 
-    within_file = "row_index" if lake.file_format == "parquet" else "file_block_start"
-    lake.rewrite(list(expected), regroup, check_counts, ["file_path", within_file], rows_per_file)
+    lake.rewrite(expected, regrouped, check_counts, rows_per_file)
     return sizes
 
 
-def _with_place_in_folder(rows: DataFrame) -> DataFrame:
-    """Number each folder's rows from 0 by their file and their place in it."""
-    if "row_index" in rows.columns:
+def _rows_by_folder(counts: DataFrame) -> dict[str, int]:
+    return dict(map(tuple, counts.select(folder_of(), "row_count").collect()))
+
+
+def _numbered_rows(lake: Lake, folders: Collection[str]) -> DataFrame:
+    """Each folder's rows with a ``place`` from 0, by their file and their position in it."""
+    if lake.file_format == "parquet":
+        rows = lake.read(folders, ["file_path", "row_index"])
         rows = rows.withColumn("piece", F.xxhash64("file_path"))
     else:
         # A piece is then what one task read of a file, so the window over it stays that small.
-        rows = rows.withColumn("piece", F.xxhash64("file_path", "file_block_start"))
-        rows = materialize(rows.drop("file_path"))
-        by_content = Window.partitionBy("piece").orderBy(*rows.columns)
+        rows = lake.read(folders, ["file_path", "file_block_start"])
+        rows = materialize(rows.withColumn("piece", F.xxhash64("file_path", "file_block_start")))
+        by_content = Window.partitionBy("piece").orderBy(*lake.schema.fieldNames())
         rows = rows.withColumn("row_index", F.row_number().over(by_content) - 1)
 
     pieces = rows.groupBy("date", "piece").count()

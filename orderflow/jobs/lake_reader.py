@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,9 +20,9 @@ def report_lake(lake: Lake, preview_rows: int = PREVIEW_ROWS) -> DataFrame:
     return total_and_dates(rows)
 
 
-def folder_sizes(lake: Lake) -> DataFrame:
+def folder_sizes(lake: Lake, folders: Collection[str] | None = None) -> DataFrame:
     """For each folder: its rows, the files that hold any, their bytes, and the fullest's rows."""
-    rows = lake.read(file_facts=["file_name", "file_size"])
+    rows = lake.read(folders, ["file_name", "file_size"])
     files = rows.groupBy("date", "file_name", "file_size").count()
     return files.groupBy("date").agg(
         F.sum("count").alias("row_count"),

@@ -20,8 +20,8 @@ from orderflow.operators.joins import join_lookup
 from orderflow.operators.messages import clean_orders, has_id, is_paid, with_order_date
 from orderflow.operators.ranking import first_per_key
 from orderflow.operators.topic_audit import first_deliveries
-from orderflow.schema import DETAIL_COLUMNS, PUBLISH_ORDER
-from orderflow.sources.lake import FolderDate, Lake, LakeError
+from orderflow.schema import DETAIL_COLUMNS, LANDED_AT, PUBLISH_ORDER
+from orderflow.sources.lake import Lake, LakeError, folder_of
 from orderflow.sources.scratch import materialize
 from orderflow.sources.topic import Topic
 
@@ -37,9 +37,9 @@ _TIE_BREAKS = (
 )
 
 
-def _folders_of(rows: DataFrame) -> list[FolderDate]:
-    """The dates that occur: one value per folder, however many rows there are."""
-    return [row.date for row in rows.select("date").distinct().collect()]
+def _folders_of(rows: DataFrame) -> list[str]:
+    """The folders of the dates that occur, which the calendar keeps few."""
+    return [name for (name,) in rows.select("date").distinct().select(folder_of()).collect()]
 
 
 def _folder_set() -> Column:
@@ -50,7 +50,7 @@ def _folder_set() -> Column:
 def _as_landed(source: DataFrame, lake: Lake) -> DataFrame:
     """The paid source orders as they would have reached this lake through the topic."""
     orders = source.where(is_paid()).withColumn("created_at", cut_to_millis("created_at"))
-    absent = [field for field in lake.schema if field.name not in source.columns]
+    absent = [field for field in lake.message_schema if field.name not in source.columns]
     nulls = {field.name: F.lit(None).cast(field.dataType) for field in absent}
     return with_order_date(orders).withColumns(nulls)
 
@@ -75,8 +75,9 @@ def backfill(lake: Lake, source: DataFrame, before: datetime) -> str:
 
 def replay_topic(lake: Lake, topic: Topic) -> str:
     """Append the first valid message of each order that the lake lacks; name the batch."""
-    orders = clean_orders(topic.replay(), lake.schema)
-    firsts = first_deliveries(orders.select(*lake.schema.fieldNames(), "date", *PUBLISH_ORDER))
+    schema = lake.message_schema
+    orders = clean_orders(topic.replay(), schema)
+    firsts = first_deliveries(orders.select(*schema.fieldNames(), "date", *PUBLISH_ORDER))
     return _append_unseen(lake, firsts, "replay")
 
 
@@ -90,15 +91,13 @@ def deduplicate(lake: Lake) -> None:
     orders = per_order.agg(F.count("*").alias("copies"), _folder_set().alias("folders"))
     folders = _folders_of(orders.where(F.col("copies") > 1).select(F.inline("folders")))
 
-    is_recorded = "landed_at" in lake.schema.fieldNames()
-    landed_at = "landed_at" if is_recorded else "file_modification_time"
-
-    def keep_first(rows: DataFrame) -> DataFrame:
-        earliest = nulls_last(landed_at, *_TIE_BREAKS)
+    def first_landings() -> DataFrame:
+        rows = lake.read_with_landing_time(folders)
+        earliest = nulls_last(LANDED_AT, *_TIE_BREAKS)
         firsts = first_per_key(rows.where(has_id()), ["order_id"], earliest)
         return firsts.unionByName(rows.where(~has_id()))
 
-    lake.rewrite(folders, keep_first, file_facts=[] if is_recorded else [landed_at])
+    lake.rewrite(folders, first_landings)
 
 
 def synchronize(lake: Lake, source: DataFrame) -> DataFrame:
@@ -108,9 +107,9 @@ def synchronize(lake: Lake, source: DataFrame) -> DataFrame:
     ``rows_before``. Rows without an id are removed and not listed.
     """
     lake.finish_pending()
-    rows, content = lake.read(), F.struct(*DETAIL_COLUMNS, "date")
+    content = F.struct(*DETAIL_COLUMNS, "date")
     target = _as_landed(source, lake).withColumn("is_wanted", F.lit(True))
-    stored = rows.groupBy("order_id").agg(
+    stored = lake.read().groupBy("order_id").agg(
         F.count("*").alias("rows_before"),
         F.min(content).alias("stored"),
         _folder_set().alias("folders"),
@@ -123,15 +122,15 @@ def synchronize(lake: Lake, source: DataFrame) -> DataFrame:
     compared = target.join(stored, "order_id", "full").withColumn("action", first_match(actions))
     changes = materialize(compared.where(F.col("action").isNotNull()).drop("stored"))
 
-    arriving = changes.where("is_wanted").select(*rows.columns)
+    arriving = changes.where("is_wanted").withColumn(LANDED_AT, F.current_timestamp())
     folders = _folders_of(changes.select(F.inline("folders")).union(arriving.select("date")))
 
-    def apply_changes(old_rows: DataFrame) -> DataFrame:
-        changed_ids = changes.select("order_id")
-        staying = join_lookup(old_rows.where(has_id()), changed_ids, ["order_id"], "left_anti")
-        return staying.unionByName(arriving)
+    def current_rows() -> DataFrame:
+        old_rows = lake.read(folders).where(has_id())
+        staying = join_lookup(old_rows, changes.select("order_id"), ["order_id"], "left_anti")
+        return staying.unionByName(arriving.select(*staying.columns))
 
-    lake.rewrite(folders, apply_changes)
+    lake.rewrite(folders, current_rows)
     return changes.where(has_id()).select("order_id", "action", "rows_before").fillna(0)
 
 
@@ -148,7 +147,7 @@ def refile(lake: Lake) -> DataFrame:
     return routes
 
 
-def erase_customers(lake: Lake, names: Sequence[str]) -> list[FolderDate]:
+def erase_customers(lake: Lake, names: Sequence[str]) -> list[str]:
     """Set ``customer_name`` to null wherever it is one of ``names``; return the folders changed.
 
     Case and surrounding spaces are ignored. Afterwards no file of the lake holds the names. The
@@ -163,10 +162,10 @@ def erase_customers(lake: Lake, names: Sequence[str]) -> list[FolderDate]:
 
 
 def _rewrite_keeping_rows(
-    lake: Lake, folders: Sequence[FolderDate], change: Callable[[DataFrame], DataFrame]
+    lake: Lake, folders: Sequence[str], change: Callable[[DataFrame], DataFrame]
 ) -> None:
     def check_count(written: DataFrame) -> None:
         if written.count() != lake.read(folders).count():
             raise LakeError("the rewritten folders do not hold as many rows as before")
 
-    lake.rewrite(folders, change, check_count)
+    lake.rewrite(folders, lambda: change(lake.read(folders)), check_count)

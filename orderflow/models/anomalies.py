@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from orderflow.functions.times import utc_date, utc_hour
 from orderflow.operators.joins import join_lookup
+from orderflow.operators.messages import is_paid
 from orderflow.operators.ranking import exact_percentiles
 from orderflow.operators.suspects import DISH, usual_prices
 from orderflow.sources.scratch import materialize
@@ -38,7 +39,8 @@ def _traits() -> dict[str, Column]:
 def anomaly_scores(orders: DataFrame, review_percent: int = 1) -> DataFrame:
     """Add each order's ``anomaly_score``, its ``odd_trait``, and whether it is ``for_review``.
 
-    At most ``review_percent`` of the orders are for review: those with the highest scores.
+    At most ``review_percent`` of the paid orders are for review: those with the highest scores.
+    Unpaid ones never are, since cleaning drops them anyway.
     """
     traits = _traits()
     priced = join_lookup(orders, materialize(usual_prices(orders)), DISH, "left")
@@ -65,7 +67,7 @@ def anomaly_scores(orders: DataFrame, review_percent: int = 1) -> DataFrame:
         )
     )
     points = (F.col("anomaly_score") * 1000).cast("bigint")
-    cut = {"points": 100 - review_percent}
-    highest_ordinary = exact_percentiles(scored.select(points.alias("score")), [], "score", cut)
-    threshold = highest_ordinary.agg(F.max("points")).first()[0]
-    return scored.withColumn("for_review", points > F.lit(threshold))
+    paid = scored.where(is_paid()).select(points.alias("points"))
+    ordinary = exact_percentiles(paid, [], "points", {"limit": 100 - review_percent})
+    limit = ordinary.agg(F.coalesce(F.max("limit"), F.lit(0))).first()[0]
+    return scored.withColumn("for_review", is_paid() & (points > limit))

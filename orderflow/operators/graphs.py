@@ -5,13 +5,20 @@ Both repeat joins until they converge, and cut their lineage with written tables
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+from itertools import pairwise
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.operators.joins import join_lookup
 from orderflow.sources.scratch import materialize, scratch_draft
 
-_STEPS_PER_CHECK = 6
+_STEPS_PER_CHECK = 7
+
+# A node's scores since the last check, oldest first.
+_TRAIL = [f"score_{step}" for step in range(_STEPS_PER_CHECK + 1)]
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -45,8 +52,8 @@ def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:
         F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("node"))
         for end in ("src", "dst")
     ]
-    offers = edges.select(F.explode(F.array("src", "dst")).alias("node"), F.least(*ends).alias("to"))
-    return offers.groupBy("node").agg(F.min("to")["node"].alias("component"))
+    per_node = edges.withColumn("node", F.explode(F.array("src", "dst"))).groupBy("node")
+    return per_node.agg(F.min(F.least(*ends))["node"].alias("component"))
 
 
 def _replace(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
@@ -61,34 +68,32 @@ def page_rank(
 ) -> DataFrame:
     """Each ``node`` with its ``weight_in``, ``weight_out`` and ``score``. The scores add up to 1.
 
-    ``edges`` has one row per pair of different nodes, with a ``weight``. Random jumps, and the score
-    of nodes without outgoing edges, spread evenly. Iteration ends when one more step would move
-    less than ``tolerance`` of score in all.
+    ``edges`` has one row per pair of different nodes, with a ``weight``. Random jumps, and the
+    score of nodes without outgoing edges, spread evenly. As both only scale the result, each step
+    gives every node 1 and what its edges bring, and the scores are scaled once at the end.
+    Iteration stops when a step moves less than ``tolerance`` of all score.
     """
     degrees = materialize(_degrees(nodes, edges))
-    node_count = degrees.count()
-    if not node_count:
-        return degrees.withColumn("score", F.lit(0.0))
-    links = materialize(_links(degrees, edges))
-
-    scores = degrees.select("node", F.lit(1 / node_count).alias("score"))
-    jump, stored = 1 - damping, None
+    links = materialize(_links(degrees, edges, damping))
+    scores = degrees.select("node", F.lit(1 / (1 - damping)).alias(_TRAIL[0]))
+    stored, may_extrapolate, moved_before = None, True, math.inf
     while True:
-        # The total that spreads evenly is held fixed between checks, which saves a job per step.
         for _ in range(_STEPS_PER_CHECK):
-            scores = _pass_on(scores, links, damping, jump / node_count)
+            scores = _take_step(scores, links)
         superseded, stored = stored, scratch_draft(nodes.sparkSession, "scores")
-        scores = materialize(scores, stored)
+        trails = materialize(scores, stored)
         if superseded:
             superseded.discard()
-        whole, moved, stuck = scores.agg(
-            F.sum("score"),
-            F.sum(F.abs(F.col("score") - F.col("before"))),
-            F.sum(F.col("score") * F.col("is_dead_end").cast("int")),
-        ).first()
-        used, jump = jump, (1 - damping) * whole + damping * stuck
-        if moved + abs(jump - used) < tolerance * whole:
-            return degrees.join(scores.select("node", (F.col("score") / whole).alias("score")), "node")
+
+        whole, moved, products = _measure(trails)
+        if not whole or moved < tolerance * whole:
+            score = F.col(_TRAIL[-1]) / F.lit(whole)
+            return degrees.join(trails.select("node", score.alias("score")), "node")
+
+        # Plain steps are certain to gain this much. Extrapolation ends if it ever gains less.
+        may_extrapolate &= moved <= moved_before * damping**_STEPS_PER_CHECK
+        start = _extrapolated(products) if may_extrapolate else F.col(_TRAIL[-1])
+        scores, moved_before = trails.select("node", start.alias(_TRAIL[0])), moved
 
 
 def _degrees(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -101,24 +106,41 @@ def _degrees(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return ends.groupBy("node").agg(*(F.sum(c).alias(c) for c in ("weight_in", "weight_out")))
 
 
-def _links(degrees: DataFrame, edges: DataFrame) -> DataFrame:
+def _links(degrees: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
     """The share of its score that each node passes to another.
 
     Every node also links to itself with no share. That keeps nodes without incoming edges in the
-    table, and hands each its previous score, without a second join in every step.
+    table, and hands each its earlier scores, without a second join in every step.
     """
     leaving = join_lookup(edges.withColumnRenamed("src", "node"), degrees, ["node"])
-    share = F.col("weight") / F.col("weight_out")
-    to_others = leaving.select("node", "dst", share.alias("share"), F.lit(False).alias("is_dead_end"))
-    return to_others.union(degrees.select("node", "node", F.lit(0.0), F.col("weight_out") == 0))
-
-
-def _pass_on(scores: DataFrame, links: DataFrame, damping: float, base: float) -> DataFrame:
-    score = F.col("score")
-    flows = links.join(scores.select("node", "score"), "node")
-    received = flows.groupBy("dst").agg(
-        (base + damping * F.sum(score * F.col("share"))).alias("score"),
-        F.max(F.when(F.col("node") == F.col("dst"), score)).alias("before"),
-        F.bool_or("is_dead_end").alias("is_dead_end"),
-    )
-    return received.withColumnRenamed("dst", "node")
+    share = damping * F.col("weight") / F.col("weight_out")
+    to_others = leaving.select("node", "dst", share.alias("share"))
+    return to_others.union(degrees.select("node", "node", F.lit(0.0)))
+
+
+def _take_step(scores: DataFrame, links: DataFrame) -> DataFrame:
+    """Add the next column of the trail."""
+    trail = scores.columns[1:]
+    kept = (f"max(if(node = dst, {name}, NULL)) AS {name}" for name in trail)
+    received = f"1 + sum({trail[-1]} * share) AS {_TRAIL[len(trail)]}"
+    flows = links.join(scores, "node").groupBy("dst")
+    return flows.agg(*map(F.expr, [*kept, received])).withColumnRenamed("dst", "node")
+
+
+def _measure(trails: DataFrame) -> tuple[float | None, float | None, list[list[float]]]:
+    """All score, how much of it the last step moved, and the inner products of the steps."""
+    moves = [f"({after} - {before})" for before, after in pairwise(_TRAIL)]
+    rows = (", ".join(f"sum({left} * {right})" for right in moves) for left in moves)
+    products = ", ".join(f"array({row})" for row in rows)
+    totals = trails.selectExpr(f"sum({_TRAIL[-1]})", f"sum(abs{moves[-1]})", f"array({products})")
+    return tuple(totals.first())
+
+
+def _extrapolated(products: list[list[float]]) -> Column:
+    """The weighted mean of the trail from which the next step would be shortest.
+
+    This is reduced rank extrapolation (Sidi, 2008). It saves more than half of the steps.
+    """
+    system = np.array(products) / np.trace(products) + 1e-14 * np.eye(_STEPS_PER_CHECK)
+    weights = np.linalg.solve(system, np.ones(_STEPS_PER_CHECK))
+    return sum(F.col(name) * float(w) for name, w in zip(_TRAIL[1:], weights / weights.sum()))

@@ -60,8 +60,8 @@ def id_gaps(lake: DataFrame, source: DataFrame) -> DataFrame:
         .groupBy((F.col("below") + 1).alias("gap_start"))
         .agg(
             (F.max(lake_id) - 1).alias("gap_end"),
-            F.count_if(~F.col("in_lake")).alias("source_orders"),
-            F.count_if(~F.col("in_lake") & F.col("is_paid")).alias("valid_orders"),
+            F.sum("source_orders").alias("source_orders"),
+            F.sum("valid_orders").alias("valid_orders"),
         )
     )
     missing = F.try_subtract(F.col("gap_end") + 1, "gap_start").alias("missing_ids")
@@ -70,7 +70,10 @@ def id_gaps(lake: DataFrame, source: DataFrame) -> DataFrame:
 
 
 def _ids_at_gaps(lake: DataFrame, source: DataFrame) -> DataFrame:
-    """The source ids that the lake lacks, and the lake ids at either end of a run in their word."""
+    """The source ids that the lake lacks, and the lake ids at either end of a run in their word.
+
+    A word without any lake id lies within one gap, and stays one row under its first id.
+    """
     none = F.lit(0).cast("bigint")
     in_lake = lake.where(has_id()).select(_word(), _own_bit(), none, none)
     in_source = source.select(_word(), none, _own_bit(), F.when(is_paid(), _own_bit()).otherwise(0))
@@ -83,11 +86,14 @@ def _ids_at_gaps(lake: DataFrame, source: DataFrame) -> DataFrame:
     inside_run = landed.bitwiseAND(has_lower).bitwiseAND(has_higher)
     at_gap = landed.bitwiseOR(F.col("source")).bitwiseXOR(inside_run)
 
-    places = words.withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(_WORD_SIZE - 1))))
-    bit = _bit(F.col("place"))
-    return places.where(_overlap(at_gap, bit)).select(
+    last_place = F.when(landed == 0, 0).otherwise(_WORD_SIZE - 1)
+    places = words.withColumn("place", F.explode(F.sequence(F.lit(0), last_place)))
+    covered = F.when(landed == 0, F.bitwise_not(none)).otherwise(_bit(F.col("place")))
+    lacking = covered.bitwiseAND(F.bitwise_not(landed))
+    return places.where(_overlap(at_gap, covered)).select(
         (F.shiftleft("word", _WORD_SHIFT) + F.col("place")).alias("order_id"),
-        _overlap(landed, bit).alias("in_lake"),
-        (_overlap(landed, bit) & ~_overlap(has_lower, bit)).alias("starts_run"),
-        _overlap(F.col("paid"), bit).alias("is_paid"),
+        _overlap(landed, covered).alias("in_lake"),
+        (_overlap(landed, covered) & ~_overlap(has_lower, covered)).alias("starts_run"),
+        F.bit_count(lacking.bitwiseAND(F.col("source"))).alias("source_orders"),
+        F.bit_count(lacking.bitwiseAND(F.col("paid"))).alias("valid_orders"),
     )

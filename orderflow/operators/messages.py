@@ -34,9 +34,9 @@ def decode_payloads(messages: DataFrame) -> DataFrame:
 def parse_values(texts: DataFrame, schema: StructType = ORDER_SCHEMA) -> DataFrame:
     """Add ``data``, the record in ``value``; it is null where that is no JSON object."""
     raw = texts.withColumn("_raw", raw_record("value", schema))
-    record = typed_record(F.col("_raw"), "value", schema)
+    typed = raw.withColumn("_record", typed_record(F.col("_raw"), "value", schema))
     # Filters do not pass an explode. Without it, each condition would parse the message anew.
-    return raw.select(*texts.columns, F.explode(F.array(record)).alias("data"))
+    return typed.select(*texts.columns, F.explode(F.array("_record")).alias("data"))
 
 
 def flatten_records(parsed: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ nothing but the row, so a retried task does the same as the lost one.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from itertools import groupby
 
@@ -20,19 +20,24 @@ from pyspark.sql import functions as F
 from orderflow.functions.columns import ColumnOrName, as_column
 from orderflow.session import shuffle_partitions
 
-SLICES_PER_TASK = 8
-MAX_SLICES = 32_768
+# A table is cut into twice as many slices as a shuffle has tasks, within these bounds.
+MIN_SLICES, MAX_SLICES = 128, 32_768
 SAMPLES_PER_SLICE = 16
 
-_GROUP, _SLICE = "_group", "_slice"
+_GROUP, _PLACE, _SLICE = "_group", "_place", "_slice"
 
 
 @dataclass(frozen=True)
 class Scan:
-    """A window function in a form that can continue from one slice to the next."""
+    """A window function in a form that can continue from one slice to the next.
+
+    ``within`` is its value inside a slice, and ``summary`` aggregates a slice. ``carried`` is what
+    a slice takes from the summaries of the others, and ``combine`` puts that and ``within``
+    together.
+    """
 
     within: Callable[[WindowSpec], Column]
-    summary: Callable[[Column], Column]
+    summary: Column
     carried: Callable[[Column, WindowSpec], Column]
     combine: Callable[[Column, Column], Column]
 
@@ -46,7 +51,7 @@ def running_sum(value: ColumnOrName) -> Scan:
     """The sum over this row and the earlier ones. ``value`` is never null."""
     return Scan(
         within=lambda window: F.sum(value).over(_up_to(window, 0)),
-        summary=lambda place: F.sum(value),
+        summary=F.sum(value),
         carried=lambda sums, window: F.sum(sums).over(_up_to(window, -1)),
         combine=_add,
     )
@@ -56,7 +61,7 @@ def group_sum(value: ColumnOrName) -> Scan:
     """The sum over the whole group. ``value`` is never null."""
     return Scan(
         within=lambda window: F.sum(value).over(_up_to(window, Window.unboundedFollowing)),
-        summary=lambda place: F.sum(value),
+        summary=F.sum(value),
         carried=lambda sums, window: F.sum(sums).over(_up_to(window, Window.unboundedFollowing)),
         combine=lambda of_slice, of_group: F.coalesce(of_group, of_slice),
     )
@@ -66,7 +71,7 @@ def running_max(value: ColumnOrName, include_own: bool = True) -> Scan:
     """The greatest value so far; null while there is none."""
     return Scan(
         within=lambda window: F.max(value).over(_up_to(window, 0 if include_own else -1)),
-        summary=lambda place: F.max(value),
+        summary=F.max(value),
         carried=lambda maxima, window: F.max(maxima).over(_up_to(window, -1)),
         combine=F.greatest,
     )
@@ -76,7 +81,7 @@ def previous_row(*columns: str) -> Scan:
     """A struct of these columns of the row before; null for the first row of a group."""
     return Scan(
         within=lambda window: F.lag(F.struct(*columns)).over(window),
-        summary=lambda place: F.max_by(F.struct(*columns), place),
+        summary=F.max_by(F.struct(*columns), _PLACE),
         carried=lambda last_rows, window: F.lag(last_rows).over(window),
         combine=F.coalesce,
     )
@@ -86,7 +91,7 @@ def next_row(*columns: str) -> Scan:
     """A struct of these columns of the row after; null for the last row of a group."""
     return Scan(
         within=lambda window: F.lead(F.struct(*columns)).over(window),
-        summary=lambda place: F.min_by(F.struct(*columns), place),
+        summary=F.min_by(F.struct(*columns), _PLACE),
         carried=lambda first_rows, window: F.lead(first_rows).over(window),
         combine=F.coalesce,
     )
@@ -102,11 +107,10 @@ def _add(within: Column, carried: Column) -> Column:
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows grouped and ordered for scans. Successive scans share one shuffle."""
+    """Rows grouped and ordered for scans. Successive scans share the shuffle of the rows."""
 
     _rows: DataFrame
     _keys: Sequence[str]
-    _places: Sequence[str]
     _large_groups: Sequence[int]
 
     @classmethod
@@ -123,33 +127,24 @@ class OrderedGroups:
         group apart. ``sample_from`` names cheaper rows with the same keys and order to sample,
         such as those that ``rows`` was aggregated from.
         """
-        places = {f"_place{i}": as_column(part).cast("bigint") for i, part in enumerate(order)}
-        position = {_GROUP: F.xxhash64(*keys) if keys else F.lit(0).cast("bigint"), **places}
+        group = F.xxhash64(*keys) if keys else F.lit(0)
+        position = {_GROUP: group, _PLACE: _sortable_bytes([group, *order] if keys else order)}
         sampled = rows if sample_from is None else sample_from
         cuts = _cut_points(sampled.withColumns(position).select(*position))
-        large_groups = sorted({cut[0] for cut in cuts})
-        slice_number = F.lit(0)
-        if cuts:
-            passed = _cuts_passed(cuts, list(position))
-            slice_number = F.when(_is_among(large_groups), passed).otherwise(0)
-        sliced = rows.withColumns(position).withColumn(_SLICE, slice_number)
-        return cls(sliced, list(keys), list(places), large_groups)
+        sliced = _with_slice(rows.withColumns(position), [place for _, place in cuts])
+        return cls(sliced, list(keys), sorted({group for group, _ in cuts}))
 
     def scan(self, **scans: Scan) -> OrderedGroups:
         """Add one column for each scan."""
-        window = Window.partitionBy(*self._keys, _SLICE).orderBy(*self._places)
+        window = Window.partitionBy(_GROUP, _SLICE, *self._keys).orderBy(_PLACE)
         rows = self._rows.withColumns({name: scan.within(window) for name, scan in scans.items()})
         if self._large_groups:
-            same_slice = [
-                F.col(name).eqNullSafe(F.col("_carry")[name]) for name in (*self._keys, _SLICE)
-            ]
-            combined = {
-                name: scan.combine(F.col(name), F.col("_carry")[name])
-                for name, scan in scans.items()
-            }
+            carry = F.col("_carry")
+            same_slice = [F.col(name).eqNullSafe(carry[name]) for name in (*self._keys, _SLICE)]
+            whole = {name: scan.combine(F.col(name), carry[name]) for name, scan in scans.items()}
             # One row per slice of a large group: at most twice MAX_SLICES, whatever the data.
             carries = F.broadcast(self._carries(scans))
-            rows = rows.join(carries, same_slice, "left").withColumns(combined).drop("_carry")
+            rows = rows.join(carries, same_slice, "left").withColumns(whole).drop("_carry")
         return replace(self, _rows=rows)
 
     def where(self, condition: Column) -> OrderedGroups:
@@ -157,14 +152,13 @@ class OrderedGroups:
         return replace(self, _rows=self._rows.where(condition))
 
     def rows(self) -> DataFrame:
-        return self._rows.drop(_GROUP, _SLICE, *self._places)
+        return self._rows.drop(_GROUP, _PLACE, _SLICE)
 
     def _carries(self, scans: dict[str, Scan]) -> DataFrame:
-        place = F.struct(*self._places)
-        summaries = (
-            self._rows.where(_is_among(self._large_groups))
-            .groupBy(_GROUP, *self._keys, _SLICE)
-            .agg(*(scan.summary(place).alias(name) for name, scan in scans.items()))
+        # Given as text, because thousands of literals are slow to build one by one.
+        large = self._rows.where(f"{_GROUP} IN ({', '.join(map(str, self._large_groups))})")
+        summaries = large.groupBy(_SLICE, *self._keys).agg(
+            F.max(_GROUP).alias(_GROUP), *(scan.summary.alias(name) for name, scan in scans.items())
         )
         slices = Window.partitionBy(_GROUP, *self._keys).orderBy(_SLICE)
         carried = {name: scan.carried(F.col(name), slices) for name, scan in scans.items()}
@@ -172,38 +166,35 @@ class OrderedGroups:
         return summaries.withColumns(carried).select(carry.alias("_carry"))
 
 
-def _cut_points(positions: DataFrame) -> list[tuple[int, ...]]:
-    """Where slices begin, ascending, as (group, place...). Small groups are not cut."""
-    slices = min(MAX_SLICES, SLICES_PER_TASK * shuffle_partitions(positions.sparkSession))
-    wanted = slices * SAMPLES_PER_SLICE
-    fraction = min(1.0, wanted / max(1, positions.count()))
+def _sortable_bytes(numbers: Sequence[ColumnOrName]) -> Column:
+    """Eight bytes for each whole number, which together sort as the numbers do."""
+    unsigned = (as_column(number).cast("bigint").bitwiseXOR(-(2**63)) for number in numbers)
+    return F.unhex(F.concat(*(F.lpad(F.hex(number), 16, "0") for number in unsigned)))
+
+
+def _cut_points(positions: DataFrame) -> list[tuple[int, bytes]]:
+    """The group and place at which each slice begins, ascending. Small groups are not cut."""
+    slices = min(max(2 * shuffle_partitions(positions.sparkSession), MIN_SLICES), MAX_SLICES)
+    fraction = min(1.0, slices * SAMPLES_PER_SLICE / max(1, positions.count()))
     sample = sorted(map(tuple, positions.sample(fraction, seed=0).collect()))
-    step = max(1, -(-len(sample) // slices))
     cuts = set()
     for _, members in groupby(sample, key=lambda position: position[0]):
         group = list(members)
-        if len(group) > 2 * step:
-            cuts.update(group[step::step])
+        if len(group) > 2 * SAMPLES_PER_SLICE:
+            cuts.update(group[SAMPLES_PER_SLICE::SAMPLES_PER_SLICE])
     return sorted(cuts)
 
 
-def _cuts_passed(cuts: list[tuple[int, ...]], position: Sequence[str]) -> Column:
-    """How many cut points lie at or before the row, by binary search."""
-    tables = dict(zip(position, map(_long_array, zip(*cuts))))
-
-    def advance(passed: Column, stride: Column) -> Column:
-        probe = passed + stride
-        cut = F.struct(*(F.get(table, probe - 1).alias(name) for name, table in tables.items()))
-        return F.when((probe <= len(cuts)) & (cut <= F.struct(*position)), probe).otherwise(passed)
-
-    strides = [1 << bit for bit in reversed(range(len(cuts).bit_length()))]
-    return F.aggregate(F.lit(strides), F.lit(0), advance)
-
-
-def _long_array(values: Iterable[int]) -> Column:
-    """A constant array, sent as one text because thousands of literals are slow to plan."""
-    return F.split(F.lit(",".join(map(str, values))), ",").cast("array<bigint>")
-
+def _with_slice(rows: DataFrame, cuts: Sequence[bytes]) -> DataFrame:
+    """Number each row's slice by the cut points at or before its place, in a binary search.
 
-def _is_among(groups: Sequence[int]) -> Column:
-    return F.expr(f"{_GROUP} IN ({', '.join(f'{group}L' for group in groups)})")
+    Each halving is a projection of its own, which Spark compiles. As a loop within one expression
+    it would be interpreted, and take many times as long.
+    """
+    rows = rows.withColumn(_SLICE, F.lit(0))
+    all_cuts, passed = F.lit(b"".join(cuts)), F.col(_SLICE)
+    for bit in reversed(range(len(cuts).bit_length())):
+        probe, width = F.least(passed + (1 << bit), F.lit(len(cuts))), len(cuts[0])
+        cut = F.substring(all_cuts, (probe - 1) * width + 1, width)
+        rows = rows.withColumn(_SLICE, F.when(cut <= F.col(_PLACE), probe).otherwise(passed))
+    return rows

@@ -60,7 +60,8 @@ def _one_edit_links(texts: DataFrame) -> DataFrame:
 
 def switches(orders: DataFrame) -> DataFrame:
     """How often a customer's next order after one restaurant (``src``) went to another."""
-    histories = OrderedGroups.of(orders, ["customer_name"], [F.unix_micros("created_at"), "order_id"])
+    in_time_order = [F.unix_micros("created_at"), "order_id"]
+    histories = OrderedGroups.of(orders, ["customer_name"], in_time_order)
     steps = histories.scan(before=previous_row("restaurant_name")).rows()
     src, dst = F.col("before.restaurant_name"), F.col("restaurant_name")
     moves = steps.where(src != dst).groupBy(src.alias("src"), dst.alias("dst"))

@@ -15,8 +15,8 @@ from orderflow.schema import order_fields
 # A HyperLogLog sketch of 2^14 registers takes at most 16 KB and errs by about 0.8%.
 _REGISTER_BITS = 14
 
-# An estimated percentile is off by at most one position in this many.
-_PERCENTILE_ACCURACY = 2000
+# A KLL sketch of this size takes about 100 KB, and errs by under 0.1% of the positions.
+_QUANTILE_SKETCH_SIZE = 4096
 
 
 def distinct_sketch(name: str) -> Column:
@@ -63,11 +63,9 @@ def rolling_customers(sketches: DataFrame, days: int = 7) -> DataFrame:
 def publish_lag(messages: DataFrame, percents: Sequence[int] = (50, 95, 99)) -> DataFrame:
     """Estimated daily percentiles of the time from an order's creation to its publication."""
     parsed = parse_messages(messages, order_fields("created_at"))
-    lags = F.percentile_approx(
-        micros_between("created_at", "published_at"),
-        [percent / 100 for percent in percents],
-        _PERCENTILE_ACCURACY,
-    )
+    lag = micros_between("created_at", "published_at")
+    sketch = F.kll_sketch_agg_bigint(lag, _QUANTILE_SKETCH_SIZE)
+    lags = F.kll_sketch_get_quantile_bigint(sketch, F.lit([percent / 100 for percent in percents]))
     days = (
         parsed.where(F.col("created_at").isNotNull())
         .groupBy(utc_date("published_at").alias("publish_date"))

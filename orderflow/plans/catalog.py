@@ -1,18 +1,34 @@
-"""Finding the ready-made queries by name."""
+"""Finding the ready-made queries by name, and their parameters from text."""
 
 from __future__ import annotations
 
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from datetime import date, datetime, timedelta
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from orderflow import plans
+from orderflow.config import SettingsError
+from orderflow.functions.times import utc
+from orderflow.sources.cursor import Cursor
 
 Query = Callable[[SparkSession, str], DataFrame]
 
+# How the text for a parameter is read, by the type of its default.
+_READERS = {
+    str: str,
+    int: int,
+    date: date.fromisoformat,
+    datetime: utc,
+    timedelta: lambda seconds: timedelta(seconds=float(seconds)),
+    Cursor: lambda time: Cursor(utc(time)),
+    type(None): int,
+}
+
 
 def all_queries() -> dict[str, Query]:
     """The public functions of this package's modules, apart from its helpers."""
@@ -24,3 +40,21 @@ def all_queries() -> dict[str, Query]:
                 if function.__module__ == module.__name__ and not name.startswith("_"):
                     queries[name] = function
     return dict(sorted(queries.items()))
+
+
+def read_parameters(query: Query, assignments: Iterable[str]) -> dict[str, Any]:
+    """Arguments for a query from texts like ``count=3``. A name is repeated to give a list."""
+    defaults = {p.name: p.default for p in [*inspect.signature(query).parameters.values()][2:]}
+    arguments: dict[str, Any] = {}
+    for name, _, text in (assignment.partition("=") for assignment in assignments):
+        if name not in defaults:
+            raise SettingsError(f"{query.__name__} takes {', '.join(defaults) or 'nothing'}")
+        default = defaults[name]
+        try:
+            if isinstance(default, tuple):
+                arguments[name] = (*arguments.get(name, ()), _READERS[type(default[0])](text))
+            else:
+                arguments[name] = _READERS[type(default)](text)
+        except ValueError as error:
+            raise SettingsError(f"{text!r} is no value for {name}") from error
+    return arguments

@@ -46,6 +46,9 @@ REQUIRED_COLUMNS = ("customer_name", "restaurant_name", "item", "amount", "order
 # The statuses that an order is meant to have. Nothing enforces them.
 STATUSES = ("PLACED", "PREPARING", "DELIVERED", "CANCELLED")
 
+# The optional lake column for the time at which a row was written.
+LANDED_AT = "landed_at"
+
 MESSAGE_SCHEMA = schema_of(
     topic_partition=LongType(),
     message_offset=LongType(),

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,20 +37,24 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 @contextmanager
-def prunable_timestamps(spark: SparkSession) -> Iterator[None]:
-    """Write Parquet times as microseconds within the block.
-
-    Spark's default encoding has no statistics, so a filter on time would have to read every row.
-    """
-    key = "spark.sql.parquet.outputTimestampType"
+def session_setting(spark: SparkSession, key: str, value: str | int) -> Iterator[None]:
+    """Change a setting within the block. A stream that starts there keeps it."""
     before = spark.conf.get(key)
-    spark.conf.set(key, "TIMESTAMP_MICROS")
+    spark.conf.set(key, value)
     try:
         yield
     finally:
         spark.conf.set(key, before)
 
 
+def prunable_timestamps(spark: SparkSession) -> AbstractContextManager[None]:
+    """Write Parquet times as microseconds within the block.
+
+    Spark's default encoding has no statistics, so a filter on time would have to read every row.
+    """
+    return session_setting(spark, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+
+
 def literal_table(
     spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema: StructType | str
 ) -> DataFrame:

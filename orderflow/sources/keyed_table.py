@@ -112,7 +112,8 @@ class KeyedTable:
         """The table's rows for these keys, which are distinct and not null."""
         versions, shards = self._live_versions(), None
         if versions and self.shard is not None:
-            shards = {f"shard={number}" for number in keys.agg(F.collect_set(self.shard)).first()[0]}
+            numbers = keys.select(self.shard).distinct().collect()
+            shards = {f"shard={number}" for (number,) in numbers}
         stored = self._scan(versions, shards)
         return self.merge(stored.join(keys.select(*self.keys), self.keys, "left_semi"))
 

@@ -24,9 +24,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import DateType, LongType, StringType, StructType, TimestampType
 
+from orderflow.functions.columns import ColumnOrName, as_column
 from orderflow.functions.payloads import MICROSECOND_FORMAT
-from orderflow.schema import ORDER_SCHEMA, schema_of
-from orderflow.session import literal_table, prunable_timestamps
+from orderflow.schema import LANDED_AT, ORDER_SCHEMA, schema_of
+from orderflow.session import literal_table, prunable_timestamps, shuffle_partitions
 from orderflow.sources.files import Draft, Location, PathLike
 
 # The options under which each format gives back exactly the values that were written.
@@ -50,26 +51,24 @@ UNDATED_FOLDER = "date=__HIVE_DEFAULT_PARTITION__"
 _SINK_LOG = "_spark_metadata"
 _REWRITE = "rewrite-"
 _PARALLEL_MOVES = 8
-
-FolderDate = date | None
+_SHARES_PER_FOLDER = 4
 
 
 class LakeError(RuntimeError):
-    """A change was refused because it would have lost, repeated or hidden rows."""
-
+    """The lake cannot be used as asked, mostly because rows would be lost, repeated or hidden."""
 
-def folder_name(day: FolderDate) -> str:
-    return UNDATED_FOLDER if day is None else f"date={day.isoformat()}"
 
+def folder_name(day: date) -> str:
+    return f"date={day.isoformat()}"
 
-def folder_date(name: str) -> FolderDate:
-    return None if name == UNDATED_FOLDER else date.fromisoformat(name.removeprefix("date="))
 
+def folder_of(day: ColumnOrName = "date") -> Column:
+    """The name of the folder for a row's date.
 
-def in_folders(dates: Collection[FolderDate]) -> Column:
-    """True for rows whose ``date`` is one of these, where None stands for the undated folder."""
-    dated = F.col("date").isin([day for day in dates if day is not None])
-    return dated | F.col("date").isNull() if None in dates else dated
+    Folders go by name, because a message can be dated in a year that Python cannot hold.
+    """
+    dated = F.concat(F.lit("date="), as_column(day).cast("string"))
+    return F.coalesce(dated, F.lit(UNDATED_FOLDER))
 
 
 def appended_by(batch_name: str) -> Column:
@@ -78,7 +77,10 @@ def appended_by(batch_name: str) -> Column:
 
 
 class Lake:
-    """A lake of rows of ``schema``. Rows are written and read with one more column, ``date``."""
+    """A lake of rows of ``schema``. Rows are written and read with one more column, ``date``.
+
+    If the schema has ``landed_at``, rows that come without it get the time of their batch.
+    """
 
     def __init__(
         self,
@@ -89,7 +91,7 @@ class Lake:
         retired_path: PathLike | None = None,
     ):
         if file_format not in FORMAT_OPTIONS:
-            raise ValueError(f"the lake format must be one of {', '.join(FORMAT_OPTIONS)}")
+            raise LakeError(f"the format of a lake must be one of {', '.join(FORMAT_OPTIONS)}")
         self.spark = spark
         self.root = Location(spark, path)
         self.file_format = file_format
@@ -98,17 +100,19 @@ class Lake:
         self._pending = self.root / "_changes" / "pending"
         self._done = self.root / "_changes" / "done"
 
-    def dates(self) -> list[FolderDate]:
-        return [folder_date(name) for name in self.root.names() if name.startswith("date=")]
+    @property
+    def message_schema(self) -> StructType:
+        """The columns that come from a message."""
+        return StructType([field for field in self.schema if field.name != LANDED_AT])
 
-    def file_names(self, day: FolderDate) -> list[str]:
-        return (self.root / folder_name(day)).names()
+    def folders(self) -> list[str]:
+        return [name for name in self.root.names() if name.startswith("date=")]
 
     def is_logged(self) -> bool:
         return (self.root / _SINK_LOG).exists()
 
     def read(
-        self, dates: Collection[FolderDate] | None = None, file_facts: Sequence[str] = ()
+        self, folders: Collection[str] | None = None, file_facts: Sequence[str] = ()
     ) -> DataFrame:
         """The rows of all folders, or of the given ones; other folders are not opened.
 
@@ -116,11 +120,11 @@ class Lake:
         """
         if self.is_logged():
             rows = self._scan(self.root, None, file_facts)
-            return rows if dates is None else rows.where(in_folders(dates))
+            return rows if folders is None else rows.where(folder_of().isin(list(folders)))
         folders_by_root: dict[Location, list[str]] = {}
-        for day, root in self._folder_roots().items():
-            if dates is None or day in dates:
-                folders_by_root.setdefault(root, []).append(folder_name(day))
+        for folder, root in self._folder_roots().items():
+            if folders is None or folder in folders:
+                folders_by_root.setdefault(root, []).append(folder)
         if not folders_by_root:
             facts = {name: FILE_FACTS[name].dataType for name in file_facts}
             return literal_table(self.spark, [], schema_of(self.schema, date=DateType(), **facts))
@@ -129,7 +133,14 @@ class Lake:
 
     def read_between(self, first: date, last: date) -> DataFrame:
         """The rows filed from ``first`` to ``last``, both included. Undated rows never are."""
-        return self.read([day for day in self._folder_roots() if day and first <= day <= last])
+        least, greatest = folder_name(first), folder_name(last)
+        return self.read([name for name in self._folder_roots() if least <= name <= greatest])
+
+    def read_with_landing_time(self, folders: Collection[str] | None = None) -> DataFrame:
+        """The rows with ``landed_at``: as recorded, or else the time their file was written."""
+        rows = self.read(folders, ["file_modification_time"])
+        times = [name for name in (LANDED_AT, "file_modification_time") if name in rows.columns]
+        return rows.withColumn(LANDED_AT, F.coalesce(*times)).drop("file_modification_time")
 
     def create(self, rows: DataFrame) -> Lake:
         """Store the first rows of a lake that does not exist yet."""
@@ -150,45 +161,43 @@ class Lake:
         if separate_files_by is None:
             self._write(_gathered(rows), draft.location)
         else:
-            parts = _gathered(rows.withColumn("part", separate_files_by), "part")
-            self._write(parts, draft.location, subfolders=["part"])
+            self._write(_in_parts(rows, separate_files_by), draft.location, subfolders=["part"])
         draft.publish_as(self._pending / batch_name)
         self.finish_pending()
 
     def rewrite(
         self,
-        dates: Collection[FolderDate],
-        change: Callable[[DataFrame], DataFrame],
+        folders: Collection[str],
+        new_rows: Callable[[], DataFrame],
         check: Callable[[DataFrame], None] | None = None,
-        file_facts: Sequence[str] = (),
         rows_per_file: int | None = None,
     ) -> None:
-        """Replace the rows of these folders by ``change`` of them, and touch no other folder.
+        """Replace the rows of these folders by ``new_rows()``, and touch no other folder.
 
-        ``check`` sees the new files before anything is replaced, and may raise to call it off.
-        With ``rows_per_file``, rows are written as ``change`` has partitioned them.
+        ``check`` sees the new files before anything is replaced, and may raise to call it off. It
+        is also called off if a file lands in the folders once ``new_rows`` has been called. With
+        ``rows_per_file``, rows are written as they are partitioned.
         """
         self.finish_pending()
-        if not dates:
+        if not folders:
             return
-        files_read = [self.file_names(day) for day in dates]
-        self._require_known_columns([day for day, files in zip(dates, files_read) if files])
-        rows = change(self.read(dates, file_facts))
-        folders = {folder_name(day) for day in dates}
+        files_before = self._files_in(folders)
+        self._require_known_columns([folder for folder, files in files_before.items() if files])
+        rows = new_rows()
         draft = Draft(self.root)
         try:
             self._write(rows if rows_per_file else _gathered(rows), draft.location, rows_per_file)
             written = set(draft.location.names())
-            if written - folders:
-                raise LakeError(f"the rewrite put rows in {sorted(written - folders)} as well")
+            if strays := written.difference(folders):
+                raise LakeError(f"the rewrite put rows in {sorted(strays)} as well")
             if check:
                 check(self._scan(draft.location))
-            if files_read != [self.file_names(day) for day in dates]:
+            if self._files_in(folders) != files_before:
                 raise LakeError("files landed in a folder while it was being rewritten")
         except BaseException:
             draft.discard()
             raise
-        for emptied in folders - written:
+        for emptied in set(folders) - written:
             (draft.location / emptied).make_folder()
         draft.publish_as(self._pending / f"{_REWRITE}{uuid.uuid4().hex}")
         self.finish_pending()
@@ -211,7 +220,7 @@ class Lake:
 
     def logged_sink(self, stream: DataFrame) -> DataStreamWriter:
         """Spark's own file sink for this lake. It makes the lake a logged one."""
-        writer = stream.select(*self.schema.fieldNames(), "date").writeStream
+        writer = self._stored_columns(stream).writeStream
         options = {"path": self.root.uri, **FORMAT_OPTIONS[self.file_format]}
         return writer.format(self.file_format).options(**options).partitionBy("date")
 
@@ -229,26 +238,29 @@ class Lake:
             return
         logged = {tuple(path.split("/")[-2:]) for path in self.read().inputFiles()}
         retired = self.retired / f"release-{uuid.uuid4().hex}"
-        for folder in map(folder_name, self.dates()):
+        for folder in self.folders():
             for name in (self.root / folder).names():
                 if (folder, name) not in logged:
                     (self.root / folder / name).move_to(retired / folder / name)
         (self.root / _SINK_LOG).move_to(retired / _SINK_LOG)
 
-    def _folder_roots(self) -> dict[FolderDate, Location]:
+    def _folder_roots(self) -> dict[str, Location]:
         """Where each date folder is now. An interrupted rewrite still holds some of them."""
-        roots = dict.fromkeys(self.dates(), self.root)
+        roots = dict.fromkeys(self.folders(), self.root)
         for name in self._pending.names():
             if name.startswith(_REWRITE):
                 change = self._pending / name
-                roots.update(dict.fromkeys(map(folder_date, change.names()), change))
+                roots.update(dict.fromkeys(change.names(), change))
         return roots
 
-    def _require_known_columns(self, dates: Sequence[FolderDate]) -> None:
-        if not dates:
+    def _files_in(self, folders: Collection[str]) -> dict[str, list[str]]:
+        return {folder: (self.root / folder).names() for folder in folders}
+
+    def _require_known_columns(self, folders: Sequence[str]) -> None:
+        if not folders:
             return
         reader = self.spark.read.options(basePath=self.root.uri, mergeSchema=True)
-        stored = reader.load([f"{self.root}/{folder_name(day)}" for day in dates], self.file_format)
+        stored = reader.load([f"{self.root}/{folder}" for folder in folders], self.file_format)
         unknown = set(stored.columns) - {*self.schema.fieldNames(), "date"}
         if unknown:
             raise LakeError(f"a rewrite would lose the undeclared columns {sorted(unknown)}")
@@ -262,6 +274,11 @@ class Lake:
         rows = reader.load(paths, self.file_format)
         return rows.select("*", *(F.col(f"_metadata.{fact}") for fact in file_facts))
 
+    def _stored_columns(self, rows: DataFrame, *others: str) -> DataFrame:
+        if LANDED_AT not in rows.columns:
+            rows = rows.withColumn(LANDED_AT, F.current_timestamp())
+        return rows.select(*self.schema.fieldNames(), "date", *others)
+
     def _write(
         self,
         rows: DataFrame,
@@ -269,7 +286,7 @@ class Lake:
         rows_per_file: int | None = None,
         subfolders: Sequence[str] = (),
     ) -> None:
-        writer = rows.select(*self.schema.fieldNames(), "date", *subfolders).write
+        writer = self._stored_columns(rows, *subfolders).write
         writer = writer.options(**FORMAT_OPTIONS[self.file_format])
         if rows_per_file:
             writer = writer.option("maxRecordsPerFile", rows_per_file)
@@ -288,9 +305,20 @@ class Lake:
         (change / folder).move_to(live)
 
 
-def _gathered(rows: DataFrame, *subfolders: str) -> DataFrame:
-    """Bring each folder's rows together for few files. Spark splits a folder that is too large."""
-    return rows.hint("rebalance", "date", *subfolders)
+def _gathered(rows: DataFrame) -> DataFrame:
+    """Bring each folder's rows together, for few files, but not into one task.
+
+    A folder comes in a few shares, which Spark merges if they are small and splits further if they
+    are large.
+    """
+    shares = rows.withColumn("_share", F.pmod(F.spark_partition_id(), _SHARES_PER_FOLDER))
+    return shares.hint("rebalance", "date", "_share")
+
+
+def _in_parts(rows: DataFrame, part: Column) -> DataFrame:
+    """Spread the parts over all tasks, since writing many files takes long however small."""
+    parts = rows.withColumns({"part": part, "_share": F.spark_partition_id()})
+    return parts.repartitionByRange(shuffle_partitions(rows.sparkSession), "part", "_share")
 
 
 def _files_below(folder: Location) -> Iterator[list[str]]:

@@ -16,6 +16,13 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _own_folders: dict[str, Draft] = {}
 
 
+def local_folder() -> str:
+    """A new folder on this machine that lasts as long as the process. Only for local sessions."""
+    folder = tempfile.mkdtemp(prefix="orderflow-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
+
+
 def shared_folder(spark: SparkSession) -> Location:
     """The folder that the cluster names for checkpoints.
 
@@ -27,9 +34,7 @@ def shared_folder(spark: SparkSession) -> Location:
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        temporary = tempfile.mkdtemp(prefix="orderflow-")
-        atexit.register(shutil.rmtree, temporary, ignore_errors=True)
-        context.setCheckpointDir(temporary)
+        context.setCheckpointDir(local_folder())
         folder = context.getCheckpointDir()
     return Location(spark, folder)
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DateType, DecimalType, LongType, StringType, TimestampType
 
 from orderflow.schema import MESSAGE_SCHEMA, ORDER_SCHEMA, schema_of
+from orderflow.session import prunable_timestamps
 
 _UNCHECKED_ORDER = {f.name: f.dataType for f in ORDER_SCHEMA} | {"amount": DecimalType(18, 4)}
 
@@ -43,6 +44,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def write_table(rows: DataFrame, data_dir: str, name: str) -> None:
+    with prunable_timestamps(rows.sparkSession):
+        rows.select(*TABLE_SCHEMAS[name].fieldNames()).write.parquet(table_path(data_dir, name))
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("recursiveFileLookup", True)
     return reader.parquet(table_path(data_dir, name))

@@ -7,6 +7,7 @@ from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from orderflow.functions.money import total
 from orderflow.functions.times import HOUR, floor_time, micros, micros_between, utc_date
@@ -21,6 +22,7 @@ from orderflow.schema import (
     order_fields,
     schema_of,
 )
+from orderflow.session import session_setting
 from orderflow.sources.files import PathLike
 from orderflow.sources.keyed_table import KeyedTable
 from orderflow.sources.lake import Lake
@@ -116,6 +118,11 @@ class TopicAlerts(MicroBatchJob):
         )
         self.alerts = Lake(spark, self.root / "alerts", schema=self.windows.schema)
 
+    def start(self, stream: DataFrame, interval: timedelta | None = None) -> StreamingQuery:
+        # Messages are counted before the shuffle, so a state store for every task would stand idle.
+        with session_setting(self.spark, "spark.sql.shuffle.partitions", 4):
+            return super().start(stream, interval)
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         parsed = parse_messages(stream, order_fields("order_id", "amount", "created_at"))
         lag = micros_between("created_at", "published_at")

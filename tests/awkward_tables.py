@@ -142,7 +142,7 @@ def _lake(dice: random.Random, source: list[dict]) -> list[dict]:
 def _changes(dice: random.Random, source: list[dict]) -> list[dict]:
     rows = []
     for position in dice.sample(range(2**40), 500):
-        order_id = dice.choice([7, source[dice.randrange(60)]["order_id"], dice.randrange(950, 999)])
+        order_id = dice.choice([7, dice.choice(source[:60])["order_id"], dice.randrange(950, 999)])
         days = [dice.choice(COMMIT_DAYS) if order_id == 7 else COMMIT_DAYS[order_id % 4]]
         kind = dice.choice(["insert"] * 3 + ["update"] * 4 + ["delete", "DELETE"])
         content = {} if kind == "delete" else _with_nulls(dice, _order(dice, order_id, days))

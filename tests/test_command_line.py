@@ -69,6 +69,16 @@ def test_a_query_writes_its_result_and_clears_its_scratch(spark, small_tables, t
     assert not list(Path(spark.conf.get("spark.checkpoint.dir")).rglob("*.parquet"))
 
 
+def test_a_query_runs_with_parameters_on_an_export_of_the_live_flow(spark, config, tmp_path):
+    tables, output = str(tmp_path / "tables"), str(tmp_path / "result")
+    cli.main(["run", "--config", config, "--once"])
+    assert cli.main(["export", "--config", config, tables]) == 0
+    lookup = ["query", "lookup_by_customer", tables, "--output", output]
+    assert cli.main([*lookup, "--set", "nickname=Bo"]) == cli.REFUSED
+    assert cli.main([*lookup, "--set", "name=Bo"]) == 0
+    assert ids(spark.read.parquet(output)) == [3]
+
+
 def test_the_example_settings_describe_a_database_and_a_broker(spark, monkeypatch):
     pytest.importorskip("yaml")
     # A made-up password.

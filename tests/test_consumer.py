@@ -1,13 +1,15 @@
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta, timezone
 from decimal import Decimal
 
 import pytest
+from pyspark.sql.types import TimestampType
 
 from orderflow.config import Settings
 from orderflow.jobs.capture import CaptureJob
 from orderflow.jobs.compaction import compact
+from orderflow.jobs.repairs import deduplicate
 from orderflow.plans.common import exported_topic
 from orderflow.plans.drills import continuous_ingest
 from orderflow.plans.ingest import SOURCE_TO_LAKE_SQL, STREAM_INGEST_SQL, stream_watermark_dedup
@@ -124,7 +126,26 @@ def test_a_wider_schema_leaves_earlier_files_alone(spark, consumer):
     send(consumer.topic, order(2, tip="1.005"))
     Consumer(consumer.topic, wider, consumer.checkpoint_path).drain()
     assert earlier.items() < data_files(wider.root).items()
-    assert {row.order_id: row.tip for row in wider.read().collect()} == {1: None, 2: Decimal("1.01")}
+    tips = {row.order_id: row.tip for row in wider.read().collect()}
+    assert tips == {1: None, 2: Decimal("1.01")}
+
+
+def test_landing_times_are_recorded_and_cannot_be_forged_by_a_message(spark, consumer):
+    schema = schema_of(ORDER_SCHEMA, landed_at=TimestampType())
+    lake, started = Lake(spark, consumer.lake.root, schema=schema), datetime.now(timezone.utc)
+    send(consumer.topic, order(1, landed_at=at(days=-1)))
+    Consumer(consumer.topic, lake, consumer.checkpoint_path).drain()
+    assert started <= records(lake.read())[0]["landed_at"] <= datetime.now(timezone.utc)
+
+
+def test_orders_dated_in_absurd_years_do_not_break_the_lake(consumer):
+    times = ["0000-01-01T00:00:00Z", "9999-12-31T23:00:00-05:00"]
+    for _ in range(2):
+        send(consumer.topic, *(order(i, created_at=time) for i, time in enumerate(times)))
+        consumer.drain()
+    consumer.release_lake()
+    deduplicate(consumer.lake)
+    assert ids(consumer.lake.read()) == [0, 1]
 
 
 def test_repeats_are_dropped_within_the_horizon_and_ids_forgotten_beyond_it(consumer):

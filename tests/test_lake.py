@@ -16,6 +16,7 @@ from orderflow.sources.lake import FORMAT_OPTIONS, UNDATED_FOLDER, Lake, LakeErr
 from tests.support import NOON, at, bag, data_files, filed, filed_frame, ids, order, records
 
 DAY_1, DAY_2 = NOON.date(), at(days=1).date()
+FOLDER_1, FOLDER_2 = "date=2025-03-09", "date=2025-03-10"
 ORDERS = [
     order(1, created_at=at(microseconds=1), item=' "🍜"\n'),
     order(2, created_at=at(days=1), item="", order_status=None),
@@ -43,15 +44,18 @@ def stop_at_move(monkeypatch, is_fatal):
     monkeypatch.setattr(Location, "move_to", fragile_move)
 
 
-def renumber(rows):
-    return rows.withColumn("order_id", F.col("order_id") * 10)
+def renumber(lake, folders, check=None):
+    def renumbered():
+        return lake.read(folders).withColumn("order_id", F.col("order_id") * 10)
+
+    lake.rewrite(folders, renumbered, check)
 
 
 @pytest.mark.parametrize("file_format", FORMAT_OPTIONS)
 def test_every_format_gives_back_what_was_written(spark, tmp_path, file_format):
     lake = Lake(spark, tmp_path, file_format)
     lake.append(filed_frame(spark, ORDERS), "first")
-    assert lake.root.names() == ["date=2025-03-09", "date=2025-03-10", UNDATED_FOLDER]
+    assert lake.root.names() == [FOLDER_1, FOLDER_2, UNDATED_FOLDER]
     assert bag(lake.read()) == bag([filed(row) for row in ORDERS])
 
 
@@ -96,7 +100,7 @@ def test_an_interrupted_rewrite_has_happened_wholly_or_not_at_all(
 ):
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         stop_at_move(patch, lambda target: fatal_target in target)
-        lake.rewrite([DAY_1, DAY_2], renumber)
+        renumber(lake, [FOLDER_1, FOLDER_2])
     assert ids(lake.read()) == expected
     lake.finish_pending()
     assert ids(spark.read.parquet(lake.root.uri)) == expected
@@ -104,7 +108,7 @@ def test_an_interrupted_rewrite_has_happened_wholly_or_not_at_all(
 
 def test_a_rewrite_keeps_the_files_it_replaces(lake, tmp_path):
     before = data_files(lake.root)
-    lake.rewrite([DAY_1, None], lambda rows: rows.where("order_id = 3"))
+    lake.rewrite([FOLDER_1, UNDATED_FOLDER], lambda: lake.read([UNDATED_FOLDER]))
     [retired] = (tmp_path / "lake-retired").iterdir()
     assert data_files(retired) == {k: v for k, v in before.items() if "2025-03-10" not in k}
     assert ids(lake.read()) == [2, 3]
@@ -112,7 +116,7 @@ def test_a_rewrite_keeps_the_files_it_replaces(lake, tmp_path):
 
 def test_a_rewrite_may_not_spill_into_other_folders(lake):
     with pytest.raises(LakeError, match="2025-03-10"):
-        lake.rewrite([DAY_1], lambda rows: rows.withColumn("date", F.lit(DAY_2)))
+        lake.rewrite([FOLDER_1], lake.read)
     assert ids(lake.read()) == [1, 2, 3]
 
 
@@ -121,7 +125,7 @@ def test_a_rewrite_gives_way_to_rows_that_land_meanwhile(spark, lake):
         lake.append(filed_frame(spark, [order(4)]), "meanwhile")
 
     with pytest.raises(LakeError, match="landed"):
-        lake.rewrite([DAY_1], renumber, check=land_another)
+        renumber(lake, [FOLDER_1], check=land_another)
     assert ids(lake.read()) == [1, 2, 3, 4]
 
 
@@ -129,7 +133,7 @@ def test_a_rewrite_refuses_to_drop_columns_it_was_not_told_of(spark, lake):
     wider = Lake(spark, lake.root, schema=schema_of(ORDER_SCHEMA, note=StringType()))
     wider.append(filed_frame(spark, [order(4)]).withColumn("note", F.lit("ring")), "wider")
     with pytest.raises(LakeError, match="note"):
-        lake.rewrite([DAY_1], renumber)
+        renumber(lake, [FOLDER_1])
 
 
 def test_the_inventory_counts_data_files_and_their_bytes(spark, lake):

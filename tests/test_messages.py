@@ -125,7 +125,8 @@ def test_the_first_reason_that_applies_is_given(spark):
 
 
 def test_cleaning_dates_by_utc_and_keeps_undated_orders(spark):
-    orders = [order(1, created_at=at(hours=12)), order(2, created_at=None), order(None), order(4, 0)]
+    orders = [order(1, created_at=at(hours=12)), order(2, created_at=None)]
+    orders += [order(None), order(4, "0.00")]
     messages = message_frame(spark, [message(i, row) for i, row in enumerate(orders)])
     dates = {row["order_id"]: row["date"] for row in records(clean_orders(messages))}
     assert dates == {1: at(days=1).date(), 2: None}

@@ -126,7 +126,8 @@ def recommended(spark, data_dir):
         period = before if row["created_at"] < HELD_OUT_FROM else after
         period[row["customer_name"]].add(row["restaurant_name"])
     known = set().union(*before.values())
-    for row in predictions.restaurant_recommendations(spark, data_dir).orderBy("position").collect():
+    result = predictions.restaurant_recommendations(spark, data_dir)
+    for row in result.orderBy("position").collect():
         lists[row.customer_name].append(row)
     assert lists.keys() <= before.keys()
     for customer, tried in before.items():

@@ -145,5 +145,6 @@ def test_switch_ranks_equal_the_solved_equations(spark, awkward_tables):
 def test_page_rank_on_degenerate_graphs(spark, weights):
     rows = [{"src": src, "dst": dst, "weight": weight} for (src, dst), weight in weights.items()]
     edges = frame(spark, rows, "src bigint, dst bigint, weight bigint")
-    scores = {row.node: row.score for row in page_rank(spark.range(5).toDF("node"), edges).collect()}
+    ranks = page_rank(spark.range(5).toDF("node"), edges)
+    scores = {row.node: row.score for row in ranks.collect()}
     assert scores == pytest.approx(solved_page_rank([*range(5)], weights), abs=1e-8)

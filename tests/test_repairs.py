@@ -11,7 +11,6 @@ from orderflow.plans.repairs import lake_compaction
 from orderflow.sources.lake import FORMAT_OPTIONS, Lake, LakeError
 from orderflow.sources.topic import FolderTopic
 from tests.support import (
-    NOON,
     at,
     bag,
     data_files,
@@ -70,7 +69,7 @@ def test_a_repair_spares_sound_folders_and_does_nothing_the_second_time(lake, re
 def test_no_file_anywhere_in_the_lake_holds_an_erased_name(spark, tmp_path):
     rows = [order(1, customer_name="Quillon Varr"), order(2, customer_name=None)]
     lake = Lake(spark, tmp_path / "lake", "json").create(filed_frame(spark, rows))
-    assert repairs.erase_customers(lake, [" quillon varr"]) == [NOON.date()]
+    assert repairs.erase_customers(lake, [" quillon varr"]) == ["date=2025-03-09"]
     files = [file for file in (tmp_path / "lake").rglob("*") if file.is_file()]
     assert files and not any(b"Quillon" in file.read_bytes() for file in files)
     assert bag(lake.read()) == bag([filed(row | {"customer_name": None}) for row in rows])
@@ -110,10 +109,10 @@ def test_compaction_replaces_nothing_if_rows_went_missing(spark, tmp_path, monke
     lake = fragmented(spark, tmp_path / "lake")
     files = data_files(lake.root)
 
-    def lossy(rows):
-        return rows.limit(40).withColumn("place", F.lit(0))
+    def lossy(lake, folders):
+        return lake.read(folders).limit(40).withColumn("place", F.lit(0))
 
-    monkeypatch.setattr(compaction, "_with_place_in_folder", lossy)
+    monkeypatch.setattr(compaction, "_numbered_rows", lossy)
     with pytest.raises(LakeError, match="as many rows"):
         compaction.compact(lake, rows_per_file=15)
     assert data_files(lake.root) == files

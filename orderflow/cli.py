@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import logging
+import signal
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from orderflow.config import Settings, SettingsError
@@ -240,8 +242,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("orderflow").setLevel(logging.INFO)
     try:
         args.settings = Settings.load(args.config) if args.config else None
-        return args.command(open_session(args.command.__name__), args) or 0
-    except (SettingsError, LakeError) as refusal:
+        spark = open_session(args.command.__name__)
+        # PySpark's own handler turns Ctrl-C during a Spark call into a connection error.
+        signal.signal(signal.SIGINT, signal.default_int_handler)
+        return args.command(spark, args) or 0
+    except (SettingsError, LakeError, FileNotFoundError, AnalysisException) as refusal:
         print(f"orderflow: {refusal}", file=sys.stderr)
         return REFUSED
     except KeyboardInterrupt:

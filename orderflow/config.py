@@ -44,7 +44,10 @@ class Settings:
         if not file.is_file():
             raise SettingsError(f"there is no settings file at {file}")
         text = file.read_text(encoding="utf-8")
-        sections = json.loads(text) if file.suffix == ".json" else _parse_yaml(text)
+        try:
+            sections = json.loads(text) if file.suffix == ".json" else _parse_yaml(text)
+        except ValueError as error:
+            raise SettingsError(f"cannot read {file}: {error}") from error
         if not isinstance(sections, dict):
             raise SettingsError(f"{file} must hold sections of settings")
         return cls(sections)
@@ -137,6 +140,9 @@ class Settings:
                 raise SettingsError(f"the environment variable {variable} is not set")
             login["password"] = os.environ[variable]
         given = {key: str(value) for key, value in login.items() if value is not None}
+        if self.get("postgres", "jdbc_url").startswith("jdbc:postgresql:"):
+            # Java does not find the class by itself in a jar that was added with --packages.
+            given["driver"] = "org.postgresql.Driver"
         return given | self._options("postgres")
 
 
@@ -145,4 +151,7 @@ def _parse_yaml(text: str) -> Any:
         import yaml
     except ImportError as missing:
         raise SettingsError("install PyYAML, or give the settings as a .json file") from missing
-    return yaml.safe_load(text)
+    try:
+        return yaml.safe_load(text)
+    except yaml.YAMLError as error:
+        raise SettingsError(str(error)) from error

@@ -13,17 +13,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.operators.joins import join_lookup
 from orderflow.operators.ordered import OrderedGroups, row_number
 from orderflow.operators.ranking import top_per_key
+from orderflow.session import shuffle_partitions
 from orderflow.sources.scratch import materialize
 
 # The number of average customers that each home's shares are smoothed with.
 PRIOR_CUSTOMERS = 5
 
+_RANKS_PER_RUN = 1000
 _PAIR = ("customer_name", "restaurant_name")
 
 
@@ -40,7 +42,7 @@ def recommend_restaurants(orders: DataFrame, count: int = 5) -> DataFrame:
     local = join_lookup(local, overall.drop("rank"), ["restaurant_name"])
     by_home = _ranked(local, ["home"], ["alike", "customers"])
 
-    slots = customers.withColumn("rank", F.explode(F.sequence(F.lit(1), F.col("tried") + count)))
+    slots = _with_ranks(customers, F.col("tried") + count)
     from_home = join_lookup(slots, by_home, ["home", "rank"])
     from_overall = join_lookup(slots, overall, ["rank"]).withColumn("alike", F.lit(0))
     offers = _scored(from_home.unionByName(from_overall), by_home, everyone)
@@ -72,6 +74,14 @@ def _homes(visits: DataFrame, overall: DataFrame, everyone: int) -> DataFrame:
     )
 
 
+def _with_ranks(customers: DataFrame, last: Column) -> DataFrame:
+    """One row for each ``rank`` up to ``last``, in runs that different tasks can take."""
+    runs = customers.withColumn("run", F.explode(F.sequence(F.lit(1), last, F.lit(_RANKS_PER_RUN))))
+    spread = runs.repartition(shuffle_partitions(customers.sparkSession), "customer_name", "run")
+    end = F.least(F.col("run") + _RANKS_PER_RUN - 1, last)
+    return spread.withColumn("rank", F.explode(F.sequence("run", end)))
+
+
 def _scored(offers: DataFrame, by_home: DataFrame, everyone: int) -> DataFrame:
     at_home = by_home.where(F.col("home") == F.col("restaurant_name"))
     sized = join_lookup(offers, at_home.select("home", F.col("alike").alias("home_size")), ["home"])

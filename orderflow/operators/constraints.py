@@ -81,7 +81,7 @@ def accepted_orders(inserts: DataFrame, rejections: DataFrame, last_id: int) ->
             "created_at": F.coalesce("created_at", "default_time"),
         }
     )
-    unnumbered = OrderedGroups.of(rows.where(~has_id()), [], ["line_id"])
+    unnumbered = OrderedGroups.of(rows.where(~has_id()), [], ["line_id"], sample_from=inserts)
     numbered = unnumbered.scan(serial=row_number()).rows()
     drawn = numbered.withColumn("order_id", F.col("serial") + last_id)
     return rows.where(has_id()).select(*ORDER_COLUMNS).union(drawn.select(*ORDER_COLUMNS))

@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderflow.operators.joins import join_lookup
+from orderflow.operators.joins import find_hot_keys, join_lookup, salted_join
 from orderflow.sources.scratch import materialize, scratch_draft
 
 _STEPS_PER_CHECK = 7
@@ -75,11 +75,12 @@ def page_rank(
     """
     degrees = materialize(_degrees(nodes, edges))
     links = materialize(_links(degrees, edges, damping))
+    hubs = find_hot_keys(links, ["node"])
     scores = degrees.select("node", F.lit(1 / (1 - damping)).alias(_TRAIL[0]))
     stored, may_extrapolate, moved_before = None, True, math.inf
     while True:
         for _ in range(_STEPS_PER_CHECK):
-            scores = _take_step(scores, links)
+            scores = _take_step(scores, links, hubs)
         superseded, stored = stored, scratch_draft(nodes.sparkSession, "scores")
         trails = materialize(scores, stored)
         if superseded:
@@ -118,12 +119,12 @@ def _links(degrees: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
     return to_others.union(degrees.select("node", "node", F.lit(0.0)))
 
 
-def _take_step(scores: DataFrame, links: DataFrame) -> DataFrame:
+def _take_step(scores: DataFrame, links: DataFrame, hubs: list[int]) -> DataFrame:
     """Add the next column of the trail."""
     trail = scores.columns[1:]
     kept = (f"max(if(node = dst, {name}, NULL)) AS {name}" for name in trail)
     received = f"1 + sum({trail[-1]} * share) AS {_TRAIL[len(trail)]}"
-    flows = links.join(scores, "node").groupBy("dst")
+    flows = salted_join(links, scores, ["node"], hubs).groupBy("dst")
     return flows.agg(*map(F.expr, [*kept, received])).withColumnRenamed("dst", "node")
 
 

@@ -1,7 +1,7 @@
-"""Sets of order ids as bitmaps: one row for each 64 consecutive ids, one bit for each id.
+"""Compact forms for sets of order ids, which as serial numbers tend to lie close together.
 
-Serial ids lie close together, so a set takes about two bits per id, and most of it is put together
-before the shuffle. Scattered ids take more room but give the same answers.
+A bitmap has one row for each 64 consecutive ids. It takes about two bits per id, and most of it is
+put together before the shuffle. Scattered ids take more room but give the same answers.
 """
 
 from __future__ import annotations
@@ -13,10 +13,30 @@ from orderflow.operators.messages import has_id, is_paid
 from orderflow.operators.ordered import OrderedGroups, running_max
 from orderflow.sources.scratch import materialize
 
+_RUN_SHIFT = 20
+_MAX_RANGES = 32
 _WORD_SHIFT = 6
 _WORD_SIZE = 1 << _WORD_SHIFT
 
 
+def id_shard(shards: int) -> Column:
+    """A number below ``shards`` for each id. Runs of a million ids stay together."""
+    return F.pmod(F.shiftright("order_id", _RUN_SHIFT), shards)
+
+
+def near_ids(orders: DataFrame) -> Column:
+    """A few id ranges that cover these orders, by which a scan or a database can skip the rest.
+
+    One range would not do, since a batch of recent orders often has some strays.
+    """
+    order_id = F.col("order_id")
+    ranges = orders.groupBy(id_shard(_MAX_RANGES)).agg(F.min(order_id), F.max(order_id))
+    is_near = F.lit(False)
+    for _, least, greatest in ranges.collect():
+        is_near |= order_id.between(least, greatest)
+    return is_near
+
+
 def _word() -> Column:
     return F.shiftright("order_id", _WORD_SHIFT).alias("word")
 

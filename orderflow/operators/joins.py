@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from orderflow.session import shuffle_partitions
 
-# A key counts as hot from this share of the rows, so at most 1 / HOT_SHARE keys are salted.
-HOT_SHARE = 0.002
+# The commonest keys are found with this many counters, and at most this many of them are salted.
+_COUNTERS, _MAX_HOT_KEYS = 20_000, 1_000
+_SAMPLED_SHARE = 0.05
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -27,18 +28,40 @@ def join_lookup(
 ) -> DataFrame:
     """Join rows, whose keys may be skewed, to a lookup that has few rows for any one key.
 
-    A lookup that is small enough is broadcast. Otherwise one pass finds the hot keys; their rows
-    are spread over all tasks, and their lookup rows are copied to each. ``how`` is an inner or a
-    left join of any kind.
+    A lookup that is small enough is broadcast. Otherwise one more pass over ``rows`` finds the hot
+    keys, and those are salted. ``how`` is an inner join or a left join of any kind.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"a {how} join would repeat the copied lookup rows")
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
+    return salted_join(rows, lookup, on, find_hot_keys(rows, on), how)
+
 
+def find_hot_keys(rows: DataFrame, on: Sequence[str]) -> list[int]:
+    """The hashes of the keys that alone have more than half a shuffle task's share of the rows.
+
+    They are estimated, which affects only the balance of a join and never its result.
+    """
     key = F.xxhash64(*on)
-    hot_keys = rows.select(key.alias("key")).freqItems(["key"], HOT_SHARE).first()[0]
-    is_hot = key.isin(hot_keys)
+    commonest = F.call_function("approx_top_k", key, F.lit(_MAX_HOT_KEYS), F.lit(_COUNTERS))
+    row_count, counted = rows.sample(_SAMPLED_SHARE, seed=0).agg(F.count("*"), commonest).first()
+    task_share = row_count / shuffle_partitions(rows.sparkSession)
+    return [key_hash for key_hash, count in counted if count > task_share / 2]
+
+
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    hot_keys: Sequence[int],
+    how: str = "inner",
+) -> DataFrame:
+    """Spread the rows of the hot keys over all tasks, and copy their lookup rows to each."""
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"a {how} join would repeat the copied lookup rows")
+    if not hot_keys:
+        return rows.join(lookup, list(on), how)
+
+    is_hot = F.xxhash64(*on).isin(list(hot_keys))
     salts = shuffle_partitions(rows.sparkSession)
     # Salting by task spreads even identical rows, and a retried task salts them the same way.
     own_salt = F.when(is_hot, F.pmod(F.spark_partition_id(), salts)).otherwise(0)

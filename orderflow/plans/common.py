@@ -25,7 +25,10 @@ EXAMPLE_CUSTOMER = "Velmira Oskarnth"
 
 
 def exported_topic(spark: SparkSession, data_dir: str) -> FolderTopic:
-    return FolderTopic(spark, table_path(data_dir, "order_messages"))
+    topic = FolderTopic(spark, table_path(data_dir, "order_messages"))
+    if not topic.root.exists():
+        raise FileNotFoundError(f"there is no exported topic at {topic.root}")
+    return topic
 
 
 def lake_orders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,6 +64,13 @@ class Location:
         names = [entry.getPath().getName() for entry in self._store.listStatus(self._path)]
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def extent(self) -> tuple[int, int]:
+        """The number of files below this folder, and their bytes."""
+        if not self.exists():
+            return 0, 0
+        summary = self._store.getContentSummary(self._path)
+        return summary.getFileCount(), summary.getLength()
+
     def make_folder(self) -> None:
         self._store.mkdirs(self._path)
 

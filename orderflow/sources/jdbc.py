@@ -20,13 +20,15 @@ from orderflow.functions.times import from_micros, from_utc_clock, to_utc_clock
 from orderflow.schema import ORDER_COLUMNS, ORDER_SCHEMA
 from orderflow.sources.cursor import Cursor
 
+_SAMPLES_PER_CONNECTION = 100
+
 
 @dataclass(frozen=True)
 class JdbcSource:
     """Reads orders over several connections, each for a range of ids.
 
-    The ranges hold equal numbers of rows, not equal spans of ids, so holes and far-off ids leave
-    no connection with most of the table. ``max_connections`` protects the database.
+    The ranges hold about equal numbers of rows, not equal spans of ids, so holes and far-off ids
+    leave no connection with most of the table. ``max_connections`` protects the database.
     """
 
     spark: SparkSession
@@ -71,17 +73,18 @@ class JdbcSource:
         return int(rows), None if newest is None else from_micros(newest)
 
     def _cut_points(self, condition: str, rows: int) -> list[int]:
-        """The last id of each range but the last. The database finds them along its key."""
+        """The last id of each range but the last, from a sample that the database draws."""
         connections = min(self.max_connections, math.ceil(rows / self.rows_per_connection))
         if connections < 2:
             return []
-        ids = f'SELECT "order_id" FROM {self.table} WHERE {condition} ORDER BY "order_id"'
-        numbered = f'SELECT "order_id", ROW_NUMBER() OVER () AS place FROM ({ids}) ids'
-        cuts = self._query(
-            f'(SELECT "order_id" FROM ({numbered}) numbered'
-            f" WHERE MOD(place, {math.ceil(rows / connections)}) = 0 AND place < {rows}) cuts"
+        stride = math.ceil(rows / (connections * _SAMPLES_PER_CONNECTION))
+        drawn = self._query(
+            f'(SELECT "order_id" FROM (SELECT "order_id", ROW_NUMBER() OVER () AS place'
+            f" FROM {self.table} WHERE {condition}) numbered WHERE MOD(place, {stride}) = 0) drawn"
         )
-        return sorted({int(row.order_id) for row in cuts.collect()})
+        ids = sorted(int(row.order_id) for row in drawn.collect() if row.order_id is not None)
+        share = max(1, math.ceil(len(ids) / connections))
+        return sorted(set(ids[share - 1 : -1 : share]))
 
 
 def id_ranges(cut_points: list[int]) -> list[str]:

@@ -10,20 +10,19 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from orderflow.operators.id_sets import id_shard, near_ids
 from orderflow.operators.joins import fits_broadcast
+from orderflow.operators.layout import gather_by
 from orderflow.session import literal_table, prunable_timestamps
 from orderflow.sources.files import Draft, Location, PathLike
 
 Merge = Callable[[DataFrame], DataFrame]
 
-
-def order_id_shard() -> Column:
-    """One of 1024 shards, with runs of a million ids kept together, as a batch tends to hold."""
-    return F.pmod(F.shiftright("order_id", 20), 1024)
+_SHARDS = 64
 
 
 @dataclass(frozen=True, order=True)
@@ -44,7 +43,8 @@ class _Version:
 class KeyedTable:
     """``merge`` reduces rows of ``schema`` to their merged rows, and must be associative.
 
-    ``shard`` maps keys to a small number of folders, so that ``lookup`` opens only some of them.
+    A table whose key is ``order_id`` can be ``sharded``: stored in a few folders and sorted by id,
+    so that ``lookup`` reads only the neighbourhood of the ids it is asked for.
     """
 
     def __init__(
@@ -54,7 +54,7 @@ class KeyedTable:
         schema: StructType | str,
         keys: Sequence[str],
         merge: Merge,
-        shard: Column | None = None,
+        sharded: bool = False,
         fold_after: int = 64,
     ):
         self.spark = spark
@@ -62,7 +62,7 @@ class KeyedTable:
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.keys = list(keys)
         self.merge = merge
-        self.shard = shard
+        self.sharded = sharded
         self.fold_after = fold_after
         self._own_versions: dict[_Version, Draft] = {}
 
@@ -110,11 +110,13 @@ class KeyedTable:
 
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The table's rows for these keys, which are distinct and not null."""
-        versions, shards = self._live_versions(), None
-        if versions and self.shard is not None:
-            numbers = keys.select(self.shard).distinct().collect()
+        versions = self._live_versions()
+        if versions and self.sharded:
+            numbers = keys.select(id_shard(_SHARDS)).distinct().collect()
             shards = {f"shard={number}" for (number,) in numbers}
-        stored = self._scan(versions, shards)
+            stored = self._scan(versions, shards).where(near_ids(keys))
+        else:
+            stored = self._scan(versions)
         return self.merge(stored.join(keys.select(*self.keys), self.keys, "left_semi"))
 
     def _live_versions(self) -> list[_Version]:
@@ -135,9 +137,9 @@ class KeyedTable:
     def _store(self, rows: DataFrame, version: _Version) -> None:
         rows = rows.select(*self.schema.fieldNames())
         writer = rows.write
-        if self.shard is not None:
-            sharded = rows.withColumn("shard", self.shard).hint("rebalance", "shard")
-            writer = sharded.write.partitionBy("shard")
+        if self.sharded:
+            shards = gather_by(rows.withColumn("shard", id_shard(_SHARDS)), "shard")
+            writer = shards.sortWithinPartitions("shard", "order_id").write.partitionBy("shard")
         draft = Draft(self.root)
         with prunable_timestamps(rows.sparkSession):
             writer.parquet(draft.location.uri)

@@ -26,8 +26,9 @@ from pyspark.sql.types import DateType, LongType, StringType, StructType, Timest
 
 from orderflow.functions.columns import ColumnOrName, as_column
 from orderflow.functions.payloads import MICROSECOND_FORMAT
+from orderflow.operators.layout import gather_by, spread_by
 from orderflow.schema import LANDED_AT, ORDER_SCHEMA, schema_of
-from orderflow.session import literal_table, prunable_timestamps, shuffle_partitions
+from orderflow.session import literal_table, prunable_timestamps
 from orderflow.sources.files import Draft, Location, PathLike
 
 # The options under which each format gives back exactly the values that were written.
@@ -51,7 +52,6 @@ UNDATED_FOLDER = "date=__HIVE_DEFAULT_PARTITION__"
 _SINK_LOG = "_spark_metadata"
 _REWRITE = "rewrite-"
 _PARALLEL_MOVES = 8
-_SHARES_PER_FOLDER = 4
 
 
 class LakeError(RuntimeError):
@@ -144,7 +144,7 @@ class Lake:
 
     def create(self, rows: DataFrame) -> Lake:
         """Store the first rows of a lake that does not exist yet."""
-        self._write(_gathered(rows), self.root)
+        self._write(gather_by(rows, "date"), self.root)
         return self
 
     def append(
@@ -159,9 +159,10 @@ class Lake:
             return
         draft = Draft(self.root)
         if separate_files_by is None:
-            self._write(_gathered(rows), draft.location)
+            self._write(gather_by(rows, "date"), draft.location)
         else:
-            self._write(_in_parts(rows, separate_files_by), draft.location, subfolders=["part"])
+            parts = spread_by(rows.withColumn("part", separate_files_by), "part")
+            self._write(parts, draft.location, subfolders=["part"])
         draft.publish_as(self._pending / batch_name)
         self.finish_pending()
 
@@ -181,18 +182,18 @@ class Lake:
         self.finish_pending()
         if not folders:
             return
-        files_before = self._files_in(folders)
-        self._require_known_columns([folder for folder, files in files_before.items() if files])
-        rows = new_rows()
+        extents = self._extents(folders)
+        self._require_known_columns([folder for folder, (files, _) in extents.items() if files])
+        rows = new_rows() if rows_per_file else gather_by(new_rows(), "date")
         draft = Draft(self.root)
         try:
-            self._write(rows if rows_per_file else _gathered(rows), draft.location, rows_per_file)
+            self._write(rows, draft.location, rows_per_file)
             written = set(draft.location.names())
             if strays := written.difference(folders):
                 raise LakeError(f"the rewrite put rows in {sorted(strays)} as well")
             if check:
                 check(self._scan(draft.location))
-            if self._files_in(folders) != files_before:
+            if self._extents(folders) != extents:
                 raise LakeError("files landed in a folder while it was being rewritten")
         except BaseException:
             draft.discard()
@@ -253,8 +254,8 @@ class Lake:
                 roots.update(dict.fromkeys(change.names(), change))
         return roots
 
-    def _files_in(self, folders: Collection[str]) -> dict[str, list[str]]:
-        return {folder: (self.root / folder).names() for folder in folders}
+    def _extents(self, folders: Collection[str]) -> dict[str, tuple[int, int]]:
+        return {folder: (self.root / folder).extent() for folder in folders}
 
     def _require_known_columns(self, folders: Sequence[str]) -> None:
         if not folders:
@@ -305,22 +306,6 @@ class Lake:
         (change / folder).move_to(live)
 
 
-def _gathered(rows: DataFrame) -> DataFrame:
-    """Bring each folder's rows together, for few files, but not into one task.
-
-    A folder comes in a few shares, which Spark merges if they are small and splits further if they
-    are large.
-    """
-    shares = rows.withColumn("_share", F.pmod(F.spark_partition_id(), _SHARES_PER_FOLDER))
-    return shares.hint("rebalance", "date", "_share")
-
-
-def _in_parts(rows: DataFrame, part: Column) -> DataFrame:
-    """Spread the parts over all tasks, since writing many files takes long however small."""
-    parts = rows.withColumns({"part": part, "_share": F.spark_partition_id()})
-    return parts.repartitionByRange(shuffle_partitions(rows.sparkSession), "part", "_share")
-
-
 def _files_below(folder: Location) -> Iterator[list[str]]:
     """The path, in parts, of each data file in a folder and its ``column=value`` subfolders."""
     for name in folder.names():

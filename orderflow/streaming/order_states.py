@@ -16,7 +16,7 @@ from orderflow.operators.changes import is_delete, is_insert, latest_changes
 from orderflow.operators.ranking import last_per_key
 from orderflow.sources.cursor import Cursor, CursorStore
 from orderflow.sources.files import PathLike
-from orderflow.sources.keyed_table import KeyedTable, order_id_shard
+from orderflow.sources.keyed_table import KeyedTable
 from orderflow.streaming.runner import MicroBatchJob, computed_once
 
 _BOARD_KEYS = ("restaurant_name", "order_status")
@@ -53,7 +53,7 @@ class StatusBoard(MicroBatchJob):
             " order_status string, amount decimal(10,2)",
             ["order_id"],
             latest_changes,
-            shard=order_id_shard(),
+            sharded=True,
         )
         self.board = KeyedTable(
             spark,

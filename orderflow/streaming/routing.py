@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from orderflow.functions.times import utc_date
+from orderflow.operators.id_sets import near_ids
 from orderflow.operators.joins import fits_broadcast
 from orderflow.operators.messages import (
     is_valid,
@@ -25,13 +26,10 @@ from orderflow.schema import (
     schema_of,
 )
 from orderflow.sources.files import PathLike
-from orderflow.sources.keyed_table import order_id_shard
 from orderflow.sources.lake import Lake
 from orderflow.sources.orders import OrderSource
 from orderflow.streaming.runner import MicroBatchJob, computed_once
 
-_ID_RANGES = 32
-
 
 class QuarantiningConsumer(MicroBatchJob):
     """Sends each message either to the lake or, with its reason, to a quarantine.
@@ -95,17 +93,8 @@ class SourceChecker(MicroBatchJob):
             self.checked.append(checked, f"batch-{batch_id}")
 
     def _source_rows_for(self, ids: DataFrame) -> DataFrame:
-        """As little of the source as can be told in advance to hold these ids.
-
-        A batch has mostly recent ids and a few strays. Some ranges cover them all, and let the scan
-        or the database skip the rest.
-        """
-        order_id = F.col("order_id")
-        ranges = ids.groupBy(order_id_shard() % _ID_RANGES).agg(F.min(order_id), F.max(order_id))
-        is_near = F.lit(False)
-        for _, least, greatest in ranges.collect():
-            is_near |= order_id.between(least, greatest)
-        nearby = self.source.read().where(is_near)
+        """As little of the source as can be told without a shuffle to hold these ids."""
+        nearby = self.source.read().where(near_ids(ids))
         if fits_broadcast(ids):
             return nearby.join(F.broadcast(ids), "order_id", "left_semi")
         return nearby

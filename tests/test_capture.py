@@ -49,6 +49,13 @@ def test_the_first_cycle_takes_everything_after_the_epoch(flow):
     assert flow.cursor() == Cursor(newest)
 
 
+def test_a_backlog_that_is_gathered_by_date_is_published_whole(flow, monkeypatch):
+    monkeypatch.setattr("orderflow.jobs.capture.BACKLOG_ROWS", 10)
+    flow.insert(*(order(number, created_at=at(days=number % 3)) for number in range(30)))
+    flow.job().run_cycle()
+    assert flow.published() == [*range(30)]
+
+
 def test_an_empty_poll_changes_nothing(flow, tmp_path):
     flow.insert(order(1))
     flow.job().run_cycle()

@@ -85,12 +85,28 @@ def test_the_example_settings_describe_a_database_and_a_broker(spark, monkeypatc
     monkeypatch.setenv("ORDERS_DB_PASSWORD", "not-a-real-password")
     settings = Settings.load(EXAMPLE)
     source = settings.source(spark)
-    assert source.properties == {"user": "capture", "password": "not-a-real-password"}
+    assert [*source.properties.values()] == [
+        "capture",
+        "not-a-real-password",
+        "org.postgresql.Driver",
+    ]
     assert "not-a-real-password" not in repr(source)
     assert settings.topic(spark) == KafkaTopic(spark, "broker.example.com:9092", "orders")
     assert settings.interval == Settings({}).interval == timedelta(seconds=5)
 
 
+def test_unusable_input_is_refused_in_one_line(spark, tmp_path, capsys):
+    (tmp_path / "cut-off.json").write_text('{"datalake": ')
+    for arguments in [
+        ["capture", "--config", str(tmp_path / "cut-off.json")],
+        ["report", str(tmp_path / "no-lake")],
+        ["query", "row_count", str(tmp_path)],
+        ["query", "stream_ingest", str(tmp_path)],
+    ]:
+        assert cli.main(arguments) == cli.REFUSED
+        assert len(capsys.readouterr().err.splitlines()) == 1
+
+
 @pytest.mark.parametrize(
     ("sections", "complaint"),
     [

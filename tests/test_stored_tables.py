@@ -9,7 +9,7 @@ from orderflow.jobs.daily_totals import DailyTotals
 from orderflow.jobs.loading import load_inserts
 from orderflow.jobs.replica import OrderReplica
 from orderflow.plans.derived_tables import CHANGE_LOG_MERGE_SQL
-from orderflow.sources.keyed_table import KeyedTable, order_id_shard
+from orderflow.sources.keyed_table import KeyedTable
 from orderflow.sources.orders import FileSource
 from orderflow.sources.tables import TABLE_SCHEMAS, change_log, lake_rows, source_orders
 from tests.support import NOON, at, bag, frame, order, records, run_sql
@@ -51,7 +51,7 @@ def test_folding_bounds_the_versions_and_deletes_only_those_of_this_run(spark, t
 
 
 def test_a_lookup_opens_only_the_shards_of_its_keys(spark, tmp_path):
-    table = counter(spark, tmp_path, shard=order_id_shard())
+    table = counter(spark, tmp_path, sharded=True)
     table.upsert(ones(spark, 1, FAR_ID, FAR_ID + 1), 0)
     table.upsert(ones(spark, FAR_ID), 1)
     found = table.lookup(ones(spark, FAR_ID, FAR_ID + 2))

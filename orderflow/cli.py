@@ -16,20 +16,27 @@ from orderflow.config import Settings, SettingsError
 from orderflow.functions.times import utc
 from orderflow.jobs import compaction, repairs
 from orderflow.jobs.capture import CaptureJob
+from orderflow.jobs.daily_totals import DailyTotals
 from orderflow.jobs.lake_reader import report_lake, take_inventory
+from orderflow.jobs.loading import load_inserts
+from orderflow.jobs.replica import OrderReplica
 from orderflow.operators.messages import message_texts
 from orderflow.operators.quality import quality_report
 from orderflow.operators.reconciliation import stage_summary
 from orderflow.plans.catalog import all_queries, read_parameters
+from orderflow.schema import LANDED_AT
 from orderflow.session import open_session
 from orderflow.sources.cursor import CursorStore
 from orderflow.sources.lake import FORMAT_OPTIONS, Lake, LakeError, folder_name
+from orderflow.sources.orders import FileSource
 from orderflow.sources.scratch import discard_scratch, materialize
-from orderflow.sources.tables import write_table
+from orderflow.sources.tables import stream_files, write_table
 from orderflow.streaming.deduplication import DeduplicatingConsumer
 from orderflow.streaming.ingest import Consumer
 from orderflow.streaming.latest import LatestOrders
-from orderflow.streaming.routing import QuarantiningConsumer
+from orderflow.streaming.order_states import OverdueOrders, StatusBoard
+from orderflow.streaming.routing import QuarantiningConsumer, SourceChecker
+from orderflow.streaming.runner import MicroBatchJob
 from orderflow.streaming.sessions import CustomerSessions
 from orderflow.streaming.windows import HourlyRevenue, TopicAlerts
 
@@ -44,6 +51,7 @@ _TOPIC_JOBS = {
     "alerts": TopicAlerts,
     "sessions": CustomerSessions,
 }
+_CHANGE_LOG_JOBS = {"status-board": StatusBoard, "overdue-orders": OverdueOrders}
 
 
 def capture(spark: SparkSession, args: Namespace) -> None:
@@ -81,9 +89,43 @@ def run(spark: SparkSession, args: Namespace) -> None:
 
 def maintain(spark: SparkSession, args: Namespace) -> None:
     """Keep another table current from the topic."""
-    job = _TOPIC_JOBS[args.table](spark, args.path)
-    interval = None if args.once else args.settings.interval
-    job.start(args.settings.topic(spark).subscribe(), interval).awaitTermination()
+    if args.table == "source-check":
+        job = SourceChecker(spark, args.path, args.settings.source(spark))
+    else:
+        job = _TOPIC_JOBS[args.table](spark, args.path)
+    _keep_current(job, args.settings.topic(spark).subscribe(), args)
+
+
+def follow(spark: SparkSession, args: Namespace) -> None:
+    """Keep a table current from the source's change log."""
+    changes = stream_files(spark, args.settings.get("change_log", "path"), "order_changes")
+    _keep_current(_CHANGE_LOG_JOBS[args.table](spark, args.path), changes, args)
+
+
+def replicate(spark: SparkSession, args: Namespace) -> None:
+    """Apply the change log to a copy of the source table, which the first run takes."""
+    replica = OrderReplica(spark, args.path)
+    changes = spark.read.parquet(args.settings.get("change_log", "path"))
+    if not replica.has_started():
+        replica.start_from(args.settings.source(spark).read())
+    replica.apply(changes)
+
+
+def totals(spark: SparkSession, args: Namespace) -> None:
+    """Add the newly landed rows to a table of daily totals per restaurant."""
+    rows = args.settings.lake(spark).read()
+    if LANDED_AT not in rows.columns:
+        raise SettingsError("daily totals need the setting datalake.record_landing_time")
+    DailyTotals(spark, args.path).refresh(rows)
+
+
+def load(spark: SparkSession, args: Namespace) -> None:
+    """Append insert statements to a source of files, and print the rules that others broke."""
+    table = args.settings.source(spark)
+    if not isinstance(table, FileSource):
+        raise SettingsError("only source_files can be loaded; a database checks its own inserts")
+    rejections = load_inserts(table, spark.read.parquet(args.inserts), args.name, args.rejections)
+    _print(rejections.groupBy("rule").count().orderBy("rule"))
 
 
 def report(spark: SparkSession, args: Namespace) -> None:
@@ -182,6 +224,13 @@ def query(spark: SparkSession, args: Namespace) -> None:
         result.show(truncate=False)
 
 
+def _keep_current(job: MicroBatchJob, stream: DataFrame, args: Namespace) -> None:
+    if args.once:
+        job.drain(stream).show(truncate=False)
+    else:
+        job.start(stream, args.settings.interval).awaitTermination()
+
+
 def _lake_at(spark: SparkSession, args: Namespace) -> Lake:
     lake = Lake(spark, args.path, args.format)
     if not lake.root.exists():
@@ -205,11 +254,18 @@ def build_parser() -> ArgumentParser:
             options.add_argument("--config", required=True, help="a YAML or JSON settings file")
         return options
 
-    streams = {command: add(command) for command in (capture, consume, run, maintain)}
+    streams = {command: add(command) for command in (capture, consume, run, maintain, follow)}
     for options in streams.values():
         options.add_argument("--once", action="store_true", help="take what is there, then stop")
-    streams[maintain].add_argument("table", choices=_TOPIC_JOBS)
-    streams[maintain].add_argument("path", help="the folder for the table and its checkpoint")
+    streams[maintain].add_argument("table", choices=[*_TOPIC_JOBS, "source-check"])
+    streams[follow].add_argument("table", choices=_CHANGE_LOG_JOBS)
+    for options in (streams[maintain], streams[follow], add(replicate), add(totals)):
+        options.add_argument("path", help="the folder for the table and its progress")
+
+    options = add(load)
+    options.add_argument("inserts", help="Parquet files in the shape of order_inserts")
+    options.add_argument("--name", required=True, help="a load of one name is applied once")
+    options.add_argument("--rejections", required=True, help="the folder for rejected statements")
 
     for command in (report, inventory, check):
         options = add(command, configured=False)

@@ -23,6 +23,9 @@ class OrderReplica:
         schema = schema_of(ORDER_SCHEMA, log_position=LongType(), change_type=StringType())
         self._table = KeyedTable(spark, path, schema, ["order_id"], latest_changes)
 
+    def has_started(self) -> bool:
+        return self._table.latest_version() is not None
+
     def start_from(self, snapshot: DataFrame) -> None:
         """Make a snapshot of the source table the whole content."""
         origin = {"log_position": F.lit(None).cast("bigint"), "change_type": F.lit("snapshot")}

@@ -49,8 +49,8 @@ def recommend_restaurants(orders: DataFrame, count: int = 5) -> DataFrame:
 
     # A visit is a row without a score, and strikes out the offers of its restaurant.
     pairs = offers.unionByName(visits, allowMissingColumns=True).groupBy(*_PAIR)
-    judged = pairs.agg(F.max("score").alias("score"), F.count("orders").alias("visits"))
-    untried = judged.where(F.col("visits") == 0)
+    merged = pairs.agg(F.max("score").alias("score"), F.count("orders").alias("visits"))
+    untried = merged.where(F.col("visits") == 0)
     best = top_per_key(untried, ["customer_name"], [F.desc("score"), "restaurant_name"], count)
     return best.select("customer_name", "position", "restaurant_name", "score")
 

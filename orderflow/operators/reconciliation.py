@@ -6,7 +6,7 @@ an id on a great many rows is counted down to one row per task before it.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from orderflow.functions.columns import differs, first_match
 from orderflow.functions.money import total
-from orderflow.functions.times import EPOCH, ceil_time, cut_to_millis
+from orderflow.functions.times import EPOCH, ceil_time, cut_to_millis, micros, micros_between
 from orderflow.operators.changes import is_insert
 from orderflow.operators.inspection import labelled_union
 from orderflow.operators.joins import join_lookup
@@ -183,10 +183,26 @@ def missed_by_polling(changes: DataFrame, interval: timedelta) -> DataFrame:
         "tie": F.col("created_at") == F.col("cursor_before"),
         "behind": F.col("created_at") < F.col("cursor_before"),
     }
-    judged = join_lookup(inserts, cursors, ["poll_at"]).select(
+    polled = join_lookup(inserts, cursors, ["poll_at"]).select(
         *inserts.columns, "cursor_before", first_match(reasons).alias("reason")
     )
-    return judged.where(F.col("reason").isNotNull()).distinct()
+    return polled.where(F.col("reason").isNotNull()).distinct()
+
+
+def recovery_by_lookback(missed: DataFrame, lookbacks: Sequence[timedelta]) -> DataFrame:
+    """For each lookback, how many of the inserts from ``missed_by_polling`` it would have found."""
+    behind = micros_between("created_at", "cursor_before")
+
+    def outcome(lookback: timedelta) -> Column:
+        recovered = F.count_if(behind < micros(lookback))
+        return F.struct(
+            F.lit(lookback.total_seconds()).alias("lookback_seconds"),
+            recovered.alias("recovered"),
+            (F.count("*") - recovered).alias("still_missed"),
+        )
+
+    outcomes = missed.agg(F.array(*map(outcome, lookbacks)).alias("outcomes"))
+    return outcomes.select(F.inline("outcomes"))
 
 
 def sample_for_audit(source: DataFrame, lake: DataFrame, per_day: int) -> DataFrame:

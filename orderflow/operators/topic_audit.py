@@ -9,9 +9,12 @@ from pyspark.sql.types import StructType
 from orderflow.functions.columns import first_match
 from orderflow.functions.payloads import json_type, object_members, typed_members
 from orderflow.functions.times import utc_date
-from orderflow.operators.messages import decode_payloads, has_id, parse_messages
+from orderflow.operators.messages import decode_payloads, has_id, is_paid, is_valid, parse_messages
 from orderflow.operators.ranking import first_per_key
-from orderflow.schema import ORDER_COLUMNS, ORDER_SCHEMA, PUBLISH_ORDER
+from orderflow.schema import ORDER_COLUMNS, ORDER_SCHEMA, PUBLISH_ORDER, order_fields
+
+# Something must follow the digits, or the cut may have fallen within them.
+_LEGIBLE_ID = r'(?i)"order_?id"\s*:\s*"?(-?\d+)\D'
 
 
 def field_outcomes(messages: DataFrame, schema: StructType = ORDER_SCHEMA) -> DataFrame:
@@ -71,3 +74,37 @@ def repeated_deliveries(messages: DataFrame) -> DataFrame:
 def first_deliveries(orders: DataFrame) -> DataFrame:
     """Of the parsed messages of each order, the one that was published first."""
     return first_per_key(orders, ["order_id"], F.struct(*PUBLISH_ORDER))
+
+
+def partition_health(messages: DataFrame) -> DataFrame:
+    """Offsets, volume and rejects of each topic partition.
+
+    ``missing_offsets`` counts the offsets between the first and the last that hold no message.
+    """
+    parsed = parse_messages(messages, order_fields("order_id", "amount"))
+    first, last, count = F.min("message_offset"), F.max("message_offset"), F.count("*")
+    return parsed.groupBy("topic_partition").agg(
+        first.alias("first_offset"),
+        last.alias("last_offset"),
+        count.alias("messages"),
+        (last - first + 1 - count).alias("missing_offsets"),
+        F.count_if(~is_valid()).alias("rejected"),
+        F.coalesce(F.sum(F.octet_length("payload")), F.lit(0)).alias("size_bytes"),
+        F.max("published_at").alias("last_published"),
+    )
+
+
+def damaged_orders(messages: DataFrame, source: DataFrame) -> DataFrame:
+    """The paid source orders that were published, but never in a message fit for the lake.
+
+    A message without a usable id often still shows one: quoted, renamed, or before the point where
+    it was cut off. That id serves only to find the order. All values are the source's, so the rows
+    can be published again as they are.
+    """
+    parsed = parse_messages(messages, order_fields("order_id", "amount"))
+    legible_id = F.regexp_extract("value", _LEGIBLE_ID, 1).try_cast("bigint")
+    orders = parsed.groupBy(F.coalesce("order_id", legible_id).alias("order_id")).agg(
+        F.count("*").alias("rejected_messages"), F.bool_or(is_valid()).alias("has_valid")
+    )
+    lost = orders.where(~F.col("has_valid")).drop("has_valid")
+    return source.where(is_paid()).join(lost, "order_id")

@@ -116,8 +116,7 @@ FROM valid GROUP BY date"""
 def stream_dedup_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lake of a consumer that lands only the first valid message of each order."""
     job = DeduplicatingConsumer(spark, scratch_folder(spark, "consumer"))
-    job.drain(exported_topic(spark, data_dir).subscribe())
-    return job.lake.read()
+    return job.drain(exported_topic(spark, data_dir).subscribe())
 
 
 STREAM_DEDUP_INGEST_SQL = f"""
@@ -138,8 +137,7 @@ def stream_watermark_dedup(
 def stream_multi_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each message went when rejected ones are quarantined instead of dropped, and why."""
     job = QuarantiningConsumer(spark, scratch_folder(spark, "consumer"))
-    job.drain(exported_topic(spark, data_dir).subscribe())
-    return job.destinations()
+    return job.drain(exported_topic(spark, data_dir).subscribe())
 
 
 STREAM_MULTI_SINK_SQL = f"""

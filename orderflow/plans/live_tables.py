@@ -18,8 +18,7 @@ from orderflow.streaming.windows import HourlyRevenue, TopicAlerts
 def stream_latest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last published version of every order, with its number of deliveries."""
     job = LatestOrders(spark, scratch_folder(spark, "latest"))
-    job.drain(exported_topic(spark, data_dir).subscribe())
-    return job.orders()
+    return job.drain(exported_topic(spark, data_dir).subscribe())
 
 
 STREAM_LATEST_UPSERT_SQL = f"""
@@ -32,8 +31,7 @@ QUALIFY row_number() OVER (
 def stream_window_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and revenue per restaurant and hour of order time, with stragglers set aside."""
     job = HourlyRevenue(spark, scratch_folder(spark, "revenue"))
-    job.drain(exported_topic(spark, data_dir).subscribe())
-    return job.windows.read()
+    return job.drain(exported_topic(spark, data_dir).subscribe())
 
 
 STREAM_WINDOW_REVENUE_SQL = f"""
@@ -46,8 +44,7 @@ FROM valid WHERE abs(epoch_us(created_at) - epoch_us(published_at)) <= 360000000
 def stream_error_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected and lagging messages in sliding hours, and which of those hours raise an alert."""
     job = TopicAlerts(spark, scratch_folder(spark, "alerts"))
-    job.drain(exported_topic(spark, data_dir).subscribe())
-    return job.windows.read()
+    return job.drain(exported_topic(spark, data_dir).subscribe())
 
 
 STREAM_ERROR_ALERTS_SQL = f"""
@@ -62,8 +59,7 @@ FROM (SELECT *, unnest([0, 15, 30, 45]) AS back FROM parsed) GROUP BY window_sta
 def stream_customer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's ordering sessions, which a pause of over half an hour separates."""
     job = CustomerSessions(spark, scratch_folder(spark, "sessions"))
-    job.drain(exported_topic(spark, data_dir).subscribe())
-    return job.sessions.read()
+    return job.drain(exported_topic(spark, data_dir).subscribe())
 
 
 STREAM_CUSTOMER_SESSIONS_SQL = f"""
@@ -85,8 +81,7 @@ def stream_source_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid message beside the source's current row, flagged if unknown or changed."""
     source = FrameSource(source_orders(spark, data_dir))
     job = SourceChecker(spark, scratch_folder(spark, "checked"), source)
-    job.drain(exported_topic(spark, data_dir).subscribe())
-    return job.checked.read().drop("date")
+    return job.drain(exported_topic(spark, data_dir).subscribe())
 
 
 STREAM_SOURCE_CHECK_SQL = f"""
@@ -103,8 +98,7 @@ FROM valid LEFT JOIN food_orders AS source USING (order_id)"""
 def stream_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The board of orders per restaurant and current status, kept from the change log."""
     job = StatusBoard(spark, scratch_folder(spark, "board"))
-    job.drain(stream_table(spark, data_dir, "order_changes"))
-    return job.board.read()
+    return job.drain(stream_table(spark, data_dir, "order_changes"))
 
 
 STREAM_STATUS_COUNTS_SQL = f"""
@@ -116,8 +110,7 @@ WHERE change_type <> 'delete' GROUP BY ALL"""
 def stream_overdue_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders that the change log does not show finished within an hour of their insert."""
     job = OverdueOrders(spark, scratch_folder(spark, "overdue"))
-    job.drain(stream_table(spark, data_dir, "order_changes"))
-    return job.overdue()
+    return job.drain(stream_table(spark, data_dir, "order_changes"))
 
 
 STREAM_OVERDUE_ORDERS_SQL = """

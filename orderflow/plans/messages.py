@@ -14,7 +14,13 @@ from orderflow.operators.messages import (
     parse_messages,
     with_order_date,
 )
-from orderflow.operators.topic_audit import field_census, field_outcomes, repeated_deliveries
+from orderflow.operators.topic_audit import (
+    damaged_orders,
+    field_census,
+    field_outcomes,
+    partition_health,
+    repeated_deliveries,
+)
 from orderflow.plans.common import (
     COLUMNS_SQL,
     MESSAGE_TEXT_SQL,
@@ -162,3 +168,34 @@ WITH {MESSAGES_SQL}
 SELECT order_id, count(*) AS deliveries, count(DISTINCT ({COLUMNS_SQL})) AS versions,
     min(published_at) AS first_published, max(published_at) AS last_published
 FROM parsed WHERE order_id IS NOT NULL GROUP BY order_id HAVING count(*) > 1"""
+
+
+def topic_partition_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each topic partition's offsets, load and rejects, to spot one that is hot, stale or torn."""
+    return partition_health(topic_messages(spark, data_dir))
+
+
+TOPIC_PARTITION_HEALTH_SQL = f"""
+WITH {MESSAGES_SQL}
+SELECT topic_partition, min(message_offset) AS first_offset, max(message_offset) AS last_offset,
+    count(*) AS messages, last_offset - first_offset + 1 - messages AS missing_offsets,
+    messages - count(order_id) AS rejected,
+    CAST(coalesce(sum(octet_length(payload)), 0) AS BIGINT) AS size_bytes,
+    max(published_at) AS last_published
+FROM order_messages LEFT JOIN valid USING ({_POSITION_SQL}, published_at) GROUP BY 1"""
+
+
+def orders_to_republish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The paid orders whose every message was damaged, as the source has them."""
+    return damaged_orders(topic_messages(spark, data_dir), source_orders(spark, data_dir))
+
+
+ORDERS_TO_REPUBLISH_SQL = rf"""
+WITH {MESSAGES_SQL},
+mentions AS (
+    SELECT coalesce(order_id, TRY_CAST(
+        regexp_extract(value, '(?i)"order_?id"\s*:\s*"?(-?\d+)\D', 1) AS BIGINT)) AS order_id
+    FROM parsed JOIN texts USING ({_POSITION_SQL}))
+SELECT {COLUMNS_SQL}, count(*) AS rejected_messages
+FROM food_orders JOIN mentions USING (order_id) ANTI JOIN valid USING (order_id)
+WHERE amount > 0 GROUP BY ALL"""

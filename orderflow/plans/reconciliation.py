@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.config import DEFAULT_INTERVAL
+from orderflow.functions.times import DAY, HOUR, MINUTE
 from orderflow.operators.id_sets import absent_from, id_bitmap, id_gaps
 from orderflow.operators.inspection import amount_signs, labelled_union
 from orderflow.operators.messages import is_paid
@@ -15,6 +17,7 @@ from orderflow.operators.reconciliation import (
     field_drift,
     missed_by_polling,
     reconcile_days,
+    recovery_by_lookback,
     sample_for_audit,
     stage_summary,
     trace_orders,
@@ -199,6 +202,23 @@ SELECT *, CASE WHEN created_at IS NULL THEN 'null_time'
 FROM polled WHERE (created_at > cursor_before) IS NOT TRUE"""
 
 
+def lookback_sizing(
+    spark: SparkSession,
+    data_dir: str,
+    lookbacks: Sequence[timedelta] = (DEFAULT_INTERVAL, MINUTE, HOUR, DAY, 7 * DAY),
+) -> DataFrame:
+    """How many of the inserts that polling loses each lookback would recover, to choose one."""
+    return recovery_by_lookback(cursor_missed_orders(spark, data_dir), lookbacks)
+
+
+LOOKBACK_SIZING_SQL = f"""
+SELECT CAST(seconds AS DOUBLE) AS lookback_seconds,
+    count(*) FILTER (created_at > cursor_before - to_seconds(seconds)) AS recovered,
+    count(log_position) - recovered AS still_missed
+FROM (VALUES (5), (60), (3600), (86400), (604800)) AS lookbacks(seconds)
+LEFT JOIN ({CURSOR_MISSED_ORDERS_SQL}) ON true GROUP BY seconds"""
+
+
 def audit_sample(spark: SparkSession, data_dir: str, per_day: int = 20) -> DataFrame:
     """A repeatable sample of each day's orders, with how often each is in the lake."""
     return sample_for_audit(source_orders(spark, data_dir), lake_orders(spark, data_dir), per_day)

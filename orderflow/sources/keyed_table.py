@@ -1,14 +1,15 @@
 """A stored table with one row per key, kept current by upserts.
 
-An upsert writes only its own rows, as a numbered version, so its cost follows the batch and not the
-table. Reading merges the versions, and after every few upserts they are folded into one. A version
-appears whole or not at all and is never written twice, which makes a retried batch harmless.
+An upsert writes only its own rows, into a folder named after its version, so its cost follows the
+batch and not the table. Reading merges the folders, and when there are too many, the recent ones
+are folded into one. A version appears whole or not at all and is never written twice, which makes a
+retried batch harmless.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,19 +26,19 @@ Merge = Callable[[DataFrame], DataFrame]
 _SHARDS = 64
 
 
-@dataclass(frozen=True, order=True)
-class _Version:
-    number: int
-    is_full: bool
+class _Span(NamedTuple):
+    """A folder that holds the merged rows of the versions from ``first`` to ``last``."""
+
+    first: int
+    last: int
 
     @classmethod
-    def named(cls, name: str) -> _Version:
-        kind, _, number = name.partition("-")
-        return cls(int(number), kind == "full")
+    def named(cls, name: str) -> _Span:
+        return cls(*map(int, name.split("_to_")))
 
     @property
     def name(self) -> str:
-        return f"{'full' if self.is_full else 'upsert'}-{self.number}"
+        return f"{self.first}_to_{self.last}"
 
 
 class KeyedTable:
@@ -55,7 +56,7 @@ class KeyedTable:
         keys: Sequence[str],
         merge: Merge,
         sharded: bool = False,
-        fold_after: int = 64,
+        fold_after: int = 32,
     ):
         self.spark = spark
         self.root = Location(spark, path)
@@ -64,42 +65,28 @@ class KeyedTable:
         self.merge = merge
         self.sharded = sharded
         self.fold_after = fold_after
-        self._own_versions: dict[_Version, Draft] = {}
+        self._own_spans: dict[_Span, Draft] = {}
 
     def latest_version(self) -> int | None:
-        versions = self._live_versions()
-        return versions[-1].number if versions else None
-
-    def has_version(self, version: int) -> bool:
-        latest = self.latest_version()
-        return latest is not None and version <= latest
+        spans = self._live_spans()
+        return spans[-1].last if spans else None
 
     def upsert(self, rows: DataFrame, version: int) -> None:
         """Merge rows into the table, unless it has reached this version already."""
-        if self.has_version(version):
-            return
-        earlier = self._live_versions()
-        rows = rows.select(*self.schema.fieldNames())
-        if 0 < len(earlier) < self.fold_after:
-            self._store(self.merge(rows), _Version(version, is_full=False))
-        else:
-            self.replace(self.merge(rows.unionByName(self._scan(earlier))), version)
+        folded = self._spans_to_fold()
+        rows = rows.select(*self.schema.fieldNames()).unionByName(self._scan(folded))
+        self._store(self.merge(rows), version, replacing=folded)
 
     def replace(self, rows: DataFrame, version: int) -> None:
         """Make merged ``rows`` the whole table, unless it has reached this version already."""
-        if self.has_version(version):
-            return
-        earlier = self._live_versions()
-        self._store(rows, _Version(version, is_full=True))
-        # The versions just superseded stay for readers who are still on them.
-        for old in [own for own in self._own_versions if earlier and own < earlier[0]]:
-            self._own_versions.pop(old).discard()
+        self._store(rows, version, replacing=self._live_spans())
 
     def read(self) -> DataFrame:
-        versions = self._live_versions()
-        base, upserts = self._scan(versions[:1]), self._scan(versions[1:])
-        if len(versions) < 2:
+        spans = self._live_spans()
+        base = self._scan(spans[:1])
+        if len(spans) < 2:
             return base
+        upserts = self._scan(spans[1:])
         if not fits_broadcast(upserts):
             return self.merge(base.unionByName(upserts))
         # Few keys changed, so the rest of the table passes without a shuffle.
@@ -110,23 +97,39 @@ class KeyedTable:
 
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The table's rows for these keys, which are distinct and not null."""
-        versions = self._live_versions()
-        if versions and self.sharded:
+        spans = self._live_spans()
+        if spans and self.sharded:
             numbers = keys.select(id_shard(_SHARDS)).distinct().collect()
             shards = {f"shard={number}" for (number,) in numbers}
-            stored = self._scan(versions, shards).where(near_ids(keys))
+            stored = self._scan(spans, shards).where(near_ids(keys))
         else:
-            stored = self._scan(versions)
+            stored = self._scan(spans)
         return self.merge(stored.join(keys.select(*self.keys), self.keys, "left_semi"))
 
-    def _live_versions(self) -> list[_Version]:
-        """The last full version and the upserts after it."""
-        versions = sorted(map(_Version.named, self.root.names()))
-        start = max((i for i, version in enumerate(versions) if version.is_full), default=0)
-        return versions[start:]
-
-    def _scan(self, versions: Sequence[_Version], shards: set[str] | None = None) -> DataFrame:
-        folders = [self.root / version.name for version in versions]
+    def _live_spans(self) -> list[_Span]:
+        """The folders that no later one has replaced, oldest first."""
+        live: list[_Span] = []
+        for span in sorted(map(_Span.named, self.root.names()), key=lambda span: -span.last):
+            if not live or span.last < live[-1].first:
+                live.append(span)
+        return live[::-1]
+
+    def _spans_to_fold(self) -> list[_Span]:
+        """The newer half of too many folders, and each older one that those outweigh.
+
+        A large table is thus rewritten only once as much again has been added to it.
+        """
+        spans = self._live_spans()
+        if len(spans) < self.fold_after:
+            return []
+        sizes = [(self.root / span.name).extent()[1] for span in spans]
+        start = len(spans) // 2
+        while start and sizes[start - 1] <= sum(sizes[start:]):
+            start -= 1
+        return spans[start:]
+
+    def _scan(self, spans: Sequence[_Span], shards: set[str] | None = None) -> DataFrame:
+        folders = [self.root / span.name for span in spans]
         if shards is not None:
             folders = [folder / name for folder in folders for name in shards & set(folder.names())]
         if not folders:
@@ -134,7 +137,10 @@ class KeyedTable:
         reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
         return reader.parquet(*(folder.uri for folder in folders))
 
-    def _store(self, rows: DataFrame, version: _Version) -> None:
+    def _store(self, rows: DataFrame, version: int, replacing: Sequence[_Span]) -> None:
+        live = self._live_spans()
+        if live and version <= live[-1].last:
+            return
         rows = rows.select(*self.schema.fieldNames())
         writer = rows.write
         if self.sharded:
@@ -143,5 +149,11 @@ class KeyedTable:
         draft = Draft(self.root)
         with prunable_timestamps(rows.sparkSession):
             writer.parquet(draft.location.uri)
-        draft.publish_as(self.root / version.name)
-        self._own_versions[version] = draft
+        span = _Span(replacing[0].first if replacing else version, version)
+        draft.publish_as(self.root / span.name)
+
+        if replacing:
+            # What was replaced just now stays until the next time, for readers who are still on it.
+            for replaced_earlier in self._own_spans.keys() - live:
+                self._own_spans.pop(replaced_earlier).discard()
+        self._own_spans[span] = draft

@@ -52,6 +52,7 @@ UNDATED_FOLDER = "date=__HIVE_DEFAULT_PARTITION__"
 _SINK_LOG = "_spark_metadata"
 _REWRITE = "rewrite-"
 _PARALLEL_MOVES = 8
+_MARKS_KEPT = 1000
 
 
 class LakeError(RuntimeError):
@@ -99,6 +100,7 @@ class Lake:
         self.retired = Location(spark, retired_path or f"{self.root}-retired")
         self._pending = self.root / "_changes" / "pending"
         self._done = self.root / "_changes" / "done"
+        self._own_marks: list[Draft] = []
 
     @property
     def message_schema(self) -> StructType:
@@ -150,7 +152,7 @@ class Lake:
     def append(
         self, rows: DataFrame, batch_name: str, separate_files_by: Column | None = None
     ) -> None:
-        """Add rows to their date folders, unless a batch of this name was added before.
+        """Add rows to their date folders, unless this is the retry of a batch of that name.
 
         No file mixes rows that differ in ``separate_files_by``.
         """
@@ -163,8 +165,7 @@ class Lake:
         else:
             parts = spread_by(rows.withColumn("part", separate_files_by), "part")
             self._write(parts, draft.location, subfolders=["part"])
-        draft.publish_as(self._pending / batch_name)
-        self.finish_pending()
+        self._commit(draft, batch_name)
 
     def rewrite(
         self,
@@ -200,8 +201,7 @@ class Lake:
             raise
         for emptied in set(folders) - written:
             (draft.location / emptied).make_folder()
-        draft.publish_as(self._pending / f"{_REWRITE}{uuid.uuid4().hex}")
-        self.finish_pending()
+        self._commit(draft, f"{_REWRITE}{uuid.uuid4().hex}")
 
     def finish_pending(self) -> None:
         """Complete the changes that were recorded but not yet moved into the date folders."""
@@ -211,13 +211,8 @@ class Lake:
                 " stop the consumer and release the lake first"
             )
         for name in self._pending.names():
-            change = self._pending / name
-            move = self._swap_folder if name.startswith(_REWRITE) else self._add_files
-            with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
-                moves = [pool.submit(move, change, folder) for folder in change.names()]
-            for finished in moves:
-                finished.result()
-            change.move_to(self._done / name)
+            self._move_in(self._pending / name)
+            (self._pending / name).move_to(self._done / name)
 
     def logged_sink(self, stream: DataFrame) -> DataStreamWriter:
         """Spark's own file sink for this lake. It makes the lake a logged one."""
@@ -294,6 +289,22 @@ class Lake:
         with prunable_timestamps(rows.sparkSession):
             writer.partitionBy("date", *subfolders).save(target.uri, self.file_format)
 
+    def _commit(self, draft: Draft, name: str) -> None:
+        """Record a change and carry it out. Its emptied folder remains as the mark that it was."""
+        draft.publish_as(self._pending / name)
+        self._move_in(draft.location)
+        draft.publish_as(self._done / name)
+        self._own_marks.append(draft)
+        if len(self._own_marks) > _MARKS_KEPT:
+            self._own_marks.pop(0).discard()
+
+    def _move_in(self, change: Location) -> None:
+        move = self._swap_folder if change.name.startswith(_REWRITE) else self._add_files
+        with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
+            moves = [pool.submit(move, change, folder) for folder in change.names()]
+        for finished in moves:
+            finished.result()
+
     def _add_files(self, change: Location, folder: str) -> None:
         for parts in _files_below(change / folder):
             name = "-".join([change.name, *parts]).replace("=", "-")

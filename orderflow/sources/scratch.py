@@ -16,13 +16,6 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _own_folders: dict[str, Draft] = {}
 
 
-def local_folder() -> str:
-    """A new folder on this machine that lasts as long as the process. Only for local sessions."""
-    folder = tempfile.mkdtemp(prefix="orderflow-")
-    atexit.register(shutil.rmtree, folder, ignore_errors=True)
-    return folder
-
-
 def shared_folder(spark: SparkSession) -> Location:
     """The folder that the cluster names for checkpoints.
 
@@ -34,16 +27,24 @@ def shared_folder(spark: SparkSession) -> Location:
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(local_folder())
+        temporary = tempfile.mkdtemp(prefix="orderflow-")
+        atexit.register(shutil.rmtree, temporary, ignore_errors=True)
+        context.setCheckpointDir(temporary)
         folder = context.getCheckpointDir()
     return Location(spark, folder)
 
 
+def run_folder(spark: SparkSession) -> Location:
+    """This process's own part of the shared folder."""
+    shared = shared_folder(spark)
+    if shared.uri not in _own_folders:
+        _own_folders[shared.uri] = Draft(shared, "orderflow")
+    return Location(spark, _own_folders[shared.uri].location)
+
+
 def scratch_draft(spark: SparkSession, label: str) -> Draft:
     """A new path in the shared folder, for a caller that will discard it."""
-    shared = shared_folder(spark)
-    own = _own_folders.setdefault(shared.uri, Draft(shared, "orderflow"))
-    return Draft(Location(spark, own.location), label)
+    return Draft(run_folder(spark), label)
 
 
 def scratch_folder(spark: SparkSession, label: str) -> Location:

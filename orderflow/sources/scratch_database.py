@@ -8,23 +8,22 @@ its process. No other process sees that database, so it serves local mode only.
 
 from __future__ import annotations
 
+import os
 import uuid
-from functools import cache
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.schema import TEXT_COLUMNS
 from orderflow.sources.jdbc import JdbcSource
-from orderflow.sources.scratch import local_folder
+from orderflow.sources.scratch import run_folder
 
 SETTING_PREFIX = "spark.orderflow.jdbc."
 
 _DERBY_VARCHAR_LIMIT = 32_672
 _ROWS_PER_CONNECTION = 2_000
 
-_database_folder = cache(local_folder)
-
 
 def scratch_order_table(orders: DataFrame) -> JdbcSource:
     """Create a table that holds ``orders``, and return it as a source."""
@@ -52,7 +51,9 @@ def _embedded_url(spark: SparkSession) -> str:
     # Derby would otherwise write a log file into the working directory.
     system = spark._jvm.java.lang.System
     system.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-    return f"jdbc:derby:{_database_folder()}/orders;create=true"
+    folder = urlparse((run_folder(spark) / "database").uri)
+    database = os.path.abspath(folder.path) if folder.scheme in ("", "file") else "memory:orders"
+    return f"jdbc:derby:{database};create=true"
 
 
 def _derby_text_types(orders: DataFrame) -> dict[str, str]:

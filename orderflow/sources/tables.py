@@ -50,8 +50,13 @@ def write_table(rows: DataFrame, data_dir: str, name: str) -> None:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return stream_files(spark, table_path(data_dir, name), name)
+
+
+def stream_files(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Parquet files in the shape of the named table, as they appear below ``path``."""
     reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("recursiveFileLookup", True)
-    return reader.parquet(table_path(data_dir, name))
+    return reader.parquet(path)
 
 
 def source_orders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,5 +46,5 @@ class LatestOrders(MicroBatchJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.table.upsert(batch, batch_id)
 
-    def orders(self) -> DataFrame:
+    def result(self) -> DataFrame:
         return self.table.read().select(*ORDER_COLUMNS, "published_at", "deliveries")

@@ -75,6 +75,9 @@ class StatusBoard(MicroBatchJob):
             self.board.upsert(_board_moves(after, 1).union(_board_moves(before, -1)), batch_id)
             self.states.upsert(changed, batch_id)
 
+    def result(self) -> DataFrame:
+        return self.board.read()
+
 
 def _keep_last_review(reviews: DataFrame) -> DataFrame:
     return last_per_key(reviews, ["order_id"], "batch_id")
@@ -134,7 +137,7 @@ class OverdueOrders(MicroBatchJob):
             self._reviews.upsert(reviewed.where(is_due), batch_id)
             self._waiting.replace(reviewed.where(~is_due & is_unfinished), batch_id)
 
-    def overdue(self) -> DataFrame:
+    def result(self) -> DataFrame:
         return self._reviews.read().where("is_overdue").select(*self._waiting.schema.fieldNames())
 
     def _advance_clock(self, seen: datetime) -> datetime:

@@ -45,9 +45,9 @@ class QuarantiningConsumer(MicroBatchJob):
         self.quarantine = Lake(spark, self.root / "quarantine", schema=held)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        judged = parse_messages(stream).withColumn("reason", rejection_reason())
+        parsed = parse_messages(stream).withColumn("reason", rejection_reason())
         rejected_payload = F.when(F.col("reason").isNotNull(), F.col("payload"))
-        return judged.withColumn("payload", rejected_payload).drop("value", "is_object")
+        return parsed.withColumn("payload", rejected_payload).drop("value", "is_object")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with computed_once(batch):
@@ -57,7 +57,7 @@ class QuarantiningConsumer(MicroBatchJob):
             self.lake.append(accepted, name)
             self.quarantine.append(rejected.withColumn("date", utc_date("published_at")), name)
 
-    def destinations(self) -> DataFrame:
+    def result(self) -> DataFrame:
         """Where each message went, read back from both outputs."""
         landed = self.lake.read().withColumn("sink", F.lit("lake"))
         held = self.quarantine.read().withColumn("sink", F.lit("quarantine"))
@@ -92,6 +92,9 @@ class SourceChecker(MicroBatchJob):
             checked = compare_with_source(batch, self._source_rows_for(batch.select("order_id")))
             self.checked.append(checked, f"batch-{batch_id}")
 
+    def result(self) -> DataFrame:
+        return self.checked.read().drop("date")
+
     def _source_rows_for(self, ids: DataFrame) -> DataFrame:
         """As little of the source as can be told without a shuffle to hold these ids."""
         nearby = self.source.read().where(near_ids(ids))

@@ -68,10 +68,15 @@ class MicroBatchJob(ABC):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Bring the outputs up to date with one micro-batch."""
 
+    @abstractmethod
+    def result(self) -> DataFrame:
+        """The job's main output as it is stored now. The job need not be running."""
+
     def start(self, stream: DataFrame, interval: timedelta | None = None) -> StreamingQuery:
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode)
         return start_stream(writer.foreachBatch(self.apply), self.root / "checkpoint", interval)
 
-    def drain(self, stream: DataFrame) -> None:
-        """Process what the stream holds now, then stop."""
+    def drain(self, stream: DataFrame) -> DataFrame:
+        """Process what the stream holds now, then stop and return the result."""
         self.start(stream).awaitTermination()
+        return self.result()

@@ -69,3 +69,6 @@ class CustomerSessions(MicroBatchJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.sessions.upsert(batch, batch_id)
+
+    def result(self) -> DataFrame:
+        return self.sessions.read()

@@ -80,6 +80,9 @@ class HourlyRevenue(MicroBatchJob):
             set_aside = batch.where(~F.col("on_time")).withColumn("date", utc_date("published_at"))
             self.stragglers.append(set_aside, f"batch-{batch_id}")
 
+    def result(self) -> DataFrame:
+        return self.windows.read()
+
 
 def _keep_fullest(windows: DataFrame) -> DataFrame:
     """A window only ever gains messages, so its fullest row is its latest."""
@@ -140,6 +143,9 @@ class TopicAlerts(MicroBatchJob):
             alerting = batch.where("alert").withColumn("date", utc_date("window_start"))
             self.alerts.append(alerting, f"batch-{batch_id}")
 
+    def result(self) -> DataFrame:
+        return self.windows.read()
+
     def _alert(self) -> Column:
         worst, messages = F.greatest("rejected", "lagging"), F.col("messages")
         too_many = worst * self.max_share.denominator > messages * self.max_share.numerator

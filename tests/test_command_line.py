@@ -9,8 +9,13 @@ import pytest
 from orderflow import cli
 from orderflow.config import Settings, SettingsError
 from orderflow.jobs.capture import CaptureJob
+from orderflow.jobs.daily_totals import DailyTotals
+from orderflow.jobs.replica import OrderReplica
 from orderflow.sources.orders import FileSource
+from orderflow.sources.tables import table_path
 from orderflow.sources.topic import KafkaTopic
+from orderflow.streaming.latest import LatestOrders
+from orderflow.streaming.order_states import StatusBoard
 from tests.support import at, frame, ids, order, records
 
 EXAMPLE = Path(__file__).parent.parent / "examples" / "orders.yml"
@@ -52,6 +57,28 @@ def test_repairs_wait_for_the_lake_to_be_released(spark, config, tmp_path, capsy
     assert cli.main(["check", lake]) == cli.CHECKS_FAILED
 
 
+def test_derived_tables_are_kept_from_the_command_line(spark, config, small_tables, tmp_path):
+    sections = json.loads(Path(config).read_text())
+    sections["datalake"]["record_landing_time"] = True
+    sections["change_log"] = {"path": table_path(small_tables, "order_changes")}
+    Path(config).write_text(json.dumps(sections))
+    inserts = table_path(small_tables, "order_inserts")
+    for command, *arguments in [
+        ("run", "--once"),
+        ("totals", tmp_path / "totals"),
+        ("maintain", "--once", "latest-orders", tmp_path / "latest"),
+        ("follow", "--once", "status-board", tmp_path / "board"),
+        ("load", inserts, "--name", "monday", "--rejections", tmp_path / "rejections"),
+        ("replicate", tmp_path / "replica"),
+    ]:
+        assert cli.main([command, "--config", config, *map(str, arguments)]) == 0
+    assert DailyTotals(spark, tmp_path / "totals").read().count() == 2
+    assert ids(LatestOrders(spark, tmp_path / "latest").result()) == [1, 3]
+    assert not StatusBoard(spark, tmp_path / "board").result().isEmpty()
+    loaded = FileSource(spark, tmp_path / "source").read().count()
+    assert 3 < loaded < OrderReplica(spark, tmp_path / "replica").read().count()
+
+
 def test_a_failing_capture_stops_the_consumer_beside_it(spark, config, monkeypatch):
     def unreachable(_):
         raise ConnectionError

@@ -1,9 +1,13 @@
 from __future__ import annotations
 
+import re
 from datetime import datetime, timedelta, timezone
 from decimal import Decimal
+from itertools import pairwise
 
+import hypothesis
 import pytest
+from hypothesis import strategies as st
 from pyspark.sql.types import TimestampType
 
 from orderflow.config import Settings
@@ -29,6 +33,7 @@ from tests.support import (
     message,
     message_frame,
     order,
+    physical_plan,
     records,
     run_sql,
 )
@@ -72,6 +77,28 @@ def test_orders_land_once_through_increments_bad_rows_and_downtime(spark, tmp_pa
     assert consume() == [*range(1, 21), 22, 23]
 
 
+@hypothesis.settings(max_examples=3, deadline=None, database=None, derandomize=True)
+@hypothesis.given(st.sets(st.integers(1, 29), min_size=1, max_size=3))
+def test_the_lake_is_the_same_however_orders_fall_into_polls(spark, tmp_path_factory, cuts):
+    folder = tmp_path_factory.mktemp("polls")
+    table = FileSource(spark, folder / "source")
+    settings = Settings.below(folder, table.root)
+    orders = [order(number, created_at=at(hours=number)) for number in range(30)]
+    for start, end in pairwise([0, *sorted(cuts), 30]):
+        table.append(frame(spark, orders[start:end]), f"from-{start}")
+        CaptureJob.from_settings(spark, settings).run_cycle()
+    Consumer.from_settings(spark, settings).drain()
+    assert bag(settings.lake(spark).read().drop("date")) == bag(orders)
+
+
+def test_a_date_range_of_a_logged_lake_prunes_its_folders(consumer):
+    send(consumer.topic, order(1), order(2, created_at=at(days=1)), order(3, created_at=None))
+    consumer.drain()
+    rows = consumer.lake.read_between(at(days=1).date(), at(days=9).date())
+    assert re.search(r"PartitionFilters: .*2025-03-10", physical_plan(rows))
+    assert ids(rows) == [2]
+
+
 def test_batch_boundaries_do_not_change_the_lake(spark, awkward_tables, tmp_path):
     topic = FolderTopic(spark, exported_topic(spark, awkward_tables).root, max_files_per_batch=1)
     lake = Lake(spark, tmp_path / "lake")

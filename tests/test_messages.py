@@ -20,8 +20,9 @@ from orderflow.operators.messages import (
     parse_values,
     rejection_reason,
 )
+from orderflow.operators.topic_audit import damaged_orders
 from orderflow.schema import ORDER_COLUMNS, TEXT_COLUMNS
-from tests.support import at, bag, frame, message, message_frame, order, records
+from tests.support import at, bag, frame, ids, message, message_frame, order, records
 
 FIELD_CASES = {
     "order_id": {
@@ -167,6 +168,20 @@ def test_any_bytes_decode_as_unicode_recommends(spark, payloads):
     assert texts == [content.decode(errors="replace") for content in payloads]
 
 
+def test_orders_are_traced_from_damaged_messages_but_not_from_half_an_id(spark):
+    payloads = [
+        b'{"order_id":"1","amount":5}',
+        b'{"orderId": 2,"amount":5}',
+        b'{"order_id":3,"customer_na',
+        b'{"order_id":4',
+        b'{"order_id":5,"amount":"free"}',
+        order(5),
+    ]
+    messages = message_frame(spark, [message(*pair) for pair in enumerate(payloads)])
+    source = frame(spark, [order(number) for number in range(1, 7)])
+    assert ids(damaged_orders(messages, source)) == [1, 2, 3]
+
+
 def test_a_limited_replay_shows_the_earliest_messages(spark):
     messages = message_frame(spark, [message(i, b"%d" % i, at(seconds=-i)) for i in range(5)])
     assert [row.value for row in message_texts(messages, first=2).collect()] == ["4", "3"]

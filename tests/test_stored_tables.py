@@ -47,7 +47,16 @@ def test_folding_bounds_the_versions_and_deletes_only_those_of_this_run(spark, t
     for version in range(1, 9):
         table.upsert(ones(spark, 1), version)
     assert as_dict(table.read()) == {1: 9}
-    assert "full-0" in table.root.names() and len(table.root.names()) <= 5
+    assert "0_to_0" in table.root.names() and len(table.root.names()) <= 5
+
+
+def test_small_upserts_do_not_rewrite_a_large_table(spark, tmp_path):
+    table = counter(spark, tmp_path, fold_after=2)
+    table.upsert(ones(spark, *range(10_000)), -1)
+    for version in range(3):
+        table.upsert(ones(spark, 1), version)
+    assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"-1_to_-1", "0_to_2"}
+    assert as_dict(table.read().where("order_id < 2")) == {0: 1, 1: 4}
 
 
 def test_a_lookup_opens_only_the_shards_of_its_keys(spark, tmp_path):

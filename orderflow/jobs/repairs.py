@@ -17,6 +17,7 @@ from orderflow.functions.columns import differs, first_match, nulls_last
 from orderflow.functions.text import folded_name
 from orderflow.functions.times import cut_to_millis, utc_date
 from orderflow.operators.joins import join_lookup
+from orderflow.operators.layout import gather_by
 from orderflow.operators.messages import clean_orders, has_id, is_paid, with_order_date
 from orderflow.operators.ranking import first_per_key
 from orderflow.operators.topic_audit import first_deliveries
@@ -95,7 +96,7 @@ def deduplicate(lake: Lake) -> None:
         rows = lake.read_with_landing_time(folders)
         earliest = nulls_last(LANDED_AT, *_TIE_BREAKS)
         firsts = first_per_key(rows.where(has_id()), ["order_id"], earliest)
-        return firsts.unionByName(rows.where(~has_id()))
+        return gather_by(firsts.unionByName(rows.where(~has_id())), "date")
 
     lake.rewrite(folders, first_landings)
 
@@ -128,7 +129,7 @@ def synchronize(lake: Lake, source: DataFrame) -> DataFrame:
     def current_rows() -> DataFrame:
         old_rows = lake.read(folders).where(has_id())
         staying = join_lookup(old_rows, changes.select("order_id"), ["order_id"], "left_anti")
-        return staying.unionByName(arriving.select(*staying.columns))
+        return gather_by(staying.unionByName(arriving.select(*staying.columns)), "date")
 
     lake.rewrite(folders, current_rows)
     return changes.where(has_id()).select("order_id", "action", "rows_before").fillna(0)
@@ -154,6 +155,7 @@ def erase_customers(lake: Lake, names: Sequence[str]) -> list[str]:
     replaced files in ``lake.retired`` still do, and the erasure is complete once those are deleted.
     """
     lake.finish_pending()
+    lake.retire_drafts()
     is_erased = folded_name("customer_name").isin([folded_name(F.lit(name)) for name in names])
     kept_name = F.when(~is_erased, F.col("customer_name"))
     folders = _folders_of(lake.read().where(is_erased))

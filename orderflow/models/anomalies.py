@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from orderflow.functions.times import utc_date, utc_hour
 from orderflow.operators.joins import join_lookup
 from orderflow.operators.messages import is_paid
-from orderflow.operators.ranking import exact_percentiles
+from orderflow.operators.ranking import exact_percentiles, value_counts
 from orderflow.operators.suspects import DISH, usual_prices
 from orderflow.sources.scratch import materialize
 
@@ -68,6 +68,6 @@ def anomaly_scores(orders: DataFrame, review_percent: int = 1) -> DataFrame:
     )
     points = (F.col("anomaly_score") * 1000).cast("bigint")
     paid = scored.where(is_paid()).select(points.alias("points"))
-    ordinary = exact_percentiles(paid, [], "points", {"limit": 100 - review_percent})
+    ordinary = exact_percentiles(value_counts(paid, [], "points"), {"limit": 100 - review_percent})
     limit = ordinary.agg(F.coalesce(F.max("limit"), F.lit(0))).first()[0]
     return scored.withColumn("for_review", is_paid() & (points > limit))

@@ -23,6 +23,18 @@ def _probability() -> Column:
     return 1 / (1 + F.exp(-F.col("score")))
 
 
+def _log_odds(cancelled: Column, prior_rate: float, prior_weight: float) -> Column:
+    """The log-odds of a group with so many cancellations, smoothed towards a rate."""
+    delivered = F.count("*") - cancelled + prior_weight * (1 - prior_rate)
+    return F.log((cancelled + prior_weight * prior_rate) / delivered)
+
+
+def _log_odds_ratio(intercept: float, prior_weight: float) -> Column:
+    """How far a group's cancellations lie from those that its scores expect."""
+    prior = 1 / (1 + math.exp(-intercept)), prior_weight
+    return _log_odds(F.sum("target"), *prior) - _log_odds(F.sum(_probability()), *prior)
+
+
 @dataclass(frozen=True)
 class CancellationModel:
     """Log-odds that add up effects of the restaurant, the hour, the amount and the customer."""
@@ -32,17 +44,6 @@ class CancellationModel:
     @classmethod
     def fit(cls, orders: DataFrame) -> CancellationModel:
         """Learn from those of ``orders`` that were cancelled or delivered."""
-        examples = orders.withColumn("label", cancellation_label()).dropna(subset=["label"])
-        finished, cancelled = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-        rate = (cancelled + 1) / (finished + 2)
-
-        def odds_ratio(prior_weight: float) -> Column:
-            def log_odds(cancellations: Column) -> Column:
-                deliveries = F.count("*") - cancellations + prior_weight * (1 - rate)
-                return F.log((cancellations + prior_weight * rate) / deliveries)
-
-            return log_odds(F.sum("label")) - log_odds(F.sum(_probability()))
-
         factors = [
             Factor(plain_name("restaurant_name"), prior_weight=30),
             Factor(utc_hour("created_at"), prior_weight=100),
@@ -50,7 +51,8 @@ class CancellationModel:
             # The dishes of a basket share their fate, so a customer's rows say little each.
             Factor("customer_name", prior_weight=100),
         ]
-        return cls(fit_additive(examples, math.log(rate / (1 - rate)), factors, odds_ratio))
+        overall = _log_odds(F.count_if(F.col("target") == 1), prior_rate=0.5, prior_weight=2)
+        return cls(fit_additive(orders, cancellation_label(), factors, overall, _log_odds_ratio))
 
     def predict(self, orders: DataFrame) -> DataFrame:
         """Add ``cancel_probability``. The order's status plays no part in it."""

@@ -13,7 +13,6 @@ from orderflow.functions.text import plain_name
 from orderflow.functions.times import MINUTE, micros, micros_between, utc_hour
 from orderflow.models.effects import AdditiveModel, Factor, fit_additive
 from orderflow.operators.changes import is_insert, is_update
-from orderflow.sources.scratch import materialize
 
 # What is predicted before any delivery has been seen.
 DEFAULT_MINUTES = 30.0
@@ -37,8 +36,8 @@ def deliveries(changes: DataFrame) -> DataFrame:
     return orders.where(opened).select("order_id", "opening.*", minutes.alias("actual_minutes"))
 
 
-def _mean_residual(prior_weight: float) -> Column:
-    return F.sum(F.log("actual_minutes") - F.col("score")) / (F.count("*") + prior_weight)
+def _mean_residual(intercept: float, prior_weight: float) -> Column:
+    return F.sum(F.col("target") - F.col("score")) / (F.count("*") + prior_weight)
 
 
 @dataclass(frozen=True)
@@ -53,15 +52,14 @@ class DeliveryTimeModel:
     @classmethod
     def fit(cls, changes: DataFrame) -> DeliveryTimeModel:
         """Learn from the orders that are both opened and delivered within ``changes``."""
-        examples = materialize(deliveries(changes).where(F.col("actual_minutes") > 0))
-        typical = F.coalesce(F.avg(F.log("actual_minutes")), F.lit(math.log(DEFAULT_MINUTES)))
-        intercept = examples.agg(typical).first()[0]
         factors = [
             Factor(plain_name("restaurant_name"), prior_weight=3),
             Factor(utc_hour("opened_at"), prior_weight=10),
             Factor("order_status", prior_weight=10),
         ]
-        return cls(fit_additive(examples, intercept, factors, _mean_residual))
+        target = F.log("actual_minutes")
+        typical = F.coalesce(F.avg("target"), F.lit(math.log(DEFAULT_MINUTES)))
+        return cls(fit_additive(deliveries(changes), target, factors, typical, _mean_residual))
 
     def predict(self, openings: DataFrame) -> DataFrame:
         """Add ``predicted_minutes`` to rows like those of ``deliveries``."""

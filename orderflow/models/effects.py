@@ -30,29 +30,48 @@ class Factor:
 @dataclass(frozen=True)
 class AdditiveModel:
     intercept: float
-    effects: Sequence[tuple[Factor, DataFrame]] = ()
+    factors: Sequence[Factor]
+    effects: Sequence[DataFrame]
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add the column ``score``, which is never null."""
-        scored = rows.withColumn("score", F.lit(self.intercept))
-        for factor, effects in self.effects:
-            with_level = scored.withColumn("_level", F.xxhash64(factor.level))
-            joined = join_lookup(with_level, effects, ["_level"], "left")
-            score = F.col("score") + F.coalesce("_effect", F.lit(0.0))
-            scored = joined.withColumn("score", score).drop("_level", "_effect")
-        return scored
+        levels = _levels(self.factors)
+        return _add_up(rows.withColumns(levels), self.intercept, self.effects).drop(*levels)
 
 
 def fit_additive(
-    examples: DataFrame,
-    intercept: float,
+    rows: DataFrame,
+    target: Column,
     factors: Sequence[Factor],
-    effect: Callable[[float], Column],
+    intercept: Column,
+    effect: Callable[[float, float], Column],
 ) -> AdditiveModel:
-    """``effect`` aggregates a level's examples, with their ``score`` so far, under a prior."""
-    model = AdditiveModel(intercept)
-    for factor in factors:
-        levels = model.score(examples).groupBy(F.xxhash64(factor.level).alias("_level"))
-        effects = materialize(levels.agg(effect(factor.prior_weight).alias("_effect")))
-        model = AdditiveModel(intercept, [*model.effects, (factor, effects)])
-    return model
+    """Learn from the rows whose ``target`` is not null.
+
+    ``intercept`` aggregates the column ``target`` over all examples. ``effect`` is given the
+    intercept and a prior weight, and aggregates ``target`` and the ``score`` so far over a level.
+    """
+    levels = _levels(factors)
+    described = rows.withColumns({**levels, "target": target})
+    examples = materialize(described.select(*levels, "target").dropna())
+    start = examples.agg(intercept).first()[0]
+    effects: list[DataFrame] = []
+    for level, factor in zip(levels, factors):
+        by_level = _add_up(examples, start, effects).groupBy(level)
+        estimate = effect(start, factor.prior_weight).alias("_effect")
+        effects.append(materialize(by_level.agg(estimate)))
+    return AdditiveModel(start, factors, effects)
+
+
+def _levels(factors: Sequence[Factor]) -> dict[str, Column]:
+    """Each factor's level as a hash, under which null is a level too."""
+    return {f"_level{i}": F.xxhash64(factor.level) for i, factor in enumerate(factors)}
+
+
+def _add_up(rows: DataFrame, intercept: float, effects: Sequence[DataFrame]) -> DataFrame:
+    scored = rows.withColumn("score", F.lit(intercept))
+    for table in effects:
+        joined = join_lookup(scored, table, table.columns[:1], "left")
+        score = F.col("score") + F.coalesce("_effect", F.lit(0.0))
+        scored = joined.withColumn("score", score).drop("_effect")
+    return scored

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orderflow.functions.money import to_cents, total
 from orderflow.functions.times import utc_date, week_start
 from orderflow.operators.messages import is_paid, is_valid
-from orderflow.operators.ranking import exact_percentiles
+from orderflow.operators.ranking import exact_percentiles, value_counts
 from orderflow.sources.scratch import materialize
 
 _QUINTILES = {f"p{percent}": percent for percent in (20, 40, 60, 80)}
@@ -39,7 +39,7 @@ def value_scores(orders: DataFrame) -> DataFrame:
         "spend_score": to_cents("total_amount"),
     }
     values = customers.withColumns(graded).unpivot([], list(graded), "score", "value")
-    quintiles = exact_percentiles(values, ["score"], "value", _QUINTILES).collect()
+    quintiles = exact_percentiles(value_counts(values, ["score"], "value"), _QUINTILES).collect()
     thresholds = {row.score: [row[name] for name in _QUINTILES] for row in quintiles}
     return customers.withColumns(
         {

@@ -20,7 +20,7 @@ from orderflow.functions.times import (
 )
 from orderflow.operators.joins import join_lookup
 from orderflow.operators.ordered import OrderedGroups, previous_row
-from orderflow.operators.ranking import exact_percentiles
+from orderflow.operators.ranking import exact_percentiles, value_counts
 from orderflow.sources.scratch import materialize
 
 # An order should be readable in the lake this soon after it was created.
@@ -55,14 +55,13 @@ def landing_latency(lake: DataFrame, target: timedelta = LATENCY_TARGET) -> Data
         utc_date(F.min("landed_at")).alias("landed_date"),
         micros_between(F.min("created_at"), F.min("landed_at")).alias("latency"),
     )
-    latencies = materialize(orders.drop("order_id"))
+    latencies = value_counts(orders, ["landed_date"], "latency")
+    on_time = F.when(F.col("latency") <= micros(target), F.col("count")).otherwise(0)
     days = latencies.groupBy("landed_date").agg(
-        F.count("*").alias("order_count"),
-        F.count_if(F.col("latency") <= micros(target)).alias("on_time_orders"),
+        F.sum("count").alias("order_count"), F.sum(on_time).alias("on_time_orders")
     )
     percents = {"p50_us": 50, "p95_us": 95, "p99_us": 99, "max_us": 100}
-    percentiles = exact_percentiles(latencies, ["landed_date"], "latency", percents)
-    return days.join(percentiles, "landed_date").drop("row_count")
+    return days.join(exact_percentiles(latencies, percents), "landed_date").drop("row_count")
 
 
 def silences(messages: DataFrame, longer_than: timedelta) -> DataFrame:

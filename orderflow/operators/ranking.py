@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from orderflow.functions.columns import ColumnOrName
 from orderflow.operators.ordered import OrderedGroups, group_sum, running_sum
+from orderflow.sources.scratch import materialize
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: ColumnOrName) -> DataFrame:
@@ -39,22 +40,25 @@ def top_per_key(
     return rows.withColumn("position", position).where(F.col("position") <= count)
 
 
-def exact_percentiles(
-    rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int]
-) -> DataFrame:
-    """One row per group: its ``row_count`` and one column for each named percent.
+def value_counts(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """How often each value occurs in each group, as a written table with the column ``count``."""
+    return materialize(rows.groupBy(*keys, value).count())
+
+
+def exact_percentiles(counts: DataFrame, percents: Mapping[str, int]) -> DataFrame:
+    """One row per group of ``value_counts``: its ``row_count`` and a column for each percent.
 
-    For p percent of n rows, that is the value at ascending position ceiling(p * n / 100).
-    ``value`` is a whole number and never null. Equal values are counted before the shuffle.
+    For p percent of n rows, that is the value at ascending position ceiling(p * n / 100). The
+    values are whole numbers and never null.
     """
-    counts = rows.groupBy(*keys, value).agg(F.count("*").alias("_equal"))
-    ranked = OrderedGroups.of(counts, keys, [value], sample_from=rows).scan(
-        _up_to=running_sum("_equal"), row_count=group_sum("_equal")
+    *keys, value, count = counts.columns
+    ranked = OrderedGroups.of(counts, keys, [value]).scan(
+        _up_to=running_sum(count), row_count=group_sum(count)
     )
 
     def holds_position(percent: int) -> Column:
         wanted = F.col("row_count") * percent
-        before = F.col("_up_to") - F.col("_equal")
+        before = F.col("_up_to") - F.col(count)
         return (before * 100 < wanted) & (wanted <= F.col("_up_to") * 100)
 
     picks = {name: F.when(holds_position(p), F.col(value)) for name, p in percents.items()}

@@ -12,7 +12,7 @@ from orderflow.functions.times import MINUTE, micros, micros_between
 from orderflow.operators.joins import join_lookup
 from orderflow.operators.messages import is_paid
 from orderflow.operators.ordered import OrderedGroups, previous_row, running_max
-from orderflow.operators.ranking import exact_percentiles
+from orderflow.operators.ranking import exact_percentiles, value_counts
 from orderflow.sources.scratch import materialize
 
 DISH = ("restaurant_name", "item")
@@ -50,7 +50,7 @@ def repeated_submissions(orders: DataFrame, within: timedelta = MINUTE) -> DataF
 def usual_prices(orders: DataFrame) -> DataFrame:
     """For each dish of each restaurant, the lower median of its paid amounts and their number."""
     prices = orders.where(is_paid()).select(*DISH, to_cents("amount").alias("cents"))
-    return exact_percentiles(prices, DISH, "cents", {"median": 50}).select(
+    return exact_percentiles(value_counts(prices, DISH, "cents"), {"median": 50}).select(
         *DISH, from_cents("median").alias("usual_amount"), F.col("row_count").alias("group_orders")
     )
 

@@ -15,6 +15,8 @@ from pyspark.sql import SparkSession
 
 PathLike = str | os.PathLike
 
+_DRAFTS = "_drafts"
+
 
 class Location:
     """A file or folder, which need not exist yet."""
@@ -104,7 +106,12 @@ class Draft:
     """A fresh, uniquely named path below ``parent``, which readers of ``parent`` do not see."""
 
     def __init__(self, parent: Location, label: str = "draft"):
-        self.location = parent / "_drafts" / f"{label}-{uuid.uuid4().hex}"
+        self.location = parent / _DRAFTS / f"{label}-{uuid.uuid4().hex}"
+
+    @staticmethod
+    def all_below(parent: Location) -> list[Location]:
+        """Where the unpublished drafts of any run lie."""
+        return [parent / _DRAFTS / name for name in (parent / _DRAFTS).names()]
 
     def publish_as(self, target: Location) -> None:
         """Make what was written visible under its final name, in one step."""

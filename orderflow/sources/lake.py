@@ -19,6 +19,7 @@ from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from functools import reduce
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -177,15 +178,17 @@ class Lake:
         """Replace the rows of these folders by ``new_rows()``, and touch no other folder.
 
         ``check`` sees the new files before anything is replaced, and may raise to call it off. It
-        is also called off if a file lands in the folders once ``new_rows`` has been called. With
-        ``rows_per_file``, rows are written as they are partitioned.
+        is also called off if a file lands in the folders once ``new_rows`` has been called. Rows
+        are written as they are partitioned, so a change of single rows needs no shuffle.
         """
         self.finish_pending()
         if not folders:
             return
         extents = self._extents(folders)
-        self._require_known_columns([folder for folder, (files, _) in extents.items() if files])
-        rows = new_rows() if rows_per_file else gather_by(new_rows(), "date")
+        filled = [self.root / folder for folder, (files, _) in extents.items() if files]
+        if unknown := self._columns_in(filled) - {*self.schema.fieldNames(), "date"}:
+            raise LakeError(f"a rewrite would lose the undeclared columns {sorted(unknown)}")
+        rows = new_rows()
         draft = Draft(self.root)
         try:
             self._write(rows, draft.location, rows_per_file)
@@ -240,6 +243,11 @@ class Lake:
                     (self.root / folder / name).move_to(retired / folder / name)
         (self.root / _SINK_LOG).move_to(retired / _SINK_LOG)
 
+    def retire_drafts(self) -> None:
+        """Move out of the lake what stopped writers had written aside and never recorded."""
+        for draft in Draft.all_below(self.root):
+            draft.move_to(self.retired / draft.name)
+
     def _folder_roots(self) -> dict[str, Location]:
         """Where each date folder is now. An interrupted rewrite still holds some of them."""
         roots = dict.fromkeys(self.folders(), self.root)
@@ -252,14 +260,20 @@ class Lake:
     def _extents(self, folders: Collection[str]) -> dict[str, tuple[int, int]]:
         return {folder: (self.root / folder).extent() for folder in folders}
 
-    def _require_known_columns(self, folders: Sequence[str]) -> None:
-        if not folders:
-            return
+    def _columns_in(self, paths: Sequence[Location]) -> set[str]:
+        """The columns that any of these files or folders has."""
+        if not paths:
+            return set()
         reader = self.spark.read.options(basePath=self.root.uri, mergeSchema=True)
-        stored = reader.load([f"{self.root}/{folder}" for folder in folders], self.file_format)
-        unknown = set(stored.columns) - {*self.schema.fieldNames(), "date"}
-        if unknown:
-            raise LakeError(f"a rewrite would lose the undeclared columns {sorted(unknown)}")
+        try:
+            return set(reader.load([path.uri for path in paths], self.file_format).columns)
+        except Py4JJavaError as error:
+            if "CANNOT_MERGE" not in str(error):
+                raise
+        # Spark reads 32-bit and 64-bit ids together, but does not merge their schemas.
+        parts = paths if len(paths) > 1 else [paths[0] / name for name in paths[0].names()]
+        half = len(parts) // 2
+        return self._columns_in(parts[:half]) | self._columns_in(parts[half:])
 
     def _scan(
         self, root: Location, folders: Sequence[str] | None = None, file_facts: Sequence[str] = ()

@@ -73,8 +73,11 @@ class MicroBatchJob(ABC):
         """The job's main output as it is stored now. The job need not be running."""
 
     def start(self, stream: DataFrame, interval: timedelta | None = None) -> StreamingQuery:
+        checkpoint = self.root / "checkpoint"
+        if self.root.names() and not checkpoint.exists():
+            raise FileNotFoundError(f"{self.root} is in use but has no checkpoint; take a new one")
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode)
-        return start_stream(writer.foreachBatch(self.apply), self.root / "checkpoint", interval)
+        return start_stream(writer.foreachBatch(self.apply), checkpoint, interval)
 
     def drain(self, stream: DataFrame) -> DataFrame:
         """Process what the stream holds now, then stop and return the result."""

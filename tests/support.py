@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import json
 from collections import Counter
+from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from decimal import Decimal
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DateType, StructType
@@ -118,6 +121,23 @@ def data_files(folder) -> dict[str, bytes]:
     return {str(file.relative_to(folder)): file.read_bytes() for file in files}
 
 
+@contextmanager
+def stopping_after(monkeypatch, *methods: tuple[type, str]):
+    """Expect a stream within the block to die as soon as any of these methods has returned."""
+
+    def fatal(method):
+        def call_and_stop(*args, **options):
+            method(*args, **options)
+            raise RuntimeError("stopped on purpose")
+
+        return call_and_stop
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="on purpose"):
+        for owner, name in methods:
+            patch.setattr(owner, name, fatal(getattr(owner, name)))
+        yield
+
+
 def physical_plan(rows: DataFrame) -> str:
     execution = rows._jdf.queryExecution()
     return rows.sparkSession._jvm.PythonSQLUtils.explainString(execution, "formatted")

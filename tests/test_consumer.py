@@ -36,6 +36,7 @@ from tests.support import (
     physical_plan,
     records,
     run_sql,
+    stopping_after,
 )
 
 
@@ -120,6 +121,17 @@ def test_a_lake_that_was_loaded_in_bulk_stays_visible(spark, consumer):
     assert ids(spark.read.parquet(consumer.lake.root.uri)) == [1, 2]
 
 
+@pytest.mark.parametrize("horizon", [None, timedelta(hours=1)])
+def test_a_batch_that_is_retried_on_a_plain_lake_lands_once(spark, consumer, monkeypatch, horizon):
+    consumer = Consumer(consumer.topic, consumer.lake, consumer.checkpoint_path, horizon)
+    consumer.lake.create(filed_frame(spark, [order(1)]))
+    send(consumer.topic, order(2))
+    with stopping_after(monkeypatch, (Lake, "append")):
+        consumer.drain()
+    consumer.drain()
+    assert ids(consumer.lake.read()) == [1, 2]
+
+
 def test_a_lost_checkpoint_is_noticed_instead_of_skipping_messages(consumer, tmp_path):
     send(consumer.topic, order(1))
     consumer.drain()

@@ -59,10 +59,12 @@ def test_every_format_gives_back_what_was_written(spark, tmp_path, file_format):
     assert bag(lake.read()) == bag([filed(row) for row in ORDERS])
 
 
-def test_files_that_another_writer_left_with_32_bit_ids_are_read_too(spark, lake):
+def test_files_that_another_writer_left_with_32_bit_ids_are_read_and_rewritten(spark, lake):
     narrow = filed_frame(spark, [order(4)]).withColumn("order_id", F.col("order_id").cast("int"))
     narrow.write.mode("append").partitionBy("date").parquet(lake.root.uri)
     assert bag(lake.read()) == bag([filed(row) for row in [*ORDERS, order(4)]])
+    renumber(lake, [FOLDER_1, FOLDER_2])
+    assert ids(lake.read()) == [3, 10, 20, 40]
 
 
 def test_a_missing_lake_reads_as_empty(spark, tmp_path):

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from orderflow.jobs import compaction, repairs
 from orderflow.jobs.lake_reader import folder_sizes
 from orderflow.plans.repairs import lake_compaction
+from orderflow.sources.files import Draft
 from orderflow.sources.lake import FORMAT_OPTIONS, Lake, LakeError
 from orderflow.sources.topic import FolderTopic
 from tests.support import (
@@ -69,6 +70,8 @@ def test_a_repair_spares_sound_folders_and_does_nothing_the_second_time(lake, re
 def test_no_file_anywhere_in_the_lake_holds_an_erased_name(spark, tmp_path):
     rows = [order(1, customer_name="Quillon Varr"), order(2, customer_name=None)]
     lake = Lake(spark, tmp_path / "lake", "json").create(filed_frame(spark, rows))
+    abandoned = Draft(lake.root)
+    filed_frame(spark, rows).write.json(abandoned.location.uri)
     assert repairs.erase_customers(lake, [" quillon varr"]) == ["date=2025-03-09"]
     files = [file for file in (tmp_path / "lake").rglob("*") if file.is_file()]
     assert files and not any(b"Quillon" in file.read_bytes() for file in files)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from orderflow.operators import ordered
 from orderflow.operators.joins import join_lookup
 from orderflow.operators.ordered import OrderedGroups
-from orderflow.operators.ranking import exact_percentiles, top_per_key
+from orderflow.operators.ranking import exact_percentiles, top_per_key, value_counts
 from tests.support import bag, physical_plan, records
 
 ROWS = 6000
@@ -92,7 +92,7 @@ def test_percentiles_are_the_values_at_their_positions(skewed):
         | {name: sorted(group)[math.ceil(p * len(group) / 100) - 1] for name, p in percents.items()}
         for key, group in values.items()
     ]
-    assert bag(exact_percentiles(skewed, ["key"], "value", percents)) == bag(expected)
+    assert bag(exact_percentiles(value_counts(skewed, ["key"], "value"), percents)) == bag(expected)
 
 
 @pytest.fixture

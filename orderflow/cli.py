@@ -116,7 +116,7 @@ def totals(spark: SparkSession, args: Namespace) -> None:
     rows = args.settings.lake(spark).read()
     if LANDED_AT not in rows.columns:
         raise SettingsError("daily totals need the setting datalake.record_landing_time")
-    DailyTotals(spark, args.path).refresh(rows)
+    DailyTotals(spark, args.path).refresh(rows, args.before)
 
 
 def load(spark: SparkSession, args: Namespace) -> None:
@@ -259,7 +259,9 @@ def build_parser() -> ArgumentParser:
         options.add_argument("--once", action="store_true", help="take what is there, then stop")
     streams[maintain].add_argument("table", choices=[*_TOPIC_JOBS, "source-check"])
     streams[follow].add_argument("table", choices=_CHANGE_LOG_JOBS)
-    for options in (streams[maintain], streams[follow], add(replicate), add(totals)):
+    refresh = add(totals)
+    refresh.add_argument("--before", type=utc, help="only rows that landed before this")
+    for options in (streams[maintain], streams[follow], add(replicate), refresh):
         options.add_argument("path", help="the folder for the table and its progress")
 
     options = add(load)

@@ -49,7 +49,10 @@ class DailyTotals:
         return None if version is None else from_micros(version)
 
     def refresh(self, lake: DataFrame, landed_before: datetime | None = None) -> None:
-        """Add the valid rows that landed after the last refresh. The scan skips earlier ones."""
+        """Add the valid rows that landed after the last refresh. The scan skips earlier ones.
+
+        While a consumer runs, ``landed_before`` keeps out a batch that may be only partly there.
+        """
         landed_at, applied = F.col("landed_at"), self.applied_through()
         rows = lake.where(is_valid())
         if applied is not None:

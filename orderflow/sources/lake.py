@@ -13,6 +13,7 @@ time. Replaced files are not deleted but kept in the lake's ``retired`` folder,
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Callable, Collection, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -32,6 +33,8 @@ from orderflow.schema import LANDED_AT, ORDER_SCHEMA, schema_of
 from orderflow.session import literal_table, prunable_timestamps
 from orderflow.sources.files import Draft, Location, PathLike
 
+log = logging.getLogger(__name__)
+
 # The options under which each format gives back exactly the values that were written.
 FORMAT_OPTIONS = {
     "parquet": {},
@@ -167,6 +170,7 @@ class Lake:
             parts = spread_by(rows.withColumn("part", separate_files_by), "part")
             self._write(parts, draft.location, subfolders=["part"])
         self._commit(draft, batch_name)
+        log.info("appended %s to %s", batch_name, self.root)
 
     def rewrite(
         self,
@@ -205,6 +209,7 @@ class Lake:
         for emptied in set(folders) - written:
             (draft.location / emptied).make_folder()
         self._commit(draft, f"{_REWRITE}{uuid.uuid4().hex}")
+        log.info("rewrote %d folders; their old files are in %s", len(folders), self.retired)
 
     def finish_pending(self) -> None:
         """Complete the changes that were recorded but not yet moved into the date folders."""
@@ -214,6 +219,7 @@ class Lake:
                 " stop the consumer and release the lake first"
             )
         for name in self._pending.names():
+            log.warning("finishing the interrupted change %s of %s", name, self.root)
             self._move_in(self._pending / name)
             (self._pending / name).move_to(self._done / name)
 

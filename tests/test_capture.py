@@ -1,10 +1,10 @@
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timezone
 
 import pytest
 
-from orderflow.functions.times import EPOCH, utc
+from orderflow.functions.times import EPOCH, HOUR, utc
 from orderflow.jobs.capture import CaptureJob, Extractor, LookbackExtractor
 from orderflow.operators.messages import parse_messages
 from orderflow.schema import MESSAGE_POSITION, MESSAGE_SCHEMA
@@ -74,6 +74,15 @@ def test_rows_that_appear_at_or_behind_the_cursor(flow, break_ties, expected):
     assert flow.topic.replay().select(*MESSAGE_POSITION).distinct().count() == len(expected)
 
 
+def test_unsettled_orders_do_not_drag_the_cursor_past_slower_ones(flow):
+    now = datetime.now(timezone.utc)
+    flow.insert(order(1), order(2, created_at=now), order(3, created_at=now + 99 * HOUR))
+    flow.job(settle=HOUR).run_cycle()
+    flow.insert(order(4, created_at=now - HOUR / 2))
+    flow.job(settle=0 * HOUR).run_cycle()
+    assert (flow.published(), flow.cursor()) == ([1, 2, 4], Cursor(now))
+
+
 def test_a_row_inserted_during_a_cycle_waits_for_the_next(flow):
     flow.insert(order(1))
     job = flow.job()
@@ -111,9 +120,10 @@ def test_looking_back_recovers_skipped_orders_once_and_keeps_the_cursor(spark, f
     flow.insert(order(1))
     flow.job().run_cycle()
     flow.insert(order(2, created_at=at(minutes=-59)), order(3, created_at=at(minutes=-60)))
-    extractor = LookbackExtractor(spark, flow.source, flow.state, flow.topic, timedelta(hours=1))
-    job = CaptureJob(extractor, flow.topic)
-    assert [job.run_cycle().row_count, job.run_cycle().row_count] == [1, 0]
+    for recovered in (1, 0):
+        extractor = LookbackExtractor(spark, flow.source, flow.state, flow.topic, HOUR)
+        job = CaptureJob(extractor, flow.topic)
+        assert [job.run_cycle().row_count, job.run_cycle().row_count] == [recovered, 0]
     assert (flow.published(), flow.cursor()) == ([1, 2], Cursor(NOON))
 
 

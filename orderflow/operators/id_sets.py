@@ -1,14 +1,18 @@
 """Compact forms for sets of order ids, which as serial numbers tend to lie close together.
 
 A bitmap has one row for each 64 consecutive ids. It takes about two bits per id, and most of it is
-put together before the shuffle. Scattered ids take more room but give the same answers.
+put together before the shuffle.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderflow.functions.columns import differs
 from orderflow.operators.messages import has_id, is_paid
 from orderflow.operators.ordered import OrderedGroups, running_max
 from orderflow.sources.scratch import materialize
@@ -17,6 +21,8 @@ _RUN_SHIFT = 20
 _MAX_RANGES = 32
 _WORD_SHIFT = 6
 _WORD_SIZE = 1 << _WORD_SHIFT
+_IDS_PER_WORD = 3
+_BLOOM_BITS = 7
 
 
 def id_shard(shards: int) -> Column:
@@ -53,16 +59,34 @@ def _overlap(left: Column, right: Column) -> Column:
     return left.bitwiseAND(right) != 0
 
 
-def id_bitmap(orders: DataFrame) -> DataFrame:
-    """The set of the orders' ids, as ``word`` and ``bits``."""
-    return orders.where(has_id()).groupBy(_word()).agg(F.bit_or(_own_bit()).alias("bits"))
+@dataclass(frozen=True)
+class IdSummary:
+    """A stored set of order ids that takes at most one 64-bit word for every three of them.
 
+    Ids that lie close enough together are kept as a bitmap, which is exact. Scattered ones go into
+    a Bloom filter, which takes about one absent id in 500 for present, and never the reverse.
+    """
 
-def absent_from(orders: DataFrame, bitmap: DataFrame) -> DataFrame:
-    """The orders, each with an id of its own, whose id is not in the set."""
-    joined = orders.select("*", _word()).join(bitmap, "word", "left")
-    is_absent = F.isnull("bits") | ~_overlap(F.col("bits"), _own_bit())
-    return joined.where(is_absent).select(*orders.columns)
+    words: DataFrame
+    _word: Column
+    _mask: Column
+
+    @classmethod
+    def of(cls, orders: DataFrame) -> IdSummary:
+        known = orders.where(has_id())
+        ids, words = known.agg(*map(F.approx_count_distinct, ("order_id", _word()))).first()
+        word, mask = _word(), _own_bit()
+        if words * _IDS_PER_WORD > ids:
+            word = F.pmod(F.xxhash64("order_id"), ids // _IDS_PER_WORD + 1).alias("word")
+            hashes = (F.xxhash64("order_id", F.lit(seed)) for seed in range(_BLOOM_BITS))
+            mask = reduce(Column.bitwiseOR, (_bit(F.pmod(h, _WORD_SIZE)) for h in hashes))
+        return cls(materialize(known.groupBy(word).agg(F.bit_or(mask).alias("bits"))), word, mask)
+
+    def absent(self, orders: DataFrame) -> DataFrame:
+        """Of orders that each have an id of their own, those whose id is not in the set."""
+        joined = orders.select("*", self._word).join(self.words, "word", "left")
+        is_absent = differs(F.col("bits").bitwiseAND(self._mask), self._mask)
+        return joined.where(is_absent).select(*orders.columns)
 
 
 def id_gaps(lake: DataFrame, source: DataFrame) -> DataFrame:

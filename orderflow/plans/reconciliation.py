@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from orderflow.config import DEFAULT_INTERVAL
 from orderflow.functions.times import DAY, HOUR, MINUTE
-from orderflow.operators.id_sets import absent_from, id_bitmap, id_gaps
+from orderflow.operators.id_sets import IdSummary, id_gaps
 from orderflow.operators.inspection import amount_signs, labelled_union
 from orderflow.operators.messages import is_paid
 from orderflow.operators.reconciliation import (
@@ -37,7 +37,6 @@ from orderflow.plans.common import (
     total_sql,
 )
 from orderflow.sources.cursor import Cursor, CursorStore
-from orderflow.sources.scratch import materialize
 from orderflow.sources.tables import change_log, source_orders, topic_messages
 
 
@@ -167,13 +166,13 @@ FROM gaps LEFT JOIN food_orders ON order_id BETWEEN gap_start AND gap_end GROUP
 def approx_missing_orders(
     spark: SparkSession, data_dir: str, before: datetime = LAKE_COMPLETE_BEFORE
 ) -> DataFrame:
-    """Paid orders that should have landed and have not, screened against a bitmap of lake ids.
+    """Paid orders that should have landed and have not, screened against a summary of lake ids.
 
-    The stored bitmap is smaller than a Bloom filter for serial ids, and overlooks nothing.
+    There are no false alarms. With serial ids none is overlooked; with scattered ones a few are.
     """
-    landed = materialize(id_bitmap(lake_orders(spark, data_dir)))
+    landed = IdSummary.of(lake_orders(spark, data_dir))
     due = source_orders(spark, data_dir).where(is_paid() & (F.col("created_at") < before))
-    return absent_from(due.select("order_id", "amount", "created_at"), landed)
+    return landed.absent(due.select("order_id", "amount", "created_at"))
 
 
 APPROX_MISSING_ORDERS_SQL = """

@@ -40,17 +40,18 @@ class KafkaTopic:
     brokers: str
     name: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    connector: str = "kafka"
 
     def publish(self, values: DataFrame, batch_name: str) -> None:
-        writer = values.select("value").write.format("kafka")
+        writer = values.select("value").write.format(self.connector)
         writer.options(**self.write_options()).mode("append").save()
 
     def subscribe(self) -> DataFrame:
-        reader = self.spark.readStream.format("kafka").options(**self.read_options())
+        reader = self.spark.readStream.format(self.connector).options(**self.read_options())
         return from_kafka_records(reader.load())
 
     def replay(self) -> DataFrame:
-        reader = self.spark.read.format("kafka").options(**self.read_options())
+        reader = self.spark.read.format(self.connector).options(**self.read_options())
         return from_kafka_records(reader.load())
 
     def write_options(self) -> dict[str, str]:

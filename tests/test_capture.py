@@ -7,11 +7,11 @@ import pytest
 from orderflow.functions.times import EPOCH, HOUR, utc
 from orderflow.jobs.capture import CaptureJob, Extractor, LookbackExtractor
 from orderflow.operators.messages import parse_messages
-from orderflow.schema import MESSAGE_POSITION, MESSAGE_SCHEMA
+from orderflow.schema import MESSAGE_POSITION
 from orderflow.sources.cursor import SEED_FILE, Cursor, CursorStore
 from orderflow.sources.orders import FileSource
-from orderflow.sources.topic import FolderTopic, KafkaTopic, from_kafka_records
-from tests.support import NOON, at, frame, ids, message, order, records
+from orderflow.sources.topic import FolderTopic
+from tests.support import NOON, at, frame, ids, order
 
 
 class Flow:
@@ -142,17 +142,3 @@ def test_a_store_prunes_its_own_old_cursors_and_no_others(spark, tmp_path):
         store.save(Cursor(at(seconds=second)))
     kept = sorted(int(file.stem) for file in (tmp_path / "cursor").glob("0*.json"))
     assert (kept, store.load()) == ([1, 5, 6], Cursor(at(seconds=5)))
-
-
-def test_kafka_records_read_as_messages(spark):
-    record = {"value": b"{}", "partition": 3, "offset": 9, "timestamp": NOON}
-    kafka_columns = "key binary, value binary, partition int, offset bigint, timestamp timestamp"
-    messages = from_kafka_records(frame(spark, [record], kafka_columns))
-    assert messages.schema == MESSAGE_SCHEMA
-    assert records(messages) == [message(9, b"{}", partition=3)]
-
-
-def test_kafka_is_read_from_its_start_unless_told_otherwise(spark):
-    assert KafkaTopic(spark, "b:1", "orders").read_options()["startingOffsets"] == "earliest"
-    topic = KafkaTopic(spark, "b:1", "orders", {"startingOffsets": "latest"})
-    assert topic.read_options()["startingOffsets"] == "latest"

@@ -7,6 +7,7 @@ from collections import defaultdict
 
 import pytest
 
+from orderflow.operators.id_sets import IdSummary
 from orderflow.plans import estimates
 from orderflow.plans.common import MESSAGES_SQL, lake_orders
 from tests.support import records, run_sql
@@ -63,3 +64,12 @@ def test_lag_percentiles_hold_a_position_near_the_exact_one(spark, data_dir):
         wanted, slack = row.percentile * len(lags) / 100, 0.001 * len(lags) + 1
         assert row.messages == len(lags)
         assert first <= last and first - slack <= wanted <= last + slack
+
+
+@pytest.mark.parametrize(("order_id", "may_overlook"), [("id - 99", 0), ("xxhash64(id)", 40)])
+def test_an_id_summary_is_small_and_raises_no_false_alarm(spark, order_id, may_overlook):
+    orders = spark.range(30_000).selectExpr(f"{order_id} AS order_id", "id % 3 > 0 AS has_landed")
+    summary = IdSummary.of(orders.where("has_landed"))
+    assert summary.words.count() < 20_000 / 2.5
+    [(has_landed, found)] = summary.absent(orders).groupBy("has_landed").count().collect()
+    assert not has_landed and found >= 10_000 - may_overlook

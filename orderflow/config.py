@@ -22,10 +22,24 @@ from orderflow.sources.files import PathLike
 from orderflow.sources.jdbc import JdbcSource
 from orderflow.sources.lake import Lake
 from orderflow.sources.orders import FileSource, OrderSource
+from orderflow.sources.tables import FILES_PER_BATCH
 from orderflow.sources.topic import FolderTopic, KafkaTopic, Topic
 
 DEFAULT_INTERVAL = timedelta(seconds=5)
 
+# The settings of each section. The URL already holds host, port and db, so those are not read.
+KNOWN_SETTINGS = {
+    "postgres": "jdbc_url host port db table user password password_env max_connections options",
+    "source_files": "path format",
+    "change_log": "path",
+    "kafka": "brokers topic options",
+    "topic_folder": "path max_files_per_batch",
+    "datalake": "path format extra_fields record_landing_time retired_path",
+    "streaming": "checkpoint_location last_processed_timestamp_location batch_interval"
+    " drop_repeats_within_hours",
+    "capture": "break_ties settle_seconds lookback_hours keep_microseconds",
+}
+
 _REQUIRED = object()
 
 
@@ -39,7 +53,7 @@ class Settings:
 
     @classmethod
     def load(cls, path: PathLike) -> Settings:
-        """Read a JSON file, or a YAML file if PyYAML is installed."""
+        """Read a JSON file, or a YAML file if PyYAML is installed. A misspelt name is refused."""
         file = Path(path)
         if not file.is_file():
             raise SettingsError(f"there is no settings file at {file}")
@@ -50,6 +64,11 @@ class Settings:
             raise SettingsError(f"cannot read {file}: {error}") from error
         if not isinstance(sections, dict):
             raise SettingsError(f"{file} must hold sections of settings")
+        for section, values in sections.items():
+            if section not in KNOWN_SETTINGS or not isinstance(values or {}, dict):
+                raise SettingsError(f"{section} is not a section of settings")
+            if unknown := set(values or {}) - set(KNOWN_SETTINGS[section].split()):
+                raise SettingsError(f"{section} has no setting {', '.join(map(str, unknown))}")
         return cls(sections)
 
     @classmethod
@@ -103,7 +122,7 @@ class Settings:
 
     def topic(self, spark: SparkSession) -> Topic:
         if self._chosen("kafka", "topic_folder") == "topic_folder":
-            max_files = self.get("topic_folder", "max_files_per_batch", None)
+            max_files = self.get("topic_folder", "max_files_per_batch", FILES_PER_BATCH)
             return FolderTopic(spark, self.get("topic_folder", "path"), max_files)
         return KafkaTopic(
             spark, self.get("kafka", "brokers"), self.get("kafka", "topic"), self._options("kafka")

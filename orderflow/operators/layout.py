@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderflow.session import shuffle_partitions
 
-_SHARES_PER_FOLDER = 4
+_SHARES_PER_FOLDER = 8
 
 
 def gather_by(rows: DataFrame, folder: str) -> DataFrame:

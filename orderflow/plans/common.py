@@ -11,7 +11,7 @@ from orderflow.sources.cursor import Cursor, CursorStore
 from orderflow.sources.files import Location
 from orderflow.sources.lake import Lake
 from orderflow.sources.scratch import scratch_folder
-from orderflow.sources.tables import lake_rows, table_path
+from orderflow.sources.tables import FILES_PER_BATCH, lake_rows, table_path
 from orderflow.sources.topic import FolderTopic
 
 # Where the capture job stood when the tables were exported.
@@ -24,8 +24,10 @@ LAKE_COMPLETE_BEFORE = utc("2025-03-31")
 EXAMPLE_CUSTOMER = "Velmira Oskarnth"
 
 
-def exported_topic(spark: SparkSession, data_dir: str) -> FolderTopic:
-    topic = FolderTopic(spark, table_path(data_dir, "order_messages"))
+def exported_topic(spark: SparkSession, data_dir: str, in_order: bool = False) -> FolderTopic:
+    """The files of an export are in no order, so streaming it ``in_order`` takes one batch."""
+    path = table_path(data_dir, "order_messages")
+    topic = FolderTopic(spark, path, None if in_order else FILES_PER_BATCH)
     if not topic.root.exists():
         raise FileNotFoundError(f"there is no exported topic at {topic.root}")
     return topic

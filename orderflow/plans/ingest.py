@@ -41,7 +41,8 @@ def _consumer(
     """A consumer of the exported topic, with a new lake and checkpoint."""
     folder = scratch_folder(spark, "consumer")
     lake = Lake(spark, folder / "lake", file_format)
-    return Consumer(exported_topic(spark, data_dir), lake, folder / "checkpoint", repeat_horizon)
+    topic = exported_topic(spark, data_dir, in_order=repeat_horizon is not None)
+    return Consumer(topic, lake, folder / "checkpoint", repeat_horizon)
 
 
 def valid_orders_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,7 +117,7 @@ FROM valid GROUP BY date"""
 def stream_dedup_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lake of a consumer that lands only the first valid message of each order."""
     job = DeduplicatingConsumer(spark, scratch_folder(spark, "consumer"))
-    return job.drain(exported_topic(spark, data_dir).subscribe())
+    return job.drain(exported_topic(spark, data_dir, in_order=True).subscribe())
 
 
 STREAM_DEDUP_INGEST_SQL = f"""

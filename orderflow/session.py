@@ -39,12 +39,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
 @contextmanager
 def session_setting(spark: SparkSession, key: str, value: str | int) -> Iterator[None]:
     """Change a setting within the block. A stream that starts there keeps it."""
-    before = spark.conf.get(key)
+    before = spark.conf.get(key, None)
     spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(key, before)
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
 
 
 def prunable_timestamps(spark: SparkSession) -> AbstractContextManager[None]:

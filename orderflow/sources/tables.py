@@ -15,6 +15,9 @@ from pyspark.sql.types import DateType, DecimalType, LongType, StringType, Times
 from orderflow.schema import MESSAGE_SCHEMA, ORDER_SCHEMA, schema_of
 from orderflow.session import prunable_timestamps
 
+# A stream works off a backlog in batches of this many files, so that it saves progress on the way.
+FILES_PER_BATCH = 10_000
+
 _UNCHECKED_ORDER = {f.name: f.dataType for f in ORDER_SCHEMA} | {"amount": DecimalType(18, 4)}
 
 TABLE_SCHEMAS = {
@@ -53,9 +56,13 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return stream_files(spark, table_path(data_dir, name), name)
 
 
-def stream_files(spark: SparkSession, path: str, name: str) -> DataFrame:
+def stream_files(
+    spark: SparkSession, path: str, name: str, max_files_per_batch: int | None = FILES_PER_BATCH
+) -> DataFrame:
     """Parquet files in the shape of the named table, as they appear below ``path``."""
     reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("recursiveFileLookup", True)
+    if max_files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     return reader.parquet(path)
 
 

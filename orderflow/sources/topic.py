@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import datetime, timezone
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,9 @@ from pyspark.sql import functions as F
 
 from orderflow.schema import MESSAGE_SCHEMA
 from orderflow.session import literal_table, prunable_timestamps
+from orderflow.sources.cursor import Cursor, CursorStore
 from orderflow.sources.files import Draft, Location, PathLike
+from orderflow.sources.tables import FILES_PER_BATCH, stream_files
 
 
 class Topic(Protocol):
@@ -82,26 +85,30 @@ class FolderTopic:
     """A topic kept as Parquet files, with one subfolder for each published batch.
 
     A batch appears whole or not at all, and only once under one name. It has one publisher at a
-    time. An export of a topic can be opened this way too.
+    time. Subscribers list all batches, so old ones should be deleted as a broker would; offsets go
+    on rising regardless. An export of a topic can be opened this way too.
     """
 
     # Each batch has its own range of offsets, wide enough for all that one task can write.
     _OFFSETS_PER_BATCH = 2**33
 
     def __init__(
-        self, spark: SparkSession, path: PathLike, max_files_per_batch: int | None = None
+        self, spark: SparkSession, path: PathLike, max_files_per_batch: int | None = FILES_PER_BATCH
     ):
         self.spark = spark
         self.root = Location(spark, path)
         self.max_files_per_batch = max_files_per_batch
+        self._publications = CursorStore(spark, self.root / "_publications")
 
     def publish(self, values: DataFrame, batch_name: str) -> None:
+        now = datetime.now(timezone.utc)
+        self._publications.save(Cursor(now))
+        first_offset = self._publications.saves() * self._OFFSETS_PER_BATCH
         place_in_task = F.pmod(F.monotonically_increasing_id(), self._OFFSETS_PER_BATCH)
-        first_offset = len(self.root.names()) * self._OFFSETS_PER_BATCH
         messages = values.select(
             F.spark_partition_id().cast("bigint").alias("topic_partition"),
             (place_in_task + first_offset).alias("message_offset"),
-            F.current_timestamp().alias("published_at"),
+            F.lit(now).alias("published_at"),
             F.col("value").cast("binary").alias("payload"),
         )
         self.restore(messages, batch_name)
@@ -119,10 +126,7 @@ class FolderTopic:
     def subscribe(self) -> DataFrame:
         if not self.root.exists():
             self.root.make_folder()
-        reader = self.spark.readStream.schema(MESSAGE_SCHEMA).option("recursiveFileLookup", True)
-        if self.max_files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
-        return reader.parquet(self.root.uri)
+        return stream_files(self.spark, self.root.uri, "order_messages", self.max_files_per_batch)
 
     def replay(self) -> DataFrame:
         if not self.root.exists():

@@ -124,6 +124,9 @@ def test_the_example_settings_describe_a_database_and_a_broker(spark, monkeypatc
 
 def test_unusable_input_is_refused_in_one_line(spark, tmp_path, capsys):
     (tmp_path / "cut-off.json").write_text('{"datalake": ')
+    (tmp_path / "misspelt.json").write_text('{"capture": {"break_tie": true}}')
+    with pytest.raises(SettingsError, match="capture has no setting break_tie"):
+        Settings.load(tmp_path / "misspelt.json")
     for arguments in [
         ["capture", "--config", str(tmp_path / "cut-off.json")],
         ["report", str(tmp_path / "no-lake")],

@@ -42,10 +42,11 @@ def test_cleaning_parses_each_message_once_and_shuffles_nothing(spark, small_tab
     assert "Exchange" not in plan
 
 
-def test_lake_files_carry_statistics_on_time(spark, tmp_path):
+def test_lake_files_carry_statistics_on_time_and_the_session_stays_as_it_was(spark, tmp_path):
     Lake(spark, tmp_path / "lake").create(filed_frame(spark, [order(1)]))
     [file] = tmp_path.glob("lake/*/*.parquet")
     assert pq.read_metadata(file).row_group(0).column(6).statistics.max == NOON
+    assert spark.conf.get("spark.sql.parquet.outputTimestampType", None) is None
 
 
 def test_scratch_goes_to_the_folder_that_the_session_names(spark):

@@ -5,12 +5,13 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.functions.text import plain_name
 from orderflow.functions.times import utc_hour
 from orderflow.models.effects import AdditiveModel, Factor, fit_additive
+from orderflow.sources.files import Location, PathLike
 
 
 def cancellation_label() -> Column:
@@ -35,6 +36,16 @@ def _log_odds_ratio(intercept: float, prior_weight: float) -> Column:
     return _log_odds(F.sum("target"), *prior) - _log_odds(F.sum(_probability()), *prior)
 
 
+def _factors() -> list[Factor]:
+    return [
+        Factor(plain_name("restaurant_name"), prior_weight=30),
+        Factor(utc_hour("created_at"), prior_weight=100),
+        Factor(F.floor(F.log2("amount") * 4), prior_weight=100),
+        # The dishes of a basket share their fate, so a customer's rows say little each.
+        Factor("customer_name", prior_weight=100),
+    ]
+
+
 @dataclass(frozen=True)
 class CancellationModel:
     """Log-odds that add up effects of the restaurant, the hour, the amount and the customer."""
@@ -44,17 +55,17 @@ class CancellationModel:
     @classmethod
     def fit(cls, orders: DataFrame) -> CancellationModel:
         """Learn from those of ``orders`` that were cancelled or delivered."""
-        factors = [
-            Factor(plain_name("restaurant_name"), prior_weight=30),
-            Factor(utc_hour("created_at"), prior_weight=100),
-            Factor(F.floor(F.log2("amount") * 4), prior_weight=100),
-            # The dishes of a basket share their fate, so a customer's rows say little each.
-            Factor("customer_name", prior_weight=100),
-        ]
         overall = _log_odds(F.count_if(F.col("target") == 1), prior_rate=0.5, prior_weight=2)
-        return cls(fit_additive(orders, cancellation_label(), factors, overall, _log_odds_ratio))
+        return cls(fit_additive(orders, cancellation_label(), _factors(), overall, _log_odds_ratio))
 
     def predict(self, orders: DataFrame) -> DataFrame:
         """Add ``cancel_probability``. The order's status plays no part in it."""
         scored = self.log_odds.score(orders)
         return scored.withColumn("cancel_probability", _probability()).drop("score")
+
+    def save(self, spark: SparkSession, path: PathLike) -> None:
+        self.log_odds.save(Location(spark, path))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: PathLike) -> CancellationModel:
+        return cls(AdditiveModel.load(Location(spark, path), _factors()))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.functions.columns import differs
@@ -13,6 +13,7 @@ from orderflow.functions.text import plain_name
 from orderflow.functions.times import MINUTE, micros, micros_between, utc_hour
 from orderflow.models.effects import AdditiveModel, Factor, fit_additive
 from orderflow.operators.changes import is_insert, is_update
+from orderflow.sources.files import Location, PathLike
 
 # What is predicted before any delivery has been seen.
 DEFAULT_MINUTES = 30.0
@@ -40,6 +41,14 @@ def _mean_residual(intercept: float, prior_weight: float) -> Column:
     return F.sum(F.col("target") - F.col("score")) / (F.count("*") + prior_weight)
 
 
+def _factors() -> list[Factor]:
+    return [
+        Factor(plain_name("restaurant_name"), prior_weight=3),
+        Factor(utc_hour("opened_at"), prior_weight=10),
+        Factor("order_status", prior_weight=10),
+    ]
+
+
 @dataclass(frozen=True)
 class DeliveryTimeModel:
     """A typical time, multiplied by factors for the restaurant, the hour and the first status.
@@ -52,16 +61,18 @@ class DeliveryTimeModel:
     @classmethod
     def fit(cls, changes: DataFrame) -> DeliveryTimeModel:
         """Learn from the orders that are both opened and delivered within ``changes``."""
-        factors = [
-            Factor(plain_name("restaurant_name"), prior_weight=3),
-            Factor(utc_hour("opened_at"), prior_weight=10),
-            Factor("order_status", prior_weight=10),
-        ]
         target = F.log("actual_minutes")
         typical = F.coalesce(F.avg("target"), F.lit(math.log(DEFAULT_MINUTES)))
-        return cls(fit_additive(deliveries(changes), target, factors, typical, _mean_residual))
+        return cls(fit_additive(deliveries(changes), target, _factors(), typical, _mean_residual))
 
     def predict(self, openings: DataFrame) -> DataFrame:
         """Add ``predicted_minutes`` to rows like those of ``deliveries``."""
         scored = self.log_minutes.score(openings)
         return scored.withColumn("predicted_minutes", F.exp("score")).drop("score")
+
+    def save(self, spark: SparkSession, path: PathLike) -> None:
+        self.log_minutes.save(Location(spark, path))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: PathLike) -> DeliveryTimeModel:
+        return cls(AdditiveModel.load(Location(spark, path), _factors()))

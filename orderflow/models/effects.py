@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from orderflow.functions.columns import ColumnOrName
 from orderflow.operators.joins import join_lookup
+from orderflow.sources.files import Location
 from orderflow.sources.scratch import materialize
 
 
@@ -38,6 +39,19 @@ class AdditiveModel:
         levels = _levels(self.factors)
         return _add_up(rows.withColumns(levels), self.intercept, self.effects).drop(*levels)
 
+    def save(self, folder: Location) -> None:
+        """Store the model in a new folder. Until then, its tables are in scratch space."""
+        for number, table in enumerate(self.effects):
+            table.write.parquet((folder / f"effects-{number}").uri)
+        (folder / "intercept").write_text(repr(self.intercept))
+
+    @classmethod
+    def load(cls, folder: Location, factors: Sequence[Factor]) -> AdditiveModel:
+        """A stored model that was fitted with these factors."""
+        intercept = float((folder / "intercept").read_text())
+        tables = (folder / f"effects-{number}" for number in range(len(factors)))
+        return cls(intercept, factors, [folder.spark.read.parquet(table.uri) for table in tables])
+
 
 def fit_additive(
     rows: DataFrame,

@@ -73,6 +73,17 @@ def test_delivery_time_without_any_history(spark, awkward_tables):
     assert np.allclose(table(scored).predicted_minutes, DEFAULT_MINUTES)
 
 
+def test_stored_models_predict_as_the_fitted_ones_did(spark, small_tables, tmp_path):
+    orders, changes = source_orders(spark, small_tables), change_log(spark, small_tables)
+    for kind, history, new in [
+        (CancellationModel, orders, orders),
+        (DeliveryTimeModel, changes, deliveries(changes)),
+    ]:
+        fitted, path = kind.fit(history), tmp_path / kind.__name__
+        fitted.save(spark, path)
+        assert bag(kind.load(spark, path).predict(new)) == bag(fitted.predict(new))
+
+
 def test_the_forecast_beats_repeating_last_week(spark, medium_tables):
     week = table(predictions.demand_forecast(spark, medium_tables))
     error = (week.forecast_orders - week.actual_orders).abs().sum()

@@ -6,6 +6,7 @@ Both repeat joins until they converge, and cut their lineage with written tables
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from itertools import pairwise
 
 import numpy as np
@@ -21,21 +22,25 @@ _STEPS_PER_CHECK = 7
 _TRAIL = [f"score_{step}" for step in range(_STEPS_PER_CHECK + 1)]
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(
+    edges: DataFrame, finish: Callable[[DataFrame], DataFrame] | None = None, finish_at: int = 0
+) -> DataFrame:
     """For every ``node`` with an edge to another, a ``component`` shared by all it can reach.
 
     Uses randomised contraction (Bögeholz, Brand and Todor, 2020): each node joins the neighbour
     that hashes least, and the graph shrinks by a constant factor each time, even on a long chain.
+    The last steps have little to do, so ``finish`` may label the graph in their place, once it has
+    at most ``finish_at`` edges.
     """
     contractions = []
     edges = materialize(_between_different_nodes(edges))
-    while not edges.isEmpty():
+    while edges.count() > (finish_at if finish else 0):
         choices = materialize(_least_neighbours(edges, seed=len(contractions)))
         contractions.append(choices)
         moved = _replace(_replace(edges, "src", choices), "dst", choices)
         edges = materialize(_between_different_nodes(moved))
 
-    labels = edges.toDF("node", "component")
+    labels = materialize(finish(edges)) if finish else edges.toDF("node", "component")
     for choices in reversed(contractions):
         labels = materialize(_replace(choices, "component", labels))
     return labels

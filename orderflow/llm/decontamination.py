@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderflow.llm.arrays import bounds_of, ngram_hashes, owners, pack, slices, split_words, unpack
+from orderflow.llm.arrays import bounds_of, ngram_hashes, pack, slices, split_words, unpack
 from orderflow.llm.columns import doc_id, document_hash, rows_except, whole_text, with_entry
 from orderflow.llm.simhash import MAX_WEIGHT, HammingIndex, WindowHasher
 from orderflow.llm.storage import Workspace, store
@@ -37,10 +37,10 @@ _WITHOUT_PUNCTUATION = np.array(
 _SHORT_WORD = 3
 
 # Fingerprints are made for this many places at a time, which keeps their counters in the cache.
-_STRIDE = 1 << 14
+_STRIDE = 1 << 12
 
 # An item takes as much room in the Hamming tables as this many of its words take elsewhere.
-_ITEM_OVERHEAD_WORDS = 200
+_ITEM_OVERHEAD_WORDS = 600
 
 _ITEMS = "item bigint, item_id bigint, hashes binary, weights binary, shingles array<bigint>"
 _LEAKS = "doc_id bigint, document bigint, item_id bigint, similarity double, start_word bigint"
@@ -60,7 +60,7 @@ class LeakSearch(NamedTuple):
     min_similarity: float = 0.8
     radius: int = 11
     size_step: float = 1.25
-    words_per_pass: int = 2_000_000
+    words_per_pass: int = 5_000_000
 
 
 class _Item(NamedTuple):
@@ -239,21 +239,31 @@ class _Matcher:
         self, hashes: np.ndarray, weights: np.ndarray, bounds: np.ndarray
     ) -> Iterator[tuple[int, int, int]]:
         """A text's position, an item's, and the word of the text at which the item would start."""
-        owner, lengths, longest = owners(bounds), np.diff(bounds), max(self._indexes, default=0)
+        lengths = np.diff(bounds)
+        for size, fingerprints in self._fingerprints(hashes, weights, bounds).items():
+            for place, window in self._indexes[size].search(fingerprints):
+                row = int(np.searchsorted(bounds, place, "right")) - 1
+                start, (item, offset) = place - bounds[row], self._windows[size][window]
+                if start == 0 or start + size <= lengths[row]:
+                    yield row, item, start - offset
+
+    def _fingerprints(
+        self, hashes: np.ndarray, weights: np.ndarray, bounds: np.ndarray
+    ) -> dict[int, np.ndarray]:
+        """For each size, that of the window at each word. A shorter text is taken whole."""
+        by_size = {size: np.zeros(len(hashes), np.uint64) for size in self._indexes}
+        lengths, longest = np.diff(bounds), max(by_size, default=0)
         for first in range(0, len(hashes), _STRIDE):
             span = slice(first, first + _STRIDE + longest)
             hasher = WindowHasher(hashes[span], weights[span], longest)
             begun = np.arange(*np.searchsorted(bounds[:-1], [first, first + _STRIDE]))
-            for size, index in self._indexes.items():
-                for place, window in index.search(hasher.sliding(size, _STRIDE)):
-                    row, (item, offset) = owner[first + place], self._windows[size][window]
-                    if first + place + size <= bounds[row + 1]:
-                        yield row, item, first + place - bounds[row] - offset
-                # A text that is shorter than the window is taken whole.
-                short = begun[lengths[begun] < size]
-                whole = hasher.fingerprints(bounds[short] - first, bounds[short + 1] - first)
-                for which, window in index.search(whole):
-                    yield short[which], self._windows[size][window][0], 0
+            begun = begun[(lengths[begun] > 0) & (lengths[begun] < longest)]
+            wholes = hasher.fingerprints(bounds[begun] - first, bounds[begun + 1] - first)
+            for size, fingerprints in by_size.items():
+                windows, is_short = hasher.sliding(size, _STRIDE), lengths[begun] < size
+                fingerprints[first : first + len(windows)] = windows
+                fingerprints[bounds[begun[is_short]]] = wholes[is_short]
+        return by_size
 
     def _best_passage(
         self, item: _Item, words: np.ndarray, starts: Sequence[int]

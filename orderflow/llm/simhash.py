@@ -12,31 +12,36 @@ _BLOCKS, _BLOCK_VALUES = 4, 1 << 16
 
 
 class WindowHasher:
-    """Fingerprints of any windows of up to ``max_size`` weighted words, from prefix sums.
+    """Fingerprints of any windows of up to ``max_size`` words of odd weight, from prefix sums.
 
-    A window's bit is set if the words whose hashes have it hold more than half of its weight. The
-    64 counters of a word are packed into machine words. Carries between them cancel when two prefix
-    sums are subtracted, so a counter needs room only for one window.
+    A window's bit is set if the words whose hashes have it hold more than half of its weight. Every
+    word casts ``MAX_WEIGHT`` votes, of which those beyond its weight are split evenly, so that
+    windows of one size need the same majority.
+
+    The 64 counters of a word are packed into machine words. Carries between them cancel when two
+    prefix sums are subtracted, so a counter needs room only for one window.
     """
 
     def __init__(self, hashes: np.ndarray, weights: np.ndarray, max_size: int):
         self._counter = np.min_scalar_type(max_size * MAX_WEIGHT)
         votes = np.zeros((len(hashes) + 1, 64), self._counter)
         votes[1:] = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64)
-        packed = votes.view(np.uint64)
-        packed[1:] *= weights.astype(np.uint64)[:, None]
+        packed, weight = votes.view(np.uint64), weights.astype(np.uint64)[:, None]
+        one_each = np.ones(64, self._counter).view(np.uint64)[0]
+        packed[1:] *= weight
+        packed[1:] += (MAX_WEIGHT - weight) // 2 * one_each
         self._votes = np.cumsum(packed, axis=0, out=packed)
-        self._weights = bounds_of(weights)
 
-    def fingerprints(self, starts: np.ndarray | slice, stops: np.ndarray | slice) -> np.ndarray:
-        votes = (self._votes[stops] - self._votes[starts]).view(self._counter)
-        half = ((self._weights[stops] - self._weights[starts]) >> 1).astype(self._counter)
-        return np.packbits(votes > half[:, None]).view(np.uint64)
+    def fingerprints(self, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+        return self._majorities(self._votes[stops] - self._votes[starts], (stops - starts)[:, None])
 
     def sliding(self, size: int, count: int) -> np.ndarray:
         """The fingerprints of the first ``count`` windows of ``size`` words, as far as they fit."""
-        count = max(0, min(count, len(self._weights) - size))
-        return self.fingerprints(slice(0, count), slice(size, size + count))
+        at_stops = self._votes[size : size + count]
+        return self._majorities(at_stops - self._votes[: len(at_stops)], size)
+
+    def _majorities(self, votes: np.ndarray, size: int | np.ndarray) -> np.ndarray:
+        return np.packbits(votes.view(self._counter) > size * MAX_WEIGHT // 2).view(np.uint64)
 
 
 class HammingIndex:
@@ -48,29 +53,32 @@ class HammingIndex:
     """
 
     def __init__(self, fingerprints: np.ndarray, radius: int):
-        self._fingerprints, self._radius = fingerprints, radius
+        self._radius = radius
         values = np.arange(_BLOCK_VALUES, dtype=np.uint16)
         flips = values[np.bitwise_count(values) <= radius // _BLOCKS]
         self._tables = []
         for block in _blocks(fingerprints):
             listed = (block[:, None] ^ flips).ravel()
-            entries = np.argsort(listed, kind="stable") // len(flips)
-            starts = bounds_of(np.bincount(listed, minlength=_BLOCK_VALUES))
-            self._tables.append((starts.astype(np.int32), entries.astype(np.int32)))
+            positions = (np.argsort(listed, kind="stable") // len(flips)).astype(np.int32)
+            starts = bounds_of(np.bincount(listed, minlength=_BLOCK_VALUES)).astype(np.int32)
+            self._tables.append((np.diff(starts) > 0, starts, positions, fingerprints[positions]))
 
     def search(self, queries: np.ndarray) -> set[tuple[int, int]]:
         """The positions of each query and stored fingerprint that are within the radius."""
         found = set()
-        for block, (starts, entries) in zip(_blocks(queries), self._tables):
-            asking, at, stop = np.arange(len(queries)), starts.take(block), starts[1:].take(block)
+        for block, (is_listed, starts, positions, listed) in zip(_blocks(queries), self._tables):
+            asking = is_listed.take(block).nonzero()[0]
+            values = block[asking].astype(np.intp)
+            at, stop = starts.take(values).astype(np.intp), starts.take(values + 1)
             # All queries step through their lists together, and drop out at the end of them.
-            while len(going := np.flatnonzero(at < stop)):
-                asking, at, stop = asking[going], at[going], stop[going]
-                stored = entries.take(at)
-                differences = queries[asking] ^ self._fingerprints.take(stored)
-                near = np.flatnonzero(np.bitwise_count(differences) <= self._radius)
-                found.update(zip(asking[near].tolist(), stored[near].tolist()))
+            while len(asking):
+                distances = np.bitwise_count(queries.take(asking) ^ listed.take(at))
+                if distances.min() <= self._radius:
+                    near = distances <= self._radius
+                    found.update(zip(asking[near].tolist(), positions[at[near]].tolist()))
                 at += 1
+                going = (at < stop).nonzero()[0]
+                asking, at, stop = asking.take(going), at.take(going), stop.take(going)
         return found
 
 

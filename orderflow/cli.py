@@ -14,12 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderflow.config import Settings, SettingsError
 from orderflow.functions.times import utc
-from orderflow.jobs import compaction, repairs
+from orderflow.jobs import compaction, conversion, repairs
 from orderflow.jobs.capture import CaptureJob
 from orderflow.jobs.daily_totals import DailyTotals
 from orderflow.jobs.lake_reader import report_lake, take_inventory
 from orderflow.jobs.loading import load_inserts
 from orderflow.jobs.replica import OrderReplica
+from orderflow.jobs.upkeep import keep_up
 from orderflow.operators.messages import message_texts
 from orderflow.operators.quality import quality_report
 from orderflow.operators.reconciliation import stage_summary
@@ -27,6 +28,7 @@ from orderflow.plans.catalog import all_queries, read_parameters
 from orderflow.schema import LANDED_AT
 from orderflow.session import open_session
 from orderflow.sources.cursor import CursorStore
+from orderflow.sources.files import StorageError
 from orderflow.sources.lake import FORMAT_OPTIONS, Lake, LakeError, folder_name
 from orderflow.sources.orders import FileSource
 from orderflow.sources.scratch import discard_scratch, materialize
@@ -35,14 +37,15 @@ from orderflow.streaming.deduplication import DeduplicatingConsumer
 from orderflow.streaming.ingest import Consumer
 from orderflow.streaming.latest import LatestOrders
 from orderflow.streaming.order_states import OverdueOrders, StatusBoard
+from orderflow.streaming.progress import BatchLogger
 from orderflow.streaming.routing import QuarantiningConsumer, SourceChecker
-from orderflow.streaming.runner import MicroBatchJob
+from orderflow.streaming.runner import MicroBatchJob, computed_once
 from orderflow.streaming.sessions import CustomerSessions
 from orderflow.streaming.windows import HourlyRevenue, TopicAlerts
 
 CHECKS_FAILED, REFUSED, INTERRUPTED = 1, 2, 130
 
-_PRINTED_ROWS = 1000
+_REFUSALS = (SettingsError, LakeError, StorageError, FileNotFoundError, AnalysisException)
 _TOPIC_JOBS = {
     "deduplicated-lake": DeduplicatingConsumer,
     "quarantined-lake": QuarantiningConsumer,
@@ -65,9 +68,9 @@ def capture(spark: SparkSession, args: Namespace) -> None:
 
 
 def consume(spark: SparkSession, args: Namespace) -> None:
-    """Parse and clean the topic's messages and append them to the lake."""
+    """Parse and clean the topic's messages and append them to the lake, logging each batch."""
     consumer = Consumer.from_settings(spark, args.settings)
-    consumer.start(None if args.once else args.settings.interval).awaitTermination()
+    BatchLogger(consumer.start(None if args.once else args.settings.interval)).until_stopped()
 
 
 def run(spark: SparkSession, args: Namespace) -> None:
@@ -78,8 +81,10 @@ def run(spark: SparkSession, args: Namespace) -> None:
         return
     job = CaptureJob.from_settings(spark, args.settings)
     stream = Consumer.from_settings(spark, args.settings).start(args.settings.interval)
+    batches = BatchLogger(stream)
     try:
         for _ in job.poll(args.settings.interval):
+            batches.catch_up()
             if not stream.isActive:
                 break
     finally:
@@ -103,20 +108,18 @@ def follow(spark: SparkSession, args: Namespace) -> None:
 
 
 def replicate(spark: SparkSession, args: Namespace) -> None:
-    """Apply the change log to a copy of the source table, which the first run takes."""
+    """Apply the change log's new files to a copy of the source table, which the first run takes."""
     replica = OrderReplica(spark, args.path)
-    changes = spark.read.parquet(args.settings.get("change_log", "path"))
+    changes = stream_files(spark, args.settings.get("change_log", "path"), "order_changes")
     if not replica.has_started():
         replica.start_from(args.settings.source(spark).read())
-    replica.apply(changes)
+    replica.follow(changes).awaitTermination()
 
 
 def totals(spark: SparkSession, args: Namespace) -> None:
-    """Add the newly landed rows to a table of daily totals per restaurant."""
-    rows = args.settings.lake(spark).read()
-    if LANDED_AT not in rows.columns:
-        raise SettingsError("daily totals need the setting datalake.record_landing_time")
-    DailyTotals(spark, args.path).refresh(rows, args.before)
+    """Bring a table of daily totals per restaurant up to date with new rows and repairs."""
+    lake = args.settings.lake(spark)
+    _totals_of(lake, args.path).follow(lake, args.before)
 
 
 def load(spark: SparkSession, args: Namespace) -> None:
@@ -198,6 +201,19 @@ def synchronize(spark: SparkSession, args: Namespace) -> None:
     _print(changes.groupBy("action").count())
 
 
+def upkeep(spark: SparkSession, args: Namespace) -> None:
+    """Compact, deduplicate, refile and synchronize the lake, and correct its daily totals."""
+    lake = args.settings.lake(spark)
+    daily_totals = _totals_of(lake, args.totals) if args.totals else None
+    keep_up(lake, args.settings.source(spark).read(), daily_totals)
+
+
+def convert(spark: SparkSession, args: Namespace) -> None:
+    """Copy the lake into another file format, and check that no value has changed."""
+    lake = args.settings.lake(spark)
+    conversion.convert(lake, Lake(spark, args.path, args.format, lake.schema))
+
+
 def erase(spark: SparkSession, args: Namespace) -> None:
     """Erase customers' names from the lake and keep their orders."""
     lake = args.settings.lake(spark)
@@ -231,6 +247,12 @@ def _keep_current(job: MicroBatchJob, stream: DataFrame, args: Namespace) -> Non
         job.start(stream, args.settings.interval).awaitTermination()
 
 
+def _totals_of(lake: Lake, path: str) -> DailyTotals:
+    if LANDED_AT not in lake.schema.names:
+        raise SettingsError("daily totals need the setting datalake.record_landing_time")
+    return DailyTotals(lake.spark, path)
+
+
 def _lake_at(spark: SparkSession, args: Namespace) -> Lake:
     lake = Lake(spark, args.path, args.format)
     if not lake.root.exists():
@@ -239,7 +261,9 @@ def _lake_at(spark: SparkSession, args: Namespace) -> Lake:
 
 
 def _print(rows: DataFrame) -> None:
-    rows.show(_PRINTED_ROWS, truncate=False)
+    """Print a whole report. Reports have a few rows for each date folder."""
+    with computed_once(rows):
+        rows.show(rows.count(), truncate=False)
 
 
 def build_parser() -> ArgumentParser:
@@ -283,6 +307,10 @@ def build_parser() -> ArgumentParser:
     for command in (deduplicate, refile, replay, synchronize):
         add(command)
     add(backfill).add_argument("--before", type=utc, required=True, help="only orders before this")
+    add(upkeep).add_argument("--totals", help="the folder of the lake's daily totals")
+    options = add(convert)
+    options.add_argument("path", help="the folder for the new lake")
+    options.add_argument("--format", choices=FORMAT_OPTIONS, required=True)
     add(erase).add_argument("name", nargs="+")
 
     add(export).add_argument("data_dir", help="a new folder")
@@ -304,7 +332,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         # PySpark's own handler turns Ctrl-C during a Spark call into a connection error.
         signal.signal(signal.SIGINT, signal.default_int_handler)
         return args.command(spark, args) or 0
-    except (SettingsError, LakeError, FileNotFoundError, AnalysisException) as refusal:
+    except _REFUSALS as refusal:
         print(f"orderflow: {refusal}", file=sys.stderr)
         return REFUSED
     except KeyboardInterrupt:

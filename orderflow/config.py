@@ -32,11 +32,11 @@ KNOWN_SETTINGS = {
     "postgres": "jdbc_url host port db table user password password_env max_connections options",
     "source_files": "path format",
     "change_log": "path",
-    "kafka": "brokers topic options",
+    "kafka": "brokers topic options connector",
     "topic_folder": "path max_files_per_batch",
     "datalake": "path format extra_fields record_landing_time retired_path",
     "streaming": "checkpoint_location last_processed_timestamp_location batch_interval"
-    " drop_repeats_within_hours",
+    " drop_repeats_within_hours progress_log_location",
     "capture": "break_ties settle_seconds lookback_hours keep_microseconds",
 }
 
@@ -53,13 +53,17 @@ class Settings:
 
     @classmethod
     def load(cls, path: PathLike) -> Settings:
-        """Read a JSON file, or a YAML file if PyYAML is installed. A misspelt name is refused."""
+        """Read a file on this machine, as ``parse`` does."""
         file = Path(path)
         if not file.is_file():
             raise SettingsError(f"there is no settings file at {file}")
-        text = file.read_text(encoding="utf-8")
+        return cls.parse(file.read_text(encoding="utf-8"), str(file))
+
+    @classmethod
+    def parse(cls, text: str, file: str) -> Settings:
+        """Read a JSON file, or a YAML file if PyYAML is installed. A misspelt name is refused."""
         try:
-            sections = json.loads(text) if file.suffix == ".json" else _parse_yaml(text)
+            sections = json.loads(text) if file.endswith(".json") else _parse_yaml(text)
         except ValueError as error:
             raise SettingsError(f"cannot read {file}: {error}") from error
         if not isinstance(sections, dict):
@@ -72,11 +76,11 @@ class Settings:
         return cls(sections)
 
     @classmethod
-    def below(cls, folder: PathLike, source_path: PathLike) -> Settings:
-        """Settings that read orders from files and keep topic, lake and state in one folder."""
+    def below(cls, folder: PathLike, source_path: PathLike | None = None) -> Settings:
+        """Settings that keep topic, lake and state in one folder, for orders in given files."""
         return cls(
             {
-                "source_files": {"path": source_path},
+                **({"source_files": {"path": source_path}} if source_path else {}),
                 "topic_folder": {"path": f"{folder}/topic"},
                 "datalake": {"path": f"{folder}/lake"},
                 "streaming": {
@@ -125,7 +129,11 @@ class Settings:
             max_files = self.get("topic_folder", "max_files_per_batch", FILES_PER_BATCH)
             return FolderTopic(spark, self.get("topic_folder", "path"), max_files)
         return KafkaTopic(
-            spark, self.get("kafka", "brokers"), self.get("kafka", "topic"), self._options("kafka")
+            spark,
+            self.get("kafka", "brokers"),
+            self.get("kafka", "topic"),
+            self._options("kafka"),
+            self.get("kafka", "connector", KafkaTopic.connector),
         )
 
     def lake(self, spark: SparkSession) -> Lake:

@@ -19,6 +19,7 @@ from pyspark.sql.types import (
     DataType,
     DecimalType,
     StringType,
+    StructField,
     StructType,
     TimestampType,
     VariantType,
@@ -81,7 +82,7 @@ def json_type(value: ColumnOrName) -> Column:
 def raw_record(text: ColumnOrName, schema: StructType) -> Column:
     """The fields of ``schema`` as the message spells them, for ``typed_record`` to convert.
 
-    Decimals are read as variants, which keep every digit, and times as text.
+    Decimals are read as variants, which keep up to 38 digits, and times as text.
     """
     spelled_as = {DecimalType: VariantType(), TimestampType: StringType()}
     fields = {f.name: spelled_as.get(type(f.dataType), f.dataType) for f in schema}
@@ -95,19 +96,29 @@ def typed_record(raw: Column, text: ColumnOrName, schema: StructType) -> Column:
     a second time, to tell which it was.
     """
     is_object = raw.isNotNull() & (raw[_FAULT].isNull() | object_members(text).isNotNull())
-    fields = [_typed_field(raw[f.name], f.dataType).alias(f.name) for f in schema]
+    fields = [_typed_field(raw[f.name], f, text).alias(f.name) for f in schema]
     return F.when(is_object, F.struct(*fields))
 
 
-def _typed_field(raw: Column, kind: DataType) -> Column:
-    if isinstance(kind, DecimalType):
-        digits = F.try_variant_get(raw, "$", "string")
-        return F.when(digits.rlike(_DECIMAL_NUMBER), digits.try_cast(kind))
-    if isinstance(kind, TimestampType):
+def _typed_field(raw: Column, field: StructField, text: ColumnOrName) -> Column:
+    if isinstance(field.dataType, DecimalType):
+        return _decimal(F.try_variant_get(raw, "$", "string"), field, text)
+    if isinstance(field.dataType, TimestampType):
         return _instant(raw)
     return raw
 
 
+def _decimal(digits: Column, field: StructField, text: ColumnOrName) -> Column:
+    """A variant makes a double of a longer number, which can move it onto a half.
+
+    So where the digits are at a half, or have an exponent, the message is read again exactly.
+    """
+    may_have_moved = digits.rlike(rf"\.\d{{{field.dataType.scale}}}5\z|E")
+    exact = F.from_json(text, StructType([field]), _READ_OPTIONS)[field.name]
+    value = F.coalesce(F.when(may_have_moved, exact), digits.try_cast(field.dataType))
+    return F.when(digits.rlike(_DECIMAL_NUMBER), value)
+
+
 def _instant(text: Column) -> Column:
     """Spark's cast would accept far more than times, and read a missing offset as local time."""
     with_seconds = F.regexp_replace(text, f"({_TO_THE_MINUTE})(?!:)", "$1:00")

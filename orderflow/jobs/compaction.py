@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Collection
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 from orderflow.jobs.lake_reader import folder_sizes
 from orderflow.operators.inspection import rows_per_date
 from orderflow.operators.joins import join_lookup
+from orderflow.schema import LANDED_AT
+from orderflow.session import literal_table
 from orderflow.sources.lake import Lake, LakeError, folder_of
 from orderflow.sources.scratch import materialize
 
@@ -31,13 +34,19 @@ def compact(
     fewest_files = F.ceil(F.col("row_count") / rows_per_file)
     is_compact = (F.col("files") == fewest_files) & (F.col("fullest_file_rows") <= rows_per_file)
     expected = _rows_by_folder(sizes.where(~is_compact))
-    new_files = sum(math.ceil(rows / rows_per_file) for rows in expected.values())
+    files = (math.ceil(rows / rows_per_file) for rows in expected.values())
+    *first_files, new_files = accumulate(files, initial=0)
 
     def regrouped() -> DataFrame:
         if new_files == len(expected):
-            return lake.read(expected).repartition(new_files, "date")
-        file_number = F.call_function("div", F.col("place"), F.lit(rows_per_file))
-        return _numbered_rows(lake, expected).repartition(new_files, "date", file_number)
+            rows = lake.read_with_landing_time(expected).withColumn("place", F.lit(0))
+        else:
+            rows = _numbered_rows(lake, expected)
+        firsts = [{"folder": name, "first_file": n} for name, n in zip(expected, first_files)]
+        by_folder = F.broadcast(literal_table(lake.spark, firsts, "folder string, first_file int"))
+        file = F.col("first_file") + F.call_function("div", F.col("place"), F.lit(rows_per_file))
+        numbered = rows.join(by_folder, folder_of() == F.col("folder"))
+        return numbered.repartitionById(new_files, file.cast("int"))
 
     def check_counts(written: DataFrame) -> None:
         if _rows_by_folder(rows_per_date(written)) != expected:
@@ -54,13 +63,13 @@ def _rows_by_folder(counts: DataFrame) -> dict[str, int]:
 def _numbered_rows(lake: Lake, folders: Collection[str]) -> DataFrame:
     """Each folder's rows with a ``place`` from 0, by their file and their position in it."""
     if lake.file_format == "parquet":
-        rows = lake.read(folders, ["file_path", "row_index"])
+        rows = lake.read_with_landing_time(folders, ["file_path", "row_index"])
         rows = rows.withColumn("piece", F.xxhash64("file_path"))
     else:
         # A piece is then what one task read of a file, so the window over it stays that small.
-        rows = lake.read(folders, ["file_path", "file_block_start"])
+        rows = lake.read_with_landing_time(folders, ["file_path", "file_block_start"])
         rows = materialize(rows.withColumn("piece", F.xxhash64("file_path", "file_block_start")))
-        by_content = Window.partitionBy("piece").orderBy(*lake.schema.fieldNames())
+        by_content = Window.partitionBy("piece").orderBy(*lake.message_schema.names, LANDED_AT)
         rows = rows.withColumn("row_index", F.row_number().over(by_content) - 1)
 
     pieces = rows.groupBy("date", "piece").count()

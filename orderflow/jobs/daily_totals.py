@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Collection, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,10 +15,21 @@ from orderflow.functions.times import from_micros
 from orderflow.operators.messages import is_valid
 from orderflow.sources.files import PathLike
 from orderflow.sources.keyed_table import KeyedTable
+from orderflow.sources.lake import Lake, folder_of
 
 _KEYS = ("date", "restaurant_name")
 
 
+def _as_parts(rows: DataFrame) -> DataFrame:
+    return rows.select(
+        *_KEYS,
+        F.lit(1).alias("row_count"),
+        F.col("amount").alias("total_amount"),
+        F.col("landed_at").alias("first_landed_at"),
+        F.col("landed_at").alias("last_landed_at"),
+    )
+
+
 def _add_up(parts: DataFrame) -> DataFrame:
     return parts.groupBy(*_KEYS).agg(
         F.sum("row_count").alias("row_count"),
@@ -29,8 +42,8 @@ def _add_up(parts: DataFrame) -> DataFrame:
 class DailyTotals:
     """Progress goes by landing time, not order time, so a late order still reaches its own day.
 
-    Each upsert is numbered with the newest landing time that it covers. Totals and progress are
-    thus stored in one step, and no stop can make a row count twice.
+    Each version of the table notes the newest landing time and the rewrites of the lake that it
+    covers. Totals and progress are thus stored in one step, and no stop can make a row count twice.
     """
 
     def __init__(self, spark: SparkSession, path: PathLike):
@@ -45,29 +58,42 @@ class DailyTotals:
 
     def applied_through(self) -> datetime | None:
         """The newest landing time in the totals."""
-        version = self._table.latest_version()
-        return None if version is None else from_micros(version)
+        landed, _ = self._progress()
+        return None if landed is None else from_micros(landed)
+
+    def follow(self, lake: Lake, landed_before: datetime | None = None) -> None:
+        """Refresh from a stored lake that records landing times, and take in its repairs."""
+        _, rewrites = self._progress()
+        self.refresh(lake.read(), landed_before, lake.rewritten_folders(skip=rewrites))
 
-    def refresh(self, lake: DataFrame, landed_before: datetime | None = None) -> None:
+    def refresh(
+        self,
+        lake: DataFrame,
+        landed_before: datetime | None = None,
+        new_rewrites: Sequence[Collection[str]] = (),
+    ) -> None:
         """Add the valid rows that landed after the last refresh. The scan skips earlier ones.
 
-        While a consumer runs, ``landed_before`` keeps out a batch that may be only partly there.
+        The folders of ``new_rewrites`` are added up afresh. While a consumer runs,
+        ``landed_before`` keeps out a batch that may be only partly there.
         """
-        landed_at, applied = F.col("landed_at"), self.applied_through()
+        (applied, rewrites), landed_at = self._progress(), F.col("landed_at")
+        is_applied = F.lit(False) if applied is None else landed_at <= from_micros(applied)
         rows = lake.where(is_valid())
-        if applied is not None:
-            rows = rows.where(landed_at > applied)
+        new = rows.where(~is_applied)
         if landed_before is not None:
-            rows = rows.where(landed_at < landed_before)
-        newest = rows.agg(F.max(F.unix_micros(landed_at))).first()[0]
-        if newest is not None:
-            parts = {
-                "row_count": F.lit(1),
-                "total_amount": F.col("amount"),
-                "first_landed_at": landed_at,
-                "last_landed_at": landed_at,
-            }
-            self._table.upsert(rows.withColumns(parts), version=newest)
+            new = new.where(landed_at < landed_before)
+        newest = new.agg(F.max(F.unix_micros(landed_at))).first()[0]
+
+        version = (self._table.latest_version() or 0) + 1
+        note = json.dumps([applied if newest is None else newest, rewrites + len(new_rewrites)])
+        if new_rewrites:
+            is_stale = folder_of().isin(sorted(set().union(*new_rewrites)))
+            afresh = _as_parts(rows.where(is_stale & is_applied).union(new))
+            totals = _add_up(self._table.read().where(~is_stale).unionByName(afresh))
+            self._table.replace(totals, version, note)
+        elif newest is not None:
+            self._table.upsert(_as_parts(new), version, note)
 
     def read(self, changed_since: datetime | None = None) -> DataFrame:
         """The totals, with what has become of each since an earlier ``applied_through()``."""
@@ -77,3 +103,11 @@ class DailyTotals:
         }
         action = first_match(actions, otherwise="added").alias("action")
         return self._table.read().select(*_KEYS, "row_count", "total_amount", action)
+
+    def _progress(self) -> tuple[int | None, int]:
+        """The newest landing time that is covered, in microseconds, and how many rewrites are.
+
+        A table without notes is numbered by that time.
+        """
+        note = self._table.latest_note()
+        return (self._table.latest_version(), 0) if note is None else tuple(json.loads(note))

@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 from orderflow.functions.columns import differs, first_match, nulls_last
 from orderflow.functions.text import folded_name
 from orderflow.functions.times import cut_to_millis, utc_date
-from orderflow.operators.joins import join_lookup
+from orderflow.operators.joins import fits_broadcast, join_lookup
 from orderflow.operators.layout import gather_by
 from orderflow.operators.messages import clean_orders, has_id, is_paid, with_order_date
 from orderflow.operators.ranking import first_per_key
 from orderflow.operators.topic_audit import first_deliveries
-from orderflow.schema import DETAIL_COLUMNS, LANDED_AT, PUBLISH_ORDER
-from orderflow.sources.lake import Lake, LakeError, folder_of
+from orderflow.schema import DETAIL_COLUMNS, LANDED_AT, ORDER_COLUMNS, PUBLISH_ORDER
+from orderflow.sources.lake import Lake, LakeError, folders_of
 from orderflow.sources.scratch import materialize
 from orderflow.sources.topic import Topic
 
@@ -38,16 +38,20 @@ _TIE_BREAKS = (
 )
 
 
-def _folders_of(rows: DataFrame) -> list[str]:
-    """The folders of the dates that occur, which the calendar keeps few."""
-    return [name for (name,) in rows.select("date").distinct().select(folder_of()).collect()]
-
-
 def _folder_set() -> Column:
     """A group's folders, each in a struct so that the undated one is not skipped as null."""
     return F.collect_set(F.struct("date"))
 
 
+def _extra_columns(lake: Lake) -> list[str]:
+    """The fields that messages bring and the source table lacks."""
+    return [name for name in lake.message_schema.names if name not in ORDER_COLUMNS]
+
+
+def _landing_order(lake: Lake) -> Column:
+    return nulls_last(LANDED_AT, *_TIE_BREAKS, *_extra_columns(lake))
+
+
 def _as_landed(source: DataFrame, lake: Lake) -> DataFrame:
     """The paid source orders as they would have reached this lake through the topic."""
     orders = source.where(is_paid()).withColumn("created_at", cut_to_millis("created_at"))
@@ -85,18 +89,22 @@ def replay_topic(lake: Lake, topic: Topic) -> str:
 def deduplicate(lake: Lake) -> None:
     """Keep each order as it first landed. Rows without an id cannot be matched and all stay.
 
-    A lake that does not record ``landed_at`` goes by the time at which each file was written.
+    Only the rows of repeated ids are compared. The other rows of their folders are just copied.
     """
     lake.finish_pending()
     per_order = lake.read().where(has_id()).groupBy("order_id")
     orders = per_order.agg(F.count("*").alias("copies"), _folder_set().alias("folders"))
-    folders = _folders_of(orders.where(F.col("copies") > 1).select(F.inline("folders")))
+    repeated = materialize(orders.where(F.col("copies") > 1))
+    folders, ids = folders_of(repeated.select(F.inline("folders"))), repeated.select("order_id")
 
     def first_landings() -> DataFrame:
         rows = lake.read_with_landing_time(folders)
-        earliest = nulls_last(LANDED_AT, *_TIE_BREAKS)
-        firsts = first_per_key(rows.where(has_id()), ["order_id"], earliest)
-        return gather_by(firsts.unionByName(rows.where(~has_id())), "date")
+        copies = join_lookup(rows, ids, ["order_id"], "left_semi")
+        firsts = first_per_key(copies, ["order_id"], _landing_order(lake))
+        others = join_lookup(rows, ids, ["order_id"], "left_anti")
+        if fits_broadcast(ids):
+            return others.unionByName(gather_by(firsts, "date"))
+        return gather_by(others.unionByName(firsts), "date")
 
     lake.rewrite(folders, first_landings)
 
@@ -104,15 +112,19 @@ def deduplicate(lake: Lake) -> None:
 def synchronize(lake: Lake, source: DataFrame) -> DataFrame:
     """Make the lake hold exactly the source's paid orders as they are now.
 
+    An updated order keeps the landing time and the extra fields of the copy that landed first.
     Returns each order that had to change, with its ``action`` (insert, update or delete) and its
     ``rows_before``. Rows without an id are removed and not listed.
     """
     lake.finish_pending()
     content = F.struct(*DETAIL_COLUMNS, "date")
-    target = _as_landed(source, lake).withColumn("is_wanted", F.lit(True))
-    stored = lake.read().groupBy("order_id").agg(
+    lakes_own = [*_extra_columns(lake), LANDED_AT]
+    target = _as_landed(source, lake).drop(*lakes_own).withColumn("is_wanted", F.lit(True))
+    per_order = lake.read_with_landing_time().groupBy("order_id")
+    stored = per_order.agg(
         F.count("*").alias("rows_before"),
         F.min(content).alias("stored"),
+        F.min_by(F.struct(*lakes_own), _landing_order(lake)).alias("first"),
         _folder_set().alias("folders"),
     )
     actions = {
@@ -123,11 +135,12 @@ def synchronize(lake: Lake, source: DataFrame) -> DataFrame:
     compared = target.join(stored, "order_id", "full").withColumn("action", first_match(actions))
     changes = materialize(compared.where(F.col("action").isNotNull()).drop("stored"))
 
-    arriving = changes.where("is_wanted").withColumn(LANDED_AT, F.current_timestamp())
-    folders = _folders_of(changes.select(F.inline("folders")).union(arriving.select("date")))
+    arriving = changes.where("is_wanted").select("*", "first.*")
+    arriving = arriving.withColumn(LANDED_AT, F.coalesce(LANDED_AT, F.current_timestamp()))
+    folders = folders_of(changes.select(F.inline("folders")).union(arriving.select("date")))
 
     def current_rows() -> DataFrame:
-        old_rows = lake.read(folders).where(has_id())
+        old_rows = lake.read_with_landing_time(folders).where(has_id())
         staying = join_lookup(old_rows, changes.select("order_id"), ["order_id"], "left_anti")
         return gather_by(staying.unionByName(arriving.select(*staying.columns)), "date")
 
@@ -144,7 +157,7 @@ def refile(lake: Lake) -> DataFrame:
     counts = pairs.agg(F.count("*").alias("row_count"))
     routes = materialize(counts.withColumn("moved", differs("from_date", "to_date")))
     ends = F.explode(F.array("from_date", "to_date")).alias("date")
-    _rewrite_keeping_rows(lake, _folders_of(routes.where("moved").select(ends)), with_order_date)
+    _rewrite_keeping_rows(lake, folders_of(routes.where("moved").select(ends)), with_order_date)
     return routes
 
 
@@ -158,7 +171,7 @@ def erase_customers(lake: Lake, names: Sequence[str]) -> list[str]:
     lake.retire_drafts()
     is_erased = folded_name("customer_name").isin([folded_name(F.lit(name)) for name in names])
     kept_name = F.when(~is_erased, F.col("customer_name"))
-    folders = _folders_of(lake.read().where(is_erased))
+    folders = folders_of(lake.read().where(is_erased))
     _rewrite_keeping_rows(lake, folders, lambda rows: rows.withColumn("customer_name", kept_name))
     return folders
 
@@ -170,4 +183,4 @@ def _rewrite_keeping_rows(
         if written.count() != lake.read(folders).count():
             raise LakeError("the rewritten folders do not hold as many rows as before")
 
-    lake.rewrite(folders, lambda: change(lake.read(folders)), check_count)
+    lake.rewrite(folders, lambda: change(lake.read_with_landing_time(folders)), check_count)

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType
 
 from orderflow.operators.changes import is_delete, latest_changes
 from orderflow.schema import ORDER_COLUMNS, ORDER_SCHEMA, schema_of
 from orderflow.sources.files import PathLike
 from orderflow.sources.keyed_table import KeyedTable
+from orderflow.streaming.runner import start_stream
 
 
 class OrderReplica:
@@ -34,6 +38,11 @@ class OrderReplica:
     def apply(self, changes: DataFrame) -> None:
         self._table.upsert(changes, self._next_version())
 
+    def follow(self, changes: DataFrame, interval: timedelta | None = None) -> StreamingQuery:
+        """Apply a stream of changes. Its checkpoint lies with the table, so none is read twice."""
+        writer = changes.writeStream.foreachBatch(lambda batch, _: self.apply(batch))
+        return start_stream(writer, self._table.root / "_checkpoint", interval)
+
     def read(self) -> DataFrame:
         """The current orders. ``last_position`` is null for those the log has not touched."""
         present = self._table.read().where(~is_delete())

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from orderflow.operators.customers import purchases
 from orderflow.operators.joins import join_lookup
-from orderflow.sources.scratch import materialize
+from orderflow.sources.scratch import LatestTable, materialize
 
 _BASKET = ("restaurant_name", "customer_name", "created_at")
 _SET = ("restaurant_name", "all_baskets", "item_set")
@@ -31,9 +31,9 @@ def frequent_sets(orders: DataFrame, min_baskets: int = 5, min_percent: int = 1)
     is_frequent = (baskets >= min_baskets) & (baskets * 100 >= F.col("all_baskets") * min_percent)
 
     remainders = _split(_frequent_dishes_by_basket(orders, is_frequent))
-    found = []
+    found, latest = [], LatestTable("remainders")
     while True:
-        remainders = materialize(remainders)
+        remainders = latest.store(remainders)
         extensions = materialize(_count_extensions(remainders).where(is_frequent))
         found.append(extensions)
         if extensions.isEmpty():

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.operators.joins import find_hot_keys, join_lookup, salted_join
-from orderflow.sources.scratch import materialize, scratch_draft
+from orderflow.sources.scratch import LatestTable, materialize
 
 _STEPS_PER_CHECK = 7
 
@@ -32,13 +32,13 @@ def connected_components(
     The last steps have little to do, so ``finish`` may label the graph in their place, once it has
     at most ``finish_at`` edges.
     """
-    contractions = []
-    edges = materialize(_between_different_nodes(edges))
+    contractions, graph = [], LatestTable("edges")
+    edges = graph.store(_between_different_nodes(edges))
     while edges.count() > (finish_at if finish else 0):
         choices = materialize(_least_neighbours(edges, seed=len(contractions)))
         contractions.append(choices)
         moved = _replace(_replace(edges, "src", choices), "dst", choices)
-        edges = materialize(_between_different_nodes(moved))
+        edges = graph.store(_between_different_nodes(moved))
 
     labels = materialize(finish(edges)) if finish else edges.toDF("node", "component")
     for choices in reversed(contractions):
@@ -82,14 +82,11 @@ def page_rank(
     links = materialize(_links(degrees, edges, damping))
     hubs = find_hot_keys(links, ["node"])
     scores = degrees.select("node", F.lit(1 / (1 - damping)).alias(_TRAIL[0]))
-    stored, may_extrapolate, moved_before = None, True, math.inf
+    latest, may_extrapolate, moved_before = LatestTable("scores"), True, math.inf
     while True:
         for _ in range(_STEPS_PER_CHECK):
             scores = _take_step(scores, links, hubs)
-        superseded, stored = stored, scratch_draft(nodes.sparkSession, "scores")
-        trails = materialize(scores, stored)
-        if superseded:
-            superseded.discard()
+        trails = latest.store(scores)
 
         whole, moved, products = _measure(trails)
         if not whole or moved < tolerance * whole:

@@ -6,23 +6,25 @@ put together before the shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderflow.functions.columns import differs
 from orderflow.operators.messages import has_id, is_paid
 from orderflow.operators.ordered import OrderedGroups, running_max
 from orderflow.sources.scratch import materialize
 
+# The least and the greatest id of a range.
+IdRange = tuple[int, int]
+
 _RUN_SHIFT = 20
-_MAX_RANGES = 32
+_BLOCK_SHIFTS = range(10, 64, 6)
+_MAX_BLOCKS, _MAX_RANGES = 16_384, 256
 _WORD_SHIFT = 6
 _WORD_SIZE = 1 << _WORD_SHIFT
-_IDS_PER_WORD = 3
-_BLOOM_BITS = 7
 
 
 def id_shard(shards: int) -> Column:
@@ -30,17 +32,36 @@ def id_shard(shards: int) -> Column:
     return F.pmod(F.shiftright("order_id", _RUN_SHIFT), shards)
 
 
-def near_ids(orders: DataFrame) -> Column:
-    """A few id ranges that cover these orders, by which a scan or a database can skip the rest.
+def covering_ranges(orders: DataFrame) -> list[IdRange]:
+    """Ascending ranges that cover these orders' ids, by which a scan can skip the rest.
 
-    One range would not do, since a batch of recent orders often has some strays.
+    They follow the blocks of ids that occur, so a stray id adds a range of its own and does not
+    widen another. Where there would be too many ranges, the narrowest gaps are closed.
     """
     order_id = F.col("order_id")
-    ranges = orders.groupBy(id_shard(_MAX_RANGES)).agg(F.min(order_id), F.max(order_id))
-    is_near = F.lit(False)
-    for _, least, greatest in ranges.collect():
-        is_near |= order_id.between(least, greatest)
-    return is_near
+    for shift in _BLOCK_SHIFTS:
+        by_block = orders.where(has_id()).groupBy(F.shiftright(order_id, shift))
+        blocks = sorted(by_block.agg(F.min(order_id), F.max(order_id)).take(_MAX_BLOCKS + 1))
+        if len(blocks) <= _MAX_BLOCKS:
+            break
+    steps = enumerate(pairwise(blocks), start=1)
+    gaps = sorted((after[1] - last[2], i) for i, (last, after) in steps if after[0] > last[0] + 1)
+    starts = [0, *sorted(i for _, i in gaps[1 - _MAX_RANGES :]), len(blocks)]
+    return [(blocks[first][1], blocks[end - 1][2]) for first, end in pairwise(starts) if end]
+
+
+def in_ranges(ranges: Sequence[IdRange]) -> Column:
+    """Whether ``order_id`` is in these ascending ranges, as a search that scans push down."""
+
+    # Given as text, because hundreds of comparisons are slow to build one by one.
+    def search(part: Sequence[IdRange]) -> str:
+        if len(part) == 1:
+            return "order_id >= {}L AND order_id <= {}L".format(*part[0])
+        low, high = part[: len(part) // 2], part[len(part) // 2 :]
+        cut = f"{high[0][0]}L"
+        return f"order_id < {cut} AND ({search(low)}) OR order_id >= {cut} AND ({search(high)})"
+
+    return F.expr(search(ranges)) if ranges else F.lit(False)
 
 
 def _word() -> Column:
@@ -61,32 +82,19 @@ def _overlap(left: Column, right: Column) -> Column:
 
 @dataclass(frozen=True)
 class IdSummary:
-    """A stored set of order ids that takes at most one 64-bit word for every three of them.
-
-    Ids that lie close enough together are kept as a bitmap, which is exact. Scattered ones go into
-    a Bloom filter, which takes about one absent id in 500 for present, and never the reverse.
-    """
+    """A stored bitmap of order ids. It is exact, and never has more rows than there are ids."""
 
     words: DataFrame
-    _word: Column
-    _mask: Column
 
     @classmethod
     def of(cls, orders: DataFrame) -> IdSummary:
-        known = orders.where(has_id())
-        ids, words = known.agg(*map(F.approx_count_distinct, ("order_id", _word()))).first()
-        word, mask = _word(), _own_bit()
-        if words * _IDS_PER_WORD > ids:
-            word = F.pmod(F.xxhash64("order_id"), ids // _IDS_PER_WORD + 1).alias("word")
-            hashes = (F.xxhash64("order_id", F.lit(seed)) for seed in range(_BLOOM_BITS))
-            mask = reduce(Column.bitwiseOR, (_bit(F.pmod(h, _WORD_SIZE)) for h in hashes))
-        return cls(materialize(known.groupBy(word).agg(F.bit_or(mask).alias("bits"))), word, mask)
+        by_word = orders.where(has_id()).groupBy(_word())
+        return cls(materialize(by_word.agg(F.bit_or(_own_bit()).alias("bits"))))
 
     def absent(self, orders: DataFrame) -> DataFrame:
         """Of orders that each have an id of their own, those whose id is not in the set."""
-        joined = orders.select("*", self._word).join(self.words, "word", "left")
-        is_absent = differs(F.col("bits").bitwiseAND(self._mask), self._mask)
-        return joined.where(is_absent).select(*orders.columns)
+        joined = orders.select("*", _word()).join(self.words, "word", "left")
+        return joined.where(~_overlap(F.zeroifnull("bits"), _own_bit())).select(*orders.columns)
 
 
 def id_gaps(lake: DataFrame, source: DataFrame) -> DataFrame:

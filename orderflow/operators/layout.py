@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderflow.session import shuffle_partitions
-
 _SHARES_PER_FOLDER = 8
 
 
@@ -18,10 +16,3 @@ def gather_by(rows: DataFrame, folder: str) -> DataFrame:
     """
     shares = rows.withColumn("_share", F.pmod(F.spark_partition_id(), _SHARES_PER_FOLDER))
     return shares.hint("rebalance", folder, "_share").drop("_share")
-
-
-def spread_by(rows: DataFrame, folder: str) -> DataFrame:
-    """Like ``gather_by``, but keep all tasks busy: many files take long to write, however small."""
-    shares = rows.withColumn("_share", F.spark_partition_id())
-    tasks = shuffle_partitions(rows.sparkSession)
-    return shares.repartitionByRange(tasks, folder, "_share").drop("_share")

@@ -13,8 +13,11 @@ from orderflow.operators.messages import decode_payloads, has_id, is_paid, is_va
 from orderflow.operators.ranking import first_per_key
 from orderflow.schema import ORDER_COLUMNS, ORDER_SCHEMA, PUBLISH_ORDER, order_fields
 
+_ID_NAME = "(?i)order_?id"
+_NESTED_OBJECT = r":[\s\[]*\{[^}]*\}?"
+
 # Something must follow the digits, or the cut may have fallen within them.
-_LEGIBLE_ID = r'(?i)"order_?id"\s*:\s*"?(-?\d+)\D'
+_ID_IN_BROKEN_TEXT = rf'"{_ID_NAME}"\s*:\s*"?(-?\d+)\D'
 
 
 def field_outcomes(messages: DataFrame, schema: StructType = ORDER_SCHEMA) -> DataFrame:
@@ -102,9 +105,18 @@ def damaged_orders(messages: DataFrame, source: DataFrame) -> DataFrame:
     can be published again as they are.
     """
     parsed = parse_messages(messages, order_fields("order_id", "amount"))
-    legible_id = F.regexp_extract("value", _LEGIBLE_ID, 1).try_cast("bigint")
-    orders = parsed.groupBy(F.coalesce("order_id", legible_id).alias("order_id")).agg(
+    orders = parsed.groupBy(F.coalesce("order_id", _legible_id()).alias("order_id")).agg(
         F.count("*").alias("rejected_messages"), F.bool_or(is_valid()).alias("has_valid")
     )
     lost = orders.where(~F.col("has_valid")).drop("has_valid")
     return source.where(is_paid()).join(lost, "order_id")
+
+
+def _legible_id() -> Column:
+    """The id that a message shows at its top level. That of a nested object is another's."""
+    members = F.map_entries(object_members("value"))
+    named = F.filter(members, lambda member: member["key"].rlike(f"^{_ID_NAME}$"))
+    numbers = F.transform(named, lambda member: F.regexp_substr(member["value"], F.lit(r"^-?\d+")))
+    top_level = F.regexp_replace("value", _NESTED_OBJECT, "")
+    digits = F.when(F.col("is_object"), F.get(F.array_compact(numbers), 0))
+    return digits.otherwise(F.regexp_extract(top_level, _ID_IN_BROKEN_TEXT, 1)).try_cast("bigint")

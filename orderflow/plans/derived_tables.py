@@ -12,7 +12,7 @@ from orderflow.jobs.replica import OrderReplica
 from orderflow.operators.changes import status_periods
 from orderflow.plans.common import COLUMNS_SQL, total_sql
 from orderflow.sources.scratch import materialize, scratch_folder
-from orderflow.sources.tables import change_log, lake_rows, source_orders
+from orderflow.sources.tables import change_log, lake_rows, source_orders, stream_table
 
 
 def daily_totals_refresh(
@@ -38,7 +38,7 @@ def change_log_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source table as it is now: its snapshot with the change log applied."""
     replica = OrderReplica(spark, scratch_folder(spark, "replica"))
     replica.start_from(source_orders(spark, data_dir))
-    replica.apply(change_log(spark, data_dir))
+    replica.follow(stream_table(spark, data_dir, "order_changes")).awaitTermination()
     return replica.read()
 
 

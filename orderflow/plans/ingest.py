@@ -18,31 +18,31 @@ from orderflow.plans.common import (
     COLUMNS_SQL,
     EPOCH_SQL,
     MESSAGES_SQL,
+    date_sql,
     exported_topic,
     total_sql,
 )
 from orderflow.plans.messages import TOPIC_REPLAY_SQL
 from orderflow.schema import MESSAGE_SCHEMA, TEXT_COLUMNS, order_fields
-from orderflow.sources.lake import FORMAT_OPTIONS, Lake
+from orderflow.sources.lake import Lake
 from orderflow.sources.scratch import scratch_folder
 from orderflow.sources.tables import table_path, topic_messages
+from orderflow.sources.topic import FolderTopic
 from orderflow.streaming.deduplication import DeduplicatingConsumer
 from orderflow.streaming.ingest import Consumer
+from orderflow.streaming.playback import WITHOUT_PAUSE, Playback
+from orderflow.streaming.progress import ProgressLog
 from orderflow.streaming.routing import QuarantiningConsumer
 from orderflow.streaming.runner import start_stream
 
+_COMPARED_FORMATS = ("parquet", "orc", "json")
 
-def _consumer(
-    spark: SparkSession,
-    data_dir: str,
-    file_format: str = "parquet",
-    repeat_horizon: timedelta | None = None,
-) -> Consumer:
-    """A consumer of the exported topic, with a new lake and checkpoint."""
-    folder = scratch_folder(spark, "consumer")
-    lake = Lake(spark, folder / "lake", file_format)
-    topic = exported_topic(spark, data_dir, in_order=repeat_horizon is not None)
-    return Consumer(topic, lake, folder / "checkpoint", repeat_horizon)
+
+def _consumer(topic: FolderTopic, file_format: str = "parquet", **options) -> Consumer:
+    """A consumer with a new lake and checkpoint."""
+    folder = scratch_folder(topic.spark, "consumer")
+    lake = Lake(topic.spark, folder / "lake", file_format)
+    return Consumer(topic, lake, folder / "checkpoint", **options)
 
 
 def valid_orders_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +69,7 @@ TOPIC_SUBSCRIBE_SQL = TOPIC_REPLAY_SQL
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lake after the consumer has drained the topic. Repeated messages land each time."""
-    consumer = _consumer(spark, data_dir)
+    consumer = _consumer(exported_topic(spark, data_dir))
     consumer.drain()
     return consumer.lake.read()
 
@@ -92,7 +92,8 @@ SELECT {COLUMNS_SQL}, date FROM as_published WHERE source_time > {EPOCH_SQL} AND
 
 def lake_partitioned_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the topic in one lake of each file format, and give the same figures for each."""
-    consumers = {name: _consumer(spark, data_dir, name) for name in FORMAT_OPTIONS}
+    topic = exported_topic(spark, data_dir)
+    consumers = {name: _consumer(topic, name) for name in _COMPARED_FORMATS}
     for running in [consumer.start() for consumer in consumers.values()]:
         running.awaitTermination()
     lakes = {name: consumer.lake.read() for name, consumer in consumers.items()}
@@ -114,10 +115,12 @@ SELECT unnest(['parquet', 'orc', 'json']) AS file_format, date, count(*) AS row_
 FROM valid GROUP BY date"""
 
 
-def stream_dedup_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dedup_ingest(spark: SparkSession, data_dir: str, min_batches: int = 3) -> DataFrame:
     """The lake of a consumer that lands only the first valid message of each order."""
+    playback = Playback.in_batches(topic_messages(spark, data_dir), min_batches)
     job = DeduplicatingConsumer(spark, scratch_folder(spark, "consumer"))
-    return job.drain(exported_topic(spark, data_dir, in_order=True).subscribe())
+    playback.play_to(job.start(playback.topic.subscribe(), WITHOUT_PAUSE))
+    return job.result()
 
 
 STREAM_DEDUP_INGEST_SQL = f"""
@@ -127,14 +130,32 @@ QUALIFY row_number() OVER (
 
 
 def stream_watermark_dedup(
-    spark: SparkSession, data_dir: str, horizon: timedelta = DAY
+    spark: SparkSession, data_dir: str, horizon: timedelta = DAY, min_batches: int = 3
 ) -> DataFrame:
     """The lake of a consumer that drops repeats within a horizon and forgets older ids."""
-    consumer = _consumer(spark, data_dir, repeat_horizon=horizon)
-    consumer.drain()
+    playback = Playback.in_batches(topic_messages(spark, data_dir), min_batches)
+    consumer = _consumer(playback.topic, repeat_horizon=horizon)
+    playback.play_to(consumer.start(WITHOUT_PAUSE))
     return consumer.lake.read()
 
 
+def consumer_progress_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the consumer's log says it read, dropped and landed, as the topic came day by day."""
+    playback = Playback.by_date(topic_messages(spark, data_dir))
+    progress = ProgressLog(spark, scratch_folder(spark, "progress"))
+    playback.play_to(_consumer(playback.topic, progress=progress).start(WITHOUT_PAUSE))
+    return progress.by_date().withColumnRenamed("rows_valid", "rows_landed")
+
+
+CONSUMER_PROGRESS_LOG_SQL = f"""
+WITH {MESSAGES_SQL}
+SELECT {date_sql("published_at")} AS publish_date, CAST(1 AS BIGINT) AS batches,
+    count(*) AS rows_read, count(*) FILTER (order_id IS NULL) AS dropped_no_id,
+    count(order_id) FILTER (coalesce(amount, 0) <= 0) AS dropped_amount,
+    count(order_id) FILTER (amount > 0) AS rows_landed, max(published_at) AS newest_published_at
+FROM parsed GROUP BY 1"""
+
+
 def stream_multi_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each message went when rejected ones are quarantined instead of dropped, and why."""
     job = QuarantiningConsumer(spark, scratch_folder(spark, "consumer"))

@@ -193,8 +193,13 @@ def orders_to_republish(spark: SparkSession, data_dir: str) -> DataFrame:
 ORDERS_TO_REPUBLISH_SQL = rf"""
 WITH {MESSAGES_SQL},
 mentions AS (
-    SELECT coalesce(order_id, TRY_CAST(
-        regexp_extract(value, '(?i)"order_?id"\s*:\s*"?(-?\d+)\D', 1) AS BIGINT)) AS order_id
+    SELECT coalesce(order_id, TRY_CAST(if(doc IS NULL,
+        regexp_extract(regexp_replace(value, ':[\s\[]*[{{][^}}]*[}}]?', '', 'g'),
+            '(?i)"order_?id"\s*:\s*"?(-?\d+)\D', 1),
+        list_filter(
+            [regexp_extract(json_extract_string(doc, '/' || name), '^-?\d+')
+                FOR name IN json_keys(doc) IF lower(name) IN ('order_id', 'orderid')],
+            lambda digits: digits <> '')[1]) AS BIGINT)) AS order_id
     FROM parsed JOIN texts USING ({_POSITION_SQL}))
 SELECT {COLUMNS_SQL}, count(*) AS rejected_messages
 FROM food_orders JOIN mentions USING (order_id) ANTI JOIN valid USING (order_id)

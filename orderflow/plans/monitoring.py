@@ -7,7 +7,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from orderflow.config import DEFAULT_INTERVAL
+from orderflow.operators.consumers import hourly_lag, incidents
 from orderflow.operators.monitoring import (
+    LATENCY_TARGET,
     folder_growth,
     hourly_bursts,
     landing_latency,
@@ -17,7 +19,7 @@ from orderflow.operators.monitoring import (
 )
 from orderflow.operators.suspects import price_outliers, repeated_submissions
 from orderflow.plans.common import date_sql, floor_sql
-from orderflow.sources.tables import lake_rows, source_orders, topic_messages
+from orderflow.sources.tables import lake_rows, offset_commits, source_orders, topic_messages
 
 
 def insert_rate(
@@ -145,3 +147,67 @@ WITH dishes AS (
 SELECT order_id, restaurant_name, item, amount, usual_amount, group_orders
 FROM food_orders JOIN dishes USING (restaurant_name, item)
 WHERE amount > 0 AND (amount > 5 * usual_amount OR 5 * amount < usual_amount)"""
+
+
+def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hour by hour, how many messages and seconds each group is behind in each topic partition."""
+    return hourly_lag(topic_messages(spark, data_dir), offset_commits(spark, data_dir))
+
+
+CONSUMER_LAG_SQL = f"""
+WITH checks AS (
+    SELECT DISTINCT {floor_sql("published_at", 3600)} + INTERVAL 1 HOUR AS checked_at
+    FROM order_messages),
+ends AS (
+    SELECT checked_at, topic_partition, max(message_offset) + 1 AS end_offset
+    FROM checks JOIN order_messages ON published_at < checked_at GROUP BY ALL),
+committed AS (
+    SELECT checked_at, consumer_group, topic_partition,
+        arg_max(committed_offset, (committed_at, commit_id)) AS committed_offset
+    FROM checks JOIN consumer_offsets ON committed_at < checked_at GROUP BY ALL),
+placed AS (
+    SELECT *, greatest(committed_offset, least_offset) AS place
+    FROM ends CROSS JOIN (SELECT DISTINCT consumer_group FROM consumer_offsets)
+    JOIN (SELECT topic_partition, min(message_offset) AS least_offset
+        FROM order_messages GROUP BY ALL) USING (topic_partition)
+    LEFT JOIN committed USING (checked_at, consumer_group, topic_partition))
+SELECT checked_at, consumer_group, topic_partition, committed_offset, end_offset,
+    greatest(end_offset - place, 0) AS lag_messages,
+    coalesce((epoch_us(checked_at) - (
+        SELECT min(epoch_us(published_at)) FROM order_messages AS waiting
+        WHERE waiting.topic_partition = placed.topic_partition AND message_offset >= place
+            AND published_at < checked_at)) / 1e6, 0) AS lag_seconds,
+    coalesce(place - committed_offset, 0) AS expired_messages
+FROM placed"""
+
+
+def consumer_incidents(
+    spark: SparkSession, data_dir: str, allowance: timedelta = LATENCY_TARGET
+) -> DataFrame:
+    """The periods in which a consumer group was down, stuck or too slow, for alerting."""
+    return incidents(topic_messages(spark, data_dir), offset_commits(spark, data_dir), allowance)
+
+
+CONSUMER_INCIDENTS_SQL = """
+WITH owed AS (
+    SELECT *, published_at + INTERVAL 20 SECONDS AS due, (
+        SELECT min(committed_at) FROM consumer_offsets AS later
+        WHERE later.consumer_group = readers.consumer_group
+            AND later.topic_partition = order_messages.topic_partition
+            AND committed_offset > message_offset) AS read_at
+    FROM order_messages, (SELECT DISTINCT consumer_group FROM consumer_offsets) AS readers),
+overdue AS (
+    SELECT *, max(coalesce(read_at, 'infinity')) OVER (
+        PARTITION BY consumer_group ORDER BY due
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS open_until
+    FROM owed WHERE due < coalesce(read_at, greatest(
+        (SELECT max(published_at) FROM order_messages),
+        (SELECT max(committed_at) FROM consumer_offsets)))),
+joined AS (
+    SELECT *, max(due) FILTER (open_until IS NULL OR due > open_until) OVER (
+        PARTITION BY consumer_group ORDER BY due) AS started_at
+    FROM overdue)
+SELECT consumer_group, started_at, if(count(read_at) = count(*), max(read_at), NULL) AS ended_at,
+    count(*) AS overdue_messages, count(*) - count(read_at) AS unread_messages,
+    count(DISTINCT topic_partition) AS partitions
+FROM joined GROUP BY ALL"""

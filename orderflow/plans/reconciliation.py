@@ -168,7 +168,7 @@ def approx_missing_orders(
 ) -> DataFrame:
     """Paid orders that should have landed and have not, screened against a summary of lake ids.
 
-    There are no false alarms. With serial ids none is overlooked; with scattered ones a few are.
+    The summary is exact, so there are no false alarms and no order is overlooked.
     """
     landed = IdSummary.of(lake_orders(spark, data_dir))
     due = source_orders(spark, data_dir).where(is_paid() & (F.col("created_at") < before))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
@@ -13,6 +13,10 @@ from orderflow.functions.money import total
 from orderflow.functions.times import HOUR, floor_time
 from orderflow.jobs import repairs
 from orderflow.jobs.compaction import ROWS_PER_FILE, compact
+from orderflow.jobs.conversion import convert
+from orderflow.jobs.daily_totals import DailyTotals
+from orderflow.jobs.upkeep import keep_up
+from orderflow.operators.joins import join_lookup
 from orderflow.plans.common import (
     AS_PUBLISHED_SQL,
     COLUMNS_SQL,
@@ -21,12 +25,16 @@ from orderflow.plans.common import (
     MESSAGES_SQL,
     date_sql,
     exported_topic,
+    json_amount_sql,
     stored_lake,
 )
-from orderflow.schema import ORDER_COLUMNS, ORDER_SCHEMA, schema_of
+from orderflow.schema import MONEY, ORDER_COLUMNS, ORDER_SCHEMA, schema_of
 from orderflow.sources.lake import Lake, appended_by
-from orderflow.sources.scratch import scratch_draft, scratch_folder
+from orderflow.sources.scratch import materialize, scratch_draft, scratch_folder
 from orderflow.sources.tables import lake_rows, source_orders
+from orderflow.streaming.ingest import Consumer
+
+_WITH_LANDING_TIME = schema_of(ORDER_SCHEMA, landed_at=TimestampType())
 
 
 def _read_marking(lake: Lake, batch_name: str, flag: str) -> DataFrame:
@@ -37,7 +45,7 @@ def _read_marking(lake: Lake, batch_name: str, flag: str) -> DataFrame:
 
 def lake_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lake with each order kept as it first landed."""
-    lake = stored_lake(spark, data_dir, schema_of(ORDER_SCHEMA, landed_at=TimestampType()))
+    lake = stored_lake(spark, data_dir, _WITH_LANDING_TIME)
     repairs.deduplicate(lake)
     return lake.read().select(*ORDER_COLUMNS, "date", "landed_at")
 
@@ -104,13 +112,21 @@ SELECT {COLUMNS_SQL}, date,
 FROM target FULL JOIN lake USING (order_id)"""
 
 
+def _by_landing_hour(rows: DataFrame) -> DataFrame:
+    """Deal out the rows so that no task has two landing hours of one folder."""
+    rows = rows.withColumn("landing", F.struct("date", floor_time("landed_at", HOUR).alias("hour")))
+    turn = F.row_number().over(Window.partitionBy("landing.date").orderBy("landing.hour"))
+    tasks = materialize(rows.select("landing").distinct().withColumn("task", turn))
+    count = tasks.agg(F.max("task")).first()[0] or 1
+    return join_lookup(rows, tasks, ["landing"]).repartitionById(count, "task")
+
+
 def lake_compaction(
     spark: SparkSession, data_dir: str, rows_per_file: int = ROWS_PER_FILE
 ) -> DataFrame:
     """Store the lake as hourly landings would leave it, compact it, and count files and rows."""
     lake = Lake(spark, scratch_folder(spark, "lake") / "orders")
-    landing_hour = F.unix_seconds(floor_time("landed_at", HOUR))
-    lake.append(lake_rows(spark, data_dir), "hourly", separate_files_by=landing_hour)
+    lake.append(_by_landing_hour(lake_rows(spark, data_dir)), "hourly", gather=False)
     sizes = compact(lake, rows_per_file=rows_per_file)
 
     before = sizes.select(F.col("date").alias("folder"), F.col("files").alias("files_before"))
@@ -156,3 +172,60 @@ SELECT * REPLACE (
     if(lower(trim(customer_name, ' ')) = lower('{EXAMPLE_CUSTOMER}'), NULL, customer_name)
         AS customer_name)
 FROM (SELECT {COLUMNS_SQL}, folder_date AS date FROM lake_orders)"""
+
+
+def lake_format_conversion(spark: SparkSession, data_dir: str, to_format: str = "csv") -> DataFrame:
+    """The lake after it was converted to another file format and checked, folder by folder."""
+    original = stored_lake(spark, data_dir, _WITH_LANDING_TIME)
+    converted = Lake(spark, scratch_folder(spark, "lake") / "orders", to_format, original.schema)
+    convert(original, converted)
+    return converted.read()
+
+
+LAKE_FORMAT_CONVERSION_SQL = f"""
+SELECT {COLUMNS_SQL}, landed_at, folder_date AS date FROM lake_orders"""
+
+
+def lake_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lake with tips and daily totals, after the topic was streamed in and all upkeep ran.
+
+    An order that upkeep inserted from the source has no ``first_landed_at``.
+    """
+    folder = scratch_folder(spark, "lake")
+    lake = Lake(spark, folder / "orders", schema=schema_of(_WITH_LANDING_TIME, tip=MONEY))
+    lake.create(lake_rows(spark, data_dir).withColumn("tip", F.lit(None).cast(MONEY)))
+    consumer = Consumer(exported_topic(spark, data_dir), lake, folder / "checkpoint", backdate=True)
+    consumer.drain()
+    consumer.release_lake()
+    totals = DailyTotals(spark, folder / "totals")
+    totals.follow(lake)
+    earlier = materialize(lake.read().select("order_id", F.lit(True).alias("is_old")).distinct())
+    keep_up(lake, source_orders(spark, data_dir), totals)
+
+    day = F.struct("date", "restaurant_name").alias("day")
+    days = totals.read().select(day, "row_count", "total_amount")
+    orders = lake.read().join(earlier, "order_id", "left").select("*", day)
+    return join_lookup(orders, days, ["day"], "left").select(
+        *ORDER_COLUMNS,
+        "date",
+        "tip",
+        F.when(F.col("is_old"), F.col("landed_at")).alias("first_landed_at"),
+        F.col("row_count").alias("day_rows"),
+        F.col("total_amount").alias("day_amount"),
+    )
+
+
+LAKE_MAINTENANCE_SQL = f"""
+WITH {MESSAGES_SQL}, {AS_PUBLISHED_SQL},
+landed AS (
+    SELECT {COLUMNS_SQL}, folder_date AS date, NULL AS tip, landed_at FROM lake_orders
+    UNION ALL SELECT {COLUMNS_SQL}, date, {json_amount_sql("tip")}, published_at FROM valid),
+kept AS (
+    SELECT order_id, tip, landed_at FROM landed
+    QUALIFY row_number() OVER (
+        PARTITION BY order_id ORDER BY landed_at, created_at, amount, order_status, customer_name,
+            restaurant_name, item, date, tip) = 1)
+SELECT {COLUMNS_SQL}, date, tip, landed_at AS first_landed_at, count(*) OVER day AS day_rows,
+    CAST(sum(amount) OVER day AS DECIMAL(20,2)) AS day_amount
+FROM as_published LEFT JOIN kept USING (order_id) WHERE amount > 0
+WINDOW day AS (PARTITION BY date, restaurant_name)"""

@@ -11,12 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # Applied unless the cluster or the submit command has chosen otherwise.
-SESSION_DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-}
+SESSION_DEFAULTS = {"spark.sql.session.timeZone": "UTC"}
 
 
 def open_session(job_name: str) -> SparkSession:

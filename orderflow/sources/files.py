@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import uuid
 from functools import cached_property
+from urllib.parse import urlparse
 
 from pyspark.sql import SparkSession
 
@@ -17,19 +18,24 @@ PathLike = str | os.PathLike
 
 _DRAFTS = "_drafts"
 
+# The schemes of stores that rename a folder by copying its objects one at a time.
+_OBJECT_STORES = {"cos", "cosn", "gs", "obs", "oss", "s3", "s3a", "s3n", "swift", "wasb", "wasbs"}
+
+
+class StorageError(RuntimeError):
+    """A location cannot give the guarantees that a job depends on."""
+
 
 class Location:
     """A file or folder, which need not exist yet."""
 
-    def __init__(self, spark: SparkSession, path: PathLike):
+    def __init__(self, spark: SparkSession, path: PathLike, parent: Location | None = None):
         self.spark = spark
         self.uri = os.fspath(path).rstrip("/")
+        self._parent = parent
 
     def __truediv__(self, name: str) -> Location:
-        child = Location(self.spark, f"{self.uri}/{name}")
-        child._store = self._store
-        child._path_class = self._path_class
-        return child
+        return Location(self.spark, f"{self.uri}/{name}", self)
 
     def __fspath__(self) -> str:
         return self.uri
@@ -43,6 +49,8 @@ class Location:
 
     @cached_property
     def _path_class(self):
+        if self._parent:
+            return self._parent._path_class
         return self._java_class("org.apache.hadoop.fs.Path")
 
     @cached_property
@@ -51,11 +59,21 @@ class Location:
 
     @cached_property
     def _store(self):
+        if self._parent:
+            return self._parent._store
         return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     def _java_class(self, name: str):
         return getattr(self.spark._jvm, name)
 
+    def require_atomic_renames(self) -> None:
+        """Refuse a store on which a job that stops within a rename would lose or repeat rows."""
+        if urlparse(self.uri).scheme in _OBJECT_STORES:
+            raise StorageError(
+                f"{self} is in an object store, which cannot rename a folder in one step;"
+                " this job needs a file system that can, such as HDFS"
+            )
+
     def exists(self) -> bool:
         return self._store.exists(self._path)
 
@@ -103,9 +121,14 @@ class Location:
 
 
 class Draft:
-    """A fresh, uniquely named path below ``parent``, which readers of ``parent`` do not see."""
+    """A fresh, uniquely named path below ``parent``, which readers of ``parent`` do not see.
+
+    One that is only ``temporary`` is never published, and so may lie on any store.
+    """
 
-    def __init__(self, parent: Location, label: str = "draft"):
+    def __init__(self, parent: Location, label: str = "draft", temporary: bool = False):
+        if not temporary:
+            parent.require_atomic_renames()
         self.location = parent / _DRAFTS / f"{label}-{uuid.uuid4().hex}"
 
     @staticmethod

@@ -7,7 +7,7 @@ zone.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 from itertools import pairwise
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
 from orderflow.functions.times import from_micros, from_utc_clock, to_utc_clock
+from orderflow.operators.id_sets import IdRange
 from orderflow.schema import ORDER_COLUMNS, ORDER_SCHEMA
 from orderflow.sources.cursor import Cursor
 
@@ -46,18 +47,36 @@ class JdbcSource:
             # seen by a late one could move the cursor past a row that an early one missed.
             condition += f' AND "created_at" <= {_time_literal(newest or after.time)}'
         ranges = [f"{condition} AND {ids}" for ids in id_ranges(self._cut_points(condition, rows))]
-        stored = self._query(self.table, ranges)
-        orders = stored.withColumn("created_at", _instant(stored, "created_at"))
-        return orders.select(*(F.col(f.name).cast(f.dataType) for f in ORDER_SCHEMA))
+        return self._orders(ranges)
+
+    def read_ids(self, ranges: Sequence[IdRange]) -> DataFrame:
+        """The rows in these ranges of ids, by the table's key. Nothing is counted or sampled."""
+        span = sum(high - low + 1 for low, high in ranges)
+        connections = max(1, min(self.max_connections, span // self.rows_per_connection))
+        step = span // connections + 1
+        pieces = [
+            f'"order_id" BETWEEN {start} AND {min(high, start + step - 1)}'
+            for low, high in ranges
+            for start in range(low, high + 1, step)
+        ]
+        shares = (pieces[connection::connections] for connection in range(connections))
+        return self._orders([f"({' OR '.join(share) or '1 = 0'})" for share in shares])
 
     def create(self, orders: DataFrame, column_types: Mapping[str, str] | None = None) -> None:
         """Create the table, which must not exist, and fill it with ``orders``."""
-        options = {"numPartitions": str(self.max_connections), "batchsize": "10000"}
-        if column_types:
-            declared = (f"{name} {kind}" for name, kind in column_types.items())
-            options["createTableColumnTypes"] = ", ".join(declared)
+        declared = ", ".join(f"{name} {kind}" for name, kind in (column_types or {}).items())
+        self._write(orders, "error", {"createTableColumnTypes": declared} if declared else {})
+
+    def _write(self, orders: DataFrame, mode: str, options: Mapping[str, str]) -> None:
+        options = {"numPartitions": str(self.max_connections), "batchsize": "10000", **options}
         stored = orders.select(*ORDER_COLUMNS).withColumn("created_at", to_utc_clock("created_at"))
-        stored.write.jdbc(self.url, self.table, "error", {**options, **self.properties})
+        stored.write.jdbc(self.url, self.table, mode, {**options, **self.properties})
+
+    def _orders(self, predicates: list[str]) -> DataFrame:
+        """The rows that meet any of the predicates, over one connection for each."""
+        stored = self._query(self.table, predicates)
+        orders = stored.withColumn("created_at", _instant(stored, "created_at"))
+        return orders.select(*(F.col(f.name).cast(f.dataType) for f in ORDER_SCHEMA))
 
     def _query(self, table: str, predicates: list[str] | None = None) -> DataFrame:
         options = {"fetchsize": "10000", "preferTimestampNTZ": "true", **self.properties}

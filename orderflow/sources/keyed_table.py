@@ -3,7 +3,8 @@
 An upsert writes only its own rows, into a folder named after its version, so its cost follows the
 batch and not the table. Reading merges the folders, and when there are too many, the recent ones
 are folded into one. A version appears whole or not at all and is never written twice, which makes a
-retried batch harmless.
+retried batch harmless. Folders that an earlier run wrote are set aside in ``_retired`` once they
+have been replaced, and may be deleted from there.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from orderflow.operators.id_sets import id_shard, near_ids
+from orderflow.operators.id_sets import covering_ranges, id_shard, in_ranges
 from orderflow.operators.joins import fits_broadcast
 from orderflow.operators.layout import gather_by
 from orderflow.session import literal_table, prunable_timestamps
@@ -24,6 +25,7 @@ from orderflow.sources.files import Draft, Location, PathLike
 Merge = Callable[[DataFrame], DataFrame]
 
 _SHARDS = 64
+_NOTE, _RETIRED = "_note", "_retired"
 
 
 class _Span(NamedTuple):
@@ -71,15 +73,20 @@ class KeyedTable:
         spans = self._live_spans()
         return spans[-1].last if spans else None
 
-    def upsert(self, rows: DataFrame, version: int) -> None:
+    def latest_note(self) -> str | None:
+        """What the writer of the latest version stored with it, such as how far it had come."""
+        notes = [self.root / span.name / _NOTE for span in self._live_spans()[-1:]]
+        return notes[0].read_text() if notes and notes[0].exists() else None
+
+    def upsert(self, rows: DataFrame, version: int, note: str | None = None) -> None:
         """Merge rows into the table, unless it has reached this version already."""
         folded = self._spans_to_fold()
         rows = rows.select(*self.schema.fieldNames()).unionByName(self._scan(folded))
-        self._store(self.merge(rows), version, replacing=folded)
+        self._store(self.merge(rows), version, folded, note)
 
-    def replace(self, rows: DataFrame, version: int) -> None:
+    def replace(self, rows: DataFrame, version: int, note: str | None = None) -> None:
         """Make merged ``rows`` the whole table, unless it has reached this version already."""
-        self._store(rows, version, replacing=self._live_spans())
+        self._store(rows, version, self._live_spans(), note)
 
     def read(self) -> DataFrame:
         spans = self._live_spans()
@@ -101,7 +108,7 @@ class KeyedTable:
         if spans and self.sharded:
             numbers = keys.select(id_shard(_SHARDS)).distinct().collect()
             shards = {f"shard={number}" for (number,) in numbers}
-            stored = self._scan(spans, shards).where(near_ids(keys))
+            stored = self._scan(spans, shards).where(in_ranges(covering_ranges(keys)))
         else:
             stored = self._scan(spans)
         return self.merge(stored.join(keys.select(*self.keys), self.keys, "left_semi"))
@@ -137,7 +144,9 @@ class KeyedTable:
         reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
         return reader.parquet(*(folder.uri for folder in folders))
 
-    def _store(self, rows: DataFrame, version: int, replacing: Sequence[_Span]) -> None:
+    def _store(
+        self, rows: DataFrame, version: int, replacing: Sequence[_Span], note: str | None
+    ) -> None:
         live = self._live_spans()
         if live and version <= live[-1].last:
             return
@@ -149,11 +158,16 @@ class KeyedTable:
         draft = Draft(self.root)
         with prunable_timestamps(rows.sparkSession):
             writer.parquet(draft.location.uri)
+        if note is not None:
+            (draft.location / _NOTE).write_text(note)
         span = _Span(replacing[0].first if replacing else version, version)
         draft.publish_as(self.root / span.name)
 
         if replacing:
             # What was replaced just now stays until the next time, for readers who are still on it.
-            for replaced_earlier in self._own_spans.keys() - live:
-                self._own_spans.pop(replaced_earlier).discard()
+            for old in set(map(_Span.named, self.root.names())) - {span, *live}:
+                if old in self._own_spans:
+                    self._own_spans.pop(old).discard()
+                else:
+                    (self.root / old.name).move_to(self.root / _RETIRED / old.name)
         self._own_spans[span] = draft

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Callable, Collection, Iterator, Sequence
+from collections.abc import Callable, Collection, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from functools import reduce
@@ -28,20 +28,36 @@ from pyspark.sql.types import DateType, LongType, StringType, StructType, Timest
 
 from orderflow.functions.columns import ColumnOrName, as_column
 from orderflow.functions.payloads import MICROSECOND_FORMAT
-from orderflow.operators.layout import gather_by, spread_by
+from orderflow.operators.layout import gather_by
 from orderflow.schema import LANDED_AT, ORDER_SCHEMA, schema_of
 from orderflow.session import literal_table, prunable_timestamps
 from orderflow.sources.files import Draft, Location, PathLike
 
 log = logging.getLogger(__name__)
 
+_TIMES_AS_TEXT = {"timestampFormat": MICROSECOND_FORMAT, "timeZone": "UTC"}
+
 # The options under which each format gives back exactly the values that were written.
 FORMAT_OPTIONS = {
     "parquet": {},
     "orc": {},
-    "json": {"timestampFormat": MICROSECOND_FORMAT, "timeZone": "UTC"},
+    "json": _TIMES_AS_TEXT,
+    "csv": {
+        **_TIMES_AS_TEXT,
+        "header": True,
+        "escape": '"',
+        "charToEscapeQuoteEscaping": '"',
+        "lineSep": "\n",
+        "multiLine": True,
+        "ignoreLeadingWhiteSpace": False,
+        "ignoreTrailingWhiteSpace": False,
+    },
 }
 
+# CSV has null as an empty field and the empty string as "". Spark tells them apart only if it is
+# to read some other text as null, so it is given one that occurs nowhere.
+_READ_OPTIONS = FORMAT_OPTIONS | {"csv": FORMAT_OPTIONS["csv"] | {"nullValue": uuid.uuid4().hex}}
+
 # What ``Lake.read`` can tell about the file behind a row. Only Parquet knows ``row_index``.
 FILE_FACTS = schema_of(
     file_path=StringType(),
@@ -55,8 +71,9 @@ FILE_FACTS = schema_of(
 UNDATED_FOLDER = "date=__HIVE_DEFAULT_PARTITION__"
 _SINK_LOG = "_spark_metadata"
 _REWRITE = "rewrite-"
+_REWRITTEN_FOLDERS = "_folders"
+_OF_STREAM = "@"
 _PARALLEL_MOVES = 8
-_MARKS_KEPT = 1000
 
 
 class LakeError(RuntimeError):
@@ -76,6 +93,16 @@ def folder_of(day: ColumnOrName = "date") -> Column:
     return F.coalesce(dated, F.lit(UNDATED_FOLDER))
 
 
+def folders_of(rows: DataFrame) -> list[str]:
+    """The folders of the dates that occur, which the calendar keeps few."""
+    return [name for (name,) in rows.select("date").distinct().select(folder_of()).collect()]
+
+
+def micro_batch_name(stream: str, batch_id: int) -> str:
+    """The name for an append that is one of a stream's, whose batch ids only ever rise."""
+    return f"{stream}{_OF_STREAM}{batch_id:012d}"
+
+
 def appended_by(batch_name: str) -> Column:
     """True for rows that an append of this name added. Needs the file fact ``file_name``."""
     return F.col("file_name").startswith(f"{batch_name}-")
@@ -85,6 +112,7 @@ class Lake:
     """A lake of rows of ``schema``. Rows are written and read with one more column, ``date``.
 
     If the schema has ``landed_at``, rows that come without it get the time of their batch.
+    Otherwise a row's landing time is that of its file, until a rewrite moves the row and stores it.
     """
 
     def __init__(
@@ -104,7 +132,7 @@ class Lake:
         self.retired = Location(spark, retired_path or f"{self.root}-retired")
         self._pending = self.root / "_changes" / "pending"
         self._done = self.root / "_changes" / "done"
-        self._own_marks: list[Draft] = []
+        self._own_marks: dict[str, Draft] = {}
 
     @property
     def message_schema(self) -> StructType:
@@ -124,51 +152,42 @@ class Lake:
 
         Columns that older files lack are null. ``file_facts`` adds columns from ``FILE_FACTS``.
         """
-        if self.is_logged():
-            rows = self._scan(self.root, None, file_facts)
-            return rows if folders is None else rows.where(folder_of().isin(list(folders)))
-        folders_by_root: dict[Location, list[str]] = {}
-        for folder, root in self._folder_roots().items():
-            if folders is None or folder in folders:
-                folders_by_root.setdefault(root, []).append(folder)
-        if not folders_by_root:
-            facts = {name: FILE_FACTS[name].dataType for name in file_facts}
-            return literal_table(self.spark, [], schema_of(self.schema, date=DateType(), **facts))
-        scans = (self._scan(root, names, file_facts) for root, names in folders_by_root.items())
-        return reduce(DataFrame.unionByName, scans)
+        return self._read(folders, file_facts).select(*self.schema.names, "date", *file_facts)
 
     def read_between(self, first: date, last: date) -> DataFrame:
         """The rows filed from ``first`` to ``last``, both included. Undated rows never are."""
         least, greatest = folder_name(first), folder_name(last)
         return self.read([name for name in self._folder_roots() if least <= name <= greatest])
 
-    def read_with_landing_time(self, folders: Collection[str] | None = None) -> DataFrame:
-        """The rows with ``landed_at``: as recorded, or else the time their file was written."""
-        rows = self.read(folders, ["file_modification_time"])
-        times = [name for name in (LANDED_AT, "file_modification_time") if name in rows.columns]
-        return rows.withColumn(LANDED_AT, F.coalesce(*times)).drop("file_modification_time")
+    def read_with_landing_time(
+        self, folders: Collection[str] | None = None, file_facts: Sequence[str] = ()
+    ) -> DataFrame:
+        """The rows with ``landed_at``: as stored, or else the time their file was written."""
+        rows = self._read(folders, sorted({*file_facts, "file_modification_time"}))
+        landed_at = F.coalesce(LANDED_AT, "file_modification_time").alias(LANDED_AT)
+        return rows.select(*self.message_schema.names, landed_at, "date", *file_facts)
+
+    def rewritten_folders(self, skip: int = 0) -> list[list[str]]:
+        """For each rewrite after the first ``skip``, in order, the folders that it replaced."""
+        lists = (change / _REWRITTEN_FOLDERS for change in self._rewrites()[skip:])
+        return [file.read_text().split() if file.exists() else self.folders() for file in lists]
 
     def create(self, rows: DataFrame) -> Lake:
         """Store the first rows of a lake that does not exist yet."""
         self._write(gather_by(rows, "date"), self.root)
         return self
 
-    def append(
-        self, rows: DataFrame, batch_name: str, separate_files_by: Column | None = None
-    ) -> None:
+    def append(self, rows: DataFrame, batch_name: str, gather: bool = True) -> None:
         """Add rows to their date folders, unless this is the retry of a batch of that name.
 
-        No file mixes rows that differ in ``separate_files_by``.
+        Without ``gather``, rows are written as they are partitioned.
         """
         self.finish_pending()
-        if (self._done / batch_name).exists():
+        if self._has_appended(batch_name):
             return
         draft = Draft(self.root)
-        if separate_files_by is None:
-            self._write(gather_by(rows, "date"), draft.location)
-        else:
-            parts = spread_by(rows.withColumn("part", separate_files_by), "part")
-            self._write(parts, draft.location, subfolders=["part"])
+        options = {"mapreduce.output.basename": f"{batch_name}-part"}
+        self._write(gather_by(rows, "date") if gather else rows, draft.location, **options)
         self._commit(draft, batch_name)
         log.info("appended %s to %s", batch_name, self.root)
 
@@ -183,19 +202,20 @@ class Lake:
 
         ``check`` sees the new files before anything is replaced, and may raise to call it off. It
         is also called off if a file lands in the folders once ``new_rows`` has been called. Rows
-        are written as they are partitioned, so a change of single rows needs no shuffle.
+        are written as they are partitioned, so a change of single rows needs no shuffle. Rows from
+        ``read_with_landing_time`` keep that time.
         """
         self.finish_pending()
         if not folders:
             return
         extents = self._extents(folders)
         filled = [self.root / folder for folder, (files, _) in extents.items() if files]
-        if unknown := self._columns_in(filled) - {*self.schema.fieldNames(), "date"}:
+        if unknown := self._columns_in(filled) - {*self.schema.names, LANDED_AT, "date"}:
             raise LakeError(f"a rewrite would lose the undeclared columns {sorted(unknown)}")
         rows = new_rows()
         draft = Draft(self.root)
         try:
-            self._write(rows, draft.location, rows_per_file)
+            self._write(rows, draft.location, moved=True, maxRecordsPerFile=rows_per_file or 0)
             written = set(draft.location.names())
             if strays := written.difference(folders):
                 raise LakeError(f"the rewrite put rows in {sorted(strays)} as well")
@@ -208,11 +228,13 @@ class Lake:
             raise
         for emptied in set(folders) - written:
             (draft.location / emptied).make_folder()
-        self._commit(draft, f"{_REWRITE}{uuid.uuid4().hex}")
+        (draft.location / _REWRITTEN_FOLDERS).write_text("\n".join(folders))
+        self._commit(draft, f"{_REWRITE}{len(self._rewrites()):09d}-{uuid.uuid4().hex}")
         log.info("rewrote %d folders; their old files are in %s", len(folders), self.retired)
 
     def finish_pending(self) -> None:
         """Complete the changes that were recorded but not yet moved into the date folders."""
+        self.root.require_atomic_renames()
         if self.is_logged():
             raise LakeError(
                 f"{self.root} belongs to a stream whose log would hide this change;"
@@ -221,7 +243,7 @@ class Lake:
         for name in self._pending.names():
             log.warning("finishing the interrupted change %s of %s", name, self.root)
             self._move_in(self._pending / name)
-            (self._pending / name).move_to(self._done / name)
+            (self._pending / name).move_to(self._mark(name))
 
     def logged_sink(self, stream: DataFrame) -> DataStreamWriter:
         """Spark's own file sink for this lake. It makes the lake a logged one."""
@@ -239,14 +261,15 @@ class Lake:
 
         Files of failed attempts, which only the log was hiding, are retired with the log.
         """
+        self.root.require_atomic_renames()
         if not self.is_logged():
             return
-        logged = {tuple(path.split("/")[-2:]) for path in self.read().inputFiles()}
         retired = self.retired / f"release-{uuid.uuid4().hex}"
-        for folder in self.folders():
-            for name in (self.root / folder).names():
-                if (folder, name) not in logged:
-                    (self.root / folder / name).move_to(retired / folder / name)
+        if folders := [(self.root / folder).uri for folder in self.folders()]:
+            # Spark lists the root from the log, and a date folder as it is.
+            logged, present = (self._file_names(paths) for paths in (self.root.uri, folders))
+            for (orphan,) in present.join(logged, "file", "left_anti").toLocalIterator():
+                (self.root / orphan).move_to(retired / orphan)
         (self.root / _SINK_LOG).move_to(retired / _SINK_LOG)
 
     def retire_drafts(self) -> None:
@@ -254,6 +277,45 @@ class Lake:
         for draft in Draft.all_below(self.root):
             draft.move_to(self.retired / draft.name)
 
+    def _read(self, folders: Collection[str] | None, file_facts: Sequence[str]) -> DataFrame:
+        if self.is_logged():
+            rows = self._scan(self.root, None, file_facts)
+            return rows if folders is None else rows.where(folder_of().isin(list(folders)))
+        folders_by_root: dict[Location, list[str]] = {}
+        for folder, root in self._folder_roots().items():
+            if folders is None or folder in folders:
+                folders_by_root.setdefault(root, []).append(folder)
+        if not folders_by_root:
+            facts = {name: FILE_FACTS[name].dataType for name in file_facts}
+            return literal_table(self.spark, [], schema_of(self._file_schema, **facts))
+        scans = (self._scan(root, names, file_facts) for root, names in folders_by_root.items())
+        return reduce(DataFrame.unionByName, scans)
+
+    @property
+    def _file_schema(self) -> StructType:
+        """All that a file may hold. CSV goes by position, so later fields follow ``landed_at``."""
+        fields, usual = self.message_schema.fields, len(ORDER_SCHEMA)
+        leading = schema_of(fields[:usual], landed_at=TimestampType())
+        return schema_of(leading, fields[usual:], date=DateType())
+
+    def _file_names(self, paths: str | list[str]) -> DataFrame:
+        files = self.spark.read.load(paths, "binaryFile", basePath=self.root.uri)
+        return files.select(F.substring_index("path", "/", -2).alias("file"))
+
+    def _rewrites(self) -> list[Location]:
+        changes = [state / name for state in (self._done, self._pending) for name in state.names()]
+        return [change for change in changes if change.name.startswith(_REWRITE)]
+
+    def _mark(self, name: str) -> Location:
+        """Where a finished change leaves its emptied folder. A stream's marks lie together."""
+        return self._done / name.replace(_OF_STREAM, f"{_OF_STREAM}/")
+
+    def _has_appended(self, batch_name: str) -> bool:
+        stream, is_streamed, batch_id = batch_name.partition(_OF_STREAM)
+        if not is_streamed:
+            return self._mark(batch_name).exists()
+        return any(done >= batch_id for done in self._mark(stream + _OF_STREAM).names())
+
     def _folder_roots(self) -> dict[str, Location]:
         """Where each date folder is now. An interrupted rewrite still holds some of them."""
         roots = dict.fromkeys(self.folders(), self.root)
@@ -271,6 +333,8 @@ class Lake:
         if not paths:
             return set()
         reader = self.spark.read.options(basePath=self.root.uri, mergeSchema=True)
+        if self.file_format == "csv":
+            return self._csv_columns(reader.text([path.uri for path in paths]))
         try:
             return set(reader.load([path.uri for path in paths], self.file_format).columns)
         except Py4JJavaError as error:
@@ -284,39 +348,40 @@ class Lake:
     def _scan(
         self, root: Location, folders: Sequence[str] | None = None, file_facts: Sequence[str] = ()
     ) -> DataFrame:
-        reader = self.spark.read.schema(schema_of(self.schema, date=DateType()))
-        reader = reader.options(basePath=root.uri, **FORMAT_OPTIONS[self.file_format])
+        reader = self.spark.read.schema(self._file_schema)
+        reader = reader.options(basePath=root.uri, **_READ_OPTIONS[self.file_format])
         paths = root.uri if folders is None else [f"{root}/{name}" for name in folders]
         rows = reader.load(paths, self.file_format)
         return rows.select("*", *(F.col(f"_metadata.{fact}") for fact in file_facts))
 
-    def _stored_columns(self, rows: DataFrame, *others: str) -> DataFrame:
+    def _csv_columns(self, lines: DataFrame) -> set[str]:
+        """Spark would look at the header of one file only."""
+        usual = ",".join(self.message_schema.names[: len(ORDER_SCHEMA)])
+        headers = lines.where(F.col("value").startswith(usual)).select("value").distinct()
+        return {name for (header,) in headers.collect() for name in header.split(",")}
+
+    def _stored_columns(self, rows: DataFrame, moved: bool = False) -> DataFrame:
         if LANDED_AT not in rows.columns:
             rows = rows.withColumn(LANDED_AT, F.current_timestamp())
-        return rows.select(*self.schema.fieldNames(), "date", *others)
+        stored = rows.select(*self._file_schema.names)
+        with_time = moved or LANDED_AT in self.schema.names or self.file_format == "csv"
+        return stored if with_time else stored.drop(LANDED_AT)
 
-    def _write(
-        self,
-        rows: DataFrame,
-        target: Location,
-        rows_per_file: int | None = None,
-        subfolders: Sequence[str] = (),
-    ) -> None:
-        writer = self._stored_columns(rows, *subfolders).write
-        writer = writer.options(**FORMAT_OPTIONS[self.file_format])
-        if rows_per_file:
-            writer = writer.option("maxRecordsPerFile", rows_per_file)
+    def _write(self, rows: DataFrame, target: Location, moved: bool = False, **options) -> None:
+        writer = self._stored_columns(rows, moved).write.partitionBy("date")
         with prunable_timestamps(rows.sparkSession):
-            writer.partitionBy("date", *subfolders).save(target.uri, self.file_format)
+            writer.save(target.uri, self.file_format, **FORMAT_OPTIONS[self.file_format], **options)
 
     def _commit(self, draft: Draft, name: str) -> None:
-        """Record a change and carry it out. Its emptied folder remains as the mark that it was."""
+        """Record a change and carry it out. Of a stream's marks, only the latest is needed."""
         draft.publish_as(self._pending / name)
         self._move_in(draft.location)
-        draft.publish_as(self._done / name)
-        self._own_marks.append(draft)
-        if len(self._own_marks) > _MARKS_KEPT:
-            self._own_marks.pop(0).discard()
+        draft.publish_as(self._mark(name))
+        stream, is_streamed, _ = name.partition(_OF_STREAM)
+        if is_streamed:
+            if stream in self._own_marks:
+                self._own_marks[stream].discard()
+            self._own_marks[stream] = draft
 
     def _move_in(self, change: Location) -> None:
         move = self._swap_folder if change.name.startswith(_REWRITE) else self._add_files
@@ -326,21 +391,15 @@ class Lake:
             finished.result()
 
     def _add_files(self, change: Location, folder: str) -> None:
-        for parts in _files_below(change / folder):
-            name = "-".join([change.name, *parts]).replace("=", "-")
-            (change / "/".join([folder, *parts])).move_to(self.root / folder / name)
+        new, live = change / folder, self.root / folder
+        if not live.exists():
+            new.move_to(live)
+            return
+        for name in new.names():
+            (new / name).move_to(live / name)
 
     def _swap_folder(self, change: Location, folder: str) -> None:
         live = self.root / folder
         if live.exists():
             live.move_to(self.retired / change.name / folder)
         (change / folder).move_to(live)
-
-
-def _files_below(folder: Location) -> Iterator[list[str]]:
-    """The path, in parts, of each data file in a folder and its ``column=value`` subfolders."""
-    for name in folder.names():
-        if "=" in name:
-            yield from ([name, *parts] for parts in _files_below(folder / name))
-        else:
-            yield [name]

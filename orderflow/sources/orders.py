@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.functions.payloads import MICROSECOND_FORMAT
+from orderflow.operators.id_sets import IdRange, in_ranges
 from orderflow.schema import ORDER_COLUMNS, ORDER_SCHEMA
 from orderflow.session import prunable_timestamps
 from orderflow.sources.cursor import Cursor
@@ -19,6 +21,10 @@ class OrderSource(Protocol):
     def read(self, after: Cursor | None = None) -> DataFrame:
         """The seven order columns of all rows, or of those past a cursor."""
 
+    def read_ids(self, ranges: Sequence[IdRange]) -> DataFrame:
+        """The rows in these ascending ranges of ids, at a cost that follows the ranges."""
+        return self.read().where(in_ranges(ranges))
+
 
 def select_orders(rows: DataFrame, after: Cursor | None = None) -> DataFrame:
     """The seven order columns of ``rows``, or of those past a cursor."""
@@ -27,7 +33,7 @@ def select_orders(rows: DataFrame, after: Cursor | None = None) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class FrameSource:
+class FrameSource(OrderSource):
     """Orders in any DataFrame, such as a catalog table or a view."""
 
     rows: DataFrame
@@ -36,7 +42,7 @@ class FrameSource:
         return select_orders(self.rows, after)
 
 
-class FileSource:
+class FileSource(OrderSource):
     """Orders in files. The folder is listed anew for every read, so it may grow."""
 
     def __init__(self, spark: SparkSession, path: PathLike, file_format: str = "parquet"):

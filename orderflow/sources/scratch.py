@@ -38,13 +38,13 @@ def run_folder(spark: SparkSession) -> Location:
     """This process's own part of the shared folder."""
     shared = shared_folder(spark)
     if shared.uri not in _own_folders:
-        _own_folders[shared.uri] = Draft(shared, "orderflow")
+        _own_folders[shared.uri] = Draft(shared, "orderflow", temporary=True)
     return Location(spark, _own_folders[shared.uri].location)
 
 
 def scratch_draft(spark: SparkSession, label: str) -> Draft:
     """A new path in the shared folder, for a caller that will discard it."""
-    return Draft(run_folder(spark), label)
+    return Draft(run_folder(spark), label, temporary=True)
 
 
 def scratch_folder(spark: SparkSession, label: str) -> Location:
@@ -67,3 +67,18 @@ def discard_scratch() -> None:
     """Delete all that this process wrote to scratch. Results that read from there become void."""
     while _own_folders:
         _own_folders.popitem()[1].discard()
+
+
+class LatestTable:
+    """The table of an iteration's current step. Storing the next deletes the one before."""
+
+    def __init__(self, label: str):
+        self.label = label
+        self._draft: Draft | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        superseded, self._draft = self._draft, scratch_draft(rows.sparkSession, self.label)
+        stored = materialize(rows, self._draft)
+        if superseded:
+            superseded.discard()
+        return stored

@@ -25,15 +25,25 @@ _DERBY_VARCHAR_LIMIT = 32_672
 _ROWS_PER_CONNECTION = 2_000
 
 
-def scratch_order_table(orders: DataFrame) -> JdbcSource:
-    """Create a table that holds ``orders``, and return it as a source."""
+class ScratchTable(JdbcSource):
+    """A table that this run has created, and may therefore empty."""
+
+    def refill(self, orders: DataFrame) -> None:
+        self._write(orders, "overwrite", {"truncate": "true"})
+
+
+def scratch_order_table(orders: DataFrame, empty: bool = False) -> ScratchTable:
+    """Create a table that holds ``orders``, or an ``empty`` one that could."""
     spark = orders.sparkSession
 
     def setting(name: str) -> str | None:
         return spark.conf.get(SETTING_PREFIX + name, None)
 
+    # Derby would otherwise write a log file into the working directory.
+    system = spark._jvm.java.lang.System
+    system.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     url = setting("url") or _embedded_url(spark)
-    source = JdbcSource(
+    source = ScratchTable(
         spark,
         url,
         table=setting("table") or f"orders_{uuid.uuid4().hex}",
@@ -41,26 +51,25 @@ def scratch_order_table(orders: DataFrame) -> JdbcSource:
         max_connections=min(JdbcSource.max_connections, spark.sparkContext.defaultParallelism),
         rows_per_connection=_ROWS_PER_CONNECTION,
     )
-    source.create(orders, _derby_text_types(orders) if url.startswith("jdbc:derby:") else None)
+    types = _derby_text_types(orders) if url.startswith("jdbc:derby:") else None
+    source.create(orders.where(F.lit(not empty)), types)
     return source
 
 
 def _embedded_url(spark: SparkSession) -> str:
     if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {SETTING_PREFIX}url to a database that all executors can reach")
-    # Derby would otherwise write a log file into the working directory.
-    system = spark._jvm.java.lang.System
-    system.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     folder = urlparse((run_folder(spark) / "database").uri)
     database = os.path.abspath(folder.path) if folder.scheme in ("", "file") else "memory:orders"
     return f"jdbc:derby:{database};create=true"
 
 
 def _derby_text_types(orders: DataFrame) -> dict[str, str]:
-    """VARCHAR for each text column that fits one. The others become CLOBs, which are slower."""
-    longest = orders.agg(*(F.max(F.octet_length(name)) for name in TEXT_COLUMNS)).first()
-    return {
-        name: f"VARCHAR({_DERBY_VARCHAR_LIMIT})"
-        for name, size in zip(TEXT_COLUMNS, longest)
-        if (size or 0) <= _DERBY_VARCHAR_LIMIT
-    }
+    """VARCHAR for each text column that fits one. The others become CLOBs, which are slower.
+
+    Spark sends a null to Derby as a CLOB, so a column with nulls does not fit.
+    """
+    fits = (F.octet_length(name) <= _DERBY_VARCHAR_LIMIT for name in TEXT_COLUMNS)
+    misfits = orders.agg(*(F.count_if(~fit.eqNullSafe(True)) for fit in fits)).first()
+    fitting = (name for name, count in zip(TEXT_COLUMNS, misfits) if not count)
+    return dict.fromkeys(fitting, f"VARCHAR({_DERBY_VARCHAR_LIMIT})")

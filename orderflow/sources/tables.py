@@ -5,6 +5,7 @@
 * ``order_messages``: the topic, one row per message.
 * ``lake_orders``: the rows of the lake, each with its folder and the time it landed.
 * ``order_changes``: the change log of the source table. Rows of one position are copies.
+* ``consumer_offsets``: each commit of a consumer group, with the next offset that it will read.
 """
 
 from __future__ import annotations
@@ -36,6 +37,13 @@ TABLE_SCHEMAS = {
         change_type=StringType(),
         committed_at=TimestampType(),
     ),
+    "consumer_offsets": schema_of(
+        commit_id=LongType(),
+        consumer_group=StringType(),
+        topic_partition=LongType(),
+        committed_offset=LongType(),
+        committed_at=TimestampType(),
+    ),
 }
 
 
@@ -85,3 +93,7 @@ def lake_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "order_changes")
+
+
+def offset_commits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "consumer_offsets")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from orderflow.functions.times import utc_date
-from orderflow.operators.id_sets import near_ids
+from orderflow.operators.id_sets import covering_ranges
 from orderflow.operators.joins import fits_broadcast
 from orderflow.operators.messages import (
     is_valid,
@@ -28,7 +28,7 @@ from orderflow.schema import (
 from orderflow.sources.files import PathLike
 from orderflow.sources.lake import Lake
 from orderflow.sources.orders import OrderSource
-from orderflow.streaming.runner import MicroBatchJob, computed_once
+from orderflow.streaming.runner import MicroBatchJob, batch_name, computed_once
 
 
 class QuarantiningConsumer(MicroBatchJob):
@@ -53,7 +53,7 @@ class QuarantiningConsumer(MicroBatchJob):
         with computed_once(batch):
             accepted = with_order_date(batch.where(F.col("reason").isNull()))
             rejected = batch.where(F.col("reason").isNotNull())
-            name = f"batch-{batch_id}"
+            name = batch_name(self.checkpoint, batch_id)
             self.lake.append(accepted, name)
             self.quarantine.append(rejected.withColumn("date", utc_date("published_at")), name)
 
@@ -90,14 +90,14 @@ class SourceChecker(MicroBatchJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with computed_once(batch):
             checked = compare_with_source(batch, self._source_rows_for(batch.select("order_id")))
-            self.checked.append(checked, f"batch-{batch_id}")
+            self.checked.append(checked, batch_name(self.checkpoint, batch_id))
 
     def result(self) -> DataFrame:
         return self.checked.read().drop("date")
 
     def _source_rows_for(self, ids: DataFrame) -> DataFrame:
         """As little of the source as can be told without a shuffle to hold these ids."""
-        nearby = self.source.read().where(near_ids(ids))
+        nearby = self.source.read_ids(covering_ranges(ids))
         if fits_broadcast(ids):
             return nearby.join(F.broadcast(ids), "order_id", "left_semi")
         return nearby

@@ -11,26 +11,35 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from orderflow.session import prunable_timestamps
+from orderflow.session import prunable_timestamps, session_setting
 from orderflow.sources.files import Location, PathLike
+from orderflow.sources.lake import micro_batch_name
+
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def start_stream(
     writer: DataStreamWriter, checkpoint: Location, interval: timedelta | None
 ) -> StreamingQuery:
-    """Run a micro-batch every ``interval``; without one, take what is there and stop."""
+    """Run a micro-batch every ``interval``; without one, take what is there and stop.
+
+    State is kept in RocksDB, off the heap, unless the session has chosen a store.
+    """
     if interval is None:
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{interval.total_seconds():f} seconds")
-    with prunable_timestamps(checkpoint.spark):
+    spark = checkpoint.spark
+    store = spark.conf.get(_STATE_STORE, None) or _ROCKSDB
+    with prunable_timestamps(spark), session_setting(spark, _STATE_STORE, store):
         return writer.option("checkpointLocation", checkpoint.uri).start()
 
 
 def batch_name(checkpoint: Location, batch_id: int) -> str:
     """A name that a micro-batch keeps when retried and shares with no batch of another stream."""
     stream_id = json.loads((checkpoint / "metadata").read_text())["id"]
-    return f"{stream_id}-{batch_id:09d}"
+    return micro_batch_name(stream_id, batch_id)
 
 
 @contextmanager
@@ -59,6 +68,7 @@ class MicroBatchJob(ABC):
     def __init__(self, spark: SparkSession, path: PathLike):
         self.spark = spark
         self.root = Location(spark, path)
+        self.checkpoint = self.root / "checkpoint"
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the job that runs as a stream, before ``apply``."""
@@ -73,11 +83,11 @@ class MicroBatchJob(ABC):
         """The job's main output as it is stored now. The job need not be running."""
 
     def start(self, stream: DataFrame, interval: timedelta | None = None) -> StreamingQuery:
-        checkpoint = self.root / "checkpoint"
-        if self.root.names() and not checkpoint.exists():
+        self.root.require_atomic_renames()
+        if self.root.names() and not self.checkpoint.exists():
             raise FileNotFoundError(f"{self.root} is in use but has no checkpoint; take a new one")
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode)
-        return start_stream(writer.foreachBatch(self.apply), checkpoint, interval)
+        return start_stream(writer.foreachBatch(self.apply), self.checkpoint, interval)
 
     def drain(self, stream: DataFrame) -> DataFrame:
         """Process what the stream holds now, then stop and return the result."""

@@ -25,8 +25,8 @@ from orderflow.schema import (
 from orderflow.session import session_setting
 from orderflow.sources.files import PathLike
 from orderflow.sources.keyed_table import KeyedTable
-from orderflow.sources.lake import Lake
-from orderflow.streaming.runner import MicroBatchJob, computed_once
+from orderflow.sources.lake import Lake, folders_of
+from orderflow.streaming.runner import MicroBatchJob, batch_name, computed_once
 
 _REVENUE_KEYS = ("window_start", "restaurant_name")
 
@@ -78,7 +78,7 @@ class HourlyRevenue(MicroBatchJob):
             )
             self.windows.upsert(parts, batch_id)
             set_aside = batch.where(~F.col("on_time")).withColumn("date", utc_date("published_at"))
-            self.stragglers.append(set_aside, f"batch-{batch_id}")
+            self.stragglers.append(set_aside, batch_name(self.checkpoint, batch_id))
 
     def result(self) -> DataFrame:
         return self.windows.read()
@@ -93,7 +93,7 @@ class TopicAlerts(MicroBatchJob):
     """Counts rejected and lagging messages in hour-long windows that start every quarter hour.
 
     A window of at least ``min_messages`` alerts when either count exceeds ``max_share`` of them.
-    Each time a batch leaves a window alerting, it is appended to ``alerts``. The state is 96 small
+    It is appended to ``alerts`` once, as it stood when it began to alert. The state is 96 small
     rows a day, so no watermark is set and a message counts however late it comes.
     """
 
@@ -141,7 +141,9 @@ class TopicAlerts(MicroBatchJob):
         with computed_once(batch):
             self.windows.upsert(batch, batch_id)
             alerting = batch.where("alert").withColumn("date", utc_date("window_start"))
-            self.alerts.append(alerting, f"batch-{batch_id}")
+            raised = self.alerts.read(folders_of(alerting))
+            begun = alerting.join(raised, "window_start", "left_anti")
+            self.alerts.append(begun, batch_name(self.checkpoint, batch_id))
 
     def result(self) -> DataFrame:
         return self.windows.read()

@@ -151,6 +151,19 @@ def _changes(dice: random.Random, source: list[dict]) -> list[dict]:
     return rows + rows[:50]
 
 
+def _commits(dice: random.Random) -> list[dict]:
+    return [
+        {
+            "commit_id": commit_id,
+            "consumer_group": dice.choice(["lake"] * 8 + ["Lake ", "audit"]),
+            "topic_partition": dice.choice([0, 0, 1, 2, 9, 11]),
+            "committed_offset": dice.choice([-50, 0, dice.randrange(140), dice.randrange(140)]),
+            "committed_at": _time(dice, PUBLISH_DAYS),
+        }
+        for commit_id in range(120)
+    ]
+
+
 def write_awkward_tables(folder: Path, seed: int = 0) -> None:
     dice = random.Random(seed)
     source = _source(dice)
@@ -160,6 +173,7 @@ def write_awkward_tables(folder: Path, seed: int = 0) -> None:
         "order_messages": _messages(dice, source),
         "lake_orders": _lake(dice, source),
         "order_changes": _changes(dice, source),
+        "consumer_offsets": _commits(random.Random(seed)),
     }
     for name, rows in tables.items():
         shuffled = dice.sample(rows, len(rows))

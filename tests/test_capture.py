@@ -49,8 +49,7 @@ def test_the_first_cycle_takes_everything_after_the_epoch(flow):
     assert flow.cursor() == Cursor(newest)
 
 
-def test_a_backlog_that_is_gathered_by_date_is_published_whole(flow, monkeypatch):
-    monkeypatch.setattr("orderflow.jobs.capture.BACKLOG_ROWS", 10)
+def test_a_backlog_that_is_gathered_by_date_is_published_whole(flow):
     flow.insert(*(order(number, created_at=at(days=number % 3)) for number in range(30)))
     flow.job().run_cycle()
     assert flow.published() == [*range(30)]
@@ -127,6 +126,27 @@ def test_looking_back_recovers_skipped_orders_once_and_keeps_the_cursor(spark, f
     assert (flow.published(), flow.cursor()) == ([1, 2], Cursor(NOON))
 
 
+def test_every_cycle_looks_back_without_reading_the_topic_again(spark, flow, monkeypatch):
+    def looking_back():
+        extractor = LookbackExtractor(spark, flow.source, flow.state, flow.topic, HOUR)
+        return CaptureJob(extractor, flow.topic)
+
+    job = looking_back()
+    flow.insert(order(1))
+    job.run_cycle()
+    with monkeypatch.context() as patch:
+        patch.delattr(FolderTopic, "replay")
+        flow.insert(order(2, created_at=at(minutes=-57)), order(3, created_at=at(minutes=5)))
+        assert job.run_cycle().row_count == 2
+        flow.insert(order(4, created_at=at(minutes=-50)))
+        job.publish_next()
+        looking_back().catch_up()
+    flow.insert(order(5, created_at=at(minutes=6)))
+    flow.job().run_cycle()
+    looking_back().catch_up()
+    assert flow.published() == [1, 2, 3, 4, 5]
+
+
 def test_a_seeded_cursor_counts_until_one_is_saved(spark, tmp_path):
     (tmp_path / SEED_FILE).write_text("2025-01-02 03:04:05.000006\n")
     store = CursorStore(spark, tmp_path)

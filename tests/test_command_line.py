@@ -2,21 +2,25 @@ from __future__ import annotations
 
 import json
 from datetime import timedelta
+from decimal import Decimal
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from orderflow import cli
 from orderflow.config import Settings, SettingsError
 from orderflow.jobs.capture import CaptureJob
 from orderflow.jobs.daily_totals import DailyTotals
 from orderflow.jobs.replica import OrderReplica
+from orderflow.schema import MONEY
 from orderflow.sources.orders import FileSource
-from orderflow.sources.tables import table_path
+from orderflow.sources.tables import TABLE_SCHEMAS, table_path
 from orderflow.sources.topic import KafkaTopic
 from orderflow.streaming.latest import LatestOrders
 from orderflow.streaming.order_states import StatusBoard
-from tests.support import at, frame, ids, order, records
+from tests.support import NOON, arrow_table, at, data_files, filed_frame, frame, ids, order, records
 
 EXAMPLE = Path(__file__).parent.parent / "examples" / "orders.yml"
 
@@ -79,6 +83,75 @@ def test_derived_tables_are_kept_from_the_command_line(spark, config, small_tabl
     assert 3 < loaded < OrderReplica(spark, tmp_path / "replica").read().count()
 
 
+def extended(config: str, **additions: dict) -> Settings:
+    sections = json.loads(Path(config).read_text())
+    for name, values in additions.items():
+        sections[name] = sections.get(name, {}) | values
+    Path(config).write_text(json.dumps(sections))
+    return Settings(sections)
+
+
+def test_tips_landing_times_and_totals_stay_right_through_all_repairs(spark, config, tmp_path):
+    def run(*commands):
+        for command, *arguments in map(str.split, commands):
+            assert cli.main([command, "--config", config, *arguments]) == 0
+
+    def totals():
+        rows = DailyTotals(spark, tmp_path / "totals").read().orderBy("date").collect()
+        return [(row.date.day, row.row_count, row.total_amount) for row in rows]
+
+    columns = {"extra_fields": "tip decimal(10,2)", "record_landing_time": True}
+    settings, refresh = extended(config, datalake=columns), f"totals {tmp_path / 'totals'}"
+    lake = settings.lake(spark)
+    for name, sent in [("first", order(1, order_status="NEW", tip=3)), ("copy", order(1, tip=1))]:
+        value = F.lit(json.dumps(sent, default=str).replace(" 12:", "T12:")).alias("value")
+        settings.topic(spark).publish(spark.range(1).select(value), name)
+        run("consume --once")
+    first_landing = min(row["landed_at"] for row in records(lake.read()))
+    run(refresh, "release")
+    misfiled = order(3, created_at=at(days=1), customer_name="Bo", date=at(days=2).date())
+    strays = filed_frame(spark, [misfiled, order(9, created_at=at(days=5))])
+    lake.append(strays.withColumn("tip", F.lit(2).cast(MONEY)), "strays")
+    run(refresh)
+    assert totals() == [(9, 2, 20), (11, 1, 10), (14, 1, 10)]
+
+    run("compact", "deduplicate", "synchronize", "refile", refresh)
+    rows = records(lake.read().orderBy("order_id"))
+    assert [(row["order_id"], row["tip"]) for row in rows] == [(1, Decimal(3)), (3, Decimal(2))]
+    assert (rows[0]["order_status"], rows[0]["landed_at"]) == ("PLACED", first_landing)
+    assert totals() == [(9, 1, 10), (10, 1, 10)]
+
+    files = data_files(lake.root)
+    run(f"upkeep --{refresh}")
+    assert data_files(lake.root) == files and totals() == [(9, 1, 10), (10, 1, 10)]
+
+
+def test_a_second_replication_reads_no_old_file_of_the_log(spark, config, tmp_path):
+    (tmp_path / "log").mkdir()
+    extended(config, change_log={"path": str(tmp_path / "log")})
+    for order_id in (1, 2):
+        change = {"log_position": order_id, "change_type": "delete", "committed_at": NOON}
+        rows = arrow_table([change | {"order_id": order_id}], TABLE_SCHEMAS["order_changes"])
+        pq.write_table(rows, file := tmp_path / "log" / f"{order_id}.parquet")
+        assert cli.main(["replicate", "--config", config, str(tmp_path / "replica")]) == 0
+        file.write_text("spoilt on purpose, so that reading it again would fail")
+    assert ids(OrderReplica(spark, tmp_path / "replica").read()) == [3]
+
+
+def test_the_consumer_logs_its_rate_and_rejects(config, caplog):
+    assert cli.main(["run", "--config", config, "--once"]) == 0
+    assert "batch 0 read 3 messages at" in caplog.text
+    assert "0 for their id and 1 for their amount" in caplog.text
+
+
+def test_a_long_report_is_printed_whole_and_in_order(spark, config, monkeypatch, tmp_path, capsys):
+    days = spark.range(1_500).select(F.date_from_unix_date(F.col("id").cast("int")).alias("date"))
+    monkeypatch.setattr(cli, "take_inventory", lambda lake: days.repartition(3))
+    assert cli.main(["inventory", str(tmp_path)]) == 0
+    lines = [line for line in capsys.readouterr().out.splitlines() if line.startswith("|19")]
+    assert len(lines) == 1_500 and lines == sorted(lines)
+
+
 def test_a_failing_capture_stops_the_consumer_beside_it(spark, config, monkeypatch):
     def unreachable(_):
         raise ConnectionError

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import re
+from dataclasses import replace
 from datetime import datetime, timedelta, timezone
 from decimal import Decimal
 from itertools import pairwise
@@ -23,6 +24,7 @@ from orderflow.sources.lake import Lake, LakeError
 from orderflow.sources.orders import FileSource
 from orderflow.sources.topic import FolderTopic
 from orderflow.streaming.ingest import Consumer
+from orderflow.streaming.progress import ProgressLog
 from tests.support import (
     at,
     bag,
@@ -201,7 +203,24 @@ def test_repeats_are_dropped_within_the_horizon_and_ids_forgotten_beyond_it(cons
 
 
 def test_an_export_deduplicated_within_a_horizon_keeps_one_message_per_order(spark, awkward_tables):
-    landed = records(stream_watermark_dedup(spark, awkward_tables))
+    landed = records(stream_watermark_dedup(spark, awkward_tables, timedelta(days=30)))
     valid = records(run_sql(awkward_tables, STREAM_INGEST_SQL))
     assert sorted(row["order_id"] for row in landed) == sorted({row["order_id"] for row in valid})
     assert bag(landed) <= bag(valid)
+    # Some copies in this export come days apart, and a horizon of one day has forgotten those.
+    assert bag(landed) < bag(stream_watermark_dedup(spark, awkward_tables)) <= bag(valid)
+
+
+def test_a_retried_batch_is_in_the_progress_log_once(spark, consumer, tmp_path, monkeypatch):
+    consumer = replace(consumer, progress=ProgressLog(spark, tmp_path / "progress"))
+    send(consumer.topic, order(1), order(None, "0"), None, order(2, "0"), order(3, None))
+    for step in ((Lake, "append"), (ProgressLog, "record")):
+        with stopping_after(monkeypatch, step):
+            consumer.drain()
+    consumer.drain()
+    [entry] = records(consumer.progress.read())
+    counts = {"rows_read": 5, "dropped_no_id": 2, "dropped_amount": 2, "rows_valid": 1}
+    assert entry.items() >= counts.items() and ids(consumer.lake.read()) == [1]
+    assert entry["rows_per_second"] == pytest.approx(5 / entry["duration_seconds"])
+    age = datetime.now(timezone.utc) - entry["newest_published_at"]
+    assert 0 < age.total_seconds() - entry["newest_age_seconds"] < 300

@@ -66,10 +66,11 @@ def test_lag_percentiles_hold_a_position_near_the_exact_one(spark, data_dir):
         assert first <= last and first - slack <= wanted <= last + slack
 
 
-@pytest.mark.parametrize(("order_id", "may_overlook"), [("id - 99", 0), ("xxhash64(id)", 40)])
-def test_an_id_summary_is_small_and_raises_no_false_alarm(spark, order_id, may_overlook):
+@pytest.mark.parametrize(
+    ("order_id", "most_words"), [("id - 99", 500), ("id * 40", 20_000), ("xxhash64(id)", 20_000)]
+)
+def test_an_id_summary_is_exact_however_the_ids_are_spread(spark, order_id, most_words):
     orders = spark.range(30_000).selectExpr(f"{order_id} AS order_id", "id % 3 > 0 AS has_landed")
     summary = IdSummary.of(orders.where("has_landed"))
-    assert summary.words.count() < 20_000 / 2.5
-    [(has_landed, found)] = summary.absent(orders).groupBy("has_landed").count().collect()
-    assert not has_landed and found >= 10_000 - may_overlook
+    assert summary.words.count() <= most_words
+    assert summary.absent(orders).groupBy("has_landed").count().collect() == [(False, 10_000)]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from orderflow.jobs.capture import Extractor
 from orderflow.schema import ORDER_SCHEMA
 from orderflow.sources.cursor import Cursor
+from orderflow.sources.jdbc import JdbcSource
 from orderflow.sources.orders import select_orders
 from orderflow.sources.scratch_database import scratch_order_table
 from tests.support import NOON, at, bag, frame, order
@@ -45,6 +46,15 @@ def test_the_database_applies_a_cursor_as_spark_does(spark, table, cursor):
     assert bag(table.read(after=cursor)) == bag(select_orders(frame(spark, ORDERS), cursor))
 
 
+def test_ranges_of_ids_are_read_without_counting_the_table(table, monkeypatch):
+    monkeypatch.delattr(JdbcSource, "_extent")
+    strays = [(number, number) for number in range(30, 530, 2)]
+    ranges = [(-(2**63), -(2**63)), (3, 25), *strays, (2**41, 2**63 - 1)]
+    expected = [row for row in ORDERS if any(a <= row["order_id"] <= b for a, b in ranges)]
+    assert bag(table.read_ids(ranges)) == bag(expected)
+    assert table.read_ids([]).isEmpty()
+
+
 def test_capture_from_a_database_keeps_microseconds(spark, table, tmp_path):
     increment = Extractor(spark, table, tmp_path).next_increment()
     assert (increment.row_count, increment.after) == (37, Cursor(at(microseconds=8)))

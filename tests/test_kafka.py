@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+import time
 import uuid
 from datetime import datetime, timezone
 from pathlib import Path
@@ -11,15 +13,20 @@ from pyspark.sql.datasource import (
     DataSource,
     DataSourceReader,
     DataSourceWriter,
+    SimpleDataSourceStreamReader,
     WriterCommitMessage,
 )
 
+from orderflow import cli
+from orderflow.config import Settings
 from orderflow.jobs.capture import CaptureJob, Extractor
 from orderflow.operators.messages import parse_messages
 from orderflow.schema import MESSAGE_SCHEMA, ORDER_COLUMNS
+from orderflow.session import session_setting
 from orderflow.sources.orders import FrameSource
+from orderflow.sources.scratch_database import scratch_order_table
 from orderflow.sources.topic import KafkaTopic
-from tests.support import bag, frame, order
+from tests.support import at, bag, filed, frame, order
 
 
 @pytest.fixture
@@ -32,7 +39,7 @@ def topic(spark, tmp_path):
 
         def write(self, rows):
             for (value,) in rows:
-                (self.folder / uuid.uuid4().hex).write_bytes(value.encode())
+                (self.folder / f"{time.time_ns()}-{uuid.uuid4().hex}").write_bytes(value.encode())
             return WriterCommitMessage()
 
     class Reader(DataSourceReader):
@@ -41,9 +48,23 @@ def topic(spark, tmp_path):
             self.folder = Path(options["kafka.bootstrap.servers"], options["subscribe"])
 
         def read(self, partition):
-            for offset, file in enumerate(self.folder.iterdir()):
+            for offset, file in enumerate(sorted(self.folder.iterdir())):
                 yield None, file.read_bytes(), 0, offset, datetime.now(timezone.utc)
 
+    class Subscriber(SimpleDataSourceStreamReader):
+        def __init__(self, options):
+            self.whole_topic = Reader(options)
+
+        def initialOffset(self):
+            return {"offset": 0}
+
+        def read(self, start):
+            records = [*self.whole_topic.read(None)]
+            return iter(records[start["offset"] :]), {"offset": len(records)}
+
+        def readBetweenOffsets(self, start, end):
+            return iter([*self.whole_topic.read(None)][start["offset"] : end["offset"]])
+
     class Connector(DataSource):
         def schema(self):
             return "key binary, value binary, partition int, offset bigint, timestamp timestamp"
@@ -51,6 +72,9 @@ def topic(spark, tmp_path):
         def reader(self, schema):
             return Reader(self.options)
 
+        def simpleStreamReader(self, schema):
+            return Subscriber(self.options)
+
         def writer(self, schema, overwrite):
             return Writer(self.options)
 
@@ -68,6 +92,25 @@ def test_captured_orders_are_sent_without_a_key_and_replay_as_messages(spark, to
     assert bag(parse_messages(messages).select(*ORDER_COLUMNS)) == bag(orders)
 
 
+def test_orders_go_from_a_database_through_the_topic_into_the_lake(spark, topic, tmp_path):
+    orders = [order(1), order(2, "-1"), order(3, created_at=at(days=1), item="🍜")]
+    url = f"jdbc:derby:{tmp_path / 'database'};create=true"
+    with session_setting(spark, "spark.orderflow.jdbc.url", url):
+        table = scratch_order_table(frame(spark, orders), empty=True)
+    sections = Settings.below(tmp_path).sections | {
+        "postgres": {"jdbc_url": url, "table": table.table},
+        "kafka": {"brokers": topic.brokers, "topic": topic.name, "connector": topic.connector},
+    }
+    del sections["topic_folder"]
+    (config := tmp_path / "settings.json").write_text(json.dumps(sections))
+
+    for rows in (orders[:2], [order(1, order_status="DELIVERED"), orders[2]]):
+        table.refill(frame(spark, rows))
+        assert cli.main(["run", "--config", str(config), "--once"]) == 0
+    assert topic.replay().count() == 3
+    assert bag(Settings(sections).lake(spark).read()) == bag([filed(orders[0]), filed(orders[2])])
+
+
 def test_given_options_override_the_defaults(spark):
     topic = KafkaTopic(spark, "broker.example.com:9092", "orders", {"startingOffsets": "latest"})
     assert topic.read_options()["startingOffsets"] == "latest"

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import random
 from collections import Counter
 from datetime import date
 
@@ -7,12 +8,15 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from orderflow.jobs.conversion import convert
 from orderflow.jobs.lake_reader import take_inventory
 from orderflow.plans.common import lake_orders
 from orderflow.plans.lake import partition_inventory, preview_rows
 from orderflow.schema import ORDER_SCHEMA, schema_of
-from orderflow.sources.files import Location
-from orderflow.sources.lake import FORMAT_OPTIONS, UNDATED_FOLDER, Lake, LakeError
+from orderflow.sources.files import Location, StorageError
+from orderflow.sources.lake import FORMAT_OPTIONS, UNDATED_FOLDER, Lake, LakeError, micro_batch_name
+from orderflow.sources.topic import FolderTopic
+from orderflow.streaming.routing import QuarantiningConsumer
 from tests.support import NOON, at, bag, data_files, filed, filed_frame, ids, order, records
 
 DAY_1, DAY_2 = NOON.date(), at(days=1).date()
@@ -84,6 +88,28 @@ def test_an_append_happens_once_and_any_reader_sees_it(spark, lake):
     assert ids(spark.read.parquet(lake.root.uri)) == [1, 2, 3, 4]
 
 
+def test_no_earlier_batch_is_appended_again_although_a_stream_keeps_one_mark(spark, lake, tmp_path):
+    names = ["by-hand", *(micro_batch_name("stream", batch_id) for batch_id in (8, 9, 10))]
+    for writer in (lake, Lake(spark, lake.root)):
+        for order_id, name in enumerate(names, start=4):
+            writer.append(filed_frame(spark, [order(order_id)]), name)
+    assert ids(lake.read()) == [1, 2, 3, 4, 5, 6, 7]
+    assert len([*(tmp_path / "lake/_changes/done").glob("stream*/*")]) == 1
+
+
+def test_jobs_that_rename_folders_refuse_an_object_store(spark, lake, tmp_path):
+    remote, rows = Lake(spark, "s3a://made-up-bucket/lake"), lake.read()
+    stream = FolderTopic(spark, tmp_path / "topic").subscribe()
+    for attempt in (
+        remote.release,
+        lambda: remote.append(rows, "first"),
+        lambda: remote.rewrite([FOLDER_1], lambda: rows),
+        lambda: QuarantiningConsumer(spark, remote.root).start(stream),
+    ):
+        with pytest.raises(StorageError, match="object store"):
+            attempt()
+
+
 @pytest.mark.parametrize("fatal_target", ["/pending/", "lake/date=2025-03-10", "/done/"])
 def test_an_interrupted_append_is_completed_by_its_retry(spark, lake, monkeypatch, fatal_target):
     rows = filed_frame(spark, [order(4), order(5, created_at=at(days=1))])
@@ -137,13 +163,39 @@ def test_a_rewrite_gives_way_to_rows_that_land_meanwhile(spark, lake):
     assert ids(lake.read()) == [1, 2, 3, 4]
 
 
-def test_a_rewrite_refuses_to_drop_columns_it_was_not_told_of(spark, lake):
-    wider = Lake(spark, lake.root, schema=schema_of(ORDER_SCHEMA, note=StringType()))
+@pytest.mark.parametrize("file_format", FORMAT_OPTIONS)
+def test_a_rewrite_refuses_to_drop_columns_it_was_not_told_of(spark, tmp_path, file_format):
+    lake = Lake(spark, tmp_path / "lake", file_format).create(filed_frame(spark, ORDERS))
+    wider = Lake(spark, lake.root, file_format, schema_of(ORDER_SCHEMA, note=StringType()))
     wider.append(filed_frame(spark, [order(4)]).withColumn("note", F.lit("ring")), "wider")
     with pytest.raises(LakeError, match="note"):
         renumber(lake, [FOLDER_1])
 
 
+def test_a_lake_survives_conversion_to_csv_and_back(spark, tmp_path):
+    dice = random.Random(0)
+    pieces = [*' \t\r\n,"\'\\#\x00\ufeff🍜', "\r\n", '""', "null", "\\N"]
+    texts = [None, *("".join(dice.choices(pieces, k=i % 5)) for i in range(2_000))]
+    rows = [order(i, item=text, order_status=dice.choice(texts)) for i, text in enumerate(texts)]
+    rows += [*ORDERS, dict.fromkeys(ORDER_SCHEMA.names), order(-(2**63), "-0.01")]
+    original = Lake(spark, tmp_path / "lake").create(filed_frame(spark, rows))
+    files = data_files(original.root)
+    as_csv, back = Lake(spark, tmp_path / "csv", "csv"), Lake(spark, tmp_path / "back")
+    convert(original, as_csv)
+    convert(as_csv, back)
+    assert bag(back.read_with_landing_time()) == bag(original.read_with_landing_time())
+    assert data_files(original.root) == files
+    assert all(data.startswith(b"order_id,") for data in data_files(as_csv.root).values())
+
+
+def test_a_conversion_that_changes_a_value_leaves_no_lake(spark, lake, tmp_path, monkeypatch):
+    monkeypatch.setitem(FORMAT_OPTIONS["csv"], "ignoreLeadingWhiteSpace", True)
+    as_csv = Lake(spark, tmp_path / "csv", "csv")
+    with pytest.raises(LakeError, match=FOLDER_1):
+        convert(lake, as_csv)
+    assert as_csv.folders() == []
+
+
 def test_the_inventory_counts_data_files_and_their_bytes(spark, lake):
     lake.append(filed_frame(spark, [order(4)]), "more")
     [folder] = records(take_inventory(lake).where(F.col("date") == DAY_1))

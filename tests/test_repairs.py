@@ -78,9 +78,14 @@ def test_no_file_anywhere_in_the_lake_holds_an_erased_name(spark, tmp_path):
     assert bag(lake.read()) == bag([filed(row | {"customer_name": None}) for row in rows])
 
 
-def test_without_landing_times_the_copy_in_the_older_file_stays(spark, tmp_path):
-    lake = Lake(spark, tmp_path / "lake").create(filed_frame(spark, [order(1, "20.00")]))
+@pytest.mark.parametrize("file_format", FORMAT_OPTIONS)
+@pytest.mark.parametrize("compacted", [False, True])
+def test_without_landing_times_the_older_copy_stays(spark, tmp_path, file_format, compacted):
+    lake = Lake(spark, tmp_path / "lake", file_format)
+    lake.create(filed_frame(spark, [order(1, "20.00")]))
     lake.append(filed_frame(spark, [order(1, "5.00")]), "later")
+    if compacted:
+        compaction.compact(lake)
     repairs.deduplicate(lake)
     assert records(lake.read()) == [filed(order(1, "20.00"))]
 

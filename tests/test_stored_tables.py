@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import random
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from orderflow.jobs.daily_totals import DailyTotals
 from orderflow.jobs.loading import load_inserts
 from orderflow.jobs.replica import OrderReplica
+from orderflow.operators.id_sets import covering_ranges, in_ranges
 from orderflow.plans.derived_tables import CHANGE_LOG_MERGE_SQL
 from orderflow.sources.keyed_table import KeyedTable
 from orderflow.sources.orders import FileSource
 from orderflow.sources.tables import TABLE_SCHEMAS, change_log, lake_rows, source_orders
-from tests.support import NOON, at, bag, frame, order, records, run_sql
+from tests.support import NOON, at, bag, frame, order, physical_plan, records, run_sql
 
 COUNTS = "order_id bigint, copies bigint"
 FAR_ID = 5 << 20
@@ -47,7 +51,7 @@ def test_folding_bounds_the_versions_and_deletes_only_those_of_this_run(spark, t
     for version in range(1, 9):
         table.upsert(ones(spark, 1), version)
     assert as_dict(table.read()) == {1: 9}
-    assert "0_to_0" in table.root.names() and len(table.root.names()) <= 5
+    assert (table.root / "_retired").names() == ["0_to_0"] and len(table.root.names()) <= 4
 
 
 def test_small_upserts_do_not_rewrite_a_large_table(spark, tmp_path):
@@ -68,6 +72,26 @@ def test_a_lookup_opens_only_the_shards_of_its_keys(spark, tmp_path):
     assert all("shard=5" in path for path in found.inputFiles())
 
 
+def test_stray_ids_do_not_widen_what_is_read_for_a_batch(spark, tmp_path):
+    strays = random.Random(0).sample(range(-(10**9), 10**9), 200)
+    ranges = covering_ranges(ones(spark, *range(10**9, 10**9 + 100_000), *strays, None))
+    assert sum(high - low + 1 for low, high in ranges) == 100_200
+
+    source = FileSource(spark, tmp_path)
+    source.append(frame(spark, [order(stray + step) for stray in strays for step in (0, 1)]), "all")
+    found = source.read_ids(ranges)
+    assert sorted(row.order_id for row in found.collect()) == sorted(strays)
+    assert re.search(r"PushedFilters: \[.*order_id", physical_plan(found))
+
+
+def test_ranges_stay_few_and_cover_all_ids_however_scattered(spark):
+    scattered = spark.range(40_000).select(F.xxhash64("id").alias("order_id"))
+    ranges = covering_ranges(scattered.union(ones(spark, -(2**63), 2**63 - 1).drop("copies")))
+    assert len(ranges) <= 256 and (ranges[0][0], ranges[-1][1]) == (-(2**63), 2**63 - 1)
+    assert scattered.where(in_ranges(ranges)).count() == 40_000
+    assert covering_ranges(ones(spark)) == []
+
+
 def test_refreshing_totals_again_changes_nothing(spark, awkward_tables, tmp_path):
     lake = lake_rows(spark, awkward_tables)
     DailyTotals(spark, tmp_path).refresh(lake)

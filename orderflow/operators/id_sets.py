@@ -32,6 +32,12 @@ def id_shard(shards: int) -> Column:
     return F.pmod(F.shiftright("order_id", _RUN_SHIFT), shards)
 
 
+def shards_of(ranges: Sequence[IdRange], shards: int) -> set[int]:
+    """Every ``id_shard`` that an id in these ranges can have."""
+    runs = (range(low >> _RUN_SHIFT, (high >> _RUN_SHIFT) + 1) for low, high in ranges)
+    return {run % shards for spanned in runs for run in spanned[:shards]}
+
+
 def covering_ranges(orders: DataFrame) -> list[IdRange]:
     """Ascending ranges that cover these orders' ids, by which a scan can skip the rest.
 

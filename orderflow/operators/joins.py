@@ -13,6 +13,9 @@ from orderflow.session import shuffle_partitions
 _COUNTERS, _MAX_HOT_KEYS = 20_000, 1_000
 _SAMPLED_SHARE = 0.05
 
+# A key that is sampled no more often than this is not worth a copy of its lookup rows in each task.
+_TOO_FEW_SAMPLES = 8
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size for ``rows`` is within the session's broadcast threshold.
@@ -45,7 +48,7 @@ def find_hot_keys(rows: DataFrame, on: Sequence[str]) -> list[int]:
     commonest = F.call_function("approx_top_k", key, F.lit(_MAX_HOT_KEYS), F.lit(_COUNTERS))
     row_count, counted = rows.sample(_SAMPLED_SHARE, seed=0).agg(F.count("*"), commonest).first()
     task_share = row_count / shuffle_partitions(rows.sparkSession)
-    return [key_hash for key_hash, count in counted if count > task_share / 2]
+    return [key_hash for key_hash, count in counted if count > max(task_share / 2, _TOO_FEW_SAMPLES)]
 
 
 def salted_join(

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from orderflow.operators.id_sets import covering_ranges, id_shard, in_ranges
+from orderflow.operators.id_sets import covering_ranges, id_shard, in_ranges, shards_of
 from orderflow.operators.joins import fits_broadcast
 from orderflow.operators.layout import gather_by
 from orderflow.session import literal_table, prunable_timestamps
@@ -106,9 +106,9 @@ class KeyedTable:
         """The table's rows for these keys, which are distinct and not null."""
         spans = self._live_spans()
         if spans and self.sharded:
-            numbers = keys.select(id_shard(_SHARDS)).distinct().collect()
-            shards = {f"shard={number}" for (number,) in numbers}
-            stored = self._scan(spans, shards).where(in_ranges(covering_ranges(keys)))
+            ranges = covering_ranges(keys)
+            shards = {f"shard={number}" for number in shards_of(ranges, _SHARDS)}
+            stored = self._scan(spans, shards).where(in_ranges(ranges))
         else:
             stored = self._scan(spans)
         return self.merge(stored.join(keys.select(*self.keys), self.keys, "left_semi"))

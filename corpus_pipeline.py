@@ -49,11 +49,12 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     Repeats keep their id. One document per source may be cut short at the budget, and its
     ``n_chars`` says so. Texts without words are left out.
     """
-    epoch = spare_name(docs, "epoch")
-    mixed = weighted_mix(docs).rows(epoch).drop(epoch)
-    if "n_chars" not in docs.columns:
-        return mixed
-    return mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    epoch, whole, length = spare_name(docs, "epoch"), spare_name(docs, "whole"), F.length("text")
+    mixed = weighted_mix(docs.withColumn(whole, length)).rows(epoch)
+    if "n_chars" in docs.columns:
+        shortened = F.when(length < F.col(whole), length.cast(docs.schema["n_chars"].dataType))
+        mixed = mixed.withColumn("n_chars", F.coalesce(shortened, "n_chars"))
+    return mixed.drop(epoch, whole)
 
 
 def split_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

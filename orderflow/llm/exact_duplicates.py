@@ -81,6 +81,7 @@ class SnapshotStore:
         """Every row of every snapshot, with the largest id among the rows that have its text.
 
         The columns are ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
+        ``kept`` goes by the id, so it holds for each repeat of the row that stays.
         """
         stored = [self._read(name, "members") for name in self.folder.names()]
         nothing = literal_table(self.spark, [], _SCHEMAS["members"])

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.llm.arrays import bounds_of, ngram_hashes, pack, runs, slices, split_words
-from orderflow.operators.joins import find_hot_keys, salted_join
+from orderflow.operators.joins import find_hot_keys, fits_broadcast, salted_join
 
 
 def shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -56,7 +56,8 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> Dat
     joined = pairs
     for end, name in (("src", "a"), ("dst", "b")):
         lookup = sets.select(F.col("node").alias(end), F.col("shingles").alias(name))
-        joined = salted_join(joined, lookup, [end], find_hot_keys(pairs, [end]))
+        hot_nodes = [] if fits_broadcast(sets) else find_hot_keys(pairs, [end])
+        joined = salted_join(joined, lookup, [end], hot_nodes)
     return joined.mapInArrow(confirm, "src bigint, dst bigint")
 
 

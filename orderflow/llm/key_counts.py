@@ -25,14 +25,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderflow.llm.arrays import pack, runs, unpack
+from orderflow.llm.arrays import bounds_of, pack, runs, unpack
 from orderflow.session import shuffle_partitions
 
 CHUNK_BYTES = 4 << 20
 KEYS_PER_SHARD = 1_500_000
 
-_QUESTIONS = "chunk bigint, role string, shard bigint, keys binary, counts binary"
-_ANSWERS = "chunk bigint, shard bigint, tally string, counts binary, distinct_keys bigint"
+# Most counts are small and travel as one byte. This one says that the count is among the large.
+_LARGE = 255
+_COUNTS = "small_counts binary, large_counts binary"
+_QUESTIONS = f"chunk bigint, role string, shard bigint, keys binary, {_COUNTS}"
+_ANSWERS = f"chunk bigint, shard bigint, tally string, {_COUNTS}, distinct_keys bigint"
 
 
 class Tally(NamedTuple):
@@ -82,8 +85,21 @@ def apply_counts(
 def counts_of(keys: np.ndarray, answers: pa.Table, tally: str) -> np.ndarray:
     """The tally's count for each of a chunk's ``keys``, which are those that it asked about."""
     own = answers.filter(pc.equal(answers["tally"], tally)).sort_by("shard")
-    counts, _ = unpack(own["counts"], np.int64)
-    return counts[np.unique(keys, return_inverse=True)[1]]
+    return _unpack_counts(own)[np.unique(keys, return_inverse=True)[1]]
+
+
+def _pack_counts(counts: np.ndarray, bounds: np.ndarray) -> dict[str, pa.Array]:
+    is_large = counts >= _LARGE
+    return {
+        "small_counts": pack(counts.clip(max=_LARGE).astype(np.uint8), bounds),
+        "large_counts": pack(counts[is_large], bounds_of(is_large)[bounds]),
+    }
+
+
+def _unpack_counts(rows: pa.Table) -> np.ndarray:
+    counts = unpack(rows["small_counts"], np.uint8)[0].astype(np.int64)
+    counts[counts == _LARGE] = unpack(rows["large_counts"], np.int64)[0]
+    return counts
 
 
 def _questions(chunk: pa.RecordBatch, sorted_keys: np.ndarray, shards: int) -> pa.RecordBatch:
@@ -97,14 +113,14 @@ def _questions(chunk: pa.RecordBatch, sorted_keys: np.ndarray, shards: int) -> p
             "role": pa.repeat(chunk["role"][0], len(bounds) - 1),
             "shard": shard[bounds[:-1]],
             "keys": pack(keys, bounds),
-            "counts": pack(np.diff(repeats).astype(np.int32), bounds),
+            **_pack_counts(np.diff(repeats), bounds),
         }
     )
 
 
 def _answers(questions: pa.Table, tallies: Sequence[Tally]) -> Iterator[pa.Table]:
     keys, bounds = unpack(questions["keys"], np.uint64)
-    counts, _ = unpack(questions["counts"], np.int32)
+    counts = _unpack_counts(questions)
     places = np.unique(keys, return_inverse=True)[1]
     roles = questions["role"].to_numpy()
     for tally in tallies:
@@ -119,7 +135,7 @@ def _answers(questions: pa.Table, tallies: Sequence[Tally]) -> Iterator[pa.Table
                 "chunk": questions["chunk"],
                 "shard": questions["shard"],
                 "tally": pa.repeat(tally.name, len(questions)),
-                "counts": pack(totals[places], bounds),
+                **_pack_counts(totals[places], bounds),
                 "distinct_keys": distinct,
             }
         ).filter(is_told)

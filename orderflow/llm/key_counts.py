@@ -9,8 +9,8 @@ of a few megabytes, and three steps move packed arrays:
 
 However frequent a key is, a chunk sends it once. Nothing is broadcast, pruned or collected.
 
-A table of chunks must be stored. It has a unique ``chunk`` number, a ``role`` that says which
-tallies the chunk takes part in, and whatever columns its keys are made from.
+A chunk has a ``role``, which says what tallies it takes part in, and whatever columns its keys are
+made from.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.llm.arrays import bounds_of, pack, runs, unpack
+from orderflow.llm.storage import Workspace
 from orderflow.session import shuffle_partitions
 
 CHUNK_BYTES = 4 << 20
@@ -34,8 +35,8 @@ KEYS_PER_SHARD = 1_500_000
 # Most counts are small and travel as one byte. This one says that the count is among the large.
 _LARGE = 255
 _COUNTS = "small_counts binary, large_counts binary"
-_QUESTIONS = f"chunk bigint, role string, shard bigint, keys binary, {_COUNTS}"
-_ANSWERS = f"chunk bigint, shard bigint, tally string, {_COUNTS}, distinct_keys bigint"
+_QUESTIONS = f"chunk int, role string, shard bigint, keys binary, {_COUNTS}"
+_ANSWERS = f"chunk int, shard bigint, tally string, {_COUNTS}, distinct_keys bigint"
 
 
 class Tally(NamedTuple):
@@ -46,6 +47,18 @@ class Tally(NamedTuple):
     told: Sequence[str]
 
 
+def store_chunks(chunks: DataFrame, work: Workspace) -> DataFrame:
+    """Store the chunks, and give each a ``chunk`` number.
+
+    The first chunks of all tasks come first, then the second ones, and so on. Neighbours are thus
+    of a like size, and dealing them out in turn gives even tasks.
+    """
+    stored = work.store(chunks.withColumn("chunk", F.monotonically_increasing_id()))
+    task, place = F.shiftright("chunk", 33), F.col("chunk") % 2**33
+    tasks = (stored.agg(F.max(task)).first()[0] or 0) + 1
+    return stored.withColumn("chunk", (place * tasks + task).cast("int"))
+
+
 def count_keys(
     chunks: DataFrame,
     keys_of: Callable[[pa.RecordBatch], np.ndarray],
@@ -79,7 +92,9 @@ def apply_counts(
     schema: str,
 ) -> DataFrame:
     """Call ``work`` with each chunk and its answers, which it reads through ``counts_of``."""
-    return chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(work, schema)
+    tasks = shuffle_partitions(chunks.sparkSession)
+    own, told = (side.repartitionById(tasks, "chunk") for side in (chunks, answers))
+    return own.groupBy("chunk").cogroup(told.groupBy("chunk")).applyInArrow(work, schema)
 
 
 def counts_of(keys: np.ndarray, answers: pa.Table, tally: str) -> np.ndarray:

@@ -35,6 +35,7 @@ from orderflow.llm.key_counts import (
     count_keys,
     counts_of,
     distinct_keys,
+    store_chunks,
 )
 from orderflow.llm.storage import Workspace, store
 
@@ -101,8 +102,7 @@ def score_corpus(
     role = F.when(is_training, F.when(is_deleted, _DELETED).otherwise(_RETAINED)).otherwise(_SCORED)
     texts = documents.select(doc_id(), role.alias("role"), whole_text())
     with Workspace() as work:
-        chunks = texts.mapInArrow(_make_chunks, _CHUNKS)
-        chunks = work.store(chunks.withColumn("chunk", F.monotonically_increasing_id()))
+        chunks = store_chunks(texts.mapInArrow(_make_chunks, _CHUNKS), work)
         retained = _extent(chunks, _RETAINED, [_RETAINED])
         training = _extent(chunks, _TRAINING, [_RETAINED, _DELETED])
         total = _extent(chunks, "all", _ROLES).tokens

@@ -21,7 +21,14 @@ from pyspark.sql import functions as F
 
 from orderflow.llm.arrays import owners, pack, slices, unpack
 from orderflow.llm.columns import with_entry
-from orderflow.llm.key_counts import CHUNK_BYTES, Tally, apply_counts, count_keys, counts_of
+from orderflow.llm.key_counts import (
+    CHUNK_BYTES,
+    Tally,
+    apply_counts,
+    count_keys,
+    counts_of,
+    store_chunks,
+)
 from orderflow.llm.storage import Workspace
 from orderflow.operators.joins import join_lookup
 
@@ -43,8 +50,7 @@ def prefix_postings(sets: DataFrame, threshold: Fraction, work: Workspace) -> Da
     def prefixes(chunk: pa.Table, answers: pa.Table) -> pa.Table:
         return _prefixes(chunk, answers, threshold)
 
-    chunks = sets.mapInArrow(_make_chunks, _CHUNKS)
-    chunks = work.store(chunks.withColumn("chunk", F.monotonically_increasing_id()))
+    chunks = store_chunks(sets.mapInArrow(_make_chunks, _CHUNKS), work)
     total = chunks.agg(F.sum("n_shingles")).first()[0] or 0
     frequencies = count_keys(chunks, _shingles, [_FREQUENCY], total)
     postings = work.store(apply_counts(chunks, frequencies, prefixes, _POSTINGS))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from orderflow.llm.columns import document_hash, spare_name, with_entry
 from orderflow.llm.storage import Workspace, store, write_table
 from orderflow.operators.ordered import OrderedGroups, row_number
+from orderflow.session import shuffle_partitions
 from orderflow.sources.files import PathLike
 
 SHARD_BYTES = 64 << 20
@@ -42,15 +43,7 @@ def assign_shards(documents: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFra
     overfill a bucket it goes on in overflow shards, named with "-0", "-1" and so on. An empty table
     has no shards.
     """
-    directory = build_directory(documents, max_bytes)
-    name = spare_name(documents, "bucket")
-    placed = with_entry(documents, name, _prefix(_address(), directory.depth), directory.slots)
-    bucket = F.col(name)
-    columns = _shard_columns(bucket, F.lit(""), bucket["bytes"])
-    if directory.slots.where("overflows").isEmpty():
-        return placed.withColumns(columns).drop(name)
-    fitting = placed.where(~bucket["overflows"]).withColumns(columns).drop(name)
-    return fitting.union(_overflow_shards(placed.where(bucket["overflows"]), name, max_bytes))
+    return _place(documents, build_directory(documents, max_bytes), max_bytes)
 
 
 def write_shards(documents: DataFrame, path: PathLike, max_bytes: int = SHARD_BYTES) -> DataFrame:
@@ -58,7 +51,14 @@ def write_shards(documents: DataFrame, path: PathLike, max_bytes: int = SHARD_BY
 
     Rows lie in the order of their addresses, which shuffles them. ``path`` must not exist yet.
     """
-    sharded = assign_shards(documents, max_bytes).repartition("shard")
+    directory = build_directory(documents, max_bytes)
+    # The bits of a shard's name give it a task of its own, where a hash would give some several.
+    width = max(0, directory.slots.select("bucket").distinct().count() - 1).bit_length()
+    bits, page = (F.regexp_extract("shard", r"h([01]*)-?(\d*)", group) for group in (1, 2))
+    place = F.conv(F.concat(F.lit("0"), F.rpad(bits, width, "0")), 2, 10).cast("int")
+    task = place + F.concat(F.lit("0"), page).cast("int")
+    tasks = max(2**width, shuffle_partitions(documents.sparkSession))
+    sharded = _place(documents, directory, max_bytes).repartitionById(tasks, task)
     return write_table(sharded.sortWithinPartitions("shard", _address()), path, ["shard"])
 
 
@@ -84,6 +84,17 @@ def build_directory(documents: DataFrame, max_bytes: int = SHARD_BYTES) -> Direc
         return Directory(most, store(found))
 
 
+def _place(documents: DataFrame, directory: Directory, max_bytes: int) -> DataFrame:
+    name = spare_name(documents, "bucket")
+    placed = with_entry(documents, name, _prefix(_address(), directory.depth), directory.slots)
+    bucket = F.col(name)
+    columns = _shard_columns(bucket, F.lit(""), bucket["bytes"])
+    if directory.slots.where("overflows").isEmpty():
+        return placed.withColumns(columns).drop(name)
+    fitting = placed.where(~bucket["overflows"]).withColumns(columns).drop(name)
+    return fitting.union(_overflow_shards(placed.where(bucket["overflows"]), name, max_bytes))
+
+
 def _address() -> Column:
     bits = F.shiftrightunsigned(document_hash(), 64 - _ADDRESS_BITS)
     return bits.bitwiseOR(_ROOT << _ADDRESS_BITS)

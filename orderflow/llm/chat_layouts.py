@@ -97,9 +97,9 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
     """To each JSON ``record``, add its ``paths``, ``fingerprint``, ``layout`` and ``turns``.
 
     A turn has a ``role`` and a ``text``, neither of them null. Fields that the layout does not name
-    are ignored, and a null field counts as absent. A record that is null, is not valid JSON or fits
-    no layout stays, with null turns. ``layout_census`` shows what those look like. Rows are mapped
-    one by one, so repeated ones stay too. An empty table gives no rows.
+    are ignored, and a null field counts as absent. A record that is null, fits no layout, or is
+    not JSON that Spark's variant type can hold stays, with null turns. ``layout_census`` shows what
+    those look like. Rows are mapped one by one, so repeated ones stay. An empty table gives none.
     """
     if len({layout.name for layout in layouts}) != len(layouts) or not layouts:
         raise ValueError("there must be layouts, each with a name of its own")

@@ -30,7 +30,7 @@ def forecast_week(
     """``forecast_orders`` for the week from ``first_day``, learned only from ``days`` before it.
 
     The forecast aims at the median, which for small counts lies below the mean: a name that has
-    been used once or twice is forecast no orders.
+    been used once or twice is forecast no orders. Without recent weeks, all history counts.
     """
     age = F.datediff(F.lit(first_day), "date")
     history = days.where(age > 0).withColumn(
@@ -38,7 +38,8 @@ def forecast_week(
     )
     market = history.agg(F.sum("weight")).first()[0] or 1.0
     shares = history.groupBy("restaurant_name").agg((F.sum("weight") / market).alias("share"))
-    volumes = _weekday_volumes(history.where(age <= recent_weeks * WEEK))
+    recent = history.where(age <= recent_weeks * WEEK)
+    volumes = _weekday_volumes(history if recent.isEmpty() else recent)
 
     week = [first_day + timedelta(days=ahead) for ahead in range(WEEK)]
     mean = F.col("share") * F.get(F.lit(volumes), F.weekday("date"))

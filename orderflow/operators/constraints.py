@@ -75,13 +75,14 @@ def accepted_orders(inserts: DataFrame, rejections: DataFrame, last_id: int) ->
         .agg(F.min("submitted_at").alias("default_time"), F.count("rule").alias("broken"))
         .where(F.col("broken") == 0)
     )
-    rows = join_lookup(inserts, materialize(statements), ["statement_id"]).withColumns(
+    accepted = join_lookup(inserts, materialize(statements), ["statement_id"]).withColumns(
         {
             "amount": F.col("amount").try_cast(MONEY),
             "created_at": F.coalesce("created_at", "default_time"),
         }
     )
-    unnumbered = OrderedGroups.of(rows.where(~has_id()), [], ["line_id"], sample_from=inserts)
+    rows = materialize(accepted.select("line_id", *ORDER_COLUMNS))
+    unnumbered = OrderedGroups.of(rows.where(~has_id()), [], ["line_id"])
     numbered = unnumbered.scan(serial=row_number()).rows()
     drawn = numbered.withColumn("order_id", F.col("serial") + last_id)
     return rows.where(has_id()).select(*ORDER_COLUMNS).union(drawn.select(*ORDER_COLUMNS))

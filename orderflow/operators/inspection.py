@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderflow.functions.money import total
-from orderflow.operators.ordered import OrderedGroups, group_sum, next_row, row_number
+from orderflow.operators.ordered import OrderedGroups, next_row, row_number
 
 _AFTER_ALL_TIMES = 2**63 - 1
 
@@ -91,11 +91,10 @@ def _time_order() -> list[Column]:
 
 def with_time_positions(orders: DataFrame) -> DataFrame:
     """Number all orders from the oldest and from the newest. Undated ones count as newest."""
-    numbered = OrderedGroups.of(orders, [], _time_order()).scan(
-        position_asc=row_number(), _rows=group_sum(F.lit(1))
-    )
-    from_the_end = F.col("_rows") + 1 - F.col("position_asc")
-    return numbered.rows().withColumn("position_desc", from_the_end).drop("_rows")
+    count = orders.count()
+    in_order = OrderedGroups.of(orders, [], _time_order(), row_count=count)
+    numbered = in_order.scan(position_asc=row_number()).rows()
+    return numbered.withColumn("position_desc", count + 1 - F.col("position_asc"))
 
 
 def cursor_pages(orders: DataFrame, page_size: int) -> DataFrame:

@@ -120,17 +120,18 @@ class OrderedGroups:
         keys: Sequence[str],
         order: Sequence[ColumnOrName],
         sample_from: DataFrame | None = None,
+        row_count: int | None = None,
     ) -> OrderedGroups:
         """Group by ``keys``, which may be none, and sort ascending by ``order``.
 
         The order is given as whole numbers that are never null and together tell the rows of a
         group apart. ``sample_from`` names cheaper rows with the same keys and order to sample,
-        such as those that ``rows`` was aggregated from.
+        such as those that ``rows`` was aggregated from. A known ``row_count`` saves a pass.
         """
         group = F.xxhash64(*keys) if keys else F.lit(0)
         position = {_GROUP: group, _PLACE: _sortable_bytes([group, *order] if keys else order)}
         sampled = rows if sample_from is None else sample_from
-        cuts = _cut_points(sampled.withColumns(position).select(*position))
+        cuts = _cut_points(sampled.withColumns(position).select(*position), row_count)
         sliced = _with_slice(rows.withColumns(position), [place for _, place in cuts])
         return cls(sliced, list(keys), sorted({group for group, _ in cuts}))
 
@@ -172,10 +173,10 @@ def _sortable_bytes(numbers: Sequence[ColumnOrName]) -> Column:
     return F.unhex(F.concat(*(F.lpad(F.hex(number), 16, "0") for number in unsigned)))
 
 
-def _cut_points(positions: DataFrame) -> list[tuple[int, bytes]]:
+def _cut_points(positions: DataFrame, row_count: int | None) -> list[tuple[int, bytes]]:
     """The group and place at which each slice begins, ascending. Small groups are not cut."""
     slices = min(max(2 * shuffle_partitions(positions.sparkSession), MIN_SLICES), MAX_SLICES)
-    fraction = min(1.0, slices * SAMPLES_PER_SLICE / max(1, positions.count()))
+    fraction = min(1.0, slices * SAMPLES_PER_SLICE / max(1, row_count or positions.count()))
     sample = sorted(map(tuple, positions.sample(fraction, seed=0).collect()))
     cuts = set()
     for _, members in groupby(sample, key=lambda position: position[0]):

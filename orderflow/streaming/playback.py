@@ -16,14 +16,15 @@ from pyspark.sql.streaming import StreamingQuery
 from orderflow.functions.times import utc_date
 from orderflow.operators.layout import gather_by
 from orderflow.schema import PUBLISH_ORDER
-from orderflow.session import prunable_timestamps, shuffle_partitions
+from orderflow.session import prunable_timestamps
 from orderflow.sources.scratch import scratch_folder
 from orderflow.sources.topic import FolderTopic
 
 # The interval for a stream that is to take each part as soon as it is there.
 WITHOUT_PAUSE = timedelta(0)
 
-MESSAGES_PER_BATCH = 100_000_000
+MESSAGES_PER_BATCH = 1_000_000_000
+_MESSAGES_PER_FILE = 250_000
 
 
 class Playback:
@@ -42,8 +43,9 @@ class Playback:
         cls, messages: DataFrame, min_batches: int, batch_size: int = MESSAGES_PER_BATCH
     ) -> Playback:
         """Consecutive parts of about equal size, which is at most about ``batch_size`` messages."""
-        batches = max(min_batches, math.ceil(messages.count() / batch_size))
-        files_each = math.ceil(shuffle_partitions(messages.sparkSession) / min_batches)
+        count = messages.count()
+        batches = max(min_batches, math.ceil(count / batch_size))
+        files_each = count // (batches * _MESSAGES_PER_FILE) + 1
         ranges = messages.repartitionByRange(batches * files_each, *PUBLISH_ORDER)
         return cls(ranges.withColumn("part", F.floor(F.spark_partition_id() / files_each)))
 

@@ -1,18 +1,28 @@
 from __future__ import annotations
 
 import os
+import sys
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward_tables import write_awkward_tables
 
+# Thousands of tiny jobs gain nothing from the optimising compiler, and start a process per file.
+_JVM_OPTIONS = (
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+    " -Djdk.lang.Process.launchMechanism=" + ("vfork" if sys.platform == "linux" else "posix_spawn")
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.driver.memory", "2g")
+        .config("spark.driver.extraJavaOptions", _JVM_OPTIONS)
+        .config("spark.sql.ui.explainMode", "simple")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))

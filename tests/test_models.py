@@ -110,6 +110,11 @@ def test_the_forecast_does_not_look_ahead(spark, small_tables):
     assert bag(forecast_week(days, first_day)) == bag(blind)
 
 
+def test_the_forecast_falls_back_on_old_history(spark):
+    days = daily_orders(frame(spark, [order(number) for number in range(9)]))
+    assert {row.forecast_orders for row in forecast_week(days, date(2026, 1, 5)).collect()} == {9}
+
+
 def test_segments_are_tight_and_hold_their_nearest_customers(spark, medium_tables):
     customers = table(predictions.customer_segments(spark, medium_tables))
     features = customers[list(FEATURES)].to_numpy()

@@ -6,6 +6,7 @@ import inspect
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from orderflow.plans.catalog import all_queries
 from tests.support import bag, physical_plan, run_sql
@@ -19,10 +20,26 @@ SQL = {
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
+def assert_scalable(rows):
+    plan = physical_plan(rows)
+    assert not [step for step in UNSCALABLE_STEPS if step in plan]
+
+
+@pytest.fixture
+def checked_writes(monkeypatch):
+    """Hold the plan of every table that a query writes on its way to the same standard."""
+    begin = DataFrameWriter.__init__
+
+    def check_and_begin(writer, rows):
+        assert_scalable(rows)
+        begin(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", check_and_begin)
+
+
 def assert_matches_sql(spark, name, data_dir):
     result, expected = QUERIES[name](spark, data_dir), run_sql(data_dir, SQL[name])
-    plan = physical_plan(result)
-    assert not [step for step in UNSCALABLE_STEPS if step in plan]
+    assert_scalable(result)
     assert result.columns == expected.column_names
     assert bag(result) == bag(expected)
 
@@ -32,6 +49,7 @@ def test_on_exported_tables(spark, small_tables, name):
     assert_matches_sql(spark, name, small_tables)
 
 
+@pytest.mark.usefixtures("checked_writes")
 @pytest.mark.parametrize("name", SQL)
 def test_on_awkward_tables_too_large_to_broadcast(spark, awkward_tables, no_broadcast, name):
     assert_matches_sql(spark, name, awkward_tables)

@@ -38,7 +38,9 @@ def test_the_newest_orders_need_no_full_sort(spark, small_tables):
 
 def test_cleaning_parses_each_message_once_and_shuffles_nothing(spark, small_tables):
     plan = physical_plan(clean_orders(topic_messages(spark, small_tables)))
-    assert plan.count("from_json(StructField") == 1
+    # Besides, the amount alone is read again in the rare case that its rounding is in doubt.
+    parses = re.findall(r"(THEN )?from_json\(StructField\((\w+)", plan)
+    assert parses == [("", "order_id"), ("THEN ", "amount")]
     assert "Exchange" not in plan
 
 

@@ -14,7 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.operators.joins import find_hot_keys, join_lookup, salted_join
-from orderflow.sources.scratch import LatestTable, materialize
+from orderflow.sources.scratch import LatestTable, materialize, scratch_draft
+
+# From edges and a seed: for each ``node``, nodes that it can reach (``component``) with their
+# ``draw``, a random number that depends only on that node and the seed.
+Offers = Callable[[DataFrame, int], DataFrame]
 
 _STEPS_PER_CHECK = 7
 
@@ -22,27 +26,28 @@ _STEPS_PER_CHECK = 7
 _TRAIL = [f"score_{step}" for step in range(_STEPS_PER_CHECK + 1)]
 
 
-def connected_components(
-    edges: DataFrame, finish: Callable[[DataFrame], DataFrame] | None = None, finish_at: int = 0
-) -> DataFrame:
+def connected_components(edges: DataFrame, offers: Offers | None = None) -> DataFrame:
     """For every ``node`` with an edge to another, a ``component`` shared by all it can reach.
 
-    Uses randomised contraction (Bögeholz, Brand and Todor, 2020): each node joins the neighbour
-    that hashes least, and the graph shrinks by a constant factor each time, even on a long chain.
-    The last steps have little to do, so ``finish`` may label the graph in their place, once it has
-    at most ``finish_at`` edges.
+    Uses randomised contraction (Bögeholz, Brand and Todor, 2020): each node joins the one that
+    draws least among those it is offered, and the graph shrinks by a constant factor each time,
+    even on a long chain. By default a node is offered itself and its neighbours. ``offers`` that
+    reach further take fewer steps to the same components.
     """
-    contractions, graph = [], LatestTable("edges")
+    contractions, graph, labelled = [], LatestTable("edges"), LatestTable("labels")
     edges = graph.store(_between_different_nodes(edges))
-    while edges.count() > (finish_at if finish else 0):
-        choices = materialize(_least_neighbours(edges, seed=len(contractions)))
-        contractions.append(choices)
+    while not edges.isEmpty():
+        offered = (offers or _lesser_ends)(edges, len(contractions)).groupBy("node")
+        draft = scratch_draft(edges.sparkSession, "choices")
+        choices = materialize(offered.agg(F.min_by("component", "draw").alias("component")), draft)
+        contractions.append((choices, draft))
         moved = _replace(_replace(edges, "src", choices), "dst", choices)
         edges = graph.store(_between_different_nodes(moved))
 
-    labels = materialize(finish(edges)) if finish else edges.toDF("node", "component")
-    for choices in reversed(contractions):
-        labels = materialize(_replace(choices, "component", labels))
+    labels = edges.toDF("node", "component")
+    for choices, draft in reversed(contractions):
+        labels = labelled.store(_replace(choices, "component", labels))
+        draft.discard()
     return labels
 
 
@@ -51,14 +56,14 @@ def _between_different_nodes(edges: DataFrame) -> DataFrame:
     return edges.where(F.col("src") != F.col("dst")).select(*ends).distinct()
 
 
-def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the one among itself and its neighbours that hashes least."""
+def _lesser_ends(edges: DataFrame, seed: int) -> DataFrame:
+    """Offer both ends of each edge the end that draws less."""
     ends = [
-        F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("node"))
+        F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("component"))
         for end in ("src", "dst")
     ]
-    per_node = edges.withColumn("node", F.explode(F.array("src", "dst"))).groupBy("node")
-    return per_node.agg(F.min(F.least(*ends))["node"].alias("component"))
+    node = F.explode(F.array("src", "dst")).alias("node")
+    return edges.select(node, F.least(*ends).alias("lesser")).select("node", "lesser.*")
 
 
 def _replace(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:

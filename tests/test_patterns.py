@@ -13,6 +13,8 @@ from orderflow.operators.baskets import frequent_sets
 from orderflow.operators.graphs import connected_components, page_rank
 from orderflow.operators.restaurants import spelling_clusters
 from orderflow.plans import sales
+from orderflow.sources.files import Draft
+from orderflow.sources.scratch import run_folder
 from orderflow.sources.tables import source_orders
 from tests.support import at, bag, frame, order, records
 
@@ -111,6 +113,16 @@ def test_long_chains_become_one_component_each(spark):
     assert sorted(members.values()) == [[*range(0, 302, 2)], [*range(1, 302, 2)]]
 
 
+def test_contraction_leaves_no_tables_of_its_steps_behind(spark):
+    def tables():
+        return {draft.name for draft in Draft.all_below(run_folder(spark))}
+
+    before = tables()
+    labels = connected_components(spark.range(12).selectExpr("id AS src", "id + 1 AS dst"))
+    assert sorted(name.split("-")[0] for name in tables() - before) == ["edges", "labels"]
+    assert [row["count"] for row in labels.groupBy("component").count().collect()] == [13]
+
+
 def solved_page_rank(nodes, weights):
     flow = np.zeros((len(nodes), len(nodes)))
     for (src, dst), weight in weights.items():

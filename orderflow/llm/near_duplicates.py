@@ -10,6 +10,7 @@ No link is false. Two similar documents stay apart only if no tree puts them in
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from fractions import Fraction
 
@@ -19,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderflow.llm.arrays import pack, slices
+from orderflow.llm.arrays import pack, scramble, slices
 from orderflow.llm.columns import doc_id, rows_among, rows_except, whole_text, with_entry
 from orderflow.llm.lsh_forest import Forest, neighbours, signatures
 from orderflow.llm.prefix_filter import hub_pairs, open_pairs, prefix_postings
@@ -27,8 +28,8 @@ from orderflow.llm.shingles import packed_shingles, shingle_sets, similar_pairs
 from orderflow.llm.storage import Workspace, store
 from orderflow.operators.graphs import connected_components
 
-# The links are contracted across the cluster until one task can finish so many.
-_LINKS_PER_TASK = 1_000_000
+# A task joins about this many links among themselves, which saves steps across the cluster.
+_LINKS_PER_TASK = 250_000
 
 
 def near_duplicate_groups(
@@ -124,30 +125,42 @@ def _connect(
     postings = prefix_postings(sets.join(crowd, "node", "left_semi"), threshold, work)
     tried = work.store(proposed.where(~is_crowded).union(hub_pairs(postings)).distinct())
     links = copies.union(work.store(similar_pairs(tried, sets, threshold)))
-    groups = _components(links)
+    groups = connected_components(links, _local_roots)
 
     untried = open_pairs(postings, groups, work).join(tried, ["src", "dst"], "left_anti")
     missed = work.store(similar_pairs(work.store(untried), sets, threshold))
-    return groups if missed.isEmpty() else _components(missed.union(groups))
+    return groups if missed.isEmpty() else connected_components(missed.union(groups), _local_roots)
 
 
-def _components(links: DataFrame) -> DataFrame:
-    def finish(few_links: DataFrame) -> DataFrame:
-        return few_links.coalesce(1).mapInArrow(_join_links, "node bigint, component bigint")
+def _local_roots(links: DataFrame, seed: int) -> DataFrame:
+    """Offer each node the one that draws least of all that a task's own links connect it with."""
 
-    return connected_components(links, finish, _LINKS_PER_TASK)
+    def offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, count = [], 0
+        for batch in batches:
+            if count >= _LINKS_PER_TASK:
+                yield _join_links(pa.Table.from_batches(held), seed)
+                held, count = [], 0
+            held.append(batch)
+            count += len(batch)
+        if count:
+            yield _join_links(pa.Table.from_batches(held), seed)
+
+    shares = links.coalesce(math.ceil(links.count() / _LINKS_PER_TASK))
+    return shares.mapInArrow(offer, "node bigint, component bigint, draw bigint")
 
 
-def _join_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _join_links(links: pa.Table, seed: int) -> pa.RecordBatch:
     """Hook the greater root of each link under the lesser, and flatten, until all links are met."""
-    links = pa.Table.from_batches(batches, pa.schema({"src": pa.int64(), "dst": pa.int64()}))
-    nodes, ends = np.unique([end.to_numpy() for end in links.columns], return_inverse=True)
-    roots = np.arange(len(nodes))
+    ids = np.stack([end.to_numpy() for end in links.columns])
+    drawn = scramble(scramble(ids.view(np.uint64)) + np.uint64(seed)).view(np.int64)
+    draws, places, ends = np.unique(drawn, return_index=True, return_inverse=True)
+    nodes, roots = ids.ravel()[places], np.arange(len(draws))
     while (roots[ends[0]] != roots[ends[1]]).any():
         np.minimum.at(roots, roots[ends].max(axis=0), roots[ends].min(axis=0))
         while (roots[roots] != roots).any():
             roots = roots[roots]
-    yield pa.record_batch({"node": nodes, "component": nodes[roots]})
+    return pa.record_batch({"node": nodes, "component": nodes[roots], "draw": draws[roots]})
 
 
 def _label(sketches: DataFrame, groups: DataFrame) -> DataFrame:

@@ -80,6 +80,16 @@ def test_the_threshold_is_exact_and_links_beyond_one_task_are_contracted(spark,
     assert sorted(row["doc_id"] for row in rows if not row["kept"]) == [*range(1, 20, 2)]
 
 
+def test_long_chains_and_many_copies_are_joined_from_small_shares_of_links(spark, monkeypatch):
+    monkeypatch.setattr(module, "_LINKS_PER_TASK", 100)
+    chains = [" ".join(f"{c}{i + n}" for n in range(10)) for c in "ab" for i in range(200)]
+    documents = corpus(spark, numbered(*chains, *["copy"] * 200))
+    with session_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 50):
+        groups = records(near_duplicate_groups(documents, 1, 0.8))
+    expected = {doc_id: doc_id // 200 * 200 for doc_id in range(600)}
+    assert {row["doc_id"]: row["component_id"] for row in groups} == expected
+
+
 def test_odd_rows_have_defined_groups_and_one_row_of_each_stays(spark):
     documents = with_clashing_columns(corpus(spark, ODD_ROWS))
     assert bag(near_duplicate_groups(documents)) == bag(compare_all_pairs(ODD_ROWS, 5, 80))

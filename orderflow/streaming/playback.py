@@ -23,7 +23,7 @@ from orderflow.sources.topic import FolderTopic
 # The interval for a stream that is to take each part as soon as it is there.
 WITHOUT_PAUSE = timedelta(0)
 
-MESSAGES_PER_BATCH = 1_000_000_000
+MESSAGES_PER_BATCH = 100_000_000
 _MESSAGES_PER_FILE = 250_000
 
 
@@ -42,10 +42,14 @@ class Playback:
     def in_batches(
         cls, messages: DataFrame, min_batches: int, batch_size: int = MESSAGES_PER_BATCH
     ) -> Playback:
-        """Consecutive parts of about equal size, which is at most about ``batch_size`` messages."""
-        count = messages.count()
+        """Consecutive parts of about equal size, which is at most about ``batch_size`` messages.
+
+        A part has a file for each core, so that all of them parse it.
+        """
+        count, cores = messages.count(), messages.sparkSession.sparkContext.defaultParallelism
         batches = max(min_batches, math.ceil(count / batch_size))
-        files_each = count // (batches * _MESSAGES_PER_FILE) + 1
+        messages_each = max(1, count // batches)
+        files_each = max(min(cores, messages_each), math.ceil(messages_each / _MESSAGES_PER_FILE))
         ranges = messages.repartitionByRange(batches * files_each, *PUBLISH_ORDER)
         return cls(ranges.withColumn("part", F.floor(F.spark_partition_id() / files_each)))
 

@@ -48,7 +48,8 @@ def find_hot_keys(rows: DataFrame, on: Sequence[str]) -> list[int]:
     commonest = F.call_function("approx_top_k", key, F.lit(_MAX_HOT_KEYS), F.lit(_COUNTERS))
     row_count, counted = rows.sample(_SAMPLED_SHARE, seed=0).agg(F.count("*"), commonest).first()
     task_share = row_count / shuffle_partitions(rows.sparkSession)
-    return [key_hash for key_hash, count in counted if count > max(task_share / 2, _TOO_FEW_SAMPLES)]
+    usual = max(task_share / 2, _TOO_FEW_SAMPLES)
+    return [key_hash for key_hash, count in counted if count > usual]
 
 
 def salted_join(

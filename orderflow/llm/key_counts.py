@@ -9,6 +9,10 @@ of a few megabytes, and three steps move packed arrays:
 
 However frequent a key is, a chunk sends it once. Nothing is broadcast, pruned or collected.
 
+Nor does any task hear from, or send to, more than ``MAX_FAN`` others. Where there are more chunks
+or shards than that, questions travel through relays, which merge them and later hand the totals
+back. So a key that is in every chunk never fills a task, and rows stay full of keys.
+
 A chunk has a ``role``, which says what tallies it takes part in, and whatever columns its keys are
 made from.
 """
@@ -17,6 +21,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -31,12 +36,13 @@ from orderflow.session import shuffle_partitions
 
 CHUNK_BYTES = 4 << 20
 KEYS_PER_SHARD = 1_500_000
+MAX_FAN = 1 << 14
 
 # Most counts are small and travel as one byte. This one says that the count is among the large.
 _LARGE = 255
 _COUNTS = "small_counts binary, large_counts binary"
-_QUESTIONS = f"chunk int, role string, shard bigint, keys binary, {_COUNTS}"
-_ANSWERS = f"chunk int, shard bigint, tally string, {_COUNTS}, distinct_keys bigint"
+_QUESTIONS = f"asker bigint, role string, shard bigint, keys binary, {_COUNTS}"
+_ANSWERS = f"asker bigint, role string, shard bigint, tally string, {_COUNTS}, distinct_keys bigint"
 
 
 class Tally(NamedTuple):
@@ -47,6 +53,32 @@ class Tally(NamedTuple):
     told: Sequence[str]
 
 
+class Route(NamedTuple):
+    """The ``hops`` from the chunks to the shards that own their keys.
+
+    At each hop, ``fan_in`` lanes of chunks become one, and every range of keys is cut into
+    ``fan_out``. A shard serves one range in one lane, so it holds about as many keys at every hop.
+    Each chunk starts as a lane, and a single lane is left at the end.
+    """
+
+    hops: int
+    fan_in: int
+    fan_out: int
+
+    @classmethod
+    def between(cls, chunks: int, shards: int) -> Route:
+        hops = 1
+        while MAX_FAN**hops < max(chunks, shards):
+            hops += 1
+        fans = range(1, MAX_FAN + 1)
+        return cls(hops, *(next(f for f in fans if f**hops >= n) for n in (chunks, shards)))
+
+    def shards(self, hop: int, asker: int, keys: np.ndarray) -> np.ndarray:
+        """Where a chunk (at hop 0), or a shard of the hop before, sends each key."""
+        lane, ranges = asker // self.fan_out**hop // self.fan_in, self.fan_out ** (hop + 1)
+        return lane * ranges + (((keys >> 32) * ranges) >> 32).astype(np.int64)
+
+
 def store_chunks(chunks: DataFrame, work: Workspace) -> DataFrame:
     """Store the chunks, and give each a ``chunk`` number.
 
@@ -59,25 +91,41 @@ def store_chunks(chunks: DataFrame, work: Workspace) -> DataFrame:
     return stored.withColumn("chunk", (place * tasks + task).cast("int"))
 
 
+def plan_route(chunks: DataFrame, key_count: str) -> Route:
+    """The route for chunks that each hold ``key_count`` keys, repeats included."""
+    last, keys = (n or 0 for n in chunks.agg(F.max("chunk"), F.sum(key_count)).first())
+    shards = max(shuffle_partitions(chunks.sparkSession), math.ceil(keys / KEYS_PER_SHARD))
+    return Route.between(last + 1, shards)
+
+
 def count_keys(
     chunks: DataFrame,
     keys_of: Callable[[pa.RecordBatch], np.ndarray],
     tallies: Sequence[Tally],
-    total_keys: int,
+    route: Route,
+    work: Workspace,
 ) -> DataFrame:
-    """The answers for all chunks. ``total_keys``, repeats included, sets the number of shards."""
-    shards = max(shuffle_partitions(chunks.sparkSession), math.ceil(total_keys / KEYS_PER_SHARD))
+    """The answers for all chunks. They are computed from tables in ``work``."""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(len(batch)):
                 chunk = batch.slice(row, 1)
-                yield _questions(chunk, np.sort(keys_of(chunk)), shards)
+                asker, role = chunk["chunk"][0].as_py(), chunk["role"][0].as_py()
+                keys = np.sort(keys_of(chunk))
+                repeats = runs(keys)
+                yield _questions(route, 0, asker, role, keys[repeats[:-1]], np.diff(repeats))
 
     def answer(questions: pa.Table) -> pa.Table:
-        return pa.concat_tables(_answers(questions, tallies))
+        return pa.concat_tables(_tally_up(questions, tallies))
 
-    return chunks.mapInArrow(ask, _QUESTIONS).groupBy("shard").applyInArrow(answer, _ANSWERS)
+    questions, relayed = chunks.mapInArrow(ask, _QUESTIONS), []
+    for hop in range(1, route.hops):
+        relayed.append(work.store(questions))
+        questions = _pass_on(relayed[-1], route, hop)
+    totals = questions.groupBy("shard").applyInArrow(answer, _ANSWERS)
+    answers = reduce(_pass_back, reversed(relayed), totals)
+    return answers.withColumn("chunk", F.col("asker").cast("int")).drop("asker", "role")
 
 
 def distinct_keys(answers: DataFrame, tally: str) -> int:
@@ -117,40 +165,81 @@ def _unpack_counts(rows: pa.Table) -> np.ndarray:
     return counts
 
 
-def _questions(chunk: pa.RecordBatch, sorted_keys: np.ndarray, shards: int) -> pa.RecordBatch:
-    repeats = runs(sorted_keys)
-    keys = sorted_keys[repeats[:-1]]
-    shard = (((keys >> 32) * shards) >> 32).astype(np.int64)
+def _questions(
+    route: Route, hop: int, asker: int, role: str, keys: np.ndarray, counts: np.ndarray
+) -> pa.RecordBatch:
+    """A row for each shard that gets some of the ``keys``, which are distinct and sorted."""
+    shard = route.shards(hop, asker, keys)
     bounds = runs(shard)
     return pa.record_batch(
         {
-            "chunk": pa.repeat(chunk["chunk"][0], len(bounds) - 1),
-            "role": pa.repeat(chunk["role"][0], len(bounds) - 1),
+            "asker": pa.repeat(asker, len(bounds) - 1),
+            "role": pa.repeat(role, len(bounds) - 1),
             "shard": shard[bounds[:-1]],
             "keys": pack(keys, bounds),
-            **_pack_counts(np.diff(repeats), bounds),
+            **_pack_counts(counts, bounds),
+        }
+    )
+
+
+def _answers(questions: pa.Table, tally: str, totals: np.ndarray, distinct: int) -> pa.Table:
+    """A row for each question, with the totals of its keys. The first also carries ``distinct``."""
+    bounds = bounds_of(pc.binary_length(questions["keys"]).to_numpy()) // np.uint64().itemsize
+    return pa.table(
+        {
+            **{name: questions[name] for name in ("asker", "role", "shard")},
+            "tally": pa.repeat(tally, len(questions)),
+            **_pack_counts(totals, bounds),
+            "distinct_keys": distinct * (np.arange(len(questions)) == 0),
         }
     )
 
 
-def _answers(questions: pa.Table, tallies: Sequence[Tally]) -> Iterator[pa.Table]:
+def _tally_up(questions: pa.Table, tallies: Sequence[Tally]) -> Iterator[pa.Table]:
     keys, bounds = unpack(questions["keys"], np.uint64)
-    counts = _unpack_counts(questions)
+    counts, sizes = _unpack_counts(questions), np.diff(bounds)
     places = np.unique(keys, return_inverse=True)[1]
     roles = questions["role"].to_numpy()
     for tally in tallies:
-        is_counted = np.repeat(np.isin(roles, tally.counted), np.diff(bounds))
-        totals = np.bincount(places, counts * is_counted).astype(np.int64)
-        is_told = np.isin(roles, tally.told)
-        # The shard's first answer also says how many keys it has.
-        distinct = np.zeros(len(questions), np.int64)
-        distinct[is_told.argmax()] = np.count_nonzero(totals)
-        yield pa.table(
-            {
-                "chunk": questions["chunk"],
-                "shard": questions["shard"],
-                "tally": pa.repeat(tally.name, len(questions)),
-                **_pack_counts(totals[places], bounds),
-                "distinct_keys": distinct,
-            }
-        ).filter(is_told)
+        is_counted, is_told = np.isin(roles, tally.counted), np.isin(roles, tally.told)
+        totals = np.bincount(places, counts * is_counted.repeat(sizes)).astype(np.int64)
+        told = totals[places[is_told.repeat(sizes)]]
+        yield _answers(questions.filter(is_told), tally.name, told, np.count_nonzero(totals))
+
+
+def _pass_on(questions: DataFrame, route: Route, hop: int) -> DataFrame:
+    """Each relay asks the next hop once for every key and role that it was asked about."""
+
+    def merged(asked: pa.Table) -> pa.Table:
+        relay, batches = asked["shard"][0].as_py(), []
+        for role, own in _split_by(asked, "role").items():
+            keys, places = np.unique(unpack(own["keys"], np.uint64)[0], return_inverse=True)
+            counts = np.bincount(places, _unpack_counts(own)).astype(np.int64)
+            batches.append(_questions(route, hop, relay, role, keys, counts))
+        return pa.Table.from_batches(batches)
+
+    return questions.groupBy("shard").applyInArrow(merged, _QUESTIONS)
+
+
+def _pass_back(answers: DataFrame, questions: DataFrame) -> DataFrame:
+    """Each relay answers the ``questions`` that it merged, from the ``answers`` that it got."""
+
+    def handed_back(asked: pa.Table, told: pa.Table) -> Iterator[pa.Table]:
+        asked_by_role = _split_by(asked, "role")
+        for role, for_role in _split_by(told.sort_by("shard"), "role").items():
+            own = asked_by_role[role]
+            places = np.unique(unpack(own["keys"], np.uint64)[0], return_inverse=True)[1]
+            for tally, rows in _split_by(for_role, "tally").items():
+                distinct = pc.sum(rows["distinct_keys"]).as_py()
+                yield _answers(own, tally, _unpack_counts(rows)[places], distinct)
+
+    def hand_back(asked: pa.Table, told: pa.Table) -> pa.Table:
+        return pa.concat_tables(handed_back(asked, told)) if len(told) else told
+
+    together = questions.groupBy("shard").cogroup(answers.groupBy("asker"))
+    return together.applyInArrow(hand_back, _ANSWERS)
+
+
+def _split_by(rows: pa.Table, column: str) -> dict[str, pa.Table]:
+    values = rows[column]
+    return {value.as_py(): rows.filter(pc.equal(values, value)) for value in values.unique()}

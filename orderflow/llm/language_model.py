@@ -30,11 +30,13 @@ from orderflow.llm.arrays import ngram_hashes, pack, preceding, slices, split_wo
 from orderflow.llm.columns import doc_id, whole_text
 from orderflow.llm.key_counts import (
     CHUNK_BYTES,
+    Route,
     Tally,
     apply_counts,
     count_keys,
     counts_of,
     distinct_keys,
+    plan_route,
     store_chunks,
 )
 from orderflow.llm.storage import Workspace, store
@@ -105,10 +107,10 @@ def score_corpus(
         chunks = store_chunks(texts.mapInArrow(_make_chunks, _CHUNKS), work)
         retained = _extent(chunks, _RETAINED, [_RETAINED])
         training = _extent(chunks, _TRAINING, [_RETAINED, _DELETED])
-        total = _extent(chunks, "all", _ROLES).tokens
+        route = plan_route(chunks, "n_tokens")
 
         # One order at a time, so that the shuffle files of only one are on disk.
-        by_order = [work.store(_count_order(chunks, n, total)) for n in range(1, order + 1)]
+        by_order = [_count_order(chunks, n, route, work) for n in range(1, order + 1)]
         answers = reduce(DataFrame.union, by_order)
         known = distinct_keys(by_order[0], f"{_TRAINING}-1")
 
@@ -153,12 +155,13 @@ def _extent(chunks: DataFrame, name: str, roles: Sequence[str]) -> _Counts:
     return _Counts(name, documents or 0, tokens or 0)
 
 
-def _count_order(chunks: DataFrame, order: int, total_tokens: int) -> DataFrame:
+def _count_order(chunks: DataFrame, order: int, route: Route, work: Workspace) -> DataFrame:
     tallies = [
         Tally(f"{_TRAINING}-{order}", counted=[_RETAINED, _DELETED], told=_ROLES),
         Tally(f"{_RETAINED}-{order}", counted=[_RETAINED], told=[_DELETED]),
     ]
-    return count_keys(chunks, partial(_ngrams, order), tallies, total_tokens)
+    with Workspace() as relays:
+        return work.store(count_keys(chunks, partial(_ngrams, order), tallies, route, relays))
 
 
 def _levels(

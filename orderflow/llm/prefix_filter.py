@@ -27,6 +27,7 @@ from orderflow.llm.key_counts import (
     apply_counts,
     count_keys,
     counts_of,
+    plan_route,
     store_chunks,
 )
 from orderflow.llm.storage import Workspace
@@ -51,8 +52,8 @@ def prefix_postings(sets: DataFrame, threshold: Fraction, work: Workspace) -> Da
         return _prefixes(chunk, answers, threshold)
 
     chunks = store_chunks(sets.mapInArrow(_make_chunks, _CHUNKS), work)
-    total = chunks.agg(F.sum("n_shingles")).first()[0] or 0
-    frequencies = count_keys(chunks, _shingles, [_FREQUENCY], total)
+    route = plan_route(chunks, "n_shingles")
+    frequencies = count_keys(chunks, _shingles, [_FREQUENCY], route, work)
     postings = work.store(apply_counts(chunks, frequencies, prefixes, _POSTINGS))
 
     size, reach = F.col("size"), F.col("reach")

@@ -3,10 +3,18 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``docs`` is all that the stage before it kept and
 ``sf_dir`` is the folder with the ``documents``, ``labels`` and ``benchmark`` tables. All but the
 last return the columns that they were given.
+
+``run`` works in scratch space. ``build`` keeps every stage's table, and resumes after a failure::
+
+    spark-submit corpus_pipeline.py TABLES OUTPUT
 """
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,8 +24,13 @@ from orderflow.llm.near_duplicates import drop_near_duplicates
 from orderflow.llm.quality import score_quality
 from orderflow.llm.queries import MIN_QUALITY, corpus_table, quality_model, weighted_mix
 from orderflow.llm.sharding import write_shards
-from orderflow.llm.storage import Workspace
-from orderflow.sources.scratch import scratch_folder
+from orderflow.llm.storage import Workspace, write_table
+from orderflow.session import open_session
+from orderflow.sources.files import Draft, Location, PathLike
+from orderflow.sources.scratch import discard_scratch, scratch_folder
+from orderflow.sources.tables import table_path
+
+_INPUTS = ("documents", "labels", "benchmark")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -83,3 +96,64 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in preparation:
             docs = work.store(stage(spark, docs, sf_dir))
         return write(spark, docs, sf_dir)
+
+
+def build(spark: SparkSession, sf_dir: str, output: PathLike) -> DataFrame:
+    """Keep each stage's table in ``output/STAGE``, and report what each source has left in it.
+
+    A table appears whole or not at all, and one that is there is not computed again, so a second
+    call goes on where the first stopped. It refuses if the inputs now have another path, number of
+    files or size. The shards are the last table. The report has the ``step`` from 0 for the input,
+    ``stage``, ``source``, ``documents`` and ``text_bytes``, and no rows for an empty table.
+    """
+    folder = Location(spark, output)
+    folder.require_atomic_renames()
+    _bind_to_inputs(folder, sf_dir)
+    docs = corpus_table(spark, sf_dir)
+    tables = {"input": docs}
+    for name, stage in STAGES:
+        if not (folder / name).exists():
+            draft = Draft(folder)
+            if stage is split_into_shards:
+                write_shards(docs, draft.location)
+            else:
+                write_table(stage(spark, docs, sf_dir), draft.location)
+            draft.publish_as(folder / name)
+        docs = tables[name] = spark.read.schema(docs.schema).parquet((folder / name).uri)
+    reports = (_by_source(step, name, table) for step, (name, table) in enumerate(tables.items()))
+    return reduce(DataFrame.union, reports)
+
+
+def _bind_to_inputs(folder: Location, sf_dir: str) -> None:
+    paths = (Location(folder.spark, table_path(sf_dir, name)) for name in _INPUTS)
+    inputs = "".join("{}: {} files, {} bytes\n".format(path, *path.extent()) for path in paths)
+    record = folder / "_inputs"
+    if not record.exists():
+        draft = Draft(folder)
+        draft.location.write_text(inputs)
+        draft.publish_as(record)
+    elif record.read_text() != inputs:
+        raise ValueError(f"{folder} was begun from the other inputs in {record}; take a new one")
+
+
+def _by_source(step: int, stage: str, docs: DataFrame) -> DataFrame:
+    text_bytes = F.zeroifnull(F.sum(F.octet_length("text"))).alias("text_bytes")
+    totals = docs.groupBy("source").agg(F.count("*").alias("documents"), text_bytes)
+    return totals.select(F.lit(step).alias("step"), F.lit(stage).alias("stage"), "*")
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into training shards.")
+    parser.add_argument("tables", help=f"the folder with the tables {', '.join(_INPUTS)}")
+    parser.add_argument("output", help="a new folder, or that of a run to resume")
+    given = parser.parse_args(arguments)
+    try:
+        report = build(open_session("corpus"), given.tables, given.output).orderBy("step", "source")
+        for (line,) in report.select(F.to_json(F.struct("*"))).toLocalIterator():
+            print(line)
+    finally:
+        discard_scratch()
+
+
+if __name__ == "__main__":
+    main()

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import json
 from collections import Counter
 
 import pytest
@@ -39,11 +40,16 @@ def write_tables(spark, folder, documents: list[dict]) -> str:
 
 
 @pytest.fixture(scope="module")
-def stages(spark, tmp_path_factory) -> dict[str, list[dict]]:
-    """What each stage keeps of a corpus with planted cases, odd rows and columns of its own."""
+def folder(spark, tmp_path_factory) -> str:
+    """A corpus with planted cases and odd rows."""
     planted = CLEAN | JUNK | COPIES | LEAKS
     rows = [{"doc_id": i, "text": text, "source": f"s{i % 3}"} for i, text in planted.items()]
-    folder = write_tables(spark, tmp_path_factory.mktemp("corpus"), rows + ODD_ROWS)
+    return write_tables(spark, tmp_path_factory.mktemp("corpus"), rows + ODD_ROWS)
+
+
+@pytest.fixture(scope="module")
+def stages(spark, folder) -> dict[str, list[dict]]:
+    """What each stage keeps of that corpus, when it has columns of its own."""
     docs = with_clashing_columns(corpus_table(spark, folder))
     docs = docs.withColumns({"score": F.lit("mine"), "epoch": F.lit("mine")})
     kept, schema = {}, docs.dtypes
@@ -76,5 +82,31 @@ def test_the_mix_keeps_the_number_of_words_and_all_of_it_is_sharded(stages):
     assert has_own_columns(stages["sharding"])
 
 
+def test_a_build_goes_on_after_its_last_finished_stage(
+    spark, folder, stages, tmp_path, monkeypatch, capsys
+):
+    def fail(*arguments):
+        raise OSError("the cluster is gone")
+
+    real, output = corpus_pipeline.STAGES, tmp_path / "output"
+    failing = [(name, fail) for name, _ in real]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", real[:2] + failing[2:])
+    with pytest.raises(OSError):
+        corpus_pipeline.build(spark, folder, output)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", failing[:2] + real[2:])
+    corpus_pipeline.main([folder, str(output)])
+
+    lines = [json.loads(line) for line in capsys.readouterr().out.splitlines()]
+    reported = {(x["stage"], x.get("source")): x["documents"] for x in lines if x["step"]}
+    assert reported == Counter((name, row["source"]) for name in stages for row in stages[name])
+    built, expected = (
+        Counter((row["doc_id"], row["text"], row["shard"]) for row in rows)
+        for rows in (records(spark.read.parquet(str(output / "sharding"))), stages["sharding"])
+    )
+    assert built == expected
+    with pytest.raises(ValueError, match="other inputs"):
+        corpus_pipeline.build(spark, write_tables(spark, tmp_path, []), output)
+
+
 def test_no_documents_give_no_rows(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [])).isEmpty()

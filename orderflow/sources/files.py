@@ -81,7 +81,11 @@ class Location:
         """The folder's entries in order, without the markers and logs that Spark skips too."""
         if not self.exists():
             return []
-        names = [entry.getPath().getName() for entry in self._store.listStatus(self._path)]
+        # Fetched as one string, since several calls into the JVM for each entry are slow.
+        entries = self._store.listStatus(self._path)
+        paths = self._java_class("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        joined = self._java_class("scala.Predef").genericWrapArray(paths).mkString("\0")
+        names = [path.rpartition("/")[2] for path in joined.split("\0") if path]
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def extent(self) -> tuple[int, int]:
@@ -96,11 +100,22 @@ class Location:
 
     def move_to(self, target: Location) -> None:
         """Rename this file or folder. An existing target is never replaced."""
-        if target.exists():
-            raise FileExistsError(target.uri)
         parent = target._path.getParent()
         if not self._store.exists(parent):
             self._store.mkdirs(parent)
+        self._rename(target)
+
+    def merge_into(self, folder: Location) -> None:
+        """Move this folder's entries into another. If that is new, a single rename does it."""
+        if not folder.exists():
+            self.move_to(folder)
+            return
+        for name in self.names():
+            (self / name)._rename(folder / name)
+
+    def _rename(self, target: Location) -> None:
+        if target.exists():
+            raise FileExistsError(target.uri)
         if not self._store.rename(self._path, target._path):
             raise OSError(f"could not move {self} to {target}")
 

@@ -391,12 +391,7 @@ class Lake:
             finished.result()
 
     def _add_files(self, change: Location, folder: str) -> None:
-        new, live = change / folder, self.root / folder
-        if not live.exists():
-            new.move_to(live)
-            return
-        for name in new.names():
-            (new / name).move_to(live / name)
+        (change / folder).merge_into(self.root / folder)
 
     def _swap_folder(self, change: Location, folder: str) -> None:
         live = self.root / folder

@@ -100,10 +100,13 @@ class Location:
 
     def move_to(self, target: Location) -> None:
         """Rename this file or folder. An existing target is never replaced."""
+        if target.exists():
+            raise FileExistsError(target.uri)
         parent = target._path.getParent()
         if not self._store.exists(parent):
             self._store.mkdirs(parent)
-        self._rename(target)
+        if not self._store.rename(self._path, target._path):
+            raise OSError(f"could not move {self} to {target}")
 
     def merge_into(self, folder: Location) -> None:
         """Move this folder's entries into another. If that is new, a single rename does it."""
@@ -111,13 +114,7 @@ class Location:
             self.move_to(folder)
             return
         for name in self.names():
-            (self / name)._rename(folder / name)
-
-    def _rename(self, target: Location) -> None:
-        if target.exists():
-            raise FileExistsError(target.uri)
-        if not self._store.rename(self._path, target._path):
-            raise OSError(f"could not move {self} to {target}")
+            (self / name).move_to(folder / name)
 
     def read_text(self) -> str:
         stream = self._store.open(self._path)

@@ -9,20 +9,24 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderflow.functions.columns import differs, first_match, nulls_last
 from orderflow.functions.text import folded_name
 from orderflow.functions.times import cut_to_millis, utc_date
+from orderflow.jobs.compaction import ROWS_PER_FILE
+from orderflow.operators.id_screen import IdScreen
+from orderflow.operators.inspection import labelled_union, rows_per_date
 from orderflow.operators.joins import fits_broadcast, join_lookup
-from orderflow.operators.layout import gather_by
+from orderflow.operators.layout import gather_by, gather_into_files
 from orderflow.operators.messages import clean_orders, has_id, is_paid, with_order_date
 from orderflow.operators.ranking import first_per_key
 from orderflow.operators.topic_audit import first_deliveries
-from orderflow.schema import DETAIL_COLUMNS, LANDED_AT, ORDER_COLUMNS, PUBLISH_ORDER
-from orderflow.sources.lake import Lake, LakeError, folders_of
+from orderflow.schema import LANDED_AT, ORDER_COLUMNS, PUBLISH_ORDER
+from orderflow.sources.lake import Lake, LakeError, folder_of, folders_of
 from orderflow.sources.scratch import materialize
 from orderflow.sources.topic import Topic
 
@@ -37,6 +41,10 @@ _TIE_BREAKS = (
     "date",
 )
 
+# What lake and source must agree on, and what stands for it while the details are left behind.
+_CONTENT = (*ORDER_COLUMNS, "date")
+_VERSION = ("order_id", "_checksum")
+
 
 def _folder_set() -> Column:
     """A group's folders, each in a struct so that the undated one is not skipped as null."""
@@ -52,6 +60,22 @@ def _landing_order(lake: Lake) -> Column:
     return nulls_last(LANDED_AT, *_TIE_BREAKS, *_extra_columns(lake))
 
 
+def _lakes_own(lake: Lake) -> Column:
+    """What only the lake knows of an order."""
+    return F.struct(*_extra_columns(lake), LANDED_AT)
+
+
+def _first_landings(rows: DataFrame, lake: Lake) -> DataFrame:
+    """The row of each id that landed first, with the number of its ``_copies``.
+
+    Every column has a say in which is first, so the least sort key is itself that row.
+    """
+    names = [LANDED_AT, *_TIE_BREAKS, *_extra_columns(lake)]
+    first = F.min(nulls_last(*names)).alias("first")
+    orders = rows.groupBy("order_id").agg(first, F.count("*").alias("_copies"))
+    return orders.select("order_id", *(F.col("first")[n].alias(n) for n in names), "_copies")
+
+
 def _as_landed(source: DataFrame, lake: Lake) -> DataFrame:
     """The paid source orders as they would have reached this lake through the topic."""
     orders = source.where(is_paid()).withColumn("created_at", cut_to_millis("created_at"))
@@ -86,6 +110,13 @@ def replay_topic(lake: Lake, topic: Topic) -> str:
     return _append_unseen(lake, firsts, "replay")
 
 
+def _repeated(lake: Lake) -> DataFrame:
+    """The ids that are on several rows, each with its ``folders``."""
+    per_order = lake.read().where(has_id()).groupBy("order_id")
+    orders = per_order.agg(F.count("*").alias("copies"), _folder_set().alias("folders"))
+    return materialize(orders.where(F.col("copies") > 1))
+
+
 def deduplicate(lake: Lake) -> None:
     """Keep each order as it first landed. Rows without an id cannot be matched and all stay.
 
@@ -115,37 +146,92 @@ def synchronize(lake: Lake, source: DataFrame) -> DataFrame:
     An updated order keeps the landing time and the extra fields of the copy that landed first.
     Returns each order that had to change, with its ``action`` (insert, update or delete) and its
     ``rows_before``. Rows without an id are removed and not listed.
+
+    Orders are compared by checksum, and in full where that is equal. So the details of a changed
+    order are shuffled only once, to the task that writes them.
     """
     lake.finish_pending()
-    content = F.struct(*DETAIL_COLUMNS, "date")
-    lakes_own = [*_extra_columns(lake), LANDED_AT]
-    target = _as_landed(source, lake).drop(*lakes_own).withColumn("is_wanted", F.lit(True))
-    per_order = lake.read_with_landing_time().groupBy("order_id")
-    stored = per_order.agg(
-        F.count("*").alias("rows_before"),
-        F.min(content).alias("stored"),
-        F.min_by(F.struct(*lakes_own), _landing_order(lake)).alias("first"),
-        _folder_set().alias("folders"),
+    # A live source would not give the same rows twice.
+    target = materialize(_as_landed(source, lake).select(*_CONTENT))
+    repeated = _repeated(lake)
+    compared = _compare_checksums(lake, target, IdScreen(repeated))
+    undecided = compared.where(F.isnull("action"))
+    alike = IdScreen(undecided)
+    hidden = join_lookup(undecided, _unstored_versions(lake, target, alike), _VERSION, "left_semi")
+    changes = compared.dropna(subset="action").unionByName(hidden.fillna({"action": "update"}))
+
+    arriving = changes.where(F.col("action") != "delete")
+    dates = (
+        arriving.select("date"),
+        changes.where(F.col("action") != "insert").select("_stored_date"),
+        repeated.select(F.inline("folders")),
+        lake.read().where(~has_id()).select("date"),
+    )
+    folders = folders_of(reduce(lambda above, below: above.union(below), dates))
+
+    def current_rows() -> DataFrame:
+        if lake.read().where(has_id()).count() != (compared.agg(F.sum("_copies")).first()[0] or 0):
+            raise LakeError("rows landed while the lake was being compared with the source")
+        old_rows = alike.suspects(lake.read_with_landing_time(folders))
+        leaving = materialize(alike.suspects(changes.select("order_id")))
+        staying = join_lookup(old_rows, leaving, ["order_id"], "left_anti")
+        return _merged(staying, arriving, target.where(folder_of().isin(folders)), lake)
+
+    lake.rewrite(folders, current_rows)
+    rows_before = F.col("_copies").alias("rows_before")
+    return changes.where(has_id()).select("order_id", "action", rows_before).fillna(0)
+
+
+def _checksum() -> Column:
+    return F.hash(*_CONTENT).alias("_checksum")
+
+
+def _compare_checksums(lake: Lake, target: DataFrame, repeated: IdScreen) -> DataFrame:
+    """Each order of either side without its details, with an ``action`` if it surely needs one."""
+    rows = lake.read_with_landing_time().where(has_id())
+    singles = repeated.others(rows).withColumn("_copies", F.lit(1))
+    stored = singles.unionByName(_first_landings(repeated.suspects(rows), lake)).select(
+        "order_id",
+        "_copies",
+        _lakes_own(lake).alias("_own"),
+        F.col("date").alias("_stored_date"),
+        _checksum().alias("_stored_checksum"),
     )
     actions = {
-        "insert": F.isnull("rows_before"),
-        "delete": F.isnull("is_wanted"),
-        "update": (F.col("rows_before") > 1) | differs("stored", content),
+        "insert": F.isnull("_copies"),
+        "delete": F.isnull("_checksum"),
+        "update": (F.col("_copies") > 1) | differs("_stored_checksum", "_checksum"),
     }
-    compared = target.join(stored, "order_id", "full").withColumn("action", first_match(actions))
-    changes = materialize(compared.where(F.col("action").isNotNull()).drop("stored"))
+    both = target.select("order_id", "date", _checksum()).join(stored, "order_id", "full")
+    return materialize(both.withColumn("action", first_match(actions)).drop("_stored_checksum"))
 
-    arriving = changes.where("is_wanted").select("*", "first.*")
-    arriving = arriving.withColumn(LANDED_AT, F.coalesce(LANDED_AT, F.current_timestamp()))
-    folders = folders_of(changes.select(F.inline("folders")).union(arriving.select("date")))
 
-    def current_rows() -> DataFrame:
-        old_rows = lake.read_with_landing_time(folders).where(has_id())
-        staying = join_lookup(old_rows, changes.select("order_id"), ["order_id"], "left_anti")
-        return gather_by(staying.unionByName(arriving.select(*staying.columns)), "date")
+def _unstored_versions(lake: Lake, target: DataFrame, screen: IdScreen) -> DataFrame:
+    """Id and checksum of each suspect in ``target`` that equals no row of the lake in full."""
+    sides = labelled_union({"target": target, "lake": lake.read().select(*_CONTENT)}, "side")
+    contents = screen.suspects(sides).groupBy(*_CONTENT)
+    contents = contents.agg(F.bool_or(F.col("side") == "lake").alias("is_stored"))
+    return materialize(contents.where(~F.col("is_stored")).select("order_id", _checksum()))
 
-    lake.rewrite(folders, current_rows)
-    return changes.where(has_id()).select("order_id", "action", "rows_before").fillna(0)
+
+def _merged(staying: DataFrame, arriving: DataFrame, target: DataFrame, lake: Lake) -> DataFrame:
+    """The staying rows, and the arriving ones with their details from ``target``, file by file.
+
+    The three are stacked and not joined, so that one shuffle both matches and gathers them.
+    """
+    parts = {
+        "staying": staying.select(*_CONTENT, _lakes_own(lake).alias("_own")),
+        "arriving": arriving.select(*_VERSION, "date", "_own"),
+        "target": target,
+    }
+    rows = gather_into_files(labelled_union(parts, "part"), rows_per_date(target), ROWS_PER_FILE)
+    part = F.col("part")
+    version = Window.partitionBy("date", "file", "order_id", F.coalesce("_checksum", _checksum()))
+    arrival = F.first(F.when(part == "arriving", F.struct("_own")), ignorenulls=True).over(version)
+    landing = F.when(part == "staying", F.struct("_own")).when(part == "target", arrival)
+    rows = rows.withColumn("landing", landing).where(F.isnotnull("landing"))
+    rows = rows.select(*_CONTENT, "landing._own.*")
+    return rows.withColumn(LANDED_AT, F.coalesce(LANDED_AT, F.current_timestamp()))
 
 
 def refile(lake: Lake) -> DataFrame:

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderflow.sources.scratch import materialize
+
 _SHARES_PER_FOLDER = 8
 
+# Ids that differ in these last bits alone go to one file, since neighbours compress well together.
+_NEIGHBOUR_BITS = 10
+
 
 def gather_by(rows: DataFrame, folder: str) -> DataFrame:
     """Bring the rows of each value of ``folder`` together, but not into one task.
@@ -16,3 +21,20 @@ def gather_by(rows: DataFrame, folder: str) -> DataFrame:
     """
     shares = rows.withColumn("_share", F.pmod(F.spark_partition_id(), _SHARES_PER_FOLDER))
     return shares.hint("rebalance", folder, "_share").drop("_share")
+
+
+def gather_into_files(rows: DataFrame, sizes: DataFrame, rows_per_file: int) -> DataFrame:
+    """Give each row a ``file`` of its date, and each file a task. An id's rows of a date share one.
+
+    ``sizes`` has each date that occurs, with the ``row_count`` that its folder is to hold.
+    """
+    files = F.ceil(F.col("row_count") / rows_per_file)
+    # There is one row for each date, which the calendar keeps few.
+    end = F.sum(files).over(Window.orderBy("date"))
+    span = F.struct("date", files.alias("files"), end.alias("end"))
+    spans = materialize(sizes.select(span.alias("_span")))
+    tasks = spans.agg(F.max("_span.end")).first()[0] or 1
+    share = F.pmod(F.xxhash64(F.shiftright("order_id", _NEIGHBOUR_BITS)), "_span.files")
+    placed = rows.join(F.broadcast(spans), F.col("date").eqNullSafe(F.col("_span.date")), "left")
+    file = F.coalesce(F.col("_span.end") - 1 - share, F.lit(0)).cast("int")
+    return placed.withColumn("file", file).drop("_span").repartitionById(tasks, "file")

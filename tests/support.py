@@ -13,12 +13,13 @@ import duckdb
 import pyarrow as pa
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DateType, StructType
 
 from orderflow.functions.times import utc
 from orderflow.schema import MESSAGE_SCHEMA, ORDER_SCHEMA, schema_of
+from orderflow.session import session_setting
 from orderflow.sources.tables import TABLE_SCHEMAS, table_path
 
 NOON = utc("2025-03-09 12:00:00")
@@ -141,3 +142,26 @@ def stopping_after(monkeypatch, *methods: tuple[type, str]):
 def physical_plan(rows: DataFrame) -> str:
     execution = rows._jdf.queryExecution()
     return rows.sparkSession._jvm.PythonSQLUtils.explainString(execution, "formatted")
+
+
+@contextmanager
+def shuffled_bytes(spark, monkeypatch):
+    """The uncompressed size of each shuffle behind the tables that are written within the block."""
+    sizes, begin = [], DataFrameWriter.__init__
+
+    def note_shuffles(step):
+        if step.nodeName() == "Exchange":
+            sizes.append(step.metrics().apply("dataSize").value())
+        for child in range(step.children().size()):
+            note_shuffles(step.children().apply(child))
+
+    def measure_and_begin(writer, rows):
+        plan = rows._jdf.queryExecution().executedPlan()
+        plan.execute().count()
+        note_shuffles(plan)
+        begin(writer, rows)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(DataFrameWriter, "__init__", measure_and_begin)
+        with session_setting(spark, "spark.sql.adaptive.enabled", "false"):
+            yield sizes

@@ -3,22 +3,29 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
+from functools import reduce
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderflow.jobs.lake_reader import folder_sizes
 from orderflow.operators.inspection import rows_per_date
 from orderflow.operators.joins import join_lookup
 from orderflow.schema import LANDED_AT
-from orderflow.session import literal_table
+from orderflow.session import literal_table, session_setting
 from orderflow.sources.lake import Lake, LakeError, folder_of
 from orderflow.sources.scratch import materialize
 
 ROWS_PER_FILE = 1_000_000
 
+# With so few files, reading a folder once for each new one is cheaper than shuffling its rows.
+_FEW_OLD_FILES, _FEW_NEW_FILES = 128, 8
+
+# Each such reading is a branch of the plan, which must stay small.
+_MAX_COPIED_FOLDERS = 64
+
 
 def compact(
     lake: Lake, folders: Collection[str] | None = None, rows_per_file: int = ROWS_PER_FILE
@@ -34,28 +41,55 @@ def compact(
     fewest_files = F.ceil(F.col("row_count") / rows_per_file)
     is_compact = (F.col("files") == fewest_files) & (F.col("fullest_file_rows") <= rows_per_file)
     expected = _rows_by_folder(sizes.where(~is_compact))
-    files = (math.ceil(rows / rows_per_file) for rows in expected.values())
-    *first_files, new_files = accumulate(files, initial=0)
+    files = {name: math.ceil(rows / rows_per_file) for name, rows in expected.items()}
+    copied = _folders_to_copy(lake, sizes.where(~is_compact), rows_per_file)
+    shuffled = {name: count for name, count in files.items() if name not in copied}
 
     def regrouped() -> DataFrame:
-        if new_files == len(expected):
+        if max(files.values()) == 1:
             rows = lake.read_with_landing_time(expected).withColumn("place", F.lit(0))
         else:
             rows = _numbered_rows(lake, expected)
-        firsts = [{"folder": name, "first_file": n} for name, n in zip(expected, first_files)]
-        by_folder = F.broadcast(literal_table(lake.spark, firsts, "folder string, first_file int"))
-        file = F.col("first_file") + F.call_function("div", F.col("place"), F.lit(rows_per_file))
-        numbered = rows.join(by_folder, folder_of() == F.col("folder"))
-        return numbered.repartitionById(new_files, file.cast("int"))
+        file = F.call_function("div", F.col("place"), F.lit(rows_per_file))
+        parts = [
+            rows.where((folder_of() == name) & (file == number)).coalesce(1)
+            for name in copied
+            for number in range(files[name])
+        ]
+        if shuffled:
+            parts.append(_shuffle_by_file(rows, file, shuffled))
+        return reduce(lambda above, below: above.union(below), parts)
 
     def check_counts(written: DataFrame) -> None:
         if _rows_by_folder(rows_per_date(written)) != expected:
             raise LakeError("the compacted files do not hold as many rows as the folders did")
 
-    lake.rewrite(expected, regrouped, check_counts, rows_per_file)
+    # Spark would otherwise run a union of single tasks as one task.
+    with session_setting(lake.spark, "spark.sql.unionOutputPartitioning", "false"):
+        lake.rewrite(expected, regrouped, check_counts, rows_per_file)
     return sizes
 
 
+def _folders_to_copy(lake: Lake, sizes: DataFrame, rows_per_file: int) -> list[str]:
+    """The largest folders that need no shuffle. Only Parquet can pick rows by their position."""
+    if lake.file_format != "parquet":
+        return []
+    few = sizes.where(F.col("files") <= _FEW_OLD_FILES)
+    few = few.where(F.col("row_count") <= _FEW_NEW_FILES * rows_per_file)
+    return list(_rows_by_folder(few.orderBy(F.desc("row_count")).limit(_MAX_COPIED_FOLDERS)))
+
+
+def _shuffle_by_file(rows: DataFrame, file: Column, files: Mapping[str, int]) -> DataFrame:
+    """The rows of the folders that ``files`` counts, in one task for each ``file`` of a folder."""
+    *first_files, tasks = accumulate(files.values(), initial=0)
+    firsts = [{"folder": name, "first_file": n} for name, n in zip(files, first_files)]
+    by_folder = literal_table(rows.sparkSession, firsts, "folder string, first_file int")
+    chosen = rows.where(folder_of().isin(list(files)))
+    numbered = chosen.join(F.broadcast(by_folder), folder_of() == F.col("folder"))
+    task = (F.col("first_file") + file).cast("int")
+    return numbered.repartitionById(tasks, task).select(*rows.columns)
+
+
 def _rows_by_folder(counts: DataFrame) -> dict[str, int]:
     return dict(map(tuple, counts.select(folder_of(), "row_count").collect()))
 

@@ -20,10 +20,9 @@ from orderflow.functions.times import cut_to_millis, utc_date
 from orderflow.jobs.compaction import ROWS_PER_FILE
 from orderflow.operators.id_screen import IdScreen
 from orderflow.operators.inspection import labelled_union, rows_per_date
-from orderflow.operators.joins import fits_broadcast, join_lookup
+from orderflow.operators.joins import join_lookup
 from orderflow.operators.layout import gather_by, gather_into_files
 from orderflow.operators.messages import clean_orders, has_id, is_paid, with_order_date
-from orderflow.operators.ranking import first_per_key
 from orderflow.operators.topic_audit import first_deliveries
 from orderflow.schema import LANDED_AT, ORDER_COLUMNS, PUBLISH_ORDER
 from orderflow.sources.lake import Lake, LakeError, folder_of, folders_of
@@ -56,10 +55,6 @@ def _extra_columns(lake: Lake) -> list[str]:
     return [name for name in lake.message_schema.names if name not in ORDER_COLUMNS]
 
 
-def _landing_order(lake: Lake) -> Column:
-    return nulls_last(LANDED_AT, *_TIE_BREAKS, *_extra_columns(lake))
-
-
 def _lakes_own(lake: Lake) -> Column:
     """What only the lake knows of an order."""
     return F.struct(*_extra_columns(lake), LANDED_AT)
@@ -120,22 +115,16 @@ def _repeated(lake: Lake) -> DataFrame:
 def deduplicate(lake: Lake) -> None:
     """Keep each order as it first landed. Rows without an id cannot be matched and all stay.
 
-    Only the rows of repeated ids are compared. The other rows of their folders are just copied.
+    Only rows whose id may be repeated are compared. The others of their folders are just copied.
     """
     lake.finish_pending()
-    per_order = lake.read().where(has_id()).groupBy("order_id")
-    orders = per_order.agg(F.count("*").alias("copies"), _folder_set().alias("folders"))
-    repeated = materialize(orders.where(F.col("copies") > 1))
-    folders, ids = folders_of(repeated.select(F.inline("folders"))), repeated.select("order_id")
+    repeated = _repeated(lake)
+    folders = folders_of(repeated.select(F.inline("folders")))
 
     def first_landings() -> DataFrame:
-        rows = lake.read_with_landing_time(folders)
-        copies = join_lookup(rows, ids, ["order_id"], "left_semi")
-        firsts = first_per_key(copies, ["order_id"], _landing_order(lake))
-        others = join_lookup(rows, ids, ["order_id"], "left_anti")
-        if fits_broadcast(ids):
-            return others.unionByName(gather_by(firsts, "date"))
-        return gather_by(others.unionByName(firsts), "date")
+        rows, screen = lake.read_with_landing_time(folders), IdScreen(repeated)
+        firsts = _first_landings(screen.suspects(rows), lake).drop("_copies")
+        return screen.others(rows).unionByName(gather_by(firsts, "date"))
 
     lake.rewrite(folders, first_landings)
 

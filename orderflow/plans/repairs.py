@@ -193,23 +193,33 @@ def lake_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     folder = scratch_folder(spark, "lake")
     lake = Lake(spark, folder / "orders", schema=schema_of(_WITH_LANDING_TIME, tip=MONEY))
-    lake.create(lake_rows(spark, data_dir).withColumn("tip", F.lit(None).cast(MONEY)))
+    exported = lake_rows(spark, data_dir).withColumn("tip", F.lit(None).cast(MONEY))
+    # Compaction will bring each folder's rows together.
+    lake.create(exported, gather=False)
     consumer = Consumer(exported_topic(spark, data_dir), lake, folder / "checkpoint", backdate=True)
     consumer.drain()
     consumer.release_lake()
     totals = DailyTotals(spark, folder / "totals")
     totals.follow(lake)
-    earlier = materialize(lake.read().select("order_id", F.lit(True).alias("is_old")).distinct())
+    # What upkeep inserts lands from now on. Only old rows that are as late need to be noted by id.
+    now = spark.range(1).select(F.unix_micros(F.current_timestamp())).first()[0]
+    is_late = (F.unix_micros("landed_at") >= now).eqNullSafe(True)
+    ahead = lake.read_with_landing_time().where(is_late)
+    ahead = materialize(ahead.select("order_id", F.lit(True).alias("is_old")).distinct())
     keep_up(lake, source_orders(spark, data_dir), totals)
 
     day = F.struct("date", "restaurant_name").alias("day")
     days = totals.read().select(day, "row_count", "total_amount")
-    orders = lake.read().join(earlier, "order_id", "left").select("*", day)
-    return join_lookup(orders, days, ["day"], "left").select(
+    rows = lake.read()
+    late = join_lookup(rows.where(is_late), ahead, ["order_id"], "left")
+    late = late.withColumn("landed_at", F.when(F.col("is_old"), F.col("landed_at"))).drop("is_old")
+    orders = rows.where(~is_late).unionByName(late).select("*", day)
+    orders = join_lookup(orders.drop("date", "restaurant_name"), days, ["day"], "left")
+    return orders.select("*", "day.*").select(
         *ORDER_COLUMNS,
         "date",
         "tip",
-        F.when(F.col("is_old"), F.col("landed_at")).alias("first_landed_at"),
+        F.col("landed_at").alias("first_landed_at"),
         F.col("row_count").alias("day_rows"),
         F.col("total_amount").alias("day_amount"),
     )

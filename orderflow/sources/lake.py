@@ -30,7 +30,7 @@ from orderflow.functions.columns import ColumnOrName, as_column
 from orderflow.functions.payloads import MICROSECOND_FORMAT
 from orderflow.operators.layout import gather_by
 from orderflow.schema import LANDED_AT, ORDER_SCHEMA, schema_of
-from orderflow.session import literal_table, prunable_timestamps
+from orderflow.session import literal_table, prunable_timestamps, session_setting
 from orderflow.sources.files import Draft, Location, PathLike
 
 log = logging.getLogger(__name__)
@@ -75,6 +75,9 @@ _REWRITTEN_FOLDERS = "_folders"
 _OF_STREAM = "@"
 _PARALLEL_MOVES = 8
 
+# A task writes to this many folders side by side before it sorts its rows, which may spill them.
+_OPEN_FILES = ("spark.sql.maxConcurrentOutputFileWriters", 8)
+
 
 class LakeError(RuntimeError):
     """The lake cannot be used as asked, mostly because rows would be lost, repeated or hidden."""
@@ -172,9 +175,12 @@ class Lake:
         lists = (change / _REWRITTEN_FOLDERS for change in self._rewrites()[skip:])
         return [file.read_text().split() if file.exists() else self.folders() for file in lists]
 
-    def create(self, rows: DataFrame) -> Lake:
-        """Store the first rows of a lake that does not exist yet."""
-        self._write(gather_by(rows, "date"), self.root)
+    def create(self, rows: DataFrame, gather: bool = True) -> Lake:
+        """Store the first rows of a lake that does not exist yet.
+
+        Without ``gather``, rows are written as they are partitioned.
+        """
+        self._write(gather_by(rows, "date") if gather else rows, self.root)
         return self
 
     def append(self, rows: DataFrame, batch_name: str, gather: bool = True) -> None:
@@ -369,7 +375,8 @@ class Lake:
 
     def _write(self, rows: DataFrame, target: Location, moved: bool = False, **options) -> None:
         writer = self._stored_columns(rows, moved).write.partitionBy("date")
-        with prunable_timestamps(rows.sparkSession):
+        spark = rows.sparkSession
+        with prunable_timestamps(spark), session_setting(spark, *_OPEN_FILES):
             writer.save(target.uri, self.file_format, **FORMAT_OPTIONS[self.file_format], **options)
 
     def _commit(self, draft: Draft, name: str) -> None:

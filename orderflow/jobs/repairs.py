@@ -106,10 +106,10 @@ def replay_topic(lake: Lake, topic: Topic) -> str:
 
 
 def _repeated(lake: Lake) -> DataFrame:
-    """The ids that are on several rows, each with its ``folders``."""
-    per_order = lake.read().where(has_id()).groupBy("order_id")
+    """The ids that are on several rows, and null if any row has none, each with its ``folders``."""
+    per_order = lake.read().groupBy("order_id")
     orders = per_order.agg(F.count("*").alias("copies"), _folder_set().alias("folders"))
-    return materialize(orders.where(F.col("copies") > 1))
+    return materialize(orders.where((F.col("copies") > 1) | ~has_id()))
 
 
 def deduplicate(lake: Lake) -> None:
@@ -118,7 +118,7 @@ def deduplicate(lake: Lake) -> None:
     Only rows whose id may be repeated are compared. The others of their folders are just copied.
     """
     lake.finish_pending()
-    repeated = _repeated(lake)
+    repeated = _repeated(lake).where(has_id())
     folders = folders_of(repeated.select(F.inline("folders")))
 
     def first_landings() -> DataFrame:
@@ -137,38 +137,39 @@ def synchronize(lake: Lake, source: DataFrame) -> DataFrame:
     ``rows_before``. Rows without an id are removed and not listed.
 
     Orders are compared by checksum, and in full where that is equal. So the details of a changed
-    order are shuffled only once, to the task that writes them.
+    order are shuffled only once, to the task that writes them. The comparison notes what only the
+    lake knows of each order, so the new folders are written without reading the old ones again.
     """
     lake.finish_pending()
     # A live source would not give the same rows twice.
     target = materialize(_as_landed(source, lake).select(*_CONTENT))
+    extents = lake.folder_extents()
     repeated = _repeated(lake)
-    compared = _compare_checksums(lake, target, IdScreen(repeated))
-    undecided = compared.where(F.isnull("action"))
-    alike = IdScreen(undecided)
-    hidden = join_lookup(undecided, _unstored_versions(lake, target, alike), _VERSION, "left_semi")
-    changes = compared.dropna(subset="action").unionByName(hidden.fillna({"action": "update"}))
+    compared = _compare_checksums(lake, target, IdScreen(repeated.where(has_id())))
+    orders = _compare_details(lake, target, compared)
 
-    arriving = changes.where(F.col("action") != "delete")
+    action = F.col("action")
+    routes = materialize(rows_per_date(orders, "_stored_date", "action", "_is_repeated"))
     dates = (
-        arriving.select("date"),
-        changes.where(F.col("action") != "insert").select("_stored_date"),
+        routes.where(action.isin("insert", "update")).select("date"),
+        routes.where(action.isin("update", "delete")).select("_stored_date"),
         repeated.select(F.inline("folders")),
-        lake.read().where(~has_id()).select("date"),
     )
     folders = folders_of(reduce(lambda above, below: above.union(below), dates))
 
     def current_rows() -> DataFrame:
-        if lake.read().where(has_id()).count() != (compared.agg(F.sum("_copies")).first()[0] or 0):
+        if lake.folder_extents() != extents:
             raise LakeError("rows landed while the lake was being compared with the source")
-        old_rows = alike.suspects(lake.read_with_landing_time(folders))
-        leaving = materialize(alike.suspects(changes.select("order_id")))
-        staying = join_lookup(old_rows, leaving, ["order_id"], "left_anti")
-        return _merged(staying, arriving, target.where(folder_of().isin(folders)), lake)
+        if not routes.where(F.col("_is_repeated") & (action != "insert")).isEmpty():
+            raise LakeError("the source has several rows for an order of the lake")
+        is_rewritten = folder_of().isin(folders)
+        is_due = is_rewritten & (action != "delete")
+        sizes = routes.where(is_due).groupBy("date").agg(F.sum("row_count").alias("row_count"))
+        return _merged(orders.where(is_due), target.where(is_rewritten), sizes)
 
     lake.rewrite(folders, current_rows)
-    rows_before = F.col("_copies").alias("rows_before")
-    return changes.where(has_id()).select("order_id", "action", rows_before).fillna(0)
+    changes = orders.where(has_id() & (action != "keep"))
+    return changes.select("order_id", "action", F.col("_copies").alias("rows_before")).fillna(0)
 
 
 def _checksum() -> Column:
@@ -191,10 +192,22 @@ def _compare_checksums(lake: Lake, target: DataFrame, repeated: IdScreen) -> Dat
         "delete": F.isnull("_checksum"),
         "update": (F.col("_copies") > 1) | differs("_stored_checksum", "_checksum"),
     }
-    both = target.select("order_id", "date", _checksum()).join(stored, "order_id", "full")
+    is_repeated = F.count("*").over(Window.partitionBy("order_id")) > 1
+    wanted = target.select("order_id", "date", _checksum()).withColumn("_is_repeated", is_repeated)
+    both = wanted.join(stored, "order_id", "full")
     return materialize(both.withColumn("action", first_match(actions)).drop("_stored_checksum"))
 
 
+def _compare_details(lake: Lake, target: DataFrame, compared: DataFrame) -> DataFrame:
+    """Decide between keep and update where the checksums were equal."""
+    undecided = compared.where(F.isnull("action")).select(*_VERSION)
+    unstored = _unstored_versions(lake, target, IdScreen(undecided))
+    hidden = join_lookup(undecided, unstored, _VERSION, "left_semi")
+    hidden = materialize(hidden.withColumn("_found", F.lit("update")))
+    orders = join_lookup(compared, hidden, _VERSION, "left")
+    return orders.withColumn("action", F.coalesce("action", "_found", F.lit("keep"))).drop("_found")
+
+
 def _unstored_versions(lake: Lake, target: DataFrame, screen: IdScreen) -> DataFrame:
     """Id and checksum of each suspect in ``target`` that equals no row of the lake in full."""
     sides = labelled_union({"target": target, "lake": lake.read().select(*_CONTENT)}, "side")
@@ -203,23 +216,17 @@ def _unstored_versions(lake: Lake, target: DataFrame, screen: IdScreen) -> DataF
     return materialize(contents.where(~F.col("is_stored")).select("order_id", _checksum()))
 
 
-def _merged(staying: DataFrame, arriving: DataFrame, target: DataFrame, lake: Lake) -> DataFrame:
-    """The staying rows, and the arriving ones with their details from ``target``, file by file.
+def _merged(orders: DataFrame, target: DataFrame, sizes: DataFrame) -> DataFrame:
+    """The compared orders with their details from ``target``, file by file.
 
-    The three are stacked and not joined, so that one shuffle both matches and gathers them.
+    The two are stacked and not joined, so that one shuffle both matches and gathers them.
     """
-    parts = {
-        "staying": staying.select(*_CONTENT, _lakes_own(lake).alias("_own")),
-        "arriving": arriving.select(*_VERSION, "date", "_own"),
-        "target": target,
-    }
-    rows = gather_into_files(labelled_union(parts, "part"), rows_per_date(target), ROWS_PER_FILE)
-    part = F.col("part")
-    version = Window.partitionBy("date", "file", "order_id", F.coalesce("_checksum", _checksum()))
-    arrival = F.first(F.when(part == "arriving", F.struct("_own")), ignorenulls=True).over(version)
-    landing = F.when(part == "staying", F.struct("_own")).when(part == "target", arrival)
-    rows = rows.withColumn("landing", landing).where(F.isnotnull("landing"))
-    rows = rows.select(*_CONTENT, "landing._own.*")
+    parts = {"compared": orders.select(*_VERSION, "date", "_own"), "target": target}
+    rows = gather_into_files(labelled_union(parts, "part"), sizes, ROWS_PER_FILE)
+    rows = rows.withColumn("_checksum", F.coalesce("_checksum", _checksum()))
+    version = Window.partitionBy(*_VERSION, "date", "file")
+    rows = rows.withColumn("_own", F.first("_own", ignorenulls=True).over(version))
+    rows = rows.where(F.col("part") == "target").select(*_CONTENT, "_own.*")
     return rows.withColumn(LANDED_AT, F.coalesce(LANDED_AT, F.current_timestamp()))
 
 

@@ -29,8 +29,8 @@ def newest_time(orders: DataFrame) -> DataFrame:
     return orders.agg(F.max("created_at").alias("max_ts"))
 
 
-def rows_per_date(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("date").agg(F.count("*").alias("row_count"))
+def rows_per_date(rows: DataFrame, *also_by: str) -> DataFrame:
+    return rows.groupBy("date", *also_by).agg(F.count("*").alias("row_count"))
 
 
 def total_and_dates(rows: DataFrame) -> DataFrame:

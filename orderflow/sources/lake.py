@@ -145,6 +145,10 @@ class Lake:
     def folders(self) -> list[str]:
         return [name for name in self.root.names() if name.startswith("date=")]
 
+    def folder_extents(self) -> dict[str, tuple[int, int]]:
+        """Each folder's files and bytes, which show without a scan whether rows have landed."""
+        return self._extents(self.folders())
+
     def is_logged(self) -> bool:
         return (self.root / _SINK_LOG).exists()
 

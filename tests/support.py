@@ -165,3 +165,26 @@ def shuffled_bytes(spark, monkeypatch):
         patch.setattr(DataFrameWriter, "__init__", measure_and_begin)
         with session_setting(spark, "spark.sql.adaptive.enabled", "false"):
             yield sizes
+
+
+@contextmanager
+def stage_reads(spark, folder: Path):
+    """The rows read by each stage that runs within the block, from an event log in ``folder``."""
+    jvm, context, reads = spark._jvm, spark.sparkContext._jsc.sc(), Counter()
+    settings = context.getConf().set("spark.eventLog.compress", "false")
+    settings.set("spark.eventLog.rolling.enabled", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), settings
+    )
+    log.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(log)
+    try:
+        yield reads
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()
+    for event in map(json.loads, (folder / "events").read_text().splitlines()):
+        if "Task Metrics" in event:
+            reads[event["Stage ID"]] += event["Task Metrics"]["Input Metrics"]["Records Read"]

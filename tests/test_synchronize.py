@@ -14,7 +14,17 @@ from orderflow.operators import id_screen
 from orderflow.schema import MONEY, ORDER_SCHEMA, schema_of
 from orderflow.sources.lake import Lake, LakeError
 from orderflow.sources.scratch_database import scratch_order_table
-from tests.support import at, bag, filed, filed_frame, frame, ids, order, shuffled_bytes
+from tests.support import (
+    at,
+    bag,
+    filed,
+    filed_frame,
+    frame,
+    ids,
+    order,
+    shuffled_bytes,
+    stage_reads,
+)
 
 # Made up, and so long that it outweighs all else in a row.
 LONG_ITEM = "Soup " * 1000
@@ -30,6 +40,33 @@ def test_changed_orders_are_shuffled_once(spark, tmp_path, monkeypatch, no_broad
     assert bag(lake.read()) == bag([filed(row) for row in delivered])
 
 
+def test_synchronizing_makes_few_passes_over_the_orders(spark, tmp_path):
+    placed = [order(number) for number in range(1000)]
+    current = placed[:500] + [row | {"order_status": "DELIVERED"} for row in placed[500:]]
+    lake = Lake(spark, tmp_path / "lake").create(filed_frame(spark, [*placed, order(0)]))
+    with stage_reads(spark, tmp_path) as reads:
+        repairs.synchronize(lake, frame(spark, current))
+    assert 0 < sum(reads.values()) / len(placed) < 11
+    assert bag(lake.read()) == bag([filed(row) for row in current])
+
+
+def test_repeated_and_missing_ids_on_either_side(spark, tmp_path):
+    stored = [order(1), order(2), order(2), order(3), order(None, created_at=at(days=3))]
+    lake = Lake(spark, tmp_path / "lake").create(filed_frame(spark, stored))
+    source = [order(1), order(2), order(3, item=None), *[order(4), order(None)] * 2]
+    changes = repairs.synchronize(lake, frame(spark, source))
+    inserts = [(4, "insert", 0)] * 2
+    assert sorted(map(tuple, changes.collect())) == [(2, "update", 2), (3, "update", 1), *inserts]
+    assert bag(lake.read()) == bag([filed(row) for row in source])
+
+
+def test_a_source_that_repeats_a_stored_order_is_refused(spark, tmp_path):
+    lake = Lake(spark, tmp_path / "lake").create(filed_frame(spark, [order(1)]))
+    with pytest.raises(LakeError):
+        repairs.synchronize(lake, frame(spark, [order(1), order(1, "11.00")]))
+    assert bag(lake.read()) == bag([filed(order(1))])
+
+
 @pytest.mark.parametrize("colliding", [False, True])
 def test_results_do_not_depend_on_collisions(spark, tmp_path, monkeypatch, colliding):
     if colliding:

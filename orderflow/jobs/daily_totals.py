@@ -79,17 +79,20 @@ class DailyTotals:
         """
         (applied, rewrites), landed_at = self._progress(), F.col("landed_at")
         is_applied = F.lit(False) if applied is None else landed_at <= from_micros(applied)
-        rows = lake.where(is_valid())
-        new = rows.where(~is_applied)
+        is_new = ~is_applied
         if landed_before is not None:
-            new = new.where(landed_at < landed_before)
+            is_new &= landed_at < landed_before
+        rows = lake.where(is_valid())
+        new = rows.where(is_new)
         newest = new.agg(F.max(F.unix_micros(landed_at))).first()[0]
 
         version = (self._table.latest_version() or 0) + 1
         note = json.dumps([applied if newest is None else newest, rewrites + len(new_rewrites)])
         if new_rewrites:
             is_stale = folder_of().isin(sorted(set().union(*new_rewrites)))
-            afresh = _as_parts(rows.where(is_stale & is_applied).union(new))
+            # Each folder is in one of the two scans, and the second still skips earlier rows.
+            stale = rows.where(is_stale & (is_applied | is_new))
+            afresh = _as_parts(stale.union(new.where(~is_stale)))
             totals = _add_up(self._table.read().where(~is_stale).unionByName(afresh))
             self._table.replace(totals, version, note)
         elif newest is not None:

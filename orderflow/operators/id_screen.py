@@ -30,14 +30,14 @@ class IdScreen:
 
     def suspects(self, rows: DataFrame) -> DataFrame:
         """All rows that have one of the ids, and all rows of some other ids."""
-        return self._rows(rows, suspected=True)
+        return self._rows(rows, "left_semi")
 
     def others(self, rows: DataFrame) -> DataFrame:
         """The rows that are not suspects."""
-        return self._rows(rows, suspected=False)
+        return self._rows(rows, "left_anti")
 
-    def _rows(self, rows: DataFrame, suspected: bool) -> DataFrame:
+    def _rows(self, rows: DataFrame, how: str) -> DataFrame:
+        """As a semi join, the search for suspects reads no rows if the bitmap is empty."""
         word, bit = _word_and_bit()
-        is_set = F.coalesce(F.col("_bits").bitwiseAND(bit), F.lit(0)) != 0
-        marked = rows.join(self._words, word == F.col("_word"), "left")
-        return marked.where(is_set == suspected).drop("_word", "_bits")
+        is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+        return rows.join(self._words, is_set, how)

@@ -5,18 +5,18 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from orderflow.functions.money import total
-from orderflow.functions.times import HOUR, floor_time
+from orderflow.functions.times import HOUR, floor_time, from_micros
 from orderflow.jobs import repairs
 from orderflow.jobs.compaction import ROWS_PER_FILE, compact
 from orderflow.jobs.conversion import convert
 from orderflow.jobs.daily_totals import DailyTotals
 from orderflow.jobs.upkeep import keep_up
-from orderflow.operators.joins import join_lookup
+from orderflow.operators.joins import fits_broadcast, join_lookup
 from orderflow.plans.common import (
     AS_PUBLISHED_SQL,
     COLUMNS_SQL,
@@ -186,6 +186,20 @@ LAKE_FORMAT_CONVERSION_SQL = f"""
 SELECT {COLUMNS_SQL}, landed_at, folder_date AS date FROM lake_orders"""
 
 
+def _without_insertion_times(rows: DataFrame, is_late: Column, ahead: DataFrame) -> DataFrame:
+    """The rows with a null ``landed_at`` where it is late, except for the old orders ``ahead``."""
+
+    def cleared(part: DataFrame) -> DataFrame:
+        marked = join_lookup(part, ahead, ["order_id"], "left")
+        landed_at = F.when(~is_late | F.col("is_old"), F.col("landed_at"))
+        return marked.withColumn("landed_at", landed_at).drop("is_old")
+
+    if fits_broadcast(ahead):
+        return cleared(rows)
+    # A second scan costs less than shuffling every row for the lookup.
+    return rows.where(~is_late).unionByName(cleared(rows.where(is_late)))
+
+
 def lake_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lake with tips and daily totals, after the topic was streamed in and all upkeep ran.
 
@@ -204,16 +218,13 @@ def lake_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
     # What upkeep inserts lands from now on. Only old rows that are as late need to be noted by id.
     now = spark.range(1).select(F.unix_micros(F.current_timestamp())).first()[0]
     is_late = (F.unix_micros("landed_at") >= now).eqNullSafe(True)
-    ahead = lake.read_with_landing_time().where(is_late)
+    ahead = lake.read_landed_since(from_micros(now))
     ahead = materialize(ahead.select("order_id", F.lit(True).alias("is_old")).distinct())
     keep_up(lake, source_orders(spark, data_dir), totals)
 
     day = F.struct("date", "restaurant_name").alias("day")
     days = totals.read().select(day, "row_count", "total_amount")
-    rows = lake.read()
-    late = join_lookup(rows.where(is_late), ahead, ["order_id"], "left")
-    late = late.withColumn("landed_at", F.when(F.col("is_old"), F.col("landed_at"))).drop("is_old")
-    orders = rows.where(~is_late).unionByName(late).select("*", day)
+    orders = _without_insertion_times(lake.read(), is_late, ahead).select("*", day)
     orders = join_lookup(orders.drop("date", "restaurant_name"), days, ["day"], "left")
     return orders.select("*", "day.*").select(
         *ORDER_COLUMNS,

@@ -17,7 +17,7 @@ import logging
 import uuid
 from collections.abc import Callable, Collection, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from datetime import date
+from datetime import date, datetime
 from functools import reduce
 
 from py4j.protocol import Py4JJavaError
@@ -174,6 +174,14 @@ class Lake:
         landed_at = F.coalesce(LANDED_AT, "file_modification_time").alias(LANDED_AT)
         return rows.select(*self.message_schema.names, landed_at, "date", *file_facts)
 
+    def read_landed_since(self, time: datetime) -> DataFrame:
+        """The rows that landed at that time or later. Files of earlier stored times are skipped."""
+        rows, stored = self._read(None, ["file_modification_time"]), F.col(LANDED_AT)
+        # Only a condition on the stored column alone can be checked against a file's statistics.
+        rows = rows.where((stored >= time) | stored.isNull())
+        rows = rows.where(F.coalesce(stored, "file_modification_time") >= time)
+        return rows.select(*self.schema.names, "date")
+
     def rewritten_folders(self, skip: int = 0) -> list[list[str]]:
         """For each rewrite after the first ``skip``, in order, the folders that it replaced."""
         lists = (change / _REWRITTEN_FOLDERS for change in self._rewrites()[skip:])

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql.types import DateType, TimestampType
 
 from orderflow.functions.times import utc
 from orderflow.jobs import compaction, repairs
+from orderflow.jobs.daily_totals import DailyTotals
 from orderflow.operators import id_screen
 from orderflow.plans.repairs import LAKE_MAINTENANCE_SQL, lake_maintenance
+from orderflow.schema import ORDER_SCHEMA, schema_of
 from orderflow.sources.lake import Lake
 from orderflow.sources.scratch import materialize
 from orderflow.sources.tables import TABLE_SCHEMAS, write_table
@@ -19,10 +22,12 @@ from tests.support import (
     filed,
     filed_frame,
     frame,
+    ids,
     message,
     order,
     run_sql,
     shuffled_bytes,
+    stage_reads,
 )
 
 # Made up, and so long that it outweighs all else in a row.
@@ -74,3 +79,57 @@ def test_upkeep_shuffles_an_order_three_times_at_most(spark, tmp_path, monkeypat
         result = materialize(lake_maintenance(spark, str(tmp_path)))
     assert sum(sizes) / ALL_ITEMS < 3.5
     assert bag(result) == bag(run_sql(str(tmp_path), LAKE_MAINTENANCE_SQL))
+
+
+def test_upkeep_makes_few_passes_over_the_orders(spark, tmp_path):
+    orders = [order(number) for number in range(1000)]
+    odd = [order(None), order(7, item=None), order(-5, created_at=None)]
+    landed = [row | {"folder_date": NOON.date(), "landed_at": NOON} for row in orders + odd]
+    landed[3]["landed_at"] = utc("2200-01-01")
+    tables = {
+        "lake_orders": landed,
+        "order_messages": [message(0, orders[0]), message(1, None)],
+        "food_orders": [*orders, order(-1, created_at=None), order(-2)],
+    }
+    for name, schema in TABLE_SCHEMAS.items():
+        write_table(frame(spark, tables.get(name, []), schema).coalesce(1), str(tmp_path), name)
+    with stage_reads(spark, tmp_path) as reads:
+        result = bag(lake_maintenance(spark, str(tmp_path)))
+    assert result == bag(run_sql(str(tmp_path), LAKE_MAINTENANCE_SQL))
+    assert 0 < sum(reads.values()) / len(orders) < 27.5
+
+
+def timed_lake(spark, path, rows: list[dict]) -> Lake:
+    schema = schema_of(ORDER_SCHEMA, landed_at=TimestampType())
+    stored = frame(spark, [filed(row) for row in rows], schema_of(schema, date=DateType()))
+    return Lake(spark, path, schema=schema).create(stored)
+
+
+def test_a_search_for_recent_landings_skips_older_files(spark, tmp_path):
+    old = [order(number, created_at=at(days=-1), landed_at=at(days=-1)) for number in range(50)]
+    lake = timed_lake(spark, tmp_path / "lake", [*old, order(-2, landed_at=NOON), order(-1)])
+    with stage_reads(spark, tmp_path) as reads:
+        assert lake.read_landed_since(NOON).count() == 2
+    assert sum(reads.values()) == 2
+    assert ids(lake.read_landed_since(utc("2200-01-01"))) == []
+
+
+def test_totals_add_up_a_rewritten_folder_in_one_scan(spark, tmp_path):
+    rows = [order(number, landed_at=at(hours=number % 3)) for number in range(300)]
+    lake, totals = timed_lake(spark, tmp_path / "lake", rows), DailyTotals(spark, tmp_path / "days")
+    totals.follow(lake, landed_before=at(hours=1))
+    lake.rewrite(lake.folders(), lambda: lake.read().where("order_id > 0"))
+    with stage_reads(spark, tmp_path) as reads:
+        totals.follow(lake, landed_before=at(hours=2))
+    # The other scan finds the newest landing time.
+    assert 0 < sum(reads.values()) / len(rows) < 2.5
+    assert [day.row_count for day in totals.read().collect()] == [199]
+
+
+def test_an_empty_screen_reads_no_rows_for_suspects(spark, tmp_path):
+    rows = materialize(frame(spark, [order(1), order(1), order(None)]))
+    screen = id_screen.IdScreen(frame(spark, []))
+    with stage_reads(spark, tmp_path) as reads:
+        assert screen.suspects(rows).count() == 0
+    assert sum(reads.values()) == 0
+    assert bag(screen.others(rows)) == bag(rows)

Stop recounting and regrouping each batch of deduplicated orders

Symptom: stream_dedup_ingest ran 52 stages to land three batches.
Evidence: Each batch counted its due orders only to fill a cache, and then shuffled them by id to pick first deliveries again, although they already had one row per id.
Fix: Use the due orders as they are. The append fills the cache, and their ids are merged again only when folders of the id table are folded.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 732 -> 726 s, shuffle 1.76 -> 1.61 GB, spill 0.00 -> 0.00 GB, read 5.36 -> 4.73 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 75 -> 75 MB; at 6 GB of input CPU 1978 -> 1105 s, shuffle 10.50 -> 9.62 GB, spill 0.00 -> 0.00 GB, read 32.33 -> 28.53 GB, longest task 21 -> 12 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 626 -> 341 s, shuffle 1.76 -> 1.61 GB, spill 0.00 -> 0.00 GB, read 5.36 -> 4.73 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 75 -> 75 MB.

@@ -78,11 +78,16 @@ class KeyedTable:
         notes = [self.root / span.name / _NOTE for span in self._live_spans()[-1:]]
         return notes[0].read_text() if notes and notes[0].exists() else None
 
-    def upsert(self, rows: DataFrame, version: int, note: str | None = None) -> None:
-        """Merge rows into the table, unless it has reached this version already."""
+    def upsert(
+        self, rows: DataFrame, version: int, note: str | None = None, merged: bool = False
+    ) -> None:
+        """Merge rows into the table, unless it has reached this version already.
+
+        Rows that come ``merged``, one for each key, are merged again only if folders are folded.
+        """
         folded = self._spans_to_fold()
         rows = rows.select(*self.schema.fieldNames()).unionByName(self._scan(folded))
-        self._store(self.merge(rows), version, folded, note)
+        self._store(rows if merged and not folded else self.merge(rows), version, folded, note)
 
     def replace(self, rows: DataFrame, version: int, note: str | None = None) -> None:
         """Make merged ``rows`` the whole table, unless it has reached this version already."""
